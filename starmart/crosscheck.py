@@ -7,10 +7,10 @@ of a data folder under their file names, and ``$name`` in it stands for the stat
 from pathlib import Path
 from string import Template
 
+STATEMENT_FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
+
 
 def statement(name: str) -> str:
     """The statement of that name, with those that it uses filled in."""
-    for path in Path(__file__).parent.glob(f"**/sql/{name}.sql"):
-        template = Template(path.read_text(encoding="utf-8"))
-        return template.substitute({used: statement(used) for used in template.get_identifiers()})
-    raise KeyError(f"No SQL statement is named {name!r}")
+    template = Template(STATEMENT_FILES[name].read_text(encoding="utf-8"))
+    return template.substitute({used: statement(used) for used in template.get_identifiers()})

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS, TableSpec
 
+LOOKUP_SCHEMAS = {
+    "service_zones": "zone string",
+    "service_types": (
+        "service_category string, min_minutes int, max_minutes int, preferred_supplies array<string>"
+    ),
+    "name_words": "word string, kind string, supply_category string",
+}
+
 # The file stem and the schema of each table in a data folder.
 _FILES = {
     **{spec.name: (f"dim_{spec.name}", spec.schema) for spec in DIMENSIONS},
     REQUESTS.name: ("fact_requests", REQUESTS.schema),
     "request_files": ("request_files", "file_name string, content string"),
-    "service_zones": ("service_zones", "zone string"),
-    "service_types": (
-        "service_types",
-        "service_category string, min_minutes int, max_minutes int,"
-        " preferred_supplies array<string>",
-    ),
-    "name_words": ("name_words", "word string, kind string, supply_category string"),
+    **{name: (name, schema) for name, schema in LOOKUP_SCHEMAS.items()},
 }
 
 
