@@ -68,6 +68,12 @@ def panels(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     return _panels(fact_indicators(tables.table("requests")), view_of(tables), selection)
 
 
+def in_display_order(shown: DataFrame) -> DataFrame:
+    """Sort panels for reading: the top suppliers by revenue, and all else by label."""
+    is_ranking = F.col("panel") == "top_supplier"
+    return shown.orderBy("panel", F.when(is_ranking, -F.col("value")), "label")
+
+
 def filter_choices(view: DataFrame) -> DataFrame:
     """Each filter's ``choice`` values by ``place``: first all, then those that occur, sorted."""
     values = view.unpivot([], list(SLICE_COLUMNS), "filter_name", "choice").distinct()
