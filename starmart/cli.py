@@ -12,7 +12,9 @@ from starmart.operators.star import SLICE_COLUMNS, Selection
 from starmart.operators.validation import check_export
 from starmart.plans.incremental.dimensions import merge_dimension
 from starmart.plans.incremental.requests import merge_requests
-from starmart.plans.loading.rebuild import LoadRefused, rebuild
+from starmart.plans.loading.layout import create_star_schema
+from starmart.plans.loading.rebuild import LoadRefused, rebuild_from_csv
+from starmart.plans.reporting import precomputed
 from starmart.plans.reporting.adhoc import run_sql
 from starmart.plans.reporting.dashboard import in_display_order, panels
 from starmart.plans.synthetic.dataset import Recipe, write_dataset
@@ -37,25 +39,31 @@ def generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild a warehouse from a CSV export."""
-    export = ExportFolder(spark, options.export, options.line_breaks)
-    rebuild(Warehouse(spark, options.warehouse), export.exports(), strict=options.strict)
+    rebuild_from_csv(spark, options.export, options.warehouse, strict=options.strict)
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a CSV export into a warehouse: first the dimensions, then the requests."""
     warehouse = Warehouse(spark, options.warehouse)
-    exports = ExportFolder(spark, options.export, options.line_breaks).exports()
+    exports = ExportFolder(spark, options.export).exports()
+    create_star_schema(warehouse)
     for spec in DIMENSIONS:
         merge_dimension(warehouse, check_export(exports[spec], spec))
     parents = {spec: warehouse.current().table(spec.name) for spec in DIMENSIONS}
     merge_requests(warehouse, check_export(exports[REQUESTS], REQUESTS, parents))
 
 
+def precompute(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the dashboard of every filter choice, so that showing one needs no scan of the fact."""
+    precomputed.publish_panels(Warehouse(spark, options.warehouse))
+
+
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the dashboard of a warehouse for one choice of the filters."""
+    release = Warehouse(spark, options.warehouse).current()
     selection = Selection(*(getattr(options, name) for name in SLICE_COLUMNS))
-    shown = panels(Warehouse(spark, options.warehouse).current(), selection)
-    in_display_order(shown).show(options.rows, truncate=False)
+    compute = precomputed.stored_panels if precomputed.is_up_to_date(release) else panels
+    in_display_order(compute(release, selection)).show(options.rows, truncate=False)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,15 +100,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name in ("start", "end"):
         generating.add_argument(f"--{name}", type=date.fromisoformat, default=getattr(Period, name))
 
-    loading, merging = (add_command(run, "export", "warehouse") for run in (load, merge))
+    loading = add_command(load, "export", "warehouse")
     loading.add_argument("--strict", action="store_true", help="refuse to load if any row is bad")
-    for command in (loading, merging):
-        command.add_argument(
-            "--no-line-breaks",
-            dest="line_breaks",
-            action="store_false",
-            help="no field holds a line break, so large files can be split between tasks",
-        )
+    add_command(merge, "export", "warehouse")
+    add_command(precompute, "warehouse")
 
     showing = add_command(dashboard, "warehouse")
     for name in SLICE_COLUMNS:

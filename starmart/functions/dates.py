@@ -20,6 +20,11 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def is_before(day: date) -> Column:
+    """Whether a request is for an earlier day. The time is compared, which reaches the scan."""
+    return F.col("requested_at") < day_literal(day).cast("timestamp_ntz")
+
+
 def date_key(day: Column) -> Column:
     """The day as the number ``yyyyMMdd``."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -26,9 +26,15 @@ def served_duration() -> Column:
 
 
 def zero_if_null(value: Column | str) -> Column:
+    """``value``, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` kept within two limits. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of amounts, 0 if there are none."""
     return zero_if_null(F.sum(amount)).cast(REVENUE)

@@ -19,7 +19,11 @@ def null_if_empty(cell: Column) -> Column:
 
 def trim_cell(cell: Column) -> Column:
     """Strip outer white space. An empty cell becomes null; white space alone becomes ``''``."""
-    return F.btrim(null_if_empty(cell), F.lit(WHITESPACE))
+    # Most cells begin and end with a visible ASCII character, which is ten times quicker to see
+    # than it is to look both ends up among the white space.
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    is_bare = (cell >= "!") & (cell < "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, cell).otherwise(F.btrim(null_if_empty(cell), F.lit(WHITESPACE)))
 
 
 def lower_case(text: Column) -> Column:

@@ -49,6 +49,11 @@ def read_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def standardize(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every row of an export, normalised and typed."""
+    return read_values(normalize(raw, spec), spec)
+
+
 def has_valid_status() -> Column:
     """Whether a normalised request has one of the known statuses. Never null."""
     return F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))
@@ -76,7 +81,7 @@ def is_readable(spec: TableSpec) -> Column:
 
 def parse(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that cleaning keeps, typed, with their copies not yet merged."""
-    return read_values(normalize(raw, spec), spec).where(is_kept(spec))
+    return standardize(raw, spec).where(is_kept(spec))
 
 
 def clean(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -86,5 +91,5 @@ def clean(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def tally(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Every distinct typed row, dropped or not, with its number of ``copies`` in the export."""
-    typed = read_values(normalize(raw, spec), spec)
+    typed = standardize(raw, spec)
     return typed.groupBy(*typed.columns).agg(F.count("*").alias("copies"))

@@ -1,9 +1,11 @@
 """Connected components: which ids are tied together by chains of links."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_counted
 
 
 def link_sharers(holdings: DataFrame, node: str, shared: str) -> DataFrame:
@@ -24,24 +26,23 @@ def link_sharers(holdings: DataFrame, node: str, shared: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after an arbitrary one of its nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass a node merges into the neighbour with the smallest hash, which
-    shrinks the graph by a constant share. So the passes grow with the logarithm of a component's
-    size, even for a long chain, and each is smaller than the last. Every pass is stored, so a lost
-    executor costs at most the running one.
+    In each pass a node merges into the neighbour with the smallest hash, which shrinks the graph by
+    a constant share (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    So the passes grow with the logarithm of a component's size, even for a long chain, and each is
+    smaller than the last. Every pass is stored, so a lost executor costs at most the running one.
     """
     merges = []
-    links = _store_links(links)
-    while not links.isEmpty():
-        merges.append(materialize(_best_neighbours(links, salt=len(merges)), "merges"))
-        links = _store_links(_rename(_rename(links, "source", merges[-1]), "target", merges[-1]))
+    links, remaining = _store_links(links)
+    while remaining:
+        merged = materialize(_best_neighbours(links, salt=len(merges)), "merges")
+        merges.append(merged)
+        links, remaining = _store_links(_rename(_rename(links, "source", merged), "target", merged))
 
     if not merges:
         return links.toDF("node", "component")
-    components = merges.pop()
-    for earlier in reversed(merges):
-        components = materialize(_rename(earlier, "component", components), "components")
-    return components
+    # Going backwards, each join is only as large as its own pass.
+    components = reduce(lambda later, earlier: _rename(earlier, "component", later), merges[::-1])
+    return materialize(components, "components")
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -49,10 +50,10 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return _rename(rows.withColumn("component", F.col(node)), "component", components)
 
 
-def _store_links(links: DataFrame) -> DataFrame:
+def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
     ends = ("source", "target")
     ordered = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return materialize(ordered.where("source != target").distinct(), "links")
+    return materialize_counted(ordered.where("source != target").distinct(), "links")
 
 
 def _best_neighbours(links: DataFrame, salt: int) -> DataFrame:

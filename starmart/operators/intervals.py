@@ -7,7 +7,7 @@ The work does not depend on how long an interval is, and no group has to fit int
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ordering import total, with_preceding
+from starmart.operators.ordering import largest, total, with_preceding
 from starmart.sources.scratch import materialize
 
 PARTNERS_PER_CHUNK = 4_096
@@ -35,7 +35,7 @@ def overlapping_pairs(intervals: DataFrame, group: str, key: str) -> DataFrame:
     of an interval are exactly the next numbers, up to the number of starts before its end. So only
     pairs that overlap are ever formed.
     """
-    events = intervals.select(group, key, "end", _events())
+    events = _overlapping_any(intervals, group, key).select(group, key, "end", _events())
     order = ["instant", "is_start", key]
     swept = with_preceding(events, [group], order, number=total(F.col("is_start")))
     numbered = materialize(
@@ -67,6 +67,20 @@ def overlapping_pairs(intervals: DataFrame, group: str, key: str) -> DataFrame:
     )
 
 
+def _overlapping_any(intervals: DataFrame, group: str, key: str) -> DataFrame:
+    """The intervals that overlap another. They are usually few, and one ordered pass finds them.
+
+    Such an interval starts before an earlier one has ended, or ends after the very next starts.
+    """
+    own, start = F.struct("start", key, "end"), F.col("start")
+    swept = with_preceding(
+        intervals, [group], ["start", key], busy_until=largest(F.col("end")), previous=largest(own)
+    )
+    both = F.array(own, F.when(F.col("previous.end") > start, F.col("previous")))
+    found = swept.where(F.col("busy_until") > start).select(group, F.inline(both))
+    return materialize(found.dropna().distinct(), "overlapping-intervals")
+
+
 def _events() -> Column:
     """Two rows per interval: an ``instant``, and ``is_start`` as 1 or 0."""
     start, end = (

@@ -58,18 +58,15 @@ def with_preceding(
     The rows are shuffled once, but a few of their columns are scanned beforehand to place the
     blocks, so materialize an input that is costly to compute.
     """
-    position = F.struct(*group, *order)
-    cuts, cut_count = _cut_points(rows, position)
-    blocked = rows.withColumn("_block", _count_below(cuts, cut_count, position))
-
-    # Only a group that a cut falls into spans blocks. So the tables broadcast below have at most
-    # two rows per cut, whatever the size of the input.
-    spanning = blocked
-    if group:
-        cut_groups = rows.sparkSession.tvf.inline(cuts).select(*group)
-        spanning = blocked.join(F.broadcast(cut_groups), list(group), "left_semi")
-    per_block = spanning.groupBy(*group, "_block").agg(
-        *(spec.aggregate(spec.value).alias(name) for name, spec in running.items())
+    is_split, block = _plan_blocks(rows, group, order)
+    blocked = rows.withColumn("_block", F.when(is_split, block).otherwise(0))
+
+    # Only a group that a cut falls into spans blocks. So what is carried, and broadcast, has at
+    # most two rows per cut, whatever the size of the input.
+    per_block = (
+        blocked.where(is_split)
+        .groupBy(*group, "_block")
+        .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in running.items()))
     )
     earlier_blocks = _earlier(group, ["_block"])
     carried = per_block.select(
@@ -112,24 +109,31 @@ def _earlier(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_points(rows: DataFrame, position: Column) -> tuple[Column, int]:
-    """Evenly spaced positions, as a constant array, and their number.
+def _plan_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> tuple[Column, Column]:
+    """Whether a row's group is cut into blocks, and the row's block.
 
-    They come from a sample of bounded size. They only decide how the work is split: any cut points
-    give the same result.
+    The cuts are evenly spaced in a sample of bounded size. They only decide how the work is split:
+    any cuts give the same result.
     """
     count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = min(max(count // ROWS_PER_BLOCK, cores * BLOCKS_PER_CORE), MAX_BLOCKS)
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(count, 1))
 
-    sample = rows.select(position.alias("position")).sample(fraction, seed=0)
+    group_hash = f"xxhash64({', '.join(['0', *group])})"
+    position = F.struct(F.expr(group_hash).alias("_group"), *order)
+    sample = rows.sample(fraction, seed=0).select(position.alias("position"))
     in_order = F.sort_array(F.collect_list("position"))
     spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-    cuts = sample.agg(F.slice(spaced, 1, blocks).alias("cuts"))
-    # As JSON, the positions come back as one literal and escape Python's time zone conversions.
-    text, cut_count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), cut_count
+    found = sample.agg(F.slice(spaced, 1, blocks).alias("cuts"))
+
+    # As JSON, the cuts come back as one literal and escape Python's time zone conversions.
+    text, cut_groups = found.select(F.to_json("cuts"), "cuts._group").first()
+    cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType)
+    is_split = F.expr(f"{group_hash} IN ({', '.join(map(str, cut_groups)) or 'NULL'})")
+    return is_split, _count_below(cuts, len(cut_groups), position)
 
 
 def _count_below(cuts: Column, cut_count: int, position: Column) -> Column:

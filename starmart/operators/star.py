@@ -3,13 +3,12 @@
 import operator
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
-from starmart.schema import REQUESTS
+from starmart.schema import CALENDAR, REQUESTS, TableSpec
 from starmart.sources.tables import Tables
 
 SLICE_COLUMNS = ("zone", "month", "service_category")
@@ -65,6 +64,14 @@ def calendar_of(requests: DataFrame) -> DataFrame:
     )
 
 
+def star_table(tables: Tables, spec: TableSpec) -> DataFrame:
+    """One of the five tables, with the calendar and the fact's date columns derived if need be."""
+    if spec is CALENDAR and spec.name not in tables:
+        return calendar_of(tables.table(REQUESTS.name))
+    rows = tables.table(spec.name)
+    return with_date_columns(rows) if spec is REQUESTS else rows
+
+
 def star_join(requests: DataFrame, suppliers: DataFrame, operators: DataFrame) -> DataFrame:
     """The analysis view: requests with a known supplier and operator, and what these tell.
 
@@ -85,14 +92,18 @@ def view_of(tables: Tables) -> DataFrame:
     return star_join(tables.table("requests"), tables.table("suppliers"), tables.table("operators"))
 
 
-def by_every_slice(rows: DataFrame, *keys: str) -> GroupedData:
+def by_every_slice(finest: DataFrame, *keys: str) -> GroupedData:
     """Group by ``keys`` within every possible selection; a null slice column means all.
 
-    Each row counts in eight slices, so aggregate to the finest slice first.
+    ``finest`` has one row per ``keys``, zone, month and service, and each counts in eight slices.
+    The rows of a key are brought together before they are multiplied, so the grouping needs no
+    shuffle of its own. Grouping sets would shuffle the eightfold rows.
     """
-    subsets = (
-        subset
-        for size in range(len(SLICE_COLUMNS) + 1)
-        for subset in combinations(SLICE_COLUMNS, size)
-    )
-    return rows.groupingSets([[*subset, *keys] for subset in subsets], *SLICE_COLUMNS, *keys)
+    filters_on = F.explode(F.lit(list(range(2 ** len(SLICE_COLUMNS)))))
+    widened = {
+        name: F.when(F.getbit("filters_on", F.lit(bit)) == 1, F.col(name))
+        for bit, name in enumerate(SLICE_COLUMNS)
+    }
+    together = finest.repartition(*keys) if keys else finest
+    sliced = together.withColumn("filters_on", filters_on).withColumns(widened)
+    return sliced.groupBy(*SLICE_COLUMNS, *keys)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import zero_if_null
 from starmart.operators.cleaning import is_kept, is_missing, tally, unreadable_text
-from starmart.operators.frames import union_all
+from starmart.operators.frames import stack, union_all
 from starmart.schema import TableSpec
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_counted
+
+MAX_BROADCAST_OFFENDERS = 1_000_000
 
 _UNREADABLE_REASONS = {
     "signup_date": "bad_date",
@@ -25,21 +27,25 @@ _UNREADABLE_REASONS = {
 }
 
 
-def key_counts(rows: DataFrame, key: str) -> DataFrame:
-    """Each non-null ``key_value`` of a column, with its ``row_count``."""
-    present = rows.where(F.isnotnull(key))
-    return present.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
-
-
 def shared_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Primary key violations: the ``key_counts`` of values that several rows have."""
-    return key_counts(rows, key).where(F.col("row_count") > 1)
+    """Primary key violations: each ``key_value`` of several rows, with its ``row_count``."""
+    counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.count(key).alias("row_count"))
+    return counts.where(F.col("row_count") > 1)
 
 
-def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Foreign key violations: the ``key_counts`` of values that ``parent`` lacks."""
-    known = parent.select(F.col(key).alias("key_value"))
-    return key_counts(rows, key).join(known, "key_value", "left_anti")
+def unknown_keys(rows: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Foreign key violations: by ``column_name``, each ``key_value`` that its parent table lacks.
+
+    The rows of each value are counted before the lookup, so a hot value is looked up once.
+    """
+    keys = {spec.key: [F.col(spec.key).cast("string").alias("key_value")] for spec in parents}
+    used = rows.select(stack("column_name", keys)).dropna()
+    known = union_all(
+        parent.select(F.lit(spec.key).alias("column_name"), *keys[spec.key])
+        for spec, parent in parents.items()
+    )
+    counts = used.groupBy(*used.columns).agg(F.count("*").alias("row_count"))
+    return counts.join(known, used.columns, "left_anti")
 
 
 def value_faults(spec: TableSpec) -> dict[str, Column]:
@@ -111,29 +117,31 @@ def check_export(
     All rows that share a key are rejected, since nothing says which is right. Foreign keys are
     checked only against the tables in ``parents``.
 
-    The export is read once, and whole rows are shuffled once, to merge copies. Each key check
-    aggregates a single column down to the offending values and stores them. These lists are joined
-    back: by broadcast while they are short, as is usual, and by shuffle if they are not.
+    The export is read once, and whole rows are shuffled to merge copies. The key checks read only
+    key columns, and list the offending values. Short lists, as is usual, are broadcast back to the
+    rows. Long ones are joined by shuffle, once, and the outcome is stored.
     """
+    parents = parents or {}
     rows = materialize(tally(raw.select(*spec.columns), spec), f"cleaned-{spec.name}")
     cleaned = rows.where(is_kept(spec))
 
-    offenders = {"duplicate_key": (spec.key, shared_keys(cleaned, spec.key))}
-    for parent, known in (parents or {}).items():
-        unknown = unknown_keys(cleaned, known, parent.key)
-        offenders[f"unknown_{parent.entity}"] = (parent.key, unknown)
-    listed = materialize(
-        union_all(
-            keys.select(F.lit(reason).alias("reason"), "key_value")
-            for reason, (_, keys) in offenders.items()
-        ),
-        f"offending-{spec.name}",
-    )
-
-    flags = {}
-    for reason, (key, _) in offenders.items():
-        keys = listed.where(F.col("reason") == reason).select(F.col("key_value").alias(reason))
-        rows = rows.join(keys, F.col(key) == F.col(reason), "left")
-        flags[reason] = F.isnotnull(reason)
-    faults = {"duplicate_key": flags.pop("duplicate_key"), **value_faults(spec), **flags}
-    return CheckedExport(spec, with_reasons(rows, faults).drop(*offenders))
+    found = shared_keys(cleaned, spec.key).withColumn("column_name", F.lit(spec.key))
+    if parents:
+        found = found.unionByName(unknown_keys(cleaned, parents))
+    offenders, count = materialize_counted(found, f"offending-{spec.name}")
+    is_short = count <= MAX_BROADCAST_OFFENDERS
+
+    unknown = {f"unknown_{parent.entity}": parent.key for parent in parents}
+    key_checks = {"duplicate_key": spec.key, **unknown}
+    for reason, key in key_checks.items():
+        listed = offenders.where(F.col("column_name") == key).select("key_value").toDF(reason)
+        listed = F.broadcast(listed) if is_short else listed
+        rows = rows.join(listed, F.col(key) == F.col(reason), "left")
+
+    faults = {
+        "duplicate_key": F.isnotnull("duplicate_key"),
+        **value_faults(spec),
+        **{reason: F.isnotnull(reason) for reason in unknown},
+    }
+    judged = with_reasons(rows, faults).drop(*key_checks)
+    return CheckedExport(spec, judged if is_short else materialize(judged, f"judged-{spec.name}"))

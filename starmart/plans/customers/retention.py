@@ -4,11 +4,12 @@ Requests are first summed per customer and day or month. After that the calendar
 even the busiest customer, so a window per customer is safe.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label, month_number, month_start, request_day
-from starmart.functions.measures import percentage, request_count
+from starmart.functions.measures import percentage, request_count, zero_if_null
+from starmart.sources.scratch import materialize
 
 
 def cohort_retention(customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -36,34 +37,26 @@ def cohort_retention(customers: DataFrame, requests: DataFrame) -> DataFrame:
 def monthly_flows(requests: DataFrame) -> DataFrame:
     """Each month's active customers as new, retained or won back, and those lost since the last."""
     month = F.col("first_day")
-    active = requests.select("customer_id", month_start(request_day()).alias("first_day")).distinct()
+    visits = requests.select("customer_id", month_start(request_day()).alias("first_day"))
     last_seen = F.lag(month).over(Window.partitionBy("customer_id").orderBy(month))
-    counts = (
-        active.withColumn("last_seen", last_seen)
-        .groupBy(month)
-        .agg(
-            F.count("*").alias("active"),
-            F.count_if(F.isnull("last_seen")).alias("new"),
-            F.count_if(F.col("last_seen") == F.add_months(month, -1)).alias("retained"),
-        )
-    )
-    # Each month also hands its active customers on to the next, which loses those not retained.
-    own = F.col("shift") == 0
+    month_before = F.add_months(month, -1)
     flows = (
-        counts.withColumn("shift", F.explode(F.lit([0, 1])))
-        .groupBy(F.add_months(month, F.col("shift")).alias("first_day"))
+        visits.distinct()
+        .withColumn("last_seen", last_seen)
+        .groupBy(month)
         .agg(
-            *(F.sum(F.when(own, F.col(name))).alias(name) for name in ("active", "new", "retained")),
-            F.sum(F.when(own, -F.col("retained")).otherwise(F.col("active"))).alias("lost"),
+            F.count("*").alias("active_customers"),
+            F.count_if(F.isnull("last_seen")).alias("new_customers"),
+            F.count_if(F.col("last_seen") == month_before).alias("retained_customers"),
+            F.count_if(F.col("last_seen") < month_before).alias("won_back_customers"),
         )
     )
-    return flows.where(F.isnotnull("active")).select(
+    flows = materialize(flows, "monthly-flows")
+    handed_on = flows.select(F.add_months(month, 1), "active_customers").toDF("first_day", "before")
+    return flows.join(handed_on, "first_day", "left").select(
         month_label(month).alias("month"),
-        F.col("active").alias("active_customers"),
-        F.col("new").alias("new_customers"),
-        F.col("retained").alias("retained_customers"),
-        (F.col("active") - F.col("new") - F.col("retained")).alias("won_back_customers"),
-        F.col("lost").alias("lost_customers"),
+        *flows.columns[1:],
+        (zero_if_null("before") - F.col("retained_customers")).alias("lost_customers"),
     )
 
 
@@ -87,18 +80,18 @@ def rolling_activity(requests: DataFrame, days: int = 30) -> DataFrame:
         .groupBy(day, "active", F.greatest("returning", F.lit(0)).alias("returning"))
         .agg(F.count("*").alias("visits"), F.sum(count).alias("requests"))
     )
-
-    def customers_still(state: str) -> Column:
-        return F.sum(F.when(F.col("age") < F.col(state), F.col("visits")).otherwise(0))
-
+    active, returning = (
+        F.sum(F.when(F.col("age") < F.col(state), F.col("visits")).otherwise(0))
+        for state in ("active", "returning")
+    )
     return (
         spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add(day, F.col("age")).alias("calendar_date"))
         .agg(
             F.sum(count).alias("requests"),
-            customers_still("active").alias("active_customers"),
-            customers_still("returning").alias("returning_customers"),
-            percentage(customers_still("returning"), customers_still("active")).alias("returning_pct"),
+            active.alias("active_customers"),
+            returning.alias("returning_customers"),
+            percentage(returning, active).alias("returning_pct"),
             F.min("age").alias("quiet_days"),
         )
         .where(F.col("quiet_days") == 0)

@@ -28,7 +28,7 @@ _AXES = tuple(f"{name}_score" for name in _FEATURES)
 def segment_customers(requests: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Per requesting customer: ``requests``, ``idle_days``, ``revenue`` and the ``segment``."""
     customers, count = _scored_customers(requests)
-    segment = _nearest(_find_centres(customers, count, segments)) if count else F.lit(0)
+    segment = _closest(_find_centres(customers, count, segments)).segment if count else F.lit(0)
     return customers.select("customer_id", *_FEATURES, segment.alias("segment"))
 
 
@@ -50,7 +50,7 @@ def _scored_customers(requests: DataFrame) -> tuple[DataFrame, int]:
         axis: (log - mean) / deviation if varies else F.lit(0.0)
         for axis, log, (mean, deviation, varies) in zip(_AXES, logs, spreads)
     }
-    return customers.withColumns(scores), count
+    return materialize(customers.withColumns(scores), "customer-scores"), count
 
 
 def _find_centres(customers: DataFrame, count: int, segments: int) -> list[Point]:
@@ -60,7 +60,8 @@ def _find_centres(customers: DataFrame, count: int, segments: int) -> list[Point
 
     previous = None
     for _ in range(MAX_STEPS):
-        means, moved = _step(customers, _nearest(centres), _nearest(previous or centres))
+        now, before = _closest(centres).segment, _closest(previous or centres).segment
+        means, moved = _step(customers, now, before)
         if previous and moved <= SETTLED_SHARE * count:
             return previous
         # A centre that has lost all of its customers starts again at the worst-placed customer.
@@ -84,20 +85,16 @@ def _step(customers: DataFrame, segment: Column, before: Column) -> tuple[list[P
 
 def _farthest(customers: DataFrame, centres: list[Point]) -> list[Point]:
     """The point farthest from every centre, unless all points lie on one."""
-    distance = F.array_min(_distances(centres))
+    distance = _closest(centres).distance
     apart = customers.where(distance > 0).orderBy(distance.desc(), *_AXES).select(*_AXES)
     return [tuple(point) for point in apart.take(1)]
 
 
-def _nearest(centres: list[Point]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _distances(centres: list[Point]) -> Column:
-    """A customer's squared distance to each centre."""
-    squares = (
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre))
-        for centre in centres
-    )
-    return F.expr(f"array({', '.join(squares)})")
+def _closest(centres: list[Point]) -> Column:
+    """The squared ``distance`` from a customer to the nearest centre, and its ``segment``."""
+    options = []
+    for segment, centre in enumerate(centres):
+        gaps = (f"({axis} - ({value!r}D))" for axis, value in zip(_AXES, centre))
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        options.append(f"struct({distance} AS distance, {segment} AS segment)")
+    return F.expr(f"array_min(array({', '.join(options)}))")

@@ -10,7 +10,7 @@ from starmart.sources.tables import DataFolder
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one small sketch per finest slice, and estimate every selection's customers from them."""
+    """Store a sketch per finest slice, and estimate every selection's customers from them."""
     sketches = summaries.customer_sketches(view_of(DataFolder(spark, data_dir)))
     stored = store_by_slice(scratch_warehouse(spark), "customer_sketches", sketches)
     return summaries.active_customers(stored)

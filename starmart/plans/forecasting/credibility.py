@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import clamp
 from starmart.operators.frames import stack
 from starmart.sources.scratch import materialize
 
@@ -62,14 +63,12 @@ class CredibilityModel:
 def _fit_stage(rows: DataFrame, target: str, factors: Sequence[str]) -> dict[str, DataFrame]:
     levels = {name: [F.col(name).cast("string").alias("level")] for name in factors}
     error = F.col(target) - F.col("prediction")
+    sums = {"excess": error, "expected": F.col("prediction"), "squared_error": error * error}
+    combinations = rows.groupBy(*factors).agg(*(F.sum(v).alias(name) for name, v in sums.items()))
     evidence = materialize(
-        rows.select(stack("factor", levels), error.alias("error"), "prediction")
+        combinations.select(stack("factor", levels), *sums)
         .groupBy("factor", "level")
-        .agg(
-            F.sum("error").alias("excess"),
-            F.sum("prediction").alias("expected"),
-            F.sum(F.col("error") ** 2).alias("squared_error"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in sums))
         .where(F.col("expected") > 0),
         "evidence",
     )
@@ -77,7 +76,7 @@ def _fit_stage(rows: DataFrame, target: str, factors: Sequence[str]) -> dict[str
 
     def multipliers(factor: str) -> DataFrame:
         trusted = 1 + F.col("excess") / (F.col("expected") + weights[factor])
-        bounded = F.least(F.greatest(trusted, F.lit(1 / MAX_MULTIPLIER)), F.lit(MAX_MULTIPLIER))
+        bounded = clamp(trusted, 1 / MAX_MULTIPLIER, MAX_MULTIPLIER)
         own = evidence.where(F.col("factor") == factor)
         return own.select("level", bounded.alias("multiplier"))
 

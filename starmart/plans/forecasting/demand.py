@@ -13,7 +13,7 @@ from statistics import median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_literal, request_day
+from starmart.functions.dates import day_literal, is_before, request_day
 from starmart.functions.measures import zero_if_null
 from starmart.sources.scratch import materialize
 
@@ -49,10 +49,9 @@ def forecast_demand(
 
 def _daily_demand(requests: DataFrame, operators: DataFrame, cutoff: date) -> DataFrame:
     """The ``count`` of requests per zone and past day, given as ``weeks_ago`` and ``weekday``."""
-    first_day = day_literal(cutoff)
-    weeks_ago = F.ceil(F.datediff(first_day, request_day()) / 7)
+    weeks_ago = F.ceil(F.datediff(day_literal(cutoff), request_day()) / 7)
     return (
-        requests.where(F.col("requested_at") < first_day.cast("timestamp_ntz"))
+        requests.where(is_before(cutoff))
         .join(operators, "operator_id")
         .groupBy("zone", weeks_ago.alias("weeks_ago"), F.weekday(request_day()).alias("weekday"))
         .count()
@@ -90,13 +89,11 @@ def _weekday_shares(overall: Counter) -> list[float]:
 
 def _season(overall: Counter, weeks: int) -> float:
     """By what factor demand changed a year ago, from the level's weeks to the forecast's."""
-
-    def usual_week(first: int, last: int) -> float:
-        return median(sum(overall[week, day] for day in WEEKDAYS) for week in range(first, last + 1))
-
-    before = usual_week(WEEKS_PER_YEAR + 1, WEEKS_PER_YEAR + LEVEL_WEEKS)
-    after = usual_week(max(WEEKS_PER_YEAR - weeks + 1, 1), WEEKS_PER_YEAR)
-    if not before or not after:
+    weeks_ago = range(WEEKS_PER_YEAR + LEVEL_WEEKS, max(WEEKS_PER_YEAR - weeks, 0), -1)
+    totals = [sum(overall[week, day] for day in WEEKDAYS) for week in weeks_ago]
+    if not all(totals):
+        # A week without any request is a gap in the history rather than a season.
         return 1.0
+    before, after = median(totals[:LEVEL_WEEKS]), median(totals[LEVEL_WEEKS:])
     change = (after + SEASON_PRIOR) / (before + SEASON_PRIOR)
     return min(max(change, 1 / MAX_SEASONAL_CHANGE), MAX_SEASONAL_CHANGE)

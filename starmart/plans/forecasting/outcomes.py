@@ -8,15 +8,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_literal, request_day
-from starmart.functions.measures import is_served, served_duration
+from starmart.functions.dates import is_before, request_day
+from starmart.functions.measures import clamp, is_served, served_duration
 from starmart.plans.forecasting.credibility import CredibilityModel
 from starmart.schema import LATE
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
 # No outcome is ever predicted as more certain than this.
-CERTAINTY = 0.99
+CERTAINTY = 0.999
+# The part of all durations, at either end, that is taken for outliers.
+OUTLIER_SHARE = 0.002
 # The days since signup at which a customer passes into the next band of ``tenure``.
 TENURE_BANDS = (0, 30, 90, 365)
 
@@ -43,15 +45,18 @@ def overrun_risk(tables: Tables, cutoff: date) -> DataFrame:
 
 def expected_duration(tables: Tables, cutoff: date) -> DataFrame:
     """``predicted_min`` for each request from ``cutoff`` on: its minutes if it is served."""
-    predicted = _predict(tables, cutoff, served_duration(), default=0.0)
-    minutes = F.round(F.greatest("prediction", F.lit(0)), 2)
-    return predicted.select("request_id", minutes.alias("predicted_min"))
+    # Durations beyond the usual range count as its limit, so that a mistyped one skews no mean.
+    minutes = served_duration()
+    usual = F.percentile(minutes, [OUTLIER_SHARE, 1 - OUTLIER_SHARE])
+    (limits,) = tables.table("requests").where(is_before(cutoff)).agg(usual).first()
+    predicted = _predict(tables, cutoff, clamp(minutes, *(limits or (0, 0))), default=0.0)
+    expected = F.round(F.greatest("prediction", F.lit(0)), 2)
+    return predicted.select("request_id", expected.alias("predicted_min"))
 
 
 def _predict(tables: Tables, cutoff: date, outcome: Column, default: float) -> DataFrame:
     """Learn ``outcome`` where it is not null before the cut-off, and predict it after."""
-    rows = _with_factors(tables)
-    is_past = F.col("requested_at") < day_literal(cutoff).cast("timestamp_ntz")
+    rows, is_past = _with_factors(tables), is_before(cutoff)
     factors = [factor for stage in STAGES for factor in stage]
     known = rows.where(is_past & outcome.isNotNull()).select(*factors, outcome.alias("outcome"))
     model = CredibilityModel.fit(materialize(known, "training"), "outcome", STAGES, default)
@@ -78,4 +83,4 @@ def _with_factors(tables: Tables) -> DataFrame:
 
 
 def _probability() -> Column:
-    return F.round(F.least(F.greatest("prediction", F.lit(1 - CERTAINTY)), F.lit(CERTAINTY)), 6)
+    return F.round(clamp(F.col("prediction"), 1 - CERTAINTY, CERTAINTY), 6)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_literal, request_day
+from starmart.functions.dates import day_literal, is_before, request_day
 from starmart.sources.scratch import materialize
 
 QUARTER_DAYS = 92
@@ -19,7 +19,7 @@ QUARTER_DAYS = 92
 
 def return_chance(requests: DataFrame, cutoff: date, horizon_days: int = QUARTER_DAYS) -> DataFrame:
     """Per customer seen before ``cutoff``: ``p_return``, the chance of a request in the horizon."""
-    past = requests.where(F.col("requested_at") < day_literal(cutoff).cast("timestamp_ntz"))
+    past = requests.where(is_before(cutoff))
     rehearsal = _histories(past, cutoff - timedelta(days=horizon_days), horizon_days)
     chance = _fit(rehearsal.select(F.array(*_features()).alias("features"), "returned"))
     return _histories(past, cutoff, horizon_days).select(

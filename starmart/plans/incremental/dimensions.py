@@ -15,7 +15,7 @@ from starmart.functions.dates import day_literal
 from starmart.functions.measures import zero_if_null
 from starmart.operators.changes import INSERTED, UPDATED, compare, upsert
 from starmart.operators.validation import CheckedExport, is_accepted
-from starmart.plans.loading.rebuild import quarantine_of, write_table
+from starmart.plans.loading.layout import quarantine_of, write_table
 from starmart.schema import TableSpec
 from starmart.session import run_together
 from starmart.sources.warehouse import Release, Warehouse
@@ -58,11 +58,8 @@ def snapshot_diff(stored: DataFrame, export: CheckedExport) -> DataFrame:
     """
     key, values = export.spec.key, export.spec.columns[1:]
     old = stored.select(key, F.struct(*stored.columns).alias("old"))
-    new = (
-        export.cleaned.where(F.isnotnull(key))
-        .select(key, F.when(is_accepted(), F.struct(*values)).alias("new"), F.lit(1).alias("listed"))
-        .distinct()
-    )
+    sent = export.cleaned.select(key, F.when(is_accepted(), F.struct(*values)).alias("new"))
+    new = sent.where(F.isnotnull(key)).distinct().withColumn("listed", F.lit(True))
     change_type = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("listed"), "removed")

@@ -1,4 +1,4 @@
-"""The incremental jobs, run on a data folder: its typed tables are the start, its exports the news."""
+"""The incremental jobs, run on a data folder: its exports are applied to its typed tables."""
 
 from datetime import date
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.changes import compare
 from starmart.operators.validation import CheckedExport, check_export
 from starmart.plans.incremental import dimensions, requests
-from starmart.plans.loading.rebuild import adopt
+from starmart.plans.loading.layout import adopt
 from starmart.schema import CUSTOMERS, OPERATORS, REQUESTS, SUPPLIERS, TableSpec
 from starmart.session import run_together
 from starmart.sources.scratch import scratch_warehouse

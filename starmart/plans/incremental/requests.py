@@ -18,10 +18,10 @@ from starmart.functions.measures import request_count, revenue
 from starmart.operators.changes import UNCHANGED, compare, upsert
 from starmart.operators.star import calendar_of, with_date_columns
 from starmart.operators.validation import CheckedExport
-from starmart.plans.loading.rebuild import quarantine_of
+from starmart.plans.loading.layout import quarantine_of
 from starmart.schema import CALENDAR, REQUESTS
 from starmart.session import run_together
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,6 +84,7 @@ def append_requests(warehouse: Warehouse, export: CheckedExport) -> AppendReport
     return report
 
 
+@scratch_scope()
 def merge_requests(warehouse: Warehouse, export: CheckedExport) -> Release:
     """Insert the batch's new requests and overwrite the stored ones that it corrects.
 
@@ -114,6 +115,7 @@ def build_summary(warehouse: Warehouse, requests: DataFrame) -> Release:
     return draft.publish()
 
 
+@scratch_scope()
 def refresh_summary(warehouse: Warehouse, requests: DataFrame, export: CheckedExport) -> Release:
     """Bring the stored summary of ``requests`` up to date with a batch, for a fact kept elsewhere.
 

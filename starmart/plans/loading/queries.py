@@ -6,11 +6,12 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import money_total
+from starmart.functions.measures import money_total, zero_if_null
 from starmart.operators.cleaning import clean, has_valid_status, is_readable, normalize
 from starmart.operators.frames import union_all
 from starmart.operators.star import view_of
 from starmart.plans.loading import rebuild as jobs
+from starmart.plans.loading.layout import adopt, quarantine_of
 from starmart.plans.loading.staging import STAGED_FILES, stage_delivery
 from starmart.plans.reporting.indicators import INDICATORS, indicators
 from starmart.schema import (
@@ -51,7 +52,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try an all-or-nothing rebuild of the stored tables, and tell per table how it ended."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    before = jobs.adopt(warehouse, data)
+    before = adopt(warehouse, data)
     try:
         tables = jobs.rebuild(warehouse, data.exports(), strict=True).tables
     except jobs.LoadRefused as refusal:
@@ -74,7 +75,7 @@ def warehouse_strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a rebuild before its fact, run it again, and audit the five tables."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    before = jobs.adopt(warehouse, data)
+    before = adopt(warehouse, data)
     with suppress(_DrillStop):
         jobs.rebuild(warehouse, data.exports(), on_progress=_stop_after_dimensions)
 
@@ -105,7 +106,7 @@ def load_operator_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the calendar from the exported requests, and return the stored table."""
     raw = DataFolder(spark, data_dir).export(REQUESTS)
-    return jobs.load_calendar(scratch_warehouse(spark), raw).table(CALENDAR.name)
+    return jobs.load_calendar(scratch_warehouse(spark), raw).release.table(CALENDAR.name)
 
 
 def load_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests that a load rejects, and return them with all of their reasons."""
     exports = DataFolder(spark, data_dir).exports()
     release = jobs.refresh_quarantine(scratch_warehouse(spark), exports)
-    return release.table(jobs.quarantine_of(REQUESTS.name)).select(*REQUESTS.columns, "reasons")
+    return release.table(quarantine_of(REQUESTS.name)).select(*REQUESTS.columns, "reasons")
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def _audit(release: Release, spec: TableSpec) -> DataFrame:
     )
     return per_key.agg(
         F.lit(spec.name).alias("table_name"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("stored_rows"),
+        zero_if_null(F.sum("rows")).alias("stored_rows"),
         F.count("key").alias("distinct_keys"),
         F.min("key").alias("min_key"),
         F.max("key").alias("max_key"),

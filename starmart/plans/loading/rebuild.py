@@ -5,6 +5,7 @@ load leaves the warehouse as it was, and the remedy for a stop is to run the sam
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.cleaning import parse
 from starmart.operators.frames import union_all
-from starmart.operators.star import calendar_of, with_date_columns
+from starmart.operators.star import calendar_of
 from starmart.operators.validation import CheckedExport, check_export
-from starmart.schema import CALENDAR, DIMENSIONS, REQUESTS, STAR_TABLES, TableSpec
+from starmart.plans.loading.layout import quarantine_of, write_table
+from starmart.schema import CALENDAR, DIMENSIONS, REQUESTS, TableSpec
 from starmart.session import run_together
 from starmart.sources.csv_files import ExportFolder
-from starmart.sources.tables import Tables
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,10 +45,11 @@ class TableReport:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of a load that was published."""
+    """The outcome of a published load, with the rows ``written`` per warehouse table."""
 
     release: Release
     tables: list[TableReport]
+    written: dict[str, int]
 
 
 class LoadRefused(Exception):
@@ -58,11 +61,6 @@ class LoadRefused(Exception):
         self.tables = tables
 
 
-def quarantine_of(table: str) -> str:
-    """The name of the table that holds the rows set aside on the way into ``table``."""
-    return f"quarantine_{table}"
-
-
 def check_exports(
     exports: Mapping[TableSpec, DataFrame], *, strict: bool = False
 ) -> dict[TableSpec, CheckedExport]:
@@ -89,6 +87,7 @@ def rebuild_from_csv(
     return rebuild(Warehouse(spark, location), ExportFolder(spark, source).exports(), strict=strict)
 
 
+@scratch_scope()
 def rebuild(
     warehouse: Warehouse,
     exports: Mapping[TableSpec, DataFrame],
@@ -115,30 +114,30 @@ def rebuild(
 
     draft = warehouse.draft()
     draft.drop_all()
-    calendar = partial(write_table, draft, CALENDAR, calendar_of(checked[REQUESTS].cleaned))
-    dimensions = [job for spec in DIMENSIONS for job in _writes(draft, checked[spec])]
-    run_together(warehouse.spark, [*dimensions, calendar])
+    jobs = [partial(_store, draft, checked[spec]) for spec in DIMENSIONS]
+    jobs.append(partial(_store_calendar, draft, checked[REQUESTS].cleaned))
+    written = dict(ChainMap(*run_together(warehouse.spark, jobs)))
     on_progress("dimensions")
-    run_together(warehouse.spark, _writes(draft, checked[REQUESTS]))
+    written |= _store(draft, checked[REQUESTS])
     on_progress("fact")
-    return _publish(draft, tables)
+    return _publish(draft, tables, written)
 
 
+@scratch_scope()
 def load_dimension(warehouse: Warehouse, raw: DataFrame, spec: TableSpec) -> LoadReport:
     """Replace one dimension and its quarantine from its export. Other tables stay."""
     checked = check_export(raw, spec)
     draft = warehouse.draft()
-    jobs = [partial(_reports, [checked]), *_writes(draft, checked)]
-    return _publish(draft, run_together(warehouse.spark, jobs)[0])
+    return _publish(draft, _reports([checked]), _store(draft, checked))
 
 
-def load_calendar(warehouse: Warehouse, raw_requests: DataFrame) -> Release:
+def load_calendar(warehouse: Warehouse, raw_requests: DataFrame) -> LoadReport:
     """Replace the calendar by the days of the exported requests that cleaning keeps."""
     draft = warehouse.draft()
-    days = write_table(draft, CALENDAR, calendar_of(parse(raw_requests, REQUESTS)))
-    return draft.publish(calendar_days=days)
+    return _publish(draft, [], _store_calendar(draft, parse(raw_requests, REQUESTS)))
 
 
+@scratch_scope()
 def refresh_quarantine(warehouse: Warehouse, exports: Mapping[TableSpec, DataFrame]) -> Release:
     """Replace only the request quarantine, so that the source can correct rows before a load."""
     rejected = check_exports(exports)[REQUESTS].rejected
@@ -147,40 +146,17 @@ def refresh_quarantine(warehouse: Warehouse, exports: Mapping[TableSpec, DataFra
     return draft.publish()
 
 
-def adopt(
-    warehouse: Warehouse, source: Tables, specs: Iterable[TableSpec] = STAR_TABLES
-) -> Release:
-    """Store tables that are already typed and valid, such as those of an earlier warehouse."""
-    draft = warehouse.draft()
-
-    def store(spec: TableSpec) -> int:
-        if spec is CALENDAR:
-            return write_table(draft, spec, calendar_of(source.table(REQUESTS.name)))
-        return write_table(draft, spec, source.table(spec.name))
-
-    run_together(warehouse.spark, [partial(store, spec) for spec in specs])
-    return draft.publish()
-
-
-def write_table(draft: Draft, spec: TableSpec, rows: DataFrame) -> int:
-    """Replace a table of the star schema by ``rows``, in its declared columns and types.
-
-    The fact also stores its ``date_key``, and is partitioned by ``month``.
-    """
-    typed = rows.select(*(rows[name].cast(kind) for name, kind in spec.types.items()))
-    if spec is REQUESTS:
-        written = draft.replace(spec.name, with_date_columns(typed), partition_by="month")
-    else:
-        written = draft.replace(spec.name, typed)
-    log.info("Wrote %d rows to %s", written, spec.name)
-    return written
-
-
-def _writes(draft: Draft, checked: CheckedExport) -> list[Callable[[], int]]:
-    return [
+def _store(draft: Draft, checked: CheckedExport) -> dict[str, int]:
+    name, quarantine = checked.spec.name, quarantine_of(checked.spec.name)
+    jobs = [
         partial(write_table, draft, checked.spec, checked.accepted),
-        partial(draft.replace, quarantine_of(checked.spec.name), checked.rejected),
+        partial(draft.replace, quarantine, checked.rejected),
     ]
+    return dict(zip((name, quarantine), run_together(draft.warehouse.spark, jobs)))
+
+
+def _store_calendar(draft: Draft, requests: DataFrame) -> dict[str, int]:
+    return {CALENDAR.name: write_table(draft, CALENDAR, calendar_of(requests))}
 
 
 def _reports(checked: Iterable[CheckedExport]) -> list[TableReport]:
@@ -190,5 +166,6 @@ def _reports(checked: Iterable[CheckedExport]) -> list[TableReport]:
     return tables
 
 
-def _publish(draft: Draft, tables: list[TableReport]) -> LoadReport:
-    return LoadReport(draft.publish(last_load=[asdict(table) for table in tables]), tables)
+def _publish(draft: Draft, tables: list[TableReport], written: dict[str, int]) -> LoadReport:
+    note = {"checked": [asdict(table) for table in tables], "written": written}
+    return LoadReport(draft.publish(last_load=note), tables, written)

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import parse
+from starmart.operators.cleaning import is_kept, standardize
 from starmart.operators.validation import is_accepted, value_faults, with_reasons
-from starmart.plans.loading.rebuild import quarantine_of
+from starmart.plans.loading.layout import quarantine_of
 from starmart.schema import REQUESTS
 from starmart.session import run_together
 from starmart.sources.deliveries import delivered_records
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,14 +20,17 @@ log = logging.getLogger(__name__)
 STAGED_FILES = "staged_files"
 
 
+@scratch_scope()
 def stage_delivery(warehouse: Warehouse, files: DataFrame) -> Release:
     """Replace the staging table by the distinct, well-formed records of a delivery.
 
     Each record names the ``first_file`` that holds it. Records with a missing or unreadable value
     go to the quarantine with their file name. Keys are left for the load to check.
     """
-    records = parse(delivered_records(files, REQUESTS, defaults=True), REQUESTS)
-    judged = materialize(with_reasons(records, value_faults(REQUESTS)), "delivered-records")
+    records = standardize(delivered_records(files, REQUESTS, defaults=True), REQUESTS)
+    # Filtering comes after storing, or it would be pushed back into the task that splits a file.
+    kept = materialize(records, "delivered-records").where(is_kept(REQUESTS))
+    judged = with_reasons(kept, value_faults(REQUESTS))
     staged = (
         judged.where(is_accepted())
         .groupBy(*REQUESTS.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import measures
-from starmart.functions.measures import is_served, money_total, zero_if_null
+from starmart.functions.measures import is_served, zero_if_null
 from starmart.operators.components import connected_components, link_sharers, with_component
 from starmart.operators.ordering import total, with_preceding
 from starmart.schema import LATE
@@ -16,23 +16,18 @@ VISITS_OF_A_REGULAR = 3
 
 def scorecard(operators: DataFrame, requests: DataFrame) -> DataFrame:
     """Every operator's volume, revenue, lateness, median duration and revenue rank among peers."""
-    # One row per operator and duration holds all that is needed, the exact median included.
-    histogram = requests.groupBy("operator_id", measures.served_duration().alias("minutes")).agg(
+    totals = requests.groupBy("operator_id").agg(
         measures.request_count(),
         F.count_if(is_served()).alias("served"),
         F.count_if(F.col("status") == LATE).alias("late"),
         measures.revenue(),
-    )
-    counts = ("requests", "served", "late")
-    totals = histogram.groupBy("operator_id").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        money_total("revenue").alias("revenue"),
-        F.percentile("minutes", 0.5, F.col("requests")).alias("median_duration"),
+        # The exact median keeps a count per distinct whole minute, not the requests themselves.
+        F.median(measures.served_duration()).alias("median_duration"),
     )
     cards = operators.join(totals, "operator_id", "left").select(
         "operator_id",
         *PEERS,
-        *(zero_if_null(name).alias(name) for name in (*counts, "revenue")),
+        *(zero_if_null(name).alias(name) for name in ("requests", "served", "late", "revenue")),
         F.try_divide("late", "served").alias("late_rate"),
         "median_duration",
     )
@@ -47,10 +42,8 @@ def pools(operators: DataFrame, requests: DataFrame) -> DataFrame:
     """
     listed = operators.select("operator_id")
     visits = requests.where(is_served()).groupBy("customer_id", "operator_id").count()
-    regulars = materialize(
-        visits.where(F.col("count") >= VISITS_OF_A_REGULAR).join(listed, "operator_id", "left_semi"),
-        "regulars",
-    )
+    frequent = visits.where(F.col("count") >= VISITS_OF_A_REGULAR)
+    regulars = materialize(frequent.join(listed, "operator_id", "left_semi"), "regulars")
     components = connected_components(link_sharers(regulars, "operator_id", "customer_id"))
 
     # All operators of a regular are in one pool, so it is enough to credit the first with them.

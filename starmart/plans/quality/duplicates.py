@@ -16,7 +16,7 @@ def duplicate_groups(suppliers: DataFrame) -> DataFrame:
     group is all that chains of links connect. Equal names are folded first, so that even a name
     with very many copies is matched only once.
     """
-    named = suppliers.select("supplier_id", "zone", lower_case(F.col("supplier_name")).alias("name"))
+    named = suppliers.withColumn("name", lower_case(F.col("supplier_name")))
     spellings = materialize(
         named.groupBy("zone", "name").agg(
             F.min("supplier_id").alias("first_id"), F.count("*").alias("copies")

@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import zero_if_null
 from starmart.functions.sketches import distinct_sketch
 from starmart.functions.text import null_if_empty, trim_cell
 from starmart.operators import cleaning
-from starmart.operators.frames import stack, union_all
-from starmart.operators.validation import shared_keys
+from starmart.operators.frames import literal_rows, stack
+from starmart.operators.validation import shared_keys, unknown_keys
 from starmart.schema import REQUESTS, TableSpec
 
 
@@ -42,23 +41,8 @@ def missing_values(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def dangling_ids(exports: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The ids that cleaned requests use but that no exported dimension row has, sound or not."""
-    used = stack(
-        "column_name", {spec.key: [F.col(spec.key).alias("key_value")] for spec in REQUESTS.parents}
-    )
-    usage = (
-        cleaning.clean(exports[REQUESTS], REQUESTS)
-        .select(used)
-        .dropna()
-        .groupBy("column_name", "key_value")
-        .agg(_row_count())
-    )
-    known = union_all(
-        exports[spec].select(
-            F.lit(spec.key).alias("column_name"), trim_cell(F.col(spec.key)).alias("key_value")
-        )
-        for spec in REQUESTS.parents
-    )
-    return usage.join(known, ["column_name", "key_value"], "left_anti")
+    parents = {spec: cleaning.trim_cells(exports[spec], spec) for spec in REQUESTS.parents}
+    return unknown_keys(cleaning.clean(exports[REQUESTS], REQUESTS), parents)
 
 
 def unreadable_values(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -75,18 +59,21 @@ def column_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
     The distinct values are an estimate, so that the profile takes one pass and shuffles no rows.
     """
-
-    def figures(name: str) -> list[Column]:
-        cell = null_if_empty(F.col(name))
-        return [
+    cell = F.col("cell")
+    cells = {name: [null_if_empty(F.col(name)).alias("cell")] for name in spec.columns}
+    figures = (
+        raw.select(stack("column_name", cells))
+        .groupBy("column_name")
+        .agg(
             _row_count(),
             F.count_if(cell.isNull()).alias("null_cells"),
-            F.count_if(trim_cell(F.col(name)) != cell).alias("padded_cells"),
-            zero_if_null(F.max(F.length(name))).alias("max_length"),
+            F.count_if(trim_cell(cell) != cell).alias("padded_cells"),
+            F.max(F.length(cell)).alias("max_length"),
             F.hll_sketch_estimate(distinct_sketch(cell)).alias("distinct_values"),
-        ]
-
-    return raw.select(stack("column_name", {name: figures(name) for name in spec.columns}))
+        )
+    )
+    names = literal_rows(raw.sparkSession, [(name,) for name in cells], "column_name string")
+    return names.join(figures, "column_name", "left").fillna(0)
 
 
 def _row_count() -> Column:

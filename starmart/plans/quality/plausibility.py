@@ -32,9 +32,6 @@ def broken_outcome_rules(
     A completed service lasts within its category's bounds, and a late one up to twice the upper
     bound. A cancelled one has neither a duration nor an amount.
     """
-    bounds = operators.join(service_types, "service_category").select(
-        "operator_id", "min_minutes", "max_minutes"
-    )
     status, minutes = F.col("status"), F.col("duration_min")
     shortest, longest = F.col("min_minutes"), F.col("max_minutes").cast("bigint")
     rules = {
@@ -48,7 +45,8 @@ def broken_outcome_rules(
     broken = F.explode(F.array(*(F.when(condition, rule) for rule, condition in rules.items())))
     shown = ("status", "amount", "duration_min", "min_minutes", "max_minutes")
     return (
-        requests.join(bounds, "operator_id", "left")
+        requests.join(operators, "operator_id", "left")
+        .join(service_types, "service_category", "left")
         .select("request_id", broken.alias("rule"), *shown)
         .where(F.isnotnull("rule"))
     )

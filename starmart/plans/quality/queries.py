@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import union_all
 from starmart.plans.quality import exports, plausibility
 from starmart.plans.quality.duplicates import duplicate_groups
+from starmart.plans.quality.integrity import constraint_violations
 from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS, TableSpec
 from starmart.sources.tables import DataFolder
 
@@ -44,6 +45,11 @@ def check_value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(exports.unreadable_values(data.export(spec), spec) for spec in specs)
 
 
+def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each key, not-null and foreign key rule of the five tables."""
+    return constraint_violations(DataFolder(spark, data_dir))
+
+
 def check_zone_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and between which zones, a request's three parties are not local to each other."""
     return plausibility.zone_coherence(DataFolder(spark, data_dir))

@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.star import calendar_of, view_of, with_date_columns
-from starmart.schema import CALENDAR, DIMENSIONS, ITALIAN_NAMES, REQUESTS, STAR_TABLES
+from starmart.operators.star import star_table, view_of
+from starmart.schema import ITALIAN_NAMES, REQUESTS, STAR_TABLES
 from starmart.sources.tables import Tables
 
 
 def named_tables(tables: Tables) -> dict[str, DataFrame]:
     """What a statement can name: the five tables, their Italian twins, and ``analysis_view``."""
-    named = {spec.name: tables.table(spec.name) for spec in DIMENSIONS}
-    named[REQUESTS.name] = requests = with_date_columns(tables.table(REQUESTS.name))
-    has_calendar = CALENDAR.name in tables
-    named[CALENDAR.name] = tables.table(CALENDAR.name) if has_calendar else calendar_of(requests)
+    named = {spec.name: star_table(tables, spec) for spec in STAR_TABLES}
     for spec in STAR_TABLES:
         twin = named[spec.name].drop("month").withColumnsRenamed(ITALIAN_NAMES)
         named[ITALIAN_NAMES[spec.name]] = twin

@@ -53,11 +53,16 @@ class Dashboard:
 
     def _load(self) -> None:
         tables = self._open_tables()
-        shown = ("customer_id", "supplier_name", "requested_at", "amount", "duration_min", "status")
-        self._view = view_of(tables).select(*SLICE_COLUMNS, *shown).persist()
+        self._view = shown_view(tables).persist()
         self._overall = fact_indicators(tables.table("requests")).persist()
 
 
+def shown_view(tables: Tables) -> DataFrame:
+    """The columns of the analysis view that the panels need."""
+    shown = ("customer_id", "supplier_name", "requested_at", "amount", "duration_min", "status")
+    return view_of(tables).select(*SLICE_COLUMNS, *shown)
+
+
 def panels(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """All panels for a single choice of the filters, which reach the scans. Nothing is cached.
 
@@ -103,14 +108,28 @@ def counts_per_slice(view: DataFrame) -> DataFrame:
     )
 
 
-def _panels(overall: DataFrame, view: DataFrame, selection: Selection) -> DataFrame:
-    rows = view.where(selection.matches())
-    counts = _count_panels(rows, by_day=selection.month is not None)
+def assemble(
+    overall: DataFrame, selected: DataFrame, top: DataFrame, counts: DataFrame
+) -> DataFrame:
+    """Put the panels together.
+
+    Args:
+        overall: The one row of indicators of the whole fact.
+        selected: The one row of indicators of the selection.
+        top: The selection's top ``supplier_name`` and ``revenue`` rows.
+        counts: Its ``requests`` by ``panel`` and ``label``, in any number of rows each.
+    """
+    always_shown = literal_rows(
+        counts.sparkSession,
+        [("status", status, 0) for status in STATUSES],
+        "panel string, label string, requests bigint",
+    )
+    counts = _summed(counts.unionByName(always_shown))
     shares = with_percentage(counts.where(F.col("panel") == "category"))
     parts = [
         (as_metric_rows(overall), F.lit("global"), "metric", "value"),
-        (as_metric_rows(indicators(rows)), F.lit("kpi"), "metric", "value"),
-        (top_earners(revenue_per_name(rows)), F.lit("top_supplier"), "supplier_name", "revenue"),
+        (as_metric_rows(selected), F.lit("kpi"), "metric", "value"),
+        (top, F.lit("top_supplier"), "supplier_name", "revenue"),
         (counts, F.col("panel"), "label", "requests"),
         (shares, F.lit("category_pct"), "label", "requests_pct"),
     ]
@@ -120,8 +139,14 @@ def _panels(overall: DataFrame, view: DataFrame, selection: Selection) -> DataFr
     )
 
 
+def _panels(overall: DataFrame, view: DataFrame, selection: Selection) -> DataFrame:
+    rows = view.where(selection.matches())
+    counts = _count_panels(rows, by_day=selection.month is not None)
+    return assemble(overall, indicators(rows), top_earners(revenue_per_name(rows)), counts)
+
+
 def _count_panels(rows: DataFrame, by_day: bool) -> DataFrame:
-    """The five panels that count requests, stored after one pass over the rows."""
+    """The entries of the five panels that count requests, from one pass over the rows."""
     hours = _per_hour(rows, dates.request_day() if by_day else F.col("month"))
     labels = {
         "trend": F.col("period").cast("string"),
@@ -129,12 +154,7 @@ def _count_panels(rows: DataFrame, by_day: bool) -> DataFrame:
         "category": F.col("service_category"),
         "hour": _hour_label(),
     }
-    always_shown = literal_rows(
-        rows.sparkSession,
-        [("status", status, 0) for status in STATUSES],
-        "panel string, label string, requests bigint",
-    )
-    return materialize(_summed(hours.select(_count_entries(labels)).union(always_shown)), "counts")
+    return hours.select(_count_entries(labels))
 
 
 def _per_hour(rows: DataFrame, period: Column) -> DataFrame:
@@ -147,9 +167,8 @@ def _per_hour(rows: DataFrame, period: Column) -> DataFrame:
 def _count_entries(labels: dict[str, Column]) -> Column:
     """Spread a row of ``_per_hour`` over the panels in ``labels`` and the status panel."""
     entries = [(panel, label, F.col("requests")) for panel, label in labels.items()]
-    entries += [
-        ("status", F.lit(status), F.col("by_status")[index]) for index, status in enumerate(STATUSES)
-    ]
+    for index, status in enumerate(STATUSES):
+        entries.append(("status", F.lit(status), F.col("by_status")[index]))
     structs = (
         F.struct(F.lit(panel).alias("panel"), label.alias("label"), count.alias("requests"))
         for panel, label, count in entries

@@ -5,8 +5,10 @@ cannot be added up across slices, so rows are first summed per customer and slic
 aggregation, which combines before the shuffle, carries all four indicators.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import astuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ INDICATORS = ("requests", "revenue", "avg_duration", "returning_pct")
 TOTALS = ("requests", "served", "revenue", "minutes", "timed")
 CUSTOMER_COUNTS = ("active_customers", "returning_customers")
 
-FACT_INDICATORS = """
+FACT_INDICATORS_SQL = """
 WITH per_customer AS (
   SELECT count(*) AS requests,
          sum(amount) FILTER (WHERE status != :cancelled) AS revenue,
@@ -87,8 +89,10 @@ def indicators(view: DataFrame, *keys: str) -> DataFrame:
 
 def indicators_for(view: DataFrame, selections: Sequence[Selection]) -> DataFrame:
     """The indicators of each selection, empty ones included, from one pass over the view."""
-    numbers = [F.when(selection.matches(), number) for number, selection in enumerate(selections)]
-    tagged = view.withColumn("selection", F.explode(F.array(*numbers).cast("array<int>")))
+    tests = [selection.matches() for selection in selections]
+    numbers = F.array(*(F.when(test, number) for number, test in enumerate(tests)))
+    wanted = view.where(reduce(operator.or_, tests, F.lit(False)))
+    tagged = wanted.withColumn("selection", F.explode(numbers.cast("array<int>")))
     per_customer = (
         tagged.where(F.isnotnull("selection"))
         .groupBy("selection", "customer_id")
@@ -115,7 +119,8 @@ def fact_indicators(requests: DataFrame) -> DataFrame:
 
     This is plain SQL that shares no code with ``indicators``, so that each checks the other.
     """
-    return requests.sparkSession.sql(FACT_INDICATORS, {"cancelled": CANCELLED}, requests=requests)
+    spark = requests.sparkSession
+    return spark.sql(FACT_INDICATORS_SQL, {"cancelled": CANCELLED}, requests=requests)
 
 
 def as_metric_rows(one_row: DataFrame) -> DataFrame:

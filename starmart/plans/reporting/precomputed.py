@@ -1,28 +1,94 @@
-"""Tables that hold a panel for every selection, so that a filter choice is only a lookup."""
+"""Tables that hold the panels of every selection, so that a filter choice is only a lookup.
+
+Their size depends on the number of zones, months and services, and not on that of the requests.
+"""
 
 import operator
+from collections.abc import Mapping
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.star import SLICE_COLUMNS, Selection
-from starmart.sources.warehouse import Warehouse
+from starmart.operators.frames import union_all
+from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection
+from starmart.plans.reporting.dashboard import assemble, counts_per_slice, shown_view
+from starmart.plans.reporting.indicators import INDICATORS, fact_indicators, indicator_cube
+from starmart.plans.reporting.suppliers import top_earners_per_slice
+from starmart.session import run_together
+from starmart.sources.scratch import materialize, scratch_scope
+from starmart.sources.tables import Tables
+from starmart.sources.warehouse import Release, Warehouse
 
+FACT_INDICATORS = "fact_indicators"
+SLICE_INDICATORS = "slice_indicators"
+SLICE_COUNTS = "slice_counts"
+SLICE_TOP_SUPPLIERS = "slice_top_suppliers"
 
-def store_by_slice(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Publish ``rows`` as the table ``name``, and return that table.
 
-    A slice's rows are stored side by side, so a lookup skips the row groups of other slices.
-    """
-    clustered = rows.hint("rebalance", *SLICE_COLUMNS).sortWithinPartitions(*SLICE_COLUMNS)
+def store_by_slice(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Publish ``rows``, which have the slice columns, as the table ``name``, and return it."""
     draft = warehouse.draft()
-    draft.replace(name, clustered)
+    draft.replace(name, _clustered(rows))
     return draft.publish().table(name)
 
 
 def look_up(table: DataFrame, selection: Selection) -> DataFrame:
     """The rows that a precomputed table holds for one selection."""
-    tests = (F.col(name).eqNullSafe(value) for name, value in asdict(selection).items())
-    return table.where(reduce(operator.and_, tests)).drop(*SLICE_COLUMNS)
+    return table.where(_is_slice(asdict(selection))).drop(*SLICE_COLUMNS)
+
+
+@scratch_scope()
+def publish_panels(warehouse: Warehouse, source: Tables | None = None) -> Release:
+    """Store all that ``stored_panels`` needs, from ``source`` or else the warehouse itself."""
+    draft = warehouse.draft()
+    source = draft if source is None else source
+    view = materialize(shown_view(source), "view")
+    tables = {
+        FACT_INDICATORS: fact_indicators(source.table("requests")),
+        SLICE_INDICATORS: _clustered(indicator_cube(view)),
+        SLICE_COUNTS: _clustered(counts_per_slice(view)),
+        SLICE_TOP_SUPPLIERS: _clustered(top_earners_per_slice(view)),
+    }
+    run_together(warehouse.spark, [partial(draft.replace, *table) for table in tables.items()])
+    return draft.publish(panels_as_of=draft.number)
+
+
+def is_up_to_date(release: Release) -> bool:
+    """Whether the release has stored panels, and nothing has been loaded since."""
+    return release.notes.get("panels_as_of") == release.number
+
+
+def stored_panels(release: Release, selection: Selection = EVERYTHING) -> DataFrame:
+    """The same rows as ``dashboard.panels``, without reading any request."""
+    cube = release.table(SLICE_INDICATORS)
+    # An empty selection has no row, and shows zeros.
+    or_zero = (F.when(F.count("*") == 0, 0).otherwise(F.max(n)).alias(n) for n in INDICATORS)
+    counts = [
+        look_up(release.table(SLICE_COUNTS), selection),
+        _breakdown(cube, selection, "zone", panel="zone"),
+        _breakdown(cube, selection, "service_category", panel="category"),
+    ]
+    return assemble(
+        release.table(FACT_INDICATORS),
+        look_up(cube, selection).agg(*or_zero),
+        look_up(release.table(SLICE_TOP_SUPPLIERS), selection),
+        union_all(counts),
+    )
+
+
+def _breakdown(cube: DataFrame, selection: Selection, column: str, panel: str) -> DataFrame:
+    """A selection's requests by ``column``: the slices that narrow it to one value of that."""
+    others = {name: value for name, value in asdict(selection).items() if name != column}
+    narrower = cube.where(_is_slice(others) & F.isnotnull(column) & selection.matches())
+    return narrower.select(F.lit(panel).alias("panel"), F.col(column).alias("label"), "requests")
+
+
+def _is_slice(values: Mapping[str, str | None]) -> Column:
+    return reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Put each slice's rows side by side, so that a lookup skips the row groups of the others."""
+    return rows.hint("rebalance", *SLICE_COLUMNS).sortWithinPartitions(*SLICE_COLUMNS)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import request_day
 from starmart.operators.star import EVERYTHING, Selection, view_of
 from starmart.plans.reporting import adhoc, breakdowns, dashboard, indicators, suppliers
-from starmart.plans.reporting.precomputed import store_by_slice
+from starmart.plans.reporting.precomputed import (
+    SLICE_COUNTS,
+    SLICE_INDICATORS,
+    SLICE_TOP_SUPPLIERS,
+    publish_panels,
+    store_by_slice,
+    stored_panels,
+)
 from starmart.sources.csv_files import ExportFolder
 from starmart.sources.scratch import materialize, scratch_folder, scratch_warehouse
 from starmart.sources.tables import DataFolder
@@ -80,7 +87,7 @@ def kpi_slices(
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute and store the indicators of every selection."""
     cube = indicators.indicator_cube(analysis_view(spark, data_dir))
-    return store_by_slice(scratch_warehouse(spark), "slice_indicators", cube)
+    return store_by_slice(scratch_warehouse(spark), SLICE_INDICATORS, cube)
 
 
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +114,15 @@ def dashboard_month_drilldown(
 def dashboard_counts_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute and store the trend, hour and status panels of every selection."""
     counts = dashboard.counts_per_slice(analysis_view(spark, data_dir))
-    return store_by_slice(scratch_warehouse(spark), "slice_counts", counts)
+    return store_by_slice(scratch_warehouse(spark), SLICE_COUNTS, counts)
+
+
+def dashboard_from_stored_panels(
+    spark: SparkSession, data_dir: str, *, selection: Selection = HOME_ZONE
+) -> DataFrame:
+    """Precompute the whole dashboard for every selection, and look one selection up."""
+    release = publish_panels(scratch_warehouse(spark), DataFolder(spark, data_dir))
+    return stored_panels(release, selection)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +140,7 @@ def top_suppliers(
 def top_suppliers_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute and store the five best-earning supplier names of every selection."""
     rankings = suppliers.top_earners_per_slice(analysis_view(spark, data_dir))
-    return store_by_slice(scratch_warehouse(spark), "slice_top_suppliers", rankings)
+    return store_by_slice(scratch_warehouse(spark), SLICE_TOP_SUPPLIERS, rankings)
 
 
 def revenue_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

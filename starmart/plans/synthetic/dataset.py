@@ -14,6 +14,7 @@ from starmart.plans.synthetic.vocabulary import Vocabulary
 from starmart.schema import EXPORTED_TABLES, REQUESTS
 from starmart.session import run_together
 from starmart.sources.csv_files import ExportFolder
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Tables
 
 
@@ -46,8 +47,11 @@ def make_dimensions(spark: SparkSession, lookups: Tables, recipe: Recipe) -> lis
     return run_together(spark, jobs)
 
 
-def write_dataset(spark: SparkSession, folder: str, lookups: Tables, recipe: Recipe) -> dict:
-    """Replace the export in ``folder`` by four generated CSV tables. Returns their record counts."""
+@scratch_scope()
+def write_dataset(
+    spark: SparkSession, folder: str, lookups: Tables, recipe: Recipe
+) -> dict[str, int]:
+    """Replace the export in ``folder`` by four generated CSV tables, and count their records."""
     parties = make_dimensions(spark, lookups, recipe)
     service_types = lookups.table("service_types")
     requests = make_requests(recipe.requests, *parties, service_types, recipe.period, recipe.seed)

@@ -21,7 +21,7 @@ ID_PREFIXES = {CUSTOMERS: "CL", SUPPLIERS: "FR", OPERATORS: "OP", REQUESTS: "RQ"
 
 @dataclass(frozen=True)
 class Period:
-    """The days that test data covers. Days are drawn from ``start`` up to the day before ``end``."""
+    """The days that test data covers. They are drawn from ``start`` to the day before ``end``."""
 
     start: date = date(2026, 1, 1)
     end: date = date(2026, 9, 30)
@@ -46,7 +46,9 @@ class Coverage:
 
 def sequence_ids(spark: SparkSession, spec: TableSpec, count: int) -> DataFrame:
     """The table's key for ``count`` rows: its prefix and 1 to ``count``, in four digits or more."""
-    key = F.format_string(f"{ID_PREFIXES[spec]}%04d", "id")
+    digits = F.col("id").cast("string")
+    padded = F.when(F.col("id") < 1_000, F.lpad(digits, 4, "0")).otherwise(digits)
+    key = F.concat(F.lit(ID_PREFIXES[spec]), padded)
     return spark.range(1, count + 1).select(key.alias(spec.key))
 
 

@@ -135,7 +135,7 @@ def sample_requests_exact(
 def inject_defects(
     spark: SparkSession, data_dir: str, *, defects: Defects = Defects(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write the stored requests as a dirty text table, and return its rows with their ``copies``."""
+    """Write the stored requests as a dirty text table, and count each row's ``copies`` there."""
     requests = DataFolder(spark, data_dir).table("requests")
     dirty = materialize(spoil(requests, defects, seed), "dirty-requests")
     return dirty.groupBy(*dirty.columns).agg(F.count("*").alias("copies"))

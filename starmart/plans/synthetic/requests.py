@@ -35,7 +35,7 @@ def draw_time(dice: Dice, period: Period) -> Column:
 
 
 def draw_outcomes(rows: DataFrame, dice: Dice) -> DataFrame:
-    """Give rows with ``min_minutes`` and ``max_minutes`` a status, and a duration and amount to fit.
+    """Give rows with ``min_minutes`` and ``max_minutes`` a status, a duration and an amount.
 
     A completed service stays within the bounds, and a late one takes up to twice the upper bound.
     A cancelled one has no duration and costs nothing.
@@ -55,12 +55,11 @@ def redraw_outcomes(
     requests: DataFrame, operators: DataFrame, service_types: DataFrame, seed: int
 ) -> DataFrame:
     """Draw new outcomes for existing requests. Those whose service has no bounds are left out."""
-    bounded = _with_bounds(operators, service_types)
-    left_out = requests.join(bounded, "operator_id", "left_anti").count()
+    staffed = requests.select("request_id", "operator_id").join(operators, "operator_id", "left")
+    left_out = staffed.join(service_types, "service_category", "left_anti").count()
     if left_out:
         log.warning("Left out %d requests whose service has no duration bounds", left_out)
-    rows = requests.select("request_id", "operator_id").join(bounded, "operator_id")
-    return draw_outcomes(rows, Dice(REQUESTS.key, seed))
+    return draw_outcomes(staffed.join(service_types, "service_category"), Dice(REQUESTS.key, seed))
 
 
 def make_requests(
@@ -79,7 +78,7 @@ def make_requests(
     has no duration bounds take no requests. If nobody can be served, there are no rows.
     """
     spark, dice = customers.sparkSession, Dice(REQUESTS.key, seed)
-    staff = _with_bounds(operators, service_types)
+    staff = operators.join(service_types.drop("preferred_supplies"), "service_category")
     stock = suppliers.select("supplier_id", "supply_category", "zone")
 
     def reachable_customers() -> Pool:
@@ -100,7 +99,3 @@ def make_requests(
         rows = pool.draw(rows, dice)
     timed = rows.withColumn("requested_at", draw_time(dice, period))
     return draw_outcomes(timed, dice).select(*REQUESTS.columns, "zone", "service_category")
-
-
-def _with_bounds(operators: DataFrame, service_types: DataFrame) -> DataFrame:
-    return operators.join(service_types.drop("preferred_supplies"), "service_category")

@@ -15,6 +15,8 @@ from starmart.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+LARGE_FILE_BYTES = 1024**3
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -39,17 +41,15 @@ def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None)
     return written.get["rows"]
 
 
-def read_csv(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as text.
 
-    A file whose header differs from the others fails the read instead of shifting columns.
-
-    Args:
-        line_breaks: Whether quoted fields may hold line breaks. Such a file cannot be split
-            between tasks, so turn this off for very large files that are known to have none.
+    A file whose header differs from the others fails the read instead of shifting columns. Large
+    files are split between tasks, unless a quoted line break makes that unsafe.
     """
+    splittable = _has_large_file(spark, path) and not _has_quoted_line_break(spark, path)
     return spark.read.options(
-        multiLine=line_breaks,
+        multiLine=not splittable,
         enforceSchema=False,
         # With the default, the parser drops NUL characters from quoted fields.
         charToEscapeQuoteEscaping='"',
@@ -81,12 +81,11 @@ class ExportFolder:
     Every ``write`` replaces the whole export by a new ``edition-<n>`` subfolder, which counts
     once it is marked complete. So readers never get half an export or a mix of two, and no file
     in the folder is deleted. A folder without editions, as other systems deliver it, is read as
-    it is. ``line_breaks`` is passed on to ``read_csv``.
+    it is.
     """
 
     spark: SparkSession
     path: str
-    line_breaks: bool = True
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace the export by ``tables``. Returns the records written per table."""
@@ -111,19 +110,21 @@ class ExportFolder:
 
     def export(self, spec: TableSpec) -> DataFrame:
         """One table of the current export, with the columns of ``spec``."""
-        return bind_columns(self.read(spec.name), spec)
+        return self._export(self.current(), spec)
 
     def exports(self) -> dict[TableSpec, DataFrame]:
         """All four tables, from the same edition."""
         edition = self.current()
-        jobs = [partial(self._read, edition, spec.name) for spec in EXPORTED_TABLES]
-        tables = run_together(self.spark, jobs)
-        return {spec: bind_columns(rows, spec) for spec, rows in zip(EXPORTED_TABLES, tables)}
+        jobs = [partial(self._export, edition, spec) for spec in EXPORTED_TABLES]
+        return dict(zip(EXPORTED_TABLES, run_together(self.spark, jobs)))
+
+    def _export(self, folder: str, spec: TableSpec) -> DataFrame:
+        return bind_columns(self._read(folder, spec.name), spec)
 
     def _read(self, folder: str, name: str) -> DataFrame:
         for stem in (name, ITALIAN_NAMES.get(name, name)):
             if Location(self.spark, f"{folder}/{stem}.csv").exists():
-                return read_csv(self.spark, f"{folder}/{stem}.csv", line_breaks=self.line_breaks)
+                return read_csv(self.spark, f"{folder}/{stem}.csv")
         raise FileNotFoundError(f"{folder}/{name}.csv")
 
     def _editions(self) -> list[int]:
@@ -133,3 +134,14 @@ class ExportFolder:
 
     def _edition_path(self, number: int) -> str:
         return f"{self.path}/{_EDITION_PREFIX}{number:06d}"
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    return files.where(F.col("length") > LARGE_FILE_BYTES).count() > 0
+
+
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. This scan itself splits freely."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(F.getbit(quotes, F.lit(0)) == 1).isEmpty()

@@ -13,7 +13,7 @@ from starmart.schema import TableSpec
 # Possessive quantifiers never backtrack, so a long field cannot overflow the matcher's stack.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = r"\A[\r\n]*+\x{FEFF}"
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:

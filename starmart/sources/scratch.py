@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.sources.storage import Location
 from starmart.sources.warehouse import Warehouse
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate results.
@@ -28,9 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    return _create_folder(spark, label)[0]
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -42,9 +46,35 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table, and return that table.
 
     This cuts the lineage. Later steps read only the columns that they need, and the optimizer
-    learns the true size, so it broadcasts the table exactly when it is small enough.
+    learns the true size, so it broadcasts the table exactly when it is small enough. The table
+    lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    folder, remove = _create_folder(spark, label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which is counted on the way."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return stored, written.get["rows"]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the tables that were materialized inside.
+
+    For a job whose results are all stored elsewhere by then. It also works as a decorator.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def _create_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return folder, Location(spark, folder).create_temporary_folder()

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -44,9 +45,18 @@ class Location:
         if self.exists() or not self._fs.rename(pending, self._path):
             raise FileExistsError(str(self._path))
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Make a new folder that is removed when the application ends.
+
+        Returns a function that removes it sooner. There is no other way to delete anything here.
+        """
         if self.exists():
             raise FileExistsError(str(self._path))
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._fs.cancelDeleteOnExit(self._path)
+            self._fs.delete(self._path, True)
+
+        return remove

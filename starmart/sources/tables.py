@@ -10,7 +10,8 @@ from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS, TableSpec
 LOOKUP_SCHEMAS = {
     "service_zones": "zone string",
     "service_types": (
-        "service_category string, min_minutes int, max_minutes int, preferred_supplies array<string>"
+        "service_category string, min_minutes int, max_minutes int,"
+        " preferred_supplies array<string>"
     ),
     "name_words": "word string, kind string, supply_category string",
 }

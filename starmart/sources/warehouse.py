@@ -62,6 +62,22 @@ class Warehouse:
         base = self.current()
         return Draft(self, base.number + 1, base.tables, base.notes)
 
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The folders that only releases before the last ``keep`` use, for a retention policy."""
+        if keep < 1:
+            raise ValueError("The current release must be kept")
+        numbers = range(1, self.current().number + 1)
+
+        def folders(releases: range) -> set[str]:
+            return {
+                f"{self.location}/{name}/{folder}"
+                for release in map(self.release, releases)
+                for name, stored in release.tables.items()
+                for folder in stored.folders
+            }
+
+        return sorted(folders(numbers[:-keep]) - folders(numbers[-keep:]))
+
     def _release_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.location}/_releases/{number:08d}.json")
 

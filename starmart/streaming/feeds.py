@@ -8,9 +8,15 @@ from pyspark.sql.types import StructType
 
 from starmart.sources.scratch import scratch_folder
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 256
+
 
 def watch(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that appear in ``folder``, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -18,7 +24,7 @@ def watch(
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about that many batches, to backfill a streaming job.
+    """A stored table as a stream of that many batches or more, to backfill a streaming job.
 
     A batch holds whole files, so the rows are first laid out in enough of them.
     """
@@ -27,7 +33,7 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     per_file = ceil(rows.count() / batches)
     rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
     files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return watch(spark, folder, rows.schema, ceil(len(files) / batches))
+    return watch(spark, folder, rows.schema, min(max(len(files) // batches, 1), FILES_PER_BATCH))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

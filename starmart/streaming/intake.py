@@ -11,10 +11,10 @@ from starmart.functions.dates import date_key, request_day
 from starmart.functions.text import trim_cell
 from starmart.operators import cleaning
 from starmart.operators.validation import is_accepted, value_faults, with_reasons
-from starmart.plans.loading.rebuild import quarantine_of
+from starmart.plans.loading.layout import quarantine_of
 from starmart.schema import REQUESTS
 from starmart.sources.warehouse import Draft, Warehouse
-from starmart.streaming.sinks import KeyedTable, into_warehouse
+from starmart.streaming.sinks import KeyedTable, cached, into_warehouse
 
 STAGED_REQUESTS = "staged_requests"
 DAILY_DEFECTS = KeyedTable("daily_defects", ("calendar_date",))
@@ -27,13 +27,10 @@ def stage_requests(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        judged = with_reasons(batch, value_faults(REQUESTS)).persist()
-        try:
-            day = date_key(request_day()).alias("date_key")
-            draft.append(STAGED_REQUESTS, judged.where(is_accepted()).select(*REQUESTS.columns, day))
+        with cached(with_reasons(batch, value_faults(REQUESTS))) as judged:
+            good = judged.where(is_accepted()).select(*REQUESTS.columns)
+            draft.append(STAGED_REQUESTS, good.withColumn("date_key", date_key(request_day())))
             draft.append(quarantine_of(STAGED_REQUESTS), judged.where(~is_accepted()))
-        finally:
-            judged.unpersist()
 
     return into_warehouse(cleaning.clean(raw, REQUESTS), warehouse, STAGED_REQUESTS, store)
 
@@ -41,7 +38,7 @@ def stage_requests(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def monitor_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep counts of each kind of defect per request day; a null day holds the undated records."""
     as_sent = {"sent_status": trim_cell(F.col("status")), "sent_amount": F.col("amount")}
-    rows = cleaning.read_values(cleaning.normalize(raw.withColumns(as_sent), REQUESTS), REQUESTS)
+    rows = cleaning.standardize(raw.withColumns(as_sent), REQUESTS)
 
     ids = [REQUESTS.key, *(parent.key for parent in REQUESTS.parents)]
     defects = {

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import hour_start
-from starmart.functions.measures import request_count, zero_if_null
+from starmart.functions.measures import is_served, request_count, revenue, zero_if_null
 from starmart.operators.ordering import first_per_group
 from starmart.operators.star import star_join
 from starmart.plans.reporting import indicators
-from starmart.plans.reporting.suppliers import revenue_per_name, top_earners
+from starmart.plans.reporting.suppliers import top_earners
 from starmart.schema import CANCELLED, LATE
 from starmart.sources.warehouse import Draft, Release, Warehouse
-from starmart.streaming.sinks import KeyedTable, into_warehouse
+from starmart.streaming.sinks import KeyedTable, cached, into_warehouse
 
 HOURLY_DEMAND = KeyedTable("hourly_demand", ("zone", "hour_start"))
 FIRST_REQUESTS = KeyedTable("first_requests", ("customer_id",))
 TOP_SUPPLIERS = "top_suppliers"
 MONTHLY_TOTALS = "monthly_totals"
-MONTHLY_VISITS = "monthly_visits"
+MONTHLY_VISITORS = KeyedTable("monthly_visitors", ("month", "zone", "customer_id"))
 
 _SLICE = ("month", "zone")
 
@@ -30,7 +30,7 @@ _SLICE = ("month", "zone")
 def track_hourly_demand(
     requests: DataFrame, operators: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Keep the requests, cancellations and overruns per zone and clock hour in ``HOURLY_DEMAND``."""
+    """Keep requests, cancellations and overruns per zone and clock hour in ``HOURLY_DEMAND``."""
     counts = (
         requests.join(operators, "operator_id")
         .groupBy("zone", hour_start(F.col("requested_at")).alias("hour_start"))
@@ -48,13 +48,17 @@ def track_top_suppliers(
 ) -> DataStreamWriter:
     """Keep each zone's five best-earning supplier names in ``TOP_SUPPLIERS``.
 
-    A refund can push a name out of the top, so the state holds every name's revenue.
+    A refund can push a name out of the top, so the state holds every supplier's revenue. Names are
+    joined to these sums and not to the requests, which keeps a hot supplier out of the join.
     """
 
     def store(draft: Draft, earnings: DataFrame) -> None:
-        draft.replace(TOP_SUPPLIERS, top_earners(earnings, "zone"))
+        named = earnings.join(suppliers.drop("zone"), "supplier_id")
+        by_name = named.groupBy("zone", "supplier_name").agg(*indicators.summed("revenue"))
+        draft.replace(TOP_SUPPLIERS, top_earners(by_name, "zone"))
 
-    earnings = revenue_per_name(star_join(requests, suppliers, operators), "zone")
+    served = requests.where(is_served()).join(operators, "operator_id")
+    earnings = served.groupBy("zone", "supplier_id").agg(revenue())
     return into_warehouse(earnings, warehouse, TOP_SUPPLIERS, store, "complete")
 
 
@@ -84,32 +88,25 @@ def returning_customers(release: Release) -> DataFrame:
 
 
 def _add_to_monthly_totals(draft: Draft, view: DataFrame) -> None:
-    """Log the batch per slice and customer, then add to each slice what the batch changed."""
-    visitor = [*_SLICE, "customer_id"]
+    """Raise each customer's count in each slice, and add to the slices what that changes."""
+    visitor, figures = list(MONTHLY_VISITORS.key), (*indicators.TOTALS, *indicators.CUSTOMER_COUNTS)
     visits = view.groupBy(*visitor).agg(*indicators.request_totals())
-    draft.append(MONTHLY_VISITS, visits.sortWithinPartitions("month"))
-    logged = draft.table_with_origin(MONTHLY_VISITS)
-    new = logged.where(F.col("written_in") == draft.number)
-    earlier = (
-        logged.where(F.col("written_in") < draft.number)
-        .join(new.select(*visitor), visitor, "left_semi")
-        .groupBy(*visitor)
-        .agg(F.sum("requests").alias("before"))
-    )
+    before = F.lit(0)
+    if MONTHLY_VISITORS.name in draft:
+        visits = visits.join(MONTHLY_VISITORS.read(draft, visits), visitor, "left")
+        before = zero_if_null("requests_so_far")
+    after = before + F.col("requests")
 
     def reaches(requests: int) -> Column:
-        before = zero_if_null("before")
-        return ((before < requests) & (before + F.col("requests") >= requests)).cast("bigint")
-
-    figures = (*indicators.TOTALS, *indicators.CUSTOMER_COUNTS)
-    changes = (
-        new.join(earlier, visitor, "left")
-        .withColumns({"active_customers": reaches(1), "returning_customers": reaches(2)})
-        .select(*_SLICE, *figures)
-    )
-    if MONTHLY_TOTALS in draft:
-        changes = changes.unionByName(draft.table(MONTHLY_TOTALS))
-    draft.replace(MONTHLY_TOTALS, changes.groupBy(*_SLICE).agg(*indicators.summed(*figures)))
+        return ((before < requests) & (after >= requests)).cast("bigint")
+
+    with cached(visits):
+        MONTHLY_VISITORS.update(draft, visits.select(*visitor, after.alias("requests_so_far")))
+        gained = {"active_customers": reaches(1), "returning_customers": reaches(2)}
+        parts = visits.withColumns(gained).select(*_SLICE, *figures)
+        if MONTHLY_TOTALS in draft:
+            parts = parts.unionByName(draft.table(MONTHLY_TOTALS))
+        draft.replace(MONTHLY_TOTALS, parts.groupBy(*_SLICE).agg(*indicators.summed(*figures)))
 
 
 def _update_first_requests(draft: Draft, batch: DataFrame) -> None:
@@ -117,8 +114,11 @@ def _update_first_requests(draft: Draft, batch: DataFrame) -> None:
     candidates = batch.withColumn("requests", F.lit(1).cast("bigint"))
     if FIRST_REQUESTS.name in draft:
         stored = FIRST_REQUESTS.read(draft, batch.select("customer_id").distinct())
-        as_rows = "stack(2, first_request_id, first_at, requests, second_request_id, returned_at, 0L)"
-        candidates = candidates.union(stored.selectExpr("customer_id", as_rows).dropna())
+        first = F.struct("first_request_id", "first_at", "requests")
+        second = F.struct("second_request_id", "returned_at", F.lit(0))
+        shape = "struct<request_id: string, requested_at: timestamp_ntz, requests: bigint>"
+        both = F.inline(F.array(first.cast(shape), second.cast(shape)))
+        candidates = candidates.unionByName(stored.select("customer_id", both).dropna())
 
     def of_place(place: int, column: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(column)))

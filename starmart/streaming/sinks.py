@@ -1,6 +1,8 @@
 """Writing a stream into the warehouse exactly once."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,25 +24,38 @@ def into_warehouse(
 
     The release records the batch's number along with its rows. If the job stops after publishing
     but before Spark has noted the batch as done, the repeated batch is recognised and skipped. The
-    stream's checkpoint lies in the warehouse too, so the two cannot drift apart. The caller picks
-    the trigger and starts the writer.
+    release also names the stream's checkpoint, so after a rebuild has dropped the job's tables, the
+    job starts from the beginning. The caller picks the trigger and starts the writer.
     """
-    progress = f"{name}_batch"
+    note = f"stream_{name}"
+    run = warehouse.current().notes.get(note, {}).get("run") or uuid.uuid4().hex
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = warehouse.draft()
-        if number <= draft.notes.get(progress, -1):
+        last = draft.notes.get(note, {"run": run, "batch": -1})
+        if last == {"run": run, "batch": number}:
             # The batch must still run, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
-            return
-        store(draft, batch)
-        draft.publish(**{progress: number})
+        elif last == {"run": run, "batch": number - 1}:
+            store(draft, batch)
+            draft.publish(**{note: {"run": run, "batch": number}})
+        else:
+            raise RuntimeError(f"Batch {number} of {name} does not follow the stored one, {last}")
 
-    checkpoint = f"{warehouse.location}/_streams/{name}"
+    checkpoint = f"{warehouse.location}/_streams/{name}-{run}"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(publish)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows while they are written to several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A warehouse table whose rows are updated by key.

@@ -1,25 +1,36 @@
-"""The session and the data folders that all tests share."""
+"""The session, the data folders and the query results that the tests share.
+
+On small tables a query leaves most cores idle. So the queries that tests ask for with
+``support.runs`` are started at once in the background, and those tests are moved to the end.
+"""
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from starmart.plans.loading.rebuild import LoadReport, rebuild_from_csv
 from starmart.session import build_session
-from starmart.sources.tables import LOOKUP_SCHEMAS
 from starmart.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.folders import write_made_up_folders
 from tests.sample_export import write_sample_export
-from tests.support import write_folder
+
+BACKGROUND_QUERIES = 3
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "result" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -53,25 +64,50 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    """The paths of the data folders, by name."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    given = {"small": str(samples / "sf0.001"), "medium": str(samples / "sf0.01")}
+    return given | write_made_up_folders(tmp_path_factory.mktemp("folders"), given["small"])
 
 
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+@pytest.fixture
+def folder(request, folders) -> str:
+    return folders[request.param]
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, spark, folders) -> Iterator[dict[tuple, Future]]:
+    session = spark.newSession()
+    wanted = dict.fromkeys(
+        (item.callspec.params["query"], folders[item.callspec.params["folder"]])
+        for item in request.session.items
+        if "result" in item.fixturenames
+    )
 
+    def run(query, folder):
+        return query(session, folder).toArrow()
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    """A data folder that has nothing but its lookups."""
-    lookups = {name: rows for name, rows in awkward_tables().items() if name in LOOKUP_SCHEMAS}
-    return write_folder(tmp_path_factory.mktemp("empty"), **lookups)
+    pool = ThreadPoolExecutor(BACKGROUND_QUERIES)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query, folder) -> pa.Table:
+    """What the test's query returns on its folder."""
+    return started_queries[query, folder].result()
+
+
+@pytest.fixture
+def result_on(spark, folders, started_queries, query):
+    """What the test's query returns on another folder."""
+
+    def run(name: str) -> pa.Table:
+        started = started_queries.get((query, folders[name]))
+        return started.result() if started else query(spark, folders[name]).toArrow()
+
+    return run
 
 
 @pytest.fixture(scope="session")

@@ -10,10 +10,15 @@ def test_generate_load_merge_and_report(spark, tmp_path, capsys):
     export, warehouse = str(tmp_path / "export"), str(tmp_path / "warehouse")
     assert main(["generate", export, "--requests", "40", "--end", "2026-01-31"]) == 0
     assert main(["load", write_sample_export(tmp_path / "old"), warehouse, "--strict"]) == 0
-    assert main(["merge", export, warehouse, "--no-line-breaks"]) == 0
 
-    assert main(["dashboard", warehouse, "--month", "2026-01"]) == 0
-    assert re.search(r"\|kpi +\|requests +\|40\.00", capsys.readouterr().out)
+    def requests_shown() -> str:
+        assert main(["dashboard", warehouse, "--month", "2026-01"]) == 0
+        return re.search(r"\|kpi +\|requests +\|(\d+)", capsys.readouterr().out)[1]
+
+    assert main(["precompute", warehouse]) == 0
+    assert requests_shown() == "3"
+    assert main(["merge", export, warehouse]) == 0
+    assert requests_shown() == "40"
     assert main(["sql", warehouse, "SELECT count(*) AS n FROM suppliers"]) == 0
     assert "|350|" in capsys.readouterr().out
 
@@ -24,6 +29,7 @@ def test_a_refused_load_fails_the_command(spark, tmp_path, caplog):
     assert "'operators': 1" in caplog.text
 
 
-def test_a_query_can_be_saved(spark, small_dir, tmp_path):
-    assert main(["query", "top_suppliers", small_dir, "--output", str(tmp_path / "top")]) == 0
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 5
+def test_a_query_can_be_saved(spark, folders, tmp_path):
+    output = str(tmp_path / "top")
+    assert main(["query", "top_suppliers", folders["small"], "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 5

@@ -1,46 +1,25 @@
 """Every query against the SQL statement of its result, on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from starmart.catalog import QUERIES
 from starmart.crosscheck import STATEMENT_FILES, statement
-from tests.support import bag, run_in_duckdb
-
-WITH_SQL = [name for name in QUERIES if name in STATEMENT_FILES]
-WITHOUT_SQL = [name for name in QUERIES if name not in STATEMENT_FILES]
-ALWAYS_PRESENT_ROWS = {"profile_raw_columns": 18, "generate_dataset": 4}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, started side by side: on small tables one query leaves most cores idle."""
-
-    def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
+from tests.support import bag, run_in_duckdb, runs
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["folder"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+WITH_SQL = [query for name, query in QUERIES.items() if name in STATEMENT_FILES]
+WITHOUT_SQL = [query for name, query in QUERIES.items() if name not in STATEMENT_FILES]
+ALWAYS_PRESENT_ROWS = {
+    "profile_raw_columns": 18,
+    "generate_dataset": 4,
+    "check_warehouse_integrity": 32,
+}
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(request, results, name, folder):
-    expected = run_in_duckdb(request.getfixturevalue(folder), statement(name))
-    actual = results[name, folder].result()
-    assert actual.column_names == expected.column_names
-    assert bag(actual) == bag(expected)
+@runs(*WITH_SQL, on=["small", "awkward", "empty"])
+def test_query_equals_its_sql(query, folder, result):
+    expected = run_in_duckdb(folder, statement(query.__name__))
+    assert result.column_names == expected.column_names
+    assert bag(result) == bag(expected)
 
 
-@pytest.mark.parametrize("folder", ["empty_dir"])
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_accept_empty_tables(results, name, folder):
-    assert results[name, folder].result().num_rows == ALWAYS_PRESENT_ROWS.get(name, 0)
+@runs(*WITHOUT_SQL, on=["empty"])
+def test_other_queries_accept_empty_tables(query, result):
+    assert result.num_rows == ALWAYS_PRESENT_ROWS.get(query.__name__, 0)

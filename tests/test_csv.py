@@ -8,16 +8,19 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.crosscheck import statement
 from starmart.plans.loading.queries import read_request_files, stage_files_with_defaults
 from starmart.plans.loading.staging import stage_delivery
 from starmart.schema import REQUESTS
+from starmart.sources import csv_files
 from starmart.sources.csv_files import ExportFolder, bind_columns, read_csv, write_csv
 from starmart.sources.deliveries import read_delivery
-from tests.support import bag, frame, run_in_duckdb, stored, write_folder
+from tests.support import bag, frame, run_in_duckdb, runs, stored, write_folder
 
 PIECES = ["a", "NA", '"', ",", "\n", "\r\n", "\r", "\\", " ", "#", "\0", "é", "😀", "\x85"]
+BOM = "\N{BYTE ORDER MARK}"
 HEADER = ",".join(REQUESTS.columns)
 
 
@@ -26,7 +29,7 @@ def random_cell(rng: random.Random) -> str:
 
 
 def records_of(content: str, defaults: bool = False) -> list[tuple]:
-    lines = [row for row in csv.reader(io.StringIO(content.removeprefix("﻿"), "")) if row]
+    lines = [row for row in csv.reader(io.StringIO(content.removeprefix(BOM), "")) if row]
     absent = {n: text for n, text in REQUESTS.defaults.items() if defaults and n not in lines[0]}
     records = (dict(zip(lines[0], line)) | absent for line in lines[1:])
     return [tuple(record.get(name) or None for name in REQUESTS.columns) for record in records]
@@ -52,6 +55,21 @@ def test_any_text_survives_the_export(spark, tmp_path):
     assert bag(read_by_python) == bag(rows)
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('say "a,b"', True), ("two\nlines", False)])
+def test_a_large_file_is_split_between_tasks_if_that_is_safe(
+    spark, tmp_path, monkeypatch, configure, text, is_split
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    rows = [(str(number), text) for number in range(300)]
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "text"), *rows])
+
+    read = read_csv(spark, str(tmp_path / "large.csv"))
+    assert bag(read) == bag(rows)
+    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
@@ -77,7 +95,8 @@ def test_defaults_fill_absent_columns_but_not_empty_cells(spark):
     names = [name for name in REQUESTS.columns if name != "amount"]
     row = ("RQ1", "CL1", "FR1", "OP1", "2026-01-05 08:15", None, "completata")
     export = frame(spark, [row], ", ".join(f"{name} string" for name in names))
-    assert bag(bind_columns(export, REQUESTS).select("amount", "duration_min")) == bag([("0", None)])
+    optional = bind_columns(export, REQUESTS).select("amount", "duration_min")
+    assert bag(optional) == bag([("0", None)])
     with pytest.raises(ValueError, match="lacks the column 'status'"):
         bind_columns(export.drop("status"), REQUESTS)
 
@@ -94,7 +113,7 @@ def test_delivered_files_are_read_by_their_own_headers(spark, tmp_path):
             width = rng.choice([len(header), rng.randint(0, len(header))])
             writer.writerow(random_cell(rng) for _ in range(width))
         content = text.getvalue().removesuffix(rng.choice(["", line_end]))
-        files.append((f"{number}.csv", rng.choice(["", "﻿"]) + content))
+        files.append((f"{number}.csv", rng.choice(["", BOM]) + content))
     files += [("empty.csv", ""), ("long.csv", 'status\n"' + 'x""\n' * 30_000 + '"')]
 
     folder = write_folder(tmp_path, request_files=files)
@@ -112,15 +131,18 @@ def test_a_malformed_file_leaves_the_others_alone(spark, tmp_path):
     assert [(row.request_id, row.status) for row in good] == [("RQ3", "annullata")]
 
 
-def test_the_sample_delivery_is_read_and_staged(spark, medium_dir, tmp_path):
-    assert bag(read_request_files(spark, medium_dir)) == bag(expected_records(medium_dir))
+@runs(read_request_files, on=["medium"])
+def test_the_sample_delivery_is_read(folder, result):
+    assert bag(result) == bag(expected_records(folder))
 
-    files = stored(medium_dir, "request_files")
+
+@runs(stage_files_with_defaults, on=["medium"])
+def test_the_sample_delivery_is_staged(folder, result, tmp_path):
+    files = stored(folder, "request_files")
     sent = [row for file in files for row in records_of(file["content"], defaults=True)]
     well_formed = statement("stream_load_requests")
     expected = run_in_duckdb(write_folder(tmp_path, raw_requests=sent), well_formed)
-    staged = stage_files_with_defaults(spark, medium_dir)
-    assert bag(staged.drop("first_file")) == bag(expected.drop_columns("date_key"))
+    assert bag(result.drop_columns("first_file")) == bag(expected.drop_columns("date_key"))
 
 
 def test_staging_names_the_first_file_and_quarantines_bad_records(spark, warehouse, tmp_path):

@@ -10,12 +10,7 @@ from starmart.crosscheck import statement
 from starmart.plans.estimates import queries, summaries
 from starmart.plans.quality.queries import profile_raw_columns
 from starmart.schema import DIMENSIONS, EXPORTED_TABLES
-from tests.support import bag, frame, run_in_duckdb, stored, tuples
-
-
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+from tests.support import bag, frame, run_in_duckdb, runs, stored, tuples
 
 
 @pytest.fixture
@@ -24,8 +19,9 @@ def exact_slices(folder):
     return {(row["zone"], row["month"], row["service_category"]): row for row in cube}
 
 
-def test_active_customers(spark, folder, exact_slices):
-    found = {row[:3]: row[3:] for row in tuples(queries.approx_active_customers(spark, folder))}
+@runs(queries.approx_active_customers)
+def test_active_customers(result, exact_slices):
+    found = {row[:3]: row[3:] for row in tuples(result)}
     assert found == {
         key: (row["requests"], pytest.approx(row["active_customers"], rel=0.04, abs=1))
         for key, row in exact_slices.items()
@@ -38,8 +34,9 @@ def test_an_empty_customer_id_is_a_customer(spark):
     assert {row[-1] for row in tuples(summaries.active_customers(sketches))} == {1}
 
 
-def test_returning_rate_is_exact_in_small_zones(spark, folder, exact_slices):
-    found = {row[0]: row[1:] for row in tuples(queries.approx_returning_rate(spark, folder))}
+@runs(queries.approx_returning_rate)
+def test_returning_rate_is_exact_in_small_zones(result, exact_slices):
+    found = {row[0]: row[1:] for row in tuples(result)}
     assert found == {
         zone: (row["requests"], pytest.approx(float(row["returning_pct"]), abs=0.0051))
         for (zone, month, service), row in exact_slices.items()
@@ -55,40 +52,44 @@ def test_returning_rate_of_a_zone_larger_than_its_panel(spark):
     assert bag(summaries.returning_rate(view.repartition(3))) == bag(estimates)
 
 
-def test_duration_percentiles(spark, folder):
+@runs(queries.approx_duration_percentiles)
+def test_duration_percentiles(folder, result):
     durations = defaultdict(list)
     for row in run_in_duckdb(folder, statement("analysis_view")).to_pylist():
         if row["status"] != "annullata" and row["duration_min"] is not None:
             durations[row["zone"], row["service_category"]].append(row["duration_min"])
 
-    found = tuples(queries.approx_duration_percentiles(spark, folder))
+    found = tuples(result)
     assert {row[:2]: row[2] for row in found} == {key: len(all_) for key, all_ in durations.items()}
     for zone, service, count, *estimates in found:
         ranked = list(enumerate(sorted(durations[zone, service]), start=1))
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             slack = 0.002 * count + 1
-            assert estimate in {value for at, value in ranked if abs(at - quantile * count) <= slack}
+            near = {value for at, value in ranked if abs(at - quantile * count) <= slack}
+            assert estimate in near
 
 
-def test_heavy_hitters(spark, folder):
+@runs(queries.approx_heavy_hitters)
+def test_heavy_hitters(folder, result):
     requests = stored(folder, "fact_requests")
     exact = Counter((spec.entity, row[spec.key]) for row in requests for spec in DIMENSIONS)
     expected = [(*key, count) for key, count in exact.items() if count >= 0.0075 * len(requests)]
-    assert bag(queries.approx_heavy_hitters(spark, folder)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
 def test_heavy_hitters_among_more_ids_than_counters(spark):
     ids = ["hot"] * 30_000 + [""] * 1_000 + ["mild"] * 499 + [str(n) for n in range(68_501)]
     random.Random(0).shuffle(ids)
-    requests = frame(spark, [(id_,) for id_ in ids], "id string").repartition(2)
-    found = summaries.heavy_hitters(requests.select(*(F.col("id").alias(s.key) for s in DIMENSIONS)))
+    schema = "customer_id string, supplier_id string, operator_id string"
+    found = summaries.heavy_hitters(frame(spark, zip(ids, ids, ids), schema).repartition(2))
     assert {row[1]: row[2] for row in tuples(found.where("entity = 'supplier'"))} == {
         "hot": pytest.approx(30_000, abs=40),
         "": pytest.approx(1_000, abs=40),
     }
 
 
-def test_column_profile(spark, folder):
+@runs(profile_raw_columns)
+def test_column_profile(folder, result):
     expected = {}
     for spec in EXPORTED_TABLES:
         rows = stored(folder, f"raw_{spec.name}")
@@ -101,4 +102,4 @@ def test_column_profile(spark, folder):
                 max(map(len, cells)),
                 pytest.approx(len(set(cells)), rel=0.04, abs=1),
             )
-    assert {row[:2]: row[2:] for row in tuples(profile_raw_columns(spark, folder))} == expected
+    assert {row[:2]: row[2:] for row in tuples(result)} == expected

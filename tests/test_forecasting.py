@@ -1,7 +1,6 @@
 """Predictions on held-out requests against simple baselines, and their blindness to the future."""
 
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -9,7 +8,7 @@ import pytest
 
 from starmart.plans.forecasting import queries
 from starmart.plans.forecasting.credibility import CredibilityModel
-from tests.support import FILE_SCHEMAS, bag, frame, request, stored, tuples, write_folder
+from tests.support import bag, frame, runs, stored, tuples
 
 CUTOFF = datetime(2025, 10, 1)
 OUTCOME_QUERIES = (
@@ -21,20 +20,20 @@ VOLUME_QUERIES = (queries.predict_customer_return, queries.forecast_zone_demand)
 
 
 @pytest.fixture(scope="module")
-def requests(medium_dir) -> pd.DataFrame:
-    rows = pd.DataFrame(stored(medium_dir, "fact_requests"))
+def requests(folders) -> pd.DataFrame:
+    rows = pd.DataFrame(stored(folders["medium"], "fact_requests"))
     rows["cancelled"], rows["late"] = rows.status == "annullata", rows.status == "in ritardo"
     return rows
 
 
 @pytest.fixture(scope="module")
-def staffed(medium_dir, requests) -> pd.DataFrame:
-    return requests.merge(pd.DataFrame(stored(medium_dir, "dim_operators")))
+def staffed(folders, requests) -> pd.DataFrame:
+    return requests.merge(pd.DataFrame(stored(folders["medium"], "dim_operators")))
 
 
 def split(rows: pd.DataFrame, predictions) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The training rows, and the held-out rows with their predictions."""
-    held_out, predictions = rows[rows.requested_at >= CUTOFF], predictions.toArrow().to_pandas()
+    held_out, predictions = rows[rows.requested_at >= CUTOFF], predictions.to_pandas()
     assert sorted(predictions.request_id) == sorted(held_out.request_id)
     return rows[rows.requested_at < CUTOFF], held_out.merge(predictions)
 
@@ -47,14 +46,16 @@ def area_under_curve(happened: pd.Series, score: pd.Series) -> float:
     return (score.rank()[happened].mean() - (happened.sum() + 1) / 2) / (~happened).sum()
 
 
-def test_cancellations_beat_the_rate_of_the_service(spark, medium_dir, staffed):
-    past, new = split(staffed, queries.predict_cancellation(spark, medium_dir))
+@runs(queries.predict_cancellation, on=["medium"])
+def test_cancellations_beat_the_rate_of_the_service(result, staffed):
+    past, new = split(staffed, result)
     baseline = new.service_category.map(past.groupby("service_category").cancelled.mean())
     assert log_loss(new.cancelled, new.p_cancelled) < log_loss(new.cancelled, baseline)
 
 
-def test_overruns_beat_the_smoothed_rate_of_the_operator(spark, medium_dir, staffed):
-    parts = split(staffed, queries.predict_late_service(spark, medium_dir))
+@runs(queries.predict_late_service, on=["medium"])
+def test_overruns_beat_the_smoothed_rate_of_the_operator(result, staffed):
+    parts = split(staffed, result)
     past, new = (part[~part.cancelled] for part in parts)
     record, overall = past.groupby("operator_id").late, past.late.mean()
     rates = (record.sum() + 10 * overall) / (record.count() + 10)
@@ -62,16 +63,18 @@ def test_overruns_beat_the_smoothed_rate_of_the_operator(spark, medium_dir, staf
     assert log_loss(new.late, new.p_late) < log_loss(new.late, baseline)
 
 
-def test_durations_beat_the_mean_of_the_service(spark, medium_dir, staffed):
-    parts = split(staffed, queries.predict_duration(spark, medium_dir))
+@runs(queries.predict_duration, on=["medium"])
+def test_durations_beat_the_mean_of_the_service(result, staffed):
+    parts = split(staffed, result)
     past, new = (part[~part.cancelled & part.duration_min.notna()] for part in parts)
     baseline = new.service_category.map(past.groupby("service_category").duration_min.mean())
-    error, baseline_error = ((new.duration_min - p).abs().mean() for p in (new.predicted_min, baseline))
-    assert error < baseline_error
+    error = (new.duration_min - new.predicted_min).abs().mean()
+    assert error < (new.duration_min - baseline).abs().mean()
 
 
-def test_returns_are_ranked_better_than_by_recency(spark, medium_dir, requests):
-    found = queries.predict_customer_return(spark, medium_dir).toArrow().to_pandas()
+@runs(queries.predict_customer_return, on=["medium"])
+def test_returns_are_ranked_better_than_by_recency(result, requests):
+    found = result.to_pandas()
     found = found.set_index("customer_id").sort_index()
     history = requests[requests.requested_at < CUTOFF].groupby("customer_id").requested_at
     assert found.past_requests.to_dict() == history.count().to_dict()
@@ -82,9 +85,10 @@ def test_returns_are_ranked_better_than_by_recency(spark, medium_dir, requests):
     assert area_under_curve(returned, found.p_return) > area_under_curve(returned, -found.idle_days)
 
 
-def test_demand_beats_the_mean_of_the_last_four_weeks(spark, medium_dir, staffed):
+@runs(queries.forecast_zone_demand, on=["medium"])
+def test_demand_beats_the_mean_of_the_last_four_weeks(result, staffed):
     actual = staffed.groupby(["zone", staffed.requested_at.dt.date]).size()
-    forecasts = tuples(queries.forecast_zone_demand(spark, medium_dir))
+    forecasts = tuples(result)
     days = [date(2025, 12, 4) + timedelta(ahead) for ahead in range(-28, 28)]
     assert {row[:2] for row in forecasts} == {(z, d) for z in set(staffed.zone) for d in days[28:]}
 
@@ -96,33 +100,26 @@ def test_demand_beats_the_mean_of_the_last_four_weeks(spark, medium_dir, staffed
     assert error < baseline_error
 
 
-@pytest.mark.parametrize("query", OUTCOME_QUERIES + VOLUME_QUERIES)
-def test_neither_the_future_nor_row_order_changes_a_prediction(spark, small_dir, tmp_path, query):
-    cutoff = datetime(2025, 12, 4) if query is queries.forecast_zone_demand else CUTOFF
-    tables = {name: stored(small_dir, name) for name in FILE_SCHEMAS}
-    for row in tables["fact_requests"]:
-        if row["requested_at"] >= cutoff:
-            row.update(status="in ritardo", amount=Decimal(1), duration_min=999)
-            if query in VOLUME_QUERIES:
-                row.update(customer_id="CL0001", operator_id="OP0001")
-    changed = {name: [tuple(row.values()) for row in rows[::-1]] for name, rows in tables.items()}
-    assert bag(query(spark, write_folder(tmp_path, **changed))) == bag(query(spark, small_dir))
-
-
-@pytest.mark.parametrize("query", OUTCOME_QUERIES + VOLUME_QUERIES)
-def test_predictions_stay_in_range_on_awkward_and_scant_history(
-    spark, awkward_dir, tmp_path, query
-):
-    scant = write_folder(
-        tmp_path,
-        fact_requests=[request(1, status="annullata"), request(2, at="2025-12-24 10:00")],
-        dim_operators=[("OP1", "Z", "Care")],
-    )
-    for folder in (awkward_dir, scant):
-        result = query(spark, folder)
-        values = [row[-1] for row in tuples(result)]
-        is_chance = result.columns[-1].startswith("p_")
-        assert values and all(0 < v < 1 if is_chance else 0 <= v < np.inf for v in values)
+@runs(*OUTCOME_QUERIES, on=["other_outcomes"])
+def test_later_outcomes_change_no_prediction(result, result_on):
+    assert bag(result) == bag(result_on("small"))
+
+
+@runs(queries.predict_customer_return, on=["other_customers"])
+def test_later_requests_change_no_chance_of_returning(result, result_on):
+    assert bag(result) == bag(result_on("small"))
+
+
+@runs(queries.forecast_zone_demand, on=["other_operators"])
+def test_later_requests_change_no_forecast(result, result_on):
+    assert bag(result) == bag(result_on("small"))
+
+
+@runs(*OUTCOME_QUERIES, *VOLUME_QUERIES, on=["small", "awkward", "scant"])
+def test_predictions_stay_in_range(result):
+    values = result.columns[-1].to_pylist()
+    is_chance = result.column_names[-1].startswith("p_")
+    assert values and all(0 < v < 1 if is_chance else 0 <= v < np.inf for v in values)
 
 
 def test_a_factor_counts_by_its_evidence(spark):

@@ -4,12 +4,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import pytest
-
 from starmart.operators.components import connected_components, link_sharers
 from starmart.plans.operations.queries import operator_pools
 from starmart.plans.quality.queries import supplier_duplicate_groups
-from tests.support import bag, frame, stored, tuples, write_folder
+from tests.support import bag, frame, runs, stored, tuples, write_folder
 
 
 def groups_of(nodes, links) -> dict[str, frozenset]:
@@ -79,13 +77,13 @@ def test_duplicate_groups_find_every_edit_and_no_other(spark, tmp_path):
     assert bag(supplier_duplicate_groups(spark, folder)) == bag(expected_duplicates(folder))
 
 
-def test_duplicate_groups_of_the_sample_suppliers(spark, medium_dir):
-    assert bag(supplier_duplicate_groups(spark, medium_dir)) == bag(expected_duplicates(medium_dir))
+@runs(supplier_duplicate_groups, on=["medium"])
+def test_duplicate_groups_of_the_sample_suppliers(folder, result):
+    assert bag(result) == bag(expected_duplicates(folder))
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_operator_pools(request, spark, folder):
-    folder = request.getfixturevalue(folder)
+@runs(operator_pools)
+def test_operator_pools(folder, result):
     operators = {row["operator_id"] for row in stored(folder, "dim_operators")}
     visits = Counter(
         (row["customer_id"], row["operator_id"])
@@ -102,4 +100,4 @@ def test_operator_pools(request, spark, folder):
         (operator, min(pool), len(pool), sum(bool(pool & its) for its in regular_of.values()))
         for operator, pool in groups_of(operators, links).items()
     ]
-    assert bag(operator_pools(spark, folder)) == bag(expected)
+    assert bag(result) == bag(expected)

@@ -7,11 +7,10 @@ import pytest
 
 from starmart.operators.validation import check_export
 from starmart.plans.incremental import dimensions, requests
-from starmart.plans.loading.rebuild import adopt
+from starmart.plans.loading.layout import adopt
 from starmart.schema import CALENDAR, CUSTOMERS, OPERATORS, REQUESTS
 from starmart.sources.tables import DataFolder
-from starmart.sources.warehouse import Draft
-from tests.support import bag, exported, frame, request, write_folder
+from tests.support import CrashingWarehouse, bag, exported, frame, request, write_folder
 
 STORED = [
     request(1, at="2025-01-10 10:00"),
@@ -64,15 +63,9 @@ def test_appending_leaves_stored_files_and_can_be_repeated(warehouse, start, exp
     assert end.table("calendar").count() == 5
 
 
-def test_merging_survives_a_stop_and_rewrites_only_changed_months(
-    warehouse, start, export, monkeypatch
-):
-    def stop(draft, **notes):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Draft, "publish", stop)
-        requests.merge_requests(warehouse, export)
+def test_merging_survives_a_stop_and_rewrites_only_changed_months(spark, warehouse, start, export):
+    with pytest.raises(InterruptedError):
+        requests.merge_requests(CrashingWarehouse(spark, warehouse.location), export)
     assert warehouse.current() == start
 
     end = requests.merge_requests(warehouse, export)

@@ -6,18 +6,25 @@ from datetime import date
 
 import pytest
 
+from starmart.crosscheck import statement
+from starmart.operators import validation
+from starmart.operators.star import with_date_columns
+from starmart.plans.loading.layout import create_star_schema
 from starmart.plans.loading.rebuild import (
     LoadRefused,
+    check_exports,
     load_calendar,
     load_dimension,
     rebuild,
     rebuild_from_csv,
     refresh_quarantine,
 )
-from starmart.schema import CUSTOMERS, ITALIAN_NAMES, REQUESTS, STAR_TABLES
+from starmart.plans.quality.integrity import constraint_violations
+from starmart.schema import CUSTOMERS, ITALIAN_NAMES, OPERATORS, REQUESTS, STAR_TABLES
 from starmart.sources.csv_files import ExportFolder
+from starmart.sources.tables import DataFolder
 from tests.sample_export import FILES, write_sample_export
-from tests.support import bag, frame
+from tests.support import bag, frame, request, run_in_duckdb, tuples
 
 SOUND_REQUEST = "RQ0006,CL0004,FR0004,OP0001,2026-03-29 02:30,20.25"
 
@@ -41,6 +48,7 @@ def test_every_row_is_accounted_for(sample_load):
         ("operators", 3, 0, 0, 0, 0, 3),
         ("requests", 11, 3, 0, 2, 0, 6),
     ]
+    assert [sample_load.written[spec.name] for spec in STAR_TABLES] == [5, 4, 3, 5, 6]
 
 
 def test_the_tables_have_their_declared_schemas(sample_load):
@@ -123,14 +131,48 @@ def test_the_quarantine_keeps_reasons_and_text_and_is_replaced(spark, warehouse,
     assert refresh_quarantine(warehouse, corrected).table("quarantine_requests").count() == 0
 
 
+def test_too_many_offenders_to_broadcast_give_the_same_verdicts(
+    spark, folders, monkeypatch, configure
+):
+    monkeypatch.setattr(validation, "MAX_BROADCAST_OFFENDERS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    judged = check_exports(DataFolder(spark, folders["awkward"]).exports())[REQUESTS].cleaned
+    expected = run_in_duckdb(folders["awkward"], statement("judged_requests"))
+    assert bag(judged.select(*expected.column_names)) == bag(expected)
+
+
+def test_a_loaded_warehouse_breaks_no_constraint(sample_load):
+    assert constraint_violations(sample_load.release).where("violating_rows > 0").isEmpty()
+
+
+def test_the_audit_finds_each_kind_of_violation(spark, warehouse):
+    create_star_schema(warehouse)
+    draft = warehouse.draft()
+    operators = [("OP1", "Lazio", "Care"), ("OP1", None, "Care")]
+    draft.append("operators", frame(spark, operators, OPERATORS.schema))
+    rows = [request(1, customer=None), request(2, customer=None), request(3)]
+    draft.append("requests", with_date_columns(frame(spark, rows, REQUESTS.schema)))
+    draft.publish()
+
+    audit = constraint_violations(create_star_schema(warehouse))
+    assert {row[:3]: row[3] for row in tuples(audit) if row[3]} == {
+        ("operators", "primary_key", "operator_id"): 2,
+        ("operators", "not_null", "zone"): 1,
+        ("requests", "not_null", "customer_id"): 2,
+        ("requests", "foreign_key", "customer_id"): 1,
+        ("requests", "foreign_key", "supplier_id"): 3,
+        ("requests", "foreign_key", "date_key"): 3,
+    }
+
+
 def test_single_table_loads_leave_the_other_tables(spark, warehouse, old_release):
     rows = [("CL1", " ", "2026-01-02"), ("CL2", "Lazio", "2026-02-30"), (None, "Lazio", "")]
     report = load_dimension(warehouse, frame(spark, rows, CUSTOMERS.text_schema), CUSTOMERS)
     assert astuple(*report.tables) == ("customers", 3, 0, 0, 0, 2, 1)
 
-    request = (None, None, None, None, "2026-01-05 08:15", "n.d.", None, "completata")
-    release = load_calendar(warehouse, frame(spark, [request], REQUESTS.text_schema))
-    assert release.notes["calendar_days"] == 1
+    sent = (None, None, None, None, "2026-01-05 08:15", "n.d.", None, "completata")
+    release = load_calendar(warehouse, frame(spark, [sent], REQUESTS.text_schema)).release
+    assert release.notes["last_load"]["written"] == {"calendar": 1}
     assert bag(release.table("customers")) == bag([("CL1", "", date(2026, 1, 2))])
     reasons = release.table("quarantine_customers").select("reasons")
     assert bag(reasons) == bag([("bad_date",), ("missing_value",)])

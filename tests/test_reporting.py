@@ -2,6 +2,8 @@
 
 from contextlib import closing
 from decimal import Decimal
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import ParseException
@@ -9,9 +11,10 @@ from pyspark.errors import ParseException
 from starmart.operators.star import EVERYTHING, Selection, view_of
 from starmart.plans.reporting import queries
 from starmart.plans.reporting.adhoc import run_sql, sql_value
-from starmart.plans.reporting.dashboard import Dashboard
-from starmart.plans.reporting.indicators import INDICATORS, indicator_cube, indicators_for, reconcile
-from starmart.plans.reporting.precomputed import look_up, store_by_slice
+from starmart.plans.reporting.dashboard import Dashboard, panels
+from starmart.plans.reporting.indicators import indicators_for, reconcile
+from starmart.plans.reporting.precomputed import is_up_to_date, publish_panels, stored_panels
+from starmart.session import run_together
 from starmart.sources.tables import DataFolder
 from tests.support import bag, physical_plan, tuples
 
@@ -24,9 +27,9 @@ EXPECTED_INDICATORS = {
 }
 
 
-def by_panel(panels) -> dict:
+def by_panel(rows) -> dict:
     shown = {}
-    for panel, label, value in tuples(panels):
+    for panel, label, value in tuples(rows):
         shown.setdefault(panel, {})[label] = value
     return shown
 
@@ -47,15 +50,20 @@ def test_a_loaded_warehouse_reconciles(sample_load):
     assert tuples(matches) == [(True,)] * 4
 
 
-def test_precomputed_indicators_are_looked_up_by_selection(sample_load, warehouse):
-    cube = store_by_slice(warehouse, "cube", indicator_cube(view_of(sample_load.release)))
-    for selection in (EVERYTHING, Selection(month="2026-01")):
-        found = look_up(cube, selection).select(*INDICATORS)
-        assert tuples(found) == [EXPECTED_INDICATORS[selection]]
+def test_stored_panels_equal_computed_ones_for_every_mix_of_filters(sample_load, warehouse):
+    release = publish_panels(warehouse, sample_load.release)
+    mixes = product(["Lazio", None], ["2026-01", None], ["Coaching", None])
+    selections = [*(Selection(*mix) for mix in mixes), Selection("Umbria")]
 
+    def compare(selection):
+        assert bag(stored_panels(release, selection)) == bag(panels(sample_load.release, selection))
 
-def test_a_dashboard_serves_one_state_until_it_is_reloaded(spark, sample_load, empty_dir):
-    states = iter([sample_load.release, DataFolder(spark, empty_dir)])
+    run_together(warehouse.spark, [partial(compare, selection) for selection in selections])
+    assert is_up_to_date(release) and not is_up_to_date(warehouse.draft().publish())
+
+
+def test_a_dashboard_serves_one_state_until_it_is_reloaded(spark, sample_load, folders):
+    states = iter([sample_load.release, DataFolder(spark, folders["empty"])])
     with closing(Dashboard(lambda: next(states))) as dashboard:
         overview = by_panel(dashboard.panels())
         assert overview["global"] == overview["kpi"]
@@ -88,16 +96,16 @@ def test_filters_reach_the_scans(sample_load, configure):
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
-def test_reports_read_only_the_columns_they_need(spark, small_dir, configure):
+def test_reports_read_only_the_columns_they_need(spark, folders, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = physical_plan(queries.requests_by_zone(spark, small_dir))
+    plan = physical_plan(queries.requests_by_zone(spark, folders["small"]))
     assert "ReadSchema: struct<supplier_id:string,operator_id:string>" in plan
 
 
 def test_a_hot_supplier_is_split_when_the_dimensions_are_too_large_to_broadcast(
-    spark, medium_dir, configure, tmp_path
+    spark, folders, configure, tmp_path
 ):
-    data = DataFolder(spark, medium_dir)
+    data = DataFolder(spark, folders["medium"])
     hot = data.table("requests").replace([f"FR{n:04d}" for n in range(2, 150)], "FR0001")
     hot.repartition(6).write.parquet(str(tmp_path / "fact_requests.parquet"))
     for name in ("suppliers", "operators"):

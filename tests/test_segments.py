@@ -5,12 +5,11 @@ import pandas as pd
 import pytest
 
 from starmart.plans.customers.queries import customer_segments
-from tests.support import request, stored, write_folder
+from tests.support import request, runs, stored, write_folder
 
 
-def check_segments(spark, folder: str) -> None:
-    found = customer_segments(spark, folder).toArrow().to_pandas()
-    found = found.sort_values(["idle_days", "customer_id"]).set_index("customer_id")
+def check_segments(folder: str, result) -> None:
+    found = result.to_pandas().sort_values(["idle_days", "customer_id"]).set_index("customer_id")
 
     rows = pd.DataFrame(stored(folder, "fact_requests"))
     rows["day"] = rows.requested_at.dt.normalize()
@@ -35,13 +34,14 @@ def check_segments(spark, folder: str) -> None:
     assert scatter(segment) <= scatter(np.arange(len(points)) * 5 // len(points)) + 1e-9
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_segments_are_settled_and_tighter_than_recency_bands(request, spark, folder):
-    check_segments(spark, request.getfixturevalue(folder))
+@runs(customer_segments)
+def test_segments_are_settled_and_tighter_than_recency_bands(folder, result):
+    check_segments(folder, result)
 
 
 @pytest.mark.parametrize("others", [0, 2, 4])
 def test_few_distinct_customers_among_many_equal_ones(spark, tmp_path, others):
     amounts = ["0.10"] * 60 + [str(10**power) for power in range(others)]
     rows = [request(n, customer=f"CL{n}", amount=amount) for n, amount in enumerate(amounts)]
-    check_segments(spark, write_folder(tmp_path, fact_requests=rows))
+    folder = write_folder(tmp_path, fact_requests=rows)
+    check_segments(folder, customer_segments(spark, folder).toArrow())

@@ -19,21 +19,20 @@ from starmart.plans.synthetic.defects import Defects, spoil
 from starmart.plans.synthetic.dimensions import plan_coverage, sequence_ids
 from starmart.schema import REQUESTS
 from starmart.sources.tables import DataFolder
-from tests.awkward import awkward_tables
-from tests.support import FILE_SCHEMAS, assert_plausible, bag, exported, frame, stored, tuples
+from tests.support import assert_plausible, bag, exported, frame, runs, stored, tuples
 
 STATUS_SHARES = {"completata": 0.75, "annullata": 0.15, "in ritardo": 0.10}
 BASE_DAYS = [date(2026, 1, 1) + timedelta(offset) for offset in range(272)]
 
 
-def dicts(result) -> list[dict]:
-    return result.toArrow().to_pylist()
-
-
 def keyed(folder: str, name: str) -> dict[str, dict]:
     return {next(iter(row.values())): row for row in stored(folder, name)}
 
 
+def sorted_ids(prefix: str, count: int) -> list[str]:
+    return sorted(prefix + str(number + 1).zfill(4) for number in range(count))
+
+
 def uniform(values, draws: float) -> dict:
     return {value: draws / len(values) for value in values}
 
@@ -63,7 +62,8 @@ def check_suppliers(folder: str, drawn: list[dict]) -> None:
         }
 
     columns = ("zone", "service_category", "supply_category", "supplier_id")
-    picks = [tuple((suppliers.get(row["supplier_id"], {}) | row)[c] for c in columns) for row in drawn]
+    described = (suppliers.get(row["supplier_id"], {}) | row for row in drawn)
+    picks = [tuple(row[name] for name in columns) for row in described]
     expected = expected_draws(Counter(pick[:2] for pick in picks), weights_for)
     assert_plausible((pick if pick[3] else None for pick in picks), expected)
 
@@ -106,25 +106,23 @@ def check_outcomes(folder: str, drawn: list[dict]) -> None:
     assert all(row["amount"] == 0 for row in drawn if row["status"] == "annullata")
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_ids_grow_past_four_digits(spark):
     ids = [row[0] for row in tuples(sequence_ids(spark, REQUESTS, 10_000))]
     assert (ids[0], ids[-2], ids[-1]) == ("RQ0001", "RQ9999", "RQ10000")
 
 
-def test_customers_are_drawn_uniformly(spark, folder):
-    drawn, customers = dicts(queries.assign_random_customer(spark, folder)), keyed(folder, "dim_customers")
+@runs(queries.assign_random_customer)
+def test_customers_are_drawn_uniformly(folder, result):
+    drawn = result.to_pylist()
+    customers = keyed(folder, "dim_customers")
     assert sorted(row["request_id"] for row in drawn) == sorted(keyed(folder, "fact_requests"))
     pairs = [(id_, row["zone"]) for id_, row in customers.items()]
     assert_plausible(((r["customer_id"], r["zone"]) for r in drawn), uniform(pairs, len(drawn)))
 
 
-def test_operators_are_drawn_uniformly_within_the_customers_zone(spark, folder):
-    drawn = tuples(queries.assign_operator_in_zone(spark, folder))
+@runs(queries.assign_operator_in_zone)
+def test_operators_are_drawn_uniformly_within_the_customers_zone(folder, result):
+    drawn = tuples(result)
     customers, operators = keyed(folder, "dim_customers"), stored(folder, "dim_operators")
     assert bag(row[:2] for row in drawn) == bag(
         (row["request_id"], customers.get(row["customer_id"], {}).get("zone"))
@@ -139,26 +137,33 @@ def test_operators_are_drawn_uniformly_within_the_customers_zone(spark, folder):
     assert_plausible((row[1:] if row[2] else None for row in drawn), expected)
 
 
-def test_suitable_suppliers_are_drawn_five_times_as_often(spark, folder):
-    drawn = dicts(queries.assign_supplier_weighted(spark, folder))
+@runs(queries.assign_supplier_weighted)
+def test_suitable_suppliers_are_drawn_five_times_as_often(folder, result):
+    drawn = result.to_pylist()
     assert sorted(row["request_id"] for row in drawn) == sorted(keyed(folder, "fact_requests"))
     check_suppliers(folder, drawn)
 
 
-def test_times_follow_the_weekday_and_hour_weights(spark, medium_dir):
-    check_times(dicts(queries.draw_request_times(spark, medium_dir)))
+@runs(queries.draw_request_times, on=["medium"])
+def test_times_follow_the_weekday_and_hour_weights(result):
+    check_times(result.to_pylist())
 
 
-def test_outcomes_fit_the_service_and_others_are_reported(spark, folder, caplog):
-    drawn = dicts(queries.draw_request_outcomes(spark, folder))
-    check_outcomes(folder, drawn)
-    assert f"Left out {len(stored(folder, 'fact_requests')) - len(drawn)} requests" in caplog.text
+@runs(queries.draw_request_outcomes)
+def test_outcomes_fit_the_service(folder, result):
+    check_outcomes(folder, result.to_pylist())
 
 
-def test_generated_requests_are_local(spark, folder):
-    drawn = dicts(queries.generate_requests(spark, folder))
+def test_requests_without_duration_bounds_are_reported(spark, folders, caplog):
+    drawn = queries.draw_request_outcomes(spark, folders["awkward"]).count()
+    assert f"Left out {600 - drawn} requests" in caplog.text
+
+
+@runs(queries.generate_requests)
+def test_generated_requests_are_local(folder, result):
+    drawn = result.to_pylist()
     count = len(stored(folder, "fact_requests"))
-    assert sorted(row["request_id"] for row in drawn) == sorted(f"RQ{n + 1:04d}" for n in range(count))
+    assert sorted(row["request_id"] for row in drawn) == sorted_ids("RQ", count)
 
     staff, types = defaultdict(dict), keyed(folder, "service_types")
     for row in stored(folder, "dim_operators"):
@@ -176,13 +181,14 @@ def test_generated_requests_are_local(spark, folder):
     check_outcomes(folder, drawn)
 
 
-def test_generated_dimensions_draw_from_the_word_lists(spark, folder):
+@runs(queries.generate_dimensions)
+def test_generated_dimensions_draw_from_the_word_lists(folder, result):
     made = defaultdict(list)
-    for row in dicts(queries.generate_dimensions(spark, folder)):
+    for row in result.to_pylist():
         made[row["entity"]].append(row)
     for entity, prefix in {"customer": "CL", "supplier": "FR", "operator": "OP"}.items():
         rows, count = made[entity], len(stored(folder, f"dim_{entity}s"))
-        assert sorted(r["entity_id"] for r in rows) == [f"{prefix}{n + 1:04d}" for n in range(count)]
+        assert sorted(r["entity_id"] for r in rows) == sorted_ids(prefix, count)
         assert_plausible((r["zone"] for r in rows), uniform(keyed(folder, "service_zones"), count))
 
     customers, suppliers, operators = made["customer"], made["supplier"], made["operator"]
@@ -191,7 +197,7 @@ def test_generated_dimensions_draw_from_the_word_lists(spark, folder):
     assert_plausible((row["category"] for row in operators), uniform(services, len(operators)))
 
     words = stored(folder, "name_words")
-    kinds = ([w for w in words if w["kind"] == kind] for kind in ("prefix", "surname", "legal_form"))
+    kinds = ([w for w in words if w["kind"] == k] for k in ("prefix", "surname", "legal_form"))
     names = {
         (parts[0]["supply_category"], " ".join(part["word"] for part in parts).replace('"', ""))
         for parts in product(*kinds)
@@ -200,8 +206,9 @@ def test_generated_dimensions_draw_from_the_word_lists(spark, folder):
     assert_plausible(made_names, uniform(names, len(suppliers)))
 
 
-def test_coverage_moves_one_supplier_into_each_empty_zone(spark, folder):
-    rows = dicts(queries.ensure_zone_coverage(spark, folder))
+@runs(queries.ensure_zone_coverage)
+def test_coverage_moves_one_supplier_into_each_empty_zone(folder, result):
+    rows = result.to_pylist()
     listed = set(keyed(folder, "service_zones"))
     empty = listed - {row["old_zone"] for row in rows}
     assert empty and sorted(row["zone"] for row in rows if row["moved"]) == sorted(empty)
@@ -218,9 +225,10 @@ def test_coverage_with_too_few_rows_empties_no_zone(spark):
     assert bag(covered.withColumn("zone", plan_coverage(covered, zones, dice).zone)) == bag(covered)
 
 
-def test_the_sample_is_a_uniform_tenth(spark, medium_dir):
-    rows = [tuple(row.values()) for row in stored(medium_dir, "fact_requests")]
-    sample = tuples(queries.sample_requests_exact(spark, medium_dir))
+@runs(queries.sample_requests_exact, on=["medium"])
+def test_the_sample_is_a_uniform_tenth(folder, result):
+    rows = [tuple(row.values()) for row in stored(folder, "fact_requests")]
+    sample = tuples(result)
     assert len(set(sample)) == len(sample) == len(rows) // 10
     assert set(sample) <= set(rows)
     for trait in (lambda row: row[4].month, lambda row: row[2], lambda row: row[7]):
@@ -238,25 +246,26 @@ def test_samples_of_every_size_are_exact_and_nested(spark, monkeypatch, bucket_b
         smaller = sample
 
 
-def test_defects_hit_exact_numbers_of_rows(spark, small_dir):
-    original = {id_: exported(row.values()) for id_, row in keyed(small_dir, "fact_requests").items()}
-    dirty = tuples(queries.inject_defects(spark, small_dir))
+@runs(queries.inject_defects, on=["small"])
+def test_defects_hit_exact_numbers_of_rows(folder, result):
+    original = [exported(row.values()) for row in stored(folder, "fact_requests")]
+    dirty = tuples(result)
     repaired = [(*r[:5], r[5] and r[5].replace(",", "."), r[6], r[7].lower()) for r in dirty]
-    assert bag(repaired) == bag(original.values())
+    assert bag(repaired) == bag(original)
     assert sum(row[7].isupper() for row in dirty) == 12
     assert sum("," in (row[5] or "") for row in dirty) == 8
     assert Counter(row[8] for row in dirty) == {1: len(original) - 4, 2: 4}
 
 
-def test_cleaning_undoes_defects_in_every_row(spark, small_dir):
-    requests = DataFolder(spark, small_dir).table("requests")
+def test_cleaning_undoes_defects_in_every_row(spark, folders):
+    requests = DataFolder(spark, folders["small"]).table("requests")
     dirty = spoil(requests, Defects(10**6, 10**6, 10**6), seed=1)
     assert dirty.count() == 2 * requests.count()
     assert bag(clean(dirty, REQUESTS).select(*REQUESTS.columns)) == bag(requests)
 
 
-def test_a_generated_export_loads_strictly_and_passes_every_check(spark, small_dir, tmp_path):
-    lookups, export = DataFolder(spark, small_dir), str(tmp_path / "export")
+def test_a_generated_export_loads_strictly_and_passes_every_check(spark, folders, tmp_path):
+    lookups, export = DataFolder(spark, folders["small"]), str(tmp_path / "export")
     records = write_dataset(spark, export, lookups, Recipe(suppliers=20, operators=21))
     assert records == {"customers": 500, "suppliers": 20, "operators": 21, "requests": 604}
 
@@ -269,8 +278,9 @@ def test_a_generated_export_loads_strictly_and_passes_every_check(spark, small_d
     assert broken_outcome_rules(requests, operators, lookups.table("service_types")).isEmpty()
 
 
-def test_a_generated_export_matches_the_stored_sizes(spark, awkward_dir):
-    assert bag(queries.generate_dataset(spark, awkward_dir)) == bag(
+@runs(queries.generate_dataset, on=["awkward"])
+def test_a_generated_export_matches_the_stored_sizes(result):
+    assert bag(result) == bag(
         [
             ("customers", 119, 119, 119, 0),
             ("suppliers", 59, 59, 59, 0),
@@ -280,28 +290,34 @@ def test_a_generated_export_matches_the_stored_sizes(spark, awkward_dir):
     )
 
 
-@pytest.fixture(scope="module")
-def reshuffled_dir(spark, tmp_path_factory):
-    """The awkward tables, in reverse order and in several files."""
-    path = tmp_path_factory.mktemp("reshuffled")
-    for name, rows in awkward_tables().items():
-        table = frame(spark, rows[::-1], FILE_SCHEMAS[name])
-        table.repartition(3).write.parquet(str(path / f"{name}.parquet"))
-    return str(path)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.generate_dimensions,
-        queries.generate_requests,
-        queries.ensure_zone_coverage,
-        queries.sample_requests_exact,
-        queries.inject_defects,
-    ],
+@runs(
+    queries.generate_dimensions,
+    queries.generate_requests,
+    queries.assign_random_customer,
+    queries.assign_operator_in_zone,
+    queries.assign_supplier_weighted,
+    queries.ensure_zone_coverage,
+    queries.sample_requests_exact,
+    queries.inject_defects,
+    on=["reshuffled"],
 )
-def test_only_the_seed_changes_the_rows(spark, awkward_dir, reshuffled_dir, configure, query):
-    rows = bag(query(spark, awkward_dir))
-    assert bag(query(spark, awkward_dir, seed=7)) != rows
+def test_row_order_and_partitioning_change_no_draw(result, result_on):
+    assert bag(result) == bag(result_on("awkward"))
+
+
+@runs(queries.generate_requests, on=["awkward"])
+def test_the_join_strategy_changes_no_draw(spark, configure, query, folder, result):
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert bag(query(spark, reshuffled_dir)) == rows
+    assert bag(query(spark, folder)) == bag(result)
+
+
+@runs(
+    queries.generate_dimensions,
+    queries.generate_requests,
+    queries.ensure_zone_coverage,
+    queries.sample_requests_exact,
+    queries.inject_defects,
+    on=["awkward"],
+)
+def test_another_seed_gives_other_rows(spark, query, folder, result):
+    assert bag(query(spark, folder, seed=7)) != bag(result)

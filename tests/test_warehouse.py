@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize, shared_folder
+from starmart.session import run_together
+from starmart.sources.scratch import materialize, scratch_scope, shared_folder
 from starmart.sources.warehouse import Warehouse
 from tests.support import bag, frame, physical_plan
 
@@ -72,6 +73,7 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     assert bag(after) == bag([(1, "2026-01"), (4, "2026-02")])
     (shared,) = set(after.inputFiles()) & set(before.table("t").inputFiles())
     assert "month=2026-01" in shared
+    assert len(warehouse.superseded_folders()) == 2 and not warehouse.superseded_folders(keep=2)
     assert "PartitionFilters: [isnotnull(month" in physical_plan(after.where("month = '2026-02'"))
 
 
@@ -90,6 +92,16 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert all(file.startswith(shared) for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    outer = materialize(spark.range(5), "outer")
+    with scratch_scope():
+        run_together(spark, [lambda: materialize(outer, "scoped")] * 2)
+        assert len(list(shared.glob("scoped-*"))) == 2
+    assert not list(shared.glob("scoped-*"))
+    assert outer.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
