@@ -55,11 +55,13 @@ def redraw_outcomes(
     requests: DataFrame, operators: DataFrame, service_types: DataFrame, seed: int
 ) -> DataFrame:
     """Draw new outcomes for existing requests. Those whose service has no bounds are left out."""
-    staffed = requests.select("request_id", "operator_id").join(operators, "operator_id", "left")
-    left_out = staffed.join(service_types, "service_category", "left_anti").count()
+    bounded = operators.join(service_types, "service_category", "left_semi")
+    unbounded = requests.groupBy("operator_id").count().join(bounded, "operator_id", "left_anti")
+    (left_out,) = unbounded.agg(F.sum("count")).first()
     if left_out:
         log.warning("Left out %d requests whose service has no duration bounds", left_out)
-    return draw_outcomes(staffed.join(service_types, "service_category"), Dice(REQUESTS.key, seed))
+    rows = requests.join(operators, "operator_id").join(service_types, "service_category")
+    return draw_outcomes(rows, Dice(REQUESTS.key, seed))
 
 
 def make_requests(
