@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize, materialize_counted
+from starmart.sources.scratch import materialize, materialize_measured
 
 
 def link_sharers(holdings: DataFrame, node: str, shared: str) -> DataFrame:
@@ -53,7 +53,7 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
 def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
     ends = ("source", "target")
     ordered = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return materialize_counted(ordered.where("source != target").distinct(), "links")
+    return materialize_measured(ordered.where("source != target").distinct(), "links", F.count("*"))
 
 
 def _best_neighbours(links: DataFrame, salt: int) -> DataFrame:

@@ -15,10 +15,11 @@ from starmart.functions.measures import zero_if_null
 from starmart.operators.cleaning import is_kept, is_missing, tally, unreadable_text
 from starmart.operators.frames import stack, union_all
 from starmart.schema import TableSpec
-from starmart.sources.scratch import materialize, materialize_counted
+from starmart.sources.scratch import materialize, materialize_measured
 
-MAX_BROADCAST_OFFENDERS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
+_BYTES_PER_ROW = 48
 _UNREADABLE_REASONS = {
     "signup_date": "bad_date",
     "requested_at": "bad_time",
@@ -74,10 +75,12 @@ class CheckedExport:
 
     Attributes:
         rows: Its ``tally`` with the ``reasons`` of every row.
+        keys: Its distinct keys, straight from a stored table, so that their size is known.
     """
 
     spec: TableSpec
     rows: DataFrame
+    keys: DataFrame
 
     @property
     def cleaned(self) -> DataFrame:
@@ -93,6 +96,14 @@ class CheckedExport:
         """The other cleaned rows, with their reasons and the text of unreadable values."""
         return self.cleaned.where(~is_accepted())
 
+    def counterparts(self, stored: DataFrame) -> DataFrame:
+        """The stored rows whose key is in the export.
+
+        An outer or anti join from the export would shuffle all of ``stored``. After this filter,
+        which Spark does by broadcast when the export is small, little of it is left.
+        """
+        return stored.join(self.keys, self.spec.key, "left_semi")
+
     def accounting(self) -> DataFrame:
         """One row that splits the rows read into dropped, merged, rejected and loaded ones."""
         kept, copies = is_kept(self.spec), F.col("copies")
@@ -123,13 +134,14 @@ def check_export(
     """
     parents = parents or {}
     rows = materialize(tally(raw.select(*spec.columns), spec), f"cleaned-{spec.name}")
-    cleaned = rows.where(is_kept(spec))
+    cleaned, keys = rows.where(is_kept(spec)), rows.select(spec.key).distinct()
 
     found = shared_keys(cleaned, spec.key).withColumn("column_name", F.lit(spec.key))
     if parents:
         found = found.unionByName(unknown_keys(cleaned, parents))
-    offenders, count = materialize_counted(found, f"offending-{spec.name}")
-    is_short = count <= MAX_BROADCAST_OFFENDERS
+    in_memory = F.sum(F.octet_length("key_value") + _BYTES_PER_ROW)
+    offenders, size = materialize_measured(found, f"offending-{spec.name}", in_memory)
+    is_short = size <= MAX_BROADCAST_BYTES
 
     unknown = {f"unknown_{parent.entity}": parent.key for parent in parents}
     key_checks = {"duplicate_key": spec.key, **unknown}
@@ -144,4 +156,6 @@ def check_export(
         **{reason: F.isnotnull(reason) for reason in unknown},
     }
     judged = with_reasons(rows, faults).drop(*key_checks)
-    return CheckedExport(spec, judged if is_short else materialize(judged, f"judged-{spec.name}"))
+    if not is_short:
+        judged = materialize(judged, f"judged-{spec.name}")
+    return CheckedExport(spec, judged, keys)

@@ -55,14 +55,15 @@ def _scored_customers(requests: DataFrame) -> tuple[DataFrame, int]:
 
 def _find_centres(customers: DataFrame, count: int, segments: int) -> list[Point]:
     ranked = with_preceding(customers, [], ["idle_days", "customer_id"], rank=row_count())
-    band = F.floor(F.col("rank") * segments / count)
-    centres, _ = _step(ranked, band, band)
+    centres, _ = _step(ranked, F.floor(F.col("rank") * segments / count), F.lit(True))
 
+    # The centres of whose segments ``centres`` are the means, unless one was lost or added.
     previous = None
     for _ in range(MAX_STEPS):
-        now, before = _closest(centres).segment, _closest(previous or centres).segment
-        means, moved = _step(customers, now, before)
-        if previous and moved <= SETTLED_SHARE * count:
+        segment = _closest(centres).segment
+        moves = segment != _closest(previous).segment if previous else F.lit(True)
+        means, moved = _step(customers, segment, moves)
+        if moved <= SETTLED_SHARE * count:
             return previous
         # A centre that has lost all of its customers starts again at the worst-placed customer.
         restart = _farthest(customers, means) if len(means) < segments else []
@@ -71,13 +72,13 @@ def _find_centres(customers: DataFrame, count: int, segments: int) -> list[Point
     return centres
 
 
-def _step(customers: DataFrame, segment: Column, before: Column) -> tuple[list[Point], int]:
-    """The mean point of each segment in use, and how many customers have changed segment."""
+def _step(customers: DataFrame, segment: Column, moves: Column) -> tuple[list[Point], int]:
+    """The mean point of each segment in use, and for how many customers ``moves`` holds."""
     # Equal points have exactly that point as their mean, however their sum is rounded.
     means = (F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)) for axis in _AXES)
     rows = sorted(
         customers.groupBy(segment)
-        .agg(F.array(*means).alias("mean"), F.count_if(segment != before).alias("moved"))
+        .agg(F.array(*means).alias("mean"), F.count_if(moves).alias("moved"))
         .collect()
     )
     return [tuple(row.mean) for row in rows], sum(row.moved for row in rows)

@@ -19,26 +19,32 @@ QUARTER_DAYS = 92
 
 def return_chance(requests: DataFrame, cutoff: date, horizon_days: int = QUARTER_DAYS) -> DataFrame:
     """Per customer seen before ``cutoff``: ``p_return``, the chance of a request in the horizon."""
-    past = requests.where(is_before(cutoff))
-    rehearsal = _histories(past, cutoff - timedelta(days=horizon_days), horizon_days)
-    chance = _fit(rehearsal.select(F.array(*_features()).alias("features"), "returned"))
-    return _histories(past, cutoff, horizon_days).select(
+    rehearsal_day = cutoff - timedelta(days=horizon_days)
+    customers = materialize(
+        requests.where(is_before(cutoff))
+        .groupBy("customer_id")
+        .agg(
+            _history(cutoff, horizon_days).alias("now"),
+            _history(rehearsal_day, horizon_days).alias("then"),
+            F.bool_or(~is_before(rehearsal_day)).cast("int").alias("returned"),
+        ),
+        "customer-histories",
+    )
+    chance = _fit(customers.select("then.*", "returned").where(F.col("past_requests") > 0))
+    return customers.select("customer_id", "now.*").select(
         "customer_id", "past_requests", "idle_days", chance.alias("p_return")
     )
 
 
-def _histories(requests: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """What was known of each customer before ``as_of``, and whether they ``returned`` since."""
-    days_ago = F.datediff(day_literal(as_of), request_day())
-    earlier = F.when(days_ago > 0, days_ago)
-    histories = requests.groupBy("customer_id").agg(
-        F.count(earlier).alias("past_requests"),
-        F.count_if(earlier <= horizon_days).alias("recent_requests"),
-        F.min(earlier).alias("idle_days"),
-        F.max(earlier).alias("known_days"),
-        F.max((days_ago <= 0).cast("int")).alias("returned"),
+def _history(as_of: date, horizon_days: int) -> Column:
+    """Aggregate: what was known of a customer before ``as_of``."""
+    days_ago = F.when(is_before(as_of), F.datediff(day_literal(as_of), request_day()))
+    return F.struct(
+        F.count(days_ago).alias("past_requests"),
+        F.count_if(days_ago <= horizon_days).alias("recent_requests"),
+        F.min(days_ago).alias("idle_days"),
+        F.max(days_ago).alias("known_days"),
     )
-    return histories.where(F.col("past_requests") > 0)
 
 
 def _features() -> list[Column]:
@@ -50,14 +56,13 @@ def _features() -> list[Column]:
 
 def _fit(examples: DataFrame) -> Column:
     """The chance of returning, as an expression over a customer's history."""
-    examples = materialize(examples, "return-examples")
     count, returned = examples.agg(F.count("*"), F.count_if(F.col("returned") == 1)).first()
     if returned in (0, count):
         # Nothing tells the outcomes apart yet, so fall back on their rate and on recency.
         return (returned + 1) / (count + 2) / (1 + F.col("idle_days") / 365)
 
     learner = LogisticRegression(labelCol="returned", regParam=1e-3, maxIter=20, tol=1e-4)
-    model = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*_features()))))
     # The last digits depend on the order in which tasks finish, so they are left out.
     terms = (round(float(weight), 6) * x for weight, x in zip(model.coefficients, _features()))
     return 1 / (1 + F.exp(-sum(terms, round(model.intercept, 6))))

@@ -52,15 +52,16 @@ class Revision:
     requests: DataFrame
 
 
-def revise(stored: DataFrame, batch: DataFrame) -> Revision:
+def revise(stored: DataFrame, export: CheckedExport) -> Revision:
     """Work out which months a batch touches, and what they hold once it is merged."""
-    differing = compare(batch, stored, REQUESTS).where(F.col("action") != UNCHANGED)
+    compared = compare(export.accepted, export.counterparts(stored), REQUESTS)
+    differing = compared.where(F.col("action") != UNCHANGED)
     changes = materialize(
         differing.select(*REQUESTS.columns, F.col("stored.requested_at").alias("moved_from")),
         "changed-requests",
     )
-    days = changes.select(F.explode(F.array("requested_at", "moved_from").cast("array<date>")))
-    months = _months(days.select(month_label(F.col("col")).alias("month")))
+    days = F.explode(F.array("requested_at", "moved_from").cast("array<date>")).alias("day")
+    months = _months(changes.select(days).withColumn("month", month_label(F.col("day"))))
 
     current = with_date_columns(stored).where(F.col("month").isin(months))
     return Revision(months, with_date_columns(upsert(current, changes, REQUESTS)))
@@ -69,7 +70,7 @@ def revise(stored: DataFrame, batch: DataFrame) -> Revision:
 def append_requests(warehouse: Warehouse, export: CheckedExport) -> AppendReport:
     """Append the batch's requests whose id is not stored yet. No stored file is rewritten."""
     draft = warehouse.draft()
-    stored_ids = draft.table(REQUESTS.name).select(REQUESTS.key)
+    stored_ids = export.counterparts(draft.table(REQUESTS.name)).select(REQUESTS.key)
     new = export.accepted.join(stored_ids, REQUESTS.key, "left_anti")
     jobs = [
         partial(draft.append, REQUESTS.name, with_date_columns(new)),
@@ -91,7 +92,7 @@ def merge_requests(warehouse: Warehouse, export: CheckedExport) -> Release:
     Only the months that change are rewritten.
     """
     draft = warehouse.draft()
-    revision = revise(draft.table(REQUESTS.name), export.accepted)
+    revision = revise(draft.table(REQUESTS.name), export)
     jobs = [
         partial(draft.replace_partitions, REQUESTS.name, revision.requests, revision.months),
         partial(draft.replace, quarantine_of(REQUESTS.name), export.rejected),
@@ -121,7 +122,7 @@ def refresh_summary(warehouse: Warehouse, requests: DataFrame, export: CheckedEx
 
     Touched months are computed afresh rather than adjusted, so nothing can be counted twice.
     """
-    revision = revise(requests, export.accepted)
+    revision = revise(requests, export)
     draft = warehouse.draft()
     draft.replace_partitions(MONTHLY_SUMMARY, monthly_summary(revision.requests), revision.months)
     log.info("Refreshed the summary of %s", revision.months)

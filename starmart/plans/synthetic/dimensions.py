@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 # What the ids of each table begin with.
 ID_PREFIXES = {CUSTOMERS: "CL", SUPPLIERS: "FR", OPERATORS: "OP", REQUESTS: "RQ"}
 
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Period:
@@ -49,7 +53,10 @@ def sequence_ids(spark: SparkSession, spec: TableSpec, count: int) -> DataFrame:
     digits = F.col("id").cast("string")
     padded = F.when(F.col("id") < 1_000, F.lpad(digits, 4, "0")).otherwise(digits)
     key = F.concat(F.lit(ID_PREFIXES[spec]), padded)
-    return spark.range(1, count + 1).select(key.alias(spec.key))
+    cores = spark.sparkContext.defaultParallelism
+    per_task = min(max(count / cores, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    numbers = spark.range(1, count + 1, numPartitions=max(ceil(count / per_task), 1))
+    return numbers.select(key.alias(spec.key))
 
 
 def make_customers(

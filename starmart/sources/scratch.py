@@ -6,8 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart.sources.storage import Location
 from starmart.sources.warehouse import Warehouse
@@ -57,11 +56,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, which is counted on the way."""
+def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and the value of the aggregate ``measure``, which is taken on the way."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
-    return stored, written.get["rows"]
+    stored = materialize(rows.observe(written, measure.alias("measure")), label)
+    return stored, written.get["measure"] or 0
 
 
 @contextmanager

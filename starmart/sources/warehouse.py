@@ -141,6 +141,10 @@ class Draft(Release):
         kept = [path for path in stored.folders if unquote(path.split("/")[-1]) not in replaced]
         return self._write(name, rows.select(*schema.names), stored.partition_by, kept)
 
+    def compact(self, name: str) -> int:
+        """Write a table out afresh, to merge the small files of many appends."""
+        return self.replace(name, self.table(name), self.tables[name].partition_by)
+
     def publish(self, **notes) -> Release:
         """Make all changes visible in one step.
 

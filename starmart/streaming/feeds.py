@@ -3,7 +3,6 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from starmart.sources.scratch import scratch_folder
@@ -34,8 +33,3 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
     files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
     return watch(spark, folder, rows.schema, min(max(len(files) // batches, 1), FILES_PER_BATCH))
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the job last ran, batch by batch, and then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import date_key, request_day
 from starmart.functions.text import trim_cell
@@ -14,13 +13,13 @@ from starmart.operators.validation import is_accepted, value_faults, with_reason
 from starmart.plans.loading.layout import quarantine_of
 from starmart.schema import REQUESTS
 from starmart.sources.warehouse import Draft, Warehouse
-from starmart.streaming.sinks import KeyedTable, cached, into_warehouse
+from starmart.streaming.sinks import KeyedTable, StreamJob, cached, into_warehouse
 
 STAGED_REQUESTS = "staged_requests"
 DAILY_DEFECTS = KeyedTable("daily_defects", ("calendar_date",))
 
 
-def stage_requests(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def stage_requests(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Clean the records, and append each distinct one to the staging table or its quarantine.
 
     A copy is dropped however late it comes, so the stream's state holds every distinct record.
@@ -35,7 +34,7 @@ def stage_requests(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return into_warehouse(cleaning.clean(raw, REQUESTS), warehouse, STAGED_REQUESTS, store)
 
 
-def monitor_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def monitor_quality(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep counts of each kind of defect per request day; a null day holds the undated records."""
     as_sent = {"sent_status": trim_cell(F.col("status")), "sent_amount": F.col("amount")}
     rows = cleaning.standardize(raw.withColumns(as_sent), REQUESTS)

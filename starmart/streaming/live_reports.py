@@ -1,12 +1,12 @@
 """Reports kept current from a stream of typed requests and static dimensions.
 
 Sums and counts live in Spark's streaming state. Who has come back cannot be a streaming aggregate,
-so those jobs look each batch's customers up in what earlier batches have stored.
+so those jobs look each batch's customers up in what earlier batches have stored. The size of a
+batch bounds what a hot operator can bring to one task of a join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import hour_start
 from starmart.functions.measures import is_served, request_count, revenue, zero_if_null
@@ -16,7 +16,7 @@ from starmart.plans.reporting import indicators
 from starmart.plans.reporting.suppliers import top_earners
 from starmart.schema import CANCELLED, LATE
 from starmart.sources.warehouse import Draft, Release, Warehouse
-from starmart.streaming.sinks import KeyedTable, cached, into_warehouse
+from starmart.streaming.sinks import KeyedTable, StreamJob, cached, into_warehouse
 
 HOURLY_DEMAND = KeyedTable("hourly_demand", ("zone", "hour_start"))
 FIRST_REQUESTS = KeyedTable("first_requests", ("customer_id",))
@@ -29,7 +29,7 @@ _SLICE = ("month", "zone")
 
 def track_hourly_demand(
     requests: DataFrame, operators: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep requests, cancellations and overruns per zone and clock hour in ``HOURLY_DEMAND``."""
     counts = (
         requests.join(operators, "operator_id")
@@ -45,7 +45,7 @@ def track_hourly_demand(
 
 def track_top_suppliers(
     requests: DataFrame, suppliers: DataFrame, operators: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep each zone's five best-earning supplier names in ``TOP_SUPPLIERS``.
 
     A refund can push a name out of the top, so the state holds every supplier's revenue. Names are
@@ -64,7 +64,7 @@ def track_top_suppliers(
 
 def track_monthly_indicators(
     requests: DataFrame, suppliers: DataFrame, operators: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep the totals behind ``monthly_indicators`` current."""
     view = star_join(requests, suppliers, operators)
     return into_warehouse(view, warehouse, MONTHLY_TOTALS, _add_to_monthly_totals)
@@ -76,7 +76,7 @@ def monthly_indicators(release: Release) -> DataFrame:
     return finished.select(*_SLICE, *indicators.INDICATORS)
 
 
-def track_returning_customers(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_returning_customers(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each customer's request count and two earliest requests in ``FIRST_REQUESTS``."""
     needed = requests.select("customer_id", "request_id", "requested_at")
     return into_warehouse(needed, warehouse, FIRST_REQUESTS.name, _update_first_requests)

@@ -6,20 +6,20 @@ from starmart.schema import REQUESTS
 from starmart.sources.scratch import scratch_warehouse
 from starmart.sources.tables import DataFolder
 from starmart.streaming import intake, live_reports
-from starmart.streaming.feeds import catch_up, replay
+from starmart.streaming.feeds import replay
 
 
 def stream_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, well-formed records of the request export, staged as they arrive."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    catch_up(intake.stage_requests(replay(data.export(REQUESTS)), warehouse))
+    intake.stage_requests(replay(data.export(REQUESTS)), warehouse).catch_up()
     return warehouse.current().table(intake.STAGED_REQUESTS)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of defects in the request export, per request day."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    catch_up(intake.monitor_quality(replay(data.export(REQUESTS)), warehouse))
+    intake.monitor_quality(replay(data.export(REQUESTS)), warehouse).catch_up()
     return intake.DAILY_DEFECTS.read(warehouse.current())
 
 
@@ -27,7 +27,7 @@ def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four indicators per month and zone, updated after every batch."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
     sources = replay(data.table("requests")), data.table("suppliers"), data.table("operators")
-    catch_up(live_reports.track_monthly_indicators(*sources, warehouse))
+    live_reports.track_monthly_indicators(*sources, warehouse).catch_up()
     return live_reports.monthly_indicators(warehouse.current())
 
 
@@ -35,7 +35,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, cancellations and overruns per zone and clock hour, corrected for late rows."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
     sources = replay(data.table("requests")), data.table("operators")
-    catch_up(live_reports.track_hourly_demand(*sources, warehouse))
+    live_reports.track_hourly_demand(*sources, warehouse).catch_up()
     return live_reports.HOURLY_DEMAND.read(warehouse.current())
 
 
@@ -43,12 +43,12 @@ def stream_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's five best-earning supplier names, ranked again after every batch."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
     sources = replay(data.table("requests")), data.table("suppliers"), data.table("operators")
-    catch_up(live_reports.track_top_suppliers(*sources, warehouse))
+    live_reports.track_top_suppliers(*sources, warehouse).catch_up()
     return warehouse.current().table(live_reports.TOP_SUPPLIERS)
 
 
 def stream_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request with which each customer came back, by request time and not by arrival."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    catch_up(live_reports.track_returning_customers(replay(data.table("requests")), warehouse))
+    live_reports.track_returning_customers(replay(data.table("requests")), warehouse).catch_up()
     return live_reports.returning_customers(warehouse.current())

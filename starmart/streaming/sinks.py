@@ -5,13 +5,40 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.operators.ordering import first_per_group
+from starmart.session import default_settings
 from starmart.sources.warehouse import Draft, Release, Warehouse
 
+# No watermark bounds the jobs' state, so it is kept on disk and not on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream and its sink. Every start resumes where the job last stopped."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start with a trigger such as ``processingTime="1 minute"``."""
+        # A query takes its settings from the session as it starts.
+        with default_settings(self.spark, STATE_ON_DISK):
+            return self.writer.trigger(**trigger).start()
+
+    def catch_up(self) -> None:
+        """Process all that has arrived, batch by batch, and then stop."""
+        self.start(availableNow=True).awaitTermination()
+
 
 def into_warehouse(
     stream: DataFrame,
@@ -19,13 +46,13 @@ def into_warehouse(
     name: str,
     store: Callable[[Draft, DataFrame], object],
     mode: str = "append",
-) -> DataStreamWriter:
-    """A writer that lets ``store`` put each batch into a draft, and publishes that draft.
+) -> StreamJob:
+    """A job that lets ``store`` put each batch into a draft, and publishes that draft.
 
     The release records the batch's number along with its rows. If the job stops after publishing
     but before Spark has noted the batch as done, the repeated batch is recognised and skipped. The
     release also names the stream's checkpoint, so after a rebuild has dropped the job's tables, the
-    job starts from the beginning. The caller picks the trigger and starts the writer.
+    job starts from the beginning.
     """
     note = f"stream_{name}"
     run = warehouse.current().notes.get(note, {}).get("run") or uuid.uuid4().hex
@@ -44,7 +71,7 @@ def into_warehouse(
 
     checkpoint = f"{warehouse.location}/_streams/{name}-{run}"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(publish)
+    return StreamJob(stream.sparkSession, writer.foreachBatch(publish))
 
 
 @contextmanager

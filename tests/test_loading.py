@@ -3,6 +3,7 @@
 import re
 from dataclasses import astuple
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -21,6 +22,7 @@ from starmart.plans.loading.rebuild import (
 )
 from starmart.plans.quality.integrity import constraint_violations
 from starmart.schema import CUSTOMERS, ITALIAN_NAMES, OPERATORS, REQUESTS, STAR_TABLES
+from starmart.session import run_together
 from starmart.sources.csv_files import ExportFolder
 from starmart.sources.tables import DataFolder
 from tests.sample_export import FILES, write_sample_export
@@ -79,24 +81,23 @@ def test_italian_file_and_column_names_load_alike(spark, warehouse, tmp_path, sa
     assert contents(release) == contents(sample_load.release)
 
 
-@pytest.mark.parametrize(
-    ("sound", "broken", "violations"),
-    [
-        ("RQ0006", "RQ0001", 2),
-        ("CL0004", "", 1),
-        ("FR0004", "FR9999", 1),
-        ("20.25", '"1.234,56"', 1),
-        ("2026-03-29", "2026-02-30", 1),
-    ],
-)
-def test_a_strict_load_refuses_any_violation(
-    spark, warehouse, old_release, tmp_path, sound, broken, violations
-):
-    requests = FILES["requests"].replace(SOUND_REQUEST, SOUND_REQUEST.replace(sound, broken))
-    source = write_sample_export(tmp_path / "export", requests=requests)
-    with pytest.raises(LoadRefused) as refusal:
-        rebuild_from_csv(spark, source, warehouse.location, strict=True)
-    assert [table.rejected_rows for table in refusal.value.tables] == [0, 0, 0, violations]
+def test_a_strict_load_refuses_any_single_violation(spark, warehouse, old_release, tmp_path):
+    def violations(sound: str, broken: str) -> list[int]:
+        requests = FILES["requests"].replace(SOUND_REQUEST, SOUND_REQUEST.replace(sound, broken))
+        source = write_sample_export(tmp_path / sound, requests=requests)
+        with pytest.raises(LoadRefused) as refusal:
+            rebuild_from_csv(spark, source, warehouse.location, strict=True)
+        return [table.rejected_rows for table in refusal.value.tables]
+
+    slips = {
+        "RQ0006": "RQ0001",
+        "CL0004": "",
+        "FR0004": "FR9999",
+        "20.25": '"1.234,56"',
+        "2026-03-29": "2026-02-30",
+    }
+    found = run_together(spark, [partial(violations, *slip) for slip in slips.items()])
+    assert found == [[0, 0, 0, rows] for rows in (2, 1, 1, 1, 1)]
     assert warehouse.current() == old_release
 
 
@@ -104,15 +105,17 @@ def test_a_rebuild_can_stop_anywhere_and_be_run_again(
     spark, warehouse, old_release, tmp_path, sample_load
 ):
     exports = ExportFolder(spark, write_sample_export(tmp_path / "export")).exports()
-    for last_step in ("checked", "dimensions", "fact"):
 
-        def stop(step, last_step=last_step):
+    def stop_after(last_step: str) -> None:
+        def stop(step):
             if step == last_step:
                 raise InterruptedError
 
         with pytest.raises(InterruptedError):
             rebuild(warehouse, exports, on_progress=stop)
-        assert warehouse.current() == old_release
+
+    run_together(spark, [partial(stop_after, step) for step in ("checked", "dimensions", "fact")])
+    assert warehouse.current() == old_release
 
     rebuild(warehouse, exports)
     assert contents(warehouse.current()) == contents(sample_load.release)
@@ -134,7 +137,7 @@ def test_the_quarantine_keeps_reasons_and_text_and_is_replaced(spark, warehouse,
 def test_too_many_offenders_to_broadcast_give_the_same_verdicts(
     spark, folders, monkeypatch, configure
 ):
-    monkeypatch.setattr(validation, "MAX_BROADCAST_OFFENDERS", 0)
+    monkeypatch.setattr(validation, "MAX_BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     judged = check_exports(DataFolder(spark, folders["awkward"]).exports())[REQUESTS].cleaned
     expected = run_in_duckdb(folders["awkward"], statement("judged_requests"))

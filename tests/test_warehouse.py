@@ -61,6 +61,7 @@ def test_append_binds_by_name_and_checks_types(spark, warehouse):
     with pytest.raises(ValueError, match="takes struct<id:int,month:string>"):
         draft.append("t", frame(spark, [("2", "2026-01")], "id string, month string"))
     assert bag(draft.table_with_origin("t")) == bag([(1, "2026-01", 1), (2, "2026-01", 2)])
+    assert draft.compact("t") == 2 and len(draft.table("t").inputFiles()) == 1
 
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
