@@ -5,7 +5,6 @@ meets one member only, however large its zone, and the join key is spread evenly
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import Dice
 from starmart.functions.measures import zero_if_null
 from starmart.operators.ordering import row_count, with_preceding
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_measured
 
 PREFERRED_WEIGHT = 5
 
@@ -25,18 +24,19 @@ class Pool:
         members: The table. A draw adds all of its columns to the rows.
         order: The columns that fix the numbering. The last is the table's key.
         group: The columns that a row and its member must share.
+
+    Attributes:
+        size: The number of members in all groups.
     """
 
     def __init__(self, members: DataFrame, order: Sequence[str], group: Sequence[str] = ()):
         self._key = order[-1]
         self._group = list(group)
         numbered = with_preceding(members, group, order, slot=row_count())
-        self._members = materialize(numbered, f"numbered-{self._key}")
-
-    @cached_property
-    def size(self) -> int:
-        """The number of members in all groups."""
-        return self._members.count()
+        self._members, self.size = materialize_measured(numbered, "pool", F.count("*"))
+        if group:
+            sizes = self._members.groupBy(*group).agg(F.count("*").alias("pool_size"))
+            self._sizes = materialize(sizes, "pool-sizes")
 
     def draw(self, rows: DataFrame, dice: Dice) -> DataFrame:
         """Add a uniformly drawn member of each row's group, or nulls if the group has none."""
@@ -46,8 +46,7 @@ class Pool:
     def _with_pool_size(self, rows: DataFrame) -> DataFrame:
         if not self._group:
             return rows.withColumn("pool_size", F.lit(self.size or None).cast("long"))
-        sizes = self._members.groupBy(*self._group).agg(F.count("*").alias("pool_size"))
-        return rows.join(materialize(sizes, "pool-sizes"), self._group, "left")
+        return rows.join(self._sizes, self._group, "left")
 
     def _fetch(self, rows: DataFrame, slot: Column, dice: Dice) -> DataFrame:
         # Rows without a member get scattered slots that match nothing, rather than one null key.

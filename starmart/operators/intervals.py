@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ordering import largest, total, with_preceding
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_measured
 
-PARTNERS_PER_CHUNK = 4_096
+INTERVALS_PER_PAGE = 32
+PAGES_PER_CHUNK = 4_096
+PAIRS_PER_TASK = 4_000_000
 
 
 def running_at_starts(intervals: DataFrame, group: str) -> DataFrame:
@@ -32,39 +34,50 @@ def overlapping_pairs(intervals: DataFrame, group: str, key: str) -> DataFrame:
 
     ``first`` is the unique ``key`` of the one that starts earlier, on a tie the smaller key, and
     ``second`` is the other's. With a group's intervals numbered in that order, the later partners
-    of an interval are exactly the next numbers, up to the number of starts before its end. So only
-    pairs that overlap are ever formed.
+    of an interval are exactly the next numbers, up to the number of starts before its end. They are
+    fetched by an equi-join on short pages of numbers, so the work grows with the pairs found.
     """
     events = _overlapping_any(intervals, group, key).select(group, key, "end", _events())
     order = ["instant", "is_start", key]
-    swept = with_preceding(events, [group], order, number=total(F.col("is_start")))
-    numbered = materialize(
+    swept = with_preceding(events, [group], order, starts=total(F.col("is_start")))
+    number, last = F.col("number"), F.col("last_partner")
+    numbered, pairs = materialize_measured(
         swept.groupBy(group, key, "end").agg(
             F.min("instant").alias("start"),
-            F.min("number").alias("number"),
-            (F.max("number") - 1).alias("last_partner"),
+            F.min("starts").alias("number"),
+            (F.max("starts") - 1).alias("last_partner"),
         ),
         "numbered-intervals",
+        F.sum(last - number),
     )
 
-    # One long interval can overlap most of its group, so its partners are listed in chunks.
-    chunk, last = F.col("chunk"), F.col("last_partner")
-    chunks = numbered.where(last > F.col("number")).select(
-        group,
-        F.col(key).alias("first"),
-        F.col("end").alias("first_end"),
-        last,
-        F.explode(F.sequence(F.col("number") + 1, last, F.lit(PARTNERS_PER_CHUNK))).alias("chunk"),
+    firsts = _with_pages(numbered.where(last > number), number + 1, last, pairs).select(
+        group, "page", F.col(key).alias("first"), F.col("end").alias("first_end"), number, last
     )
-    partner = F.explode(F.sequence(chunk, F.least(chunk + PARTNERS_PER_CHUNK - 1, last)))
-    wanted = chunks.hint("rebalance").select(group, "first", "first_end", partner.alias("number"))
-    return wanted.join(numbered, [group, "number"]).select(
-        group,
-        "first",
-        F.col(key).alias("second"),
-        "start",
-        F.least("first_end", "end").alias("end"),
+    seconds = numbered.select(
+        group, _page(number), F.col(key).alias("second"), "start", "end", number.alias("partner")
     )
+    return (
+        firsts.join(seconds, [group, "page"])
+        .where(F.col("partner").between(number + 1, last))
+        .select(group, "first", "second", "start", F.least("first_end", "end").alias("end"))
+    )
+
+
+def _with_pages(rows: DataFrame, first: Column, last: Column, pairs: int) -> DataFrame:
+    """Repeat each row for every ``page`` of the numbers from ``first`` through ``last``.
+
+    One long interval can overlap most of its group, so its pages go to several tasks, in chunks.
+    """
+    chunk = F.col("chunk")
+    chunks = F.sequence(_page(first), _page(last), F.lit(PAGES_PER_CHUNK))
+    pages = F.sequence(chunk, F.least(chunk + PAGES_PER_CHUNK - 1, _page(last)))
+    spread = rows.withColumn("chunk", F.explode(chunks)).repartition(pairs // PAIRS_PER_TASK + 1)
+    return spread.withColumn("page", F.explode(pages))
+
+
+def _page(number: Column) -> Column:
+    return F.floor(number / INTERVALS_PER_PAGE).alias("page")
 
 
 def _overlapping_any(intervals: DataFrame, group: str, key: str) -> DataFrame:

@@ -74,27 +74,28 @@ class CheckedExport:
     """One export, cleaned and validated.
 
     Attributes:
-        rows: Its ``tally`` with the ``reasons`` of every row.
-        keys: Its distinct keys, straight from a stored table, so that their size is known.
+        tallied: Its ``tally``, as a stored table.
+        labelled: The same rows with their ``reasons``.
     """
 
     spec: TableSpec
-    rows: DataFrame
-    keys: DataFrame
+    tallied: DataFrame
+    labelled: DataFrame
 
     @property
     def cleaned(self) -> DataFrame:
-        return self.rows.where(is_kept(self.spec)).drop("copies")
+        """The distinct rows that cleaning keeps, valid or not."""
+        return self.tallied.where(is_kept(self.spec)).drop("copies")
 
     @property
     def accepted(self) -> DataFrame:
-        """The rows that can be loaded, with the table's columns."""
-        return self.cleaned.where(is_accepted()).select(*self.spec.columns)
+        """The cleaned rows that can be loaded, with the table's columns."""
+        return self.labelled.where(is_kept(self.spec) & is_accepted()).select(*self.spec.columns)
 
     @property
     def rejected(self) -> DataFrame:
         """The other cleaned rows, with their reasons and the text of unreadable values."""
-        return self.cleaned.where(~is_accepted())
+        return self.labelled.where(is_kept(self.spec) & ~is_accepted()).drop("copies")
 
     def counterparts(self, stored: DataFrame) -> DataFrame:
         """The stored rows whose key is in the export.
@@ -102,14 +103,15 @@ class CheckedExport:
         An outer or anti join from the export would shuffle all of ``stored``. After this filter,
         which Spark does by broadcast when the export is small, little of it is left.
         """
-        return stored.join(self.keys, self.spec.key, "left_semi")
+        key = self.spec.key
+        return stored.join(self.tallied.select(key).distinct(), key, "left_semi")
 
     def accounting(self) -> DataFrame:
         """One row that splits the rows read into dropped, merged, rejected and loaded ones."""
         kept, copies = is_kept(self.spec), F.col("copies")
         # An all-null request has no valid status, so it is counted there and not as empty.
         by_status = F.lit("status" in self.spec.types)
-        return self.rows.agg(
+        return self.labelled.agg(
             F.lit(self.spec.name).alias("table_name"),
             zero_if_null(F.sum(copies)).alias("rows_read"),
             zero_if_null(F.sum(F.when(~kept & by_status, copies))).alias("invalid_status"),
@@ -123,19 +125,25 @@ class CheckedExport:
 def check_export(
     raw: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame] | None = None
 ) -> CheckedExport:
-    """Clean an export and check its primary key, values and foreign keys.
+    """Clean an export and validate it."""
+    return validate(store_tally(raw, spec), spec, parents or {})
 
-    All rows that share a key are rejected, since nothing says which is right. Foreign keys are
-    checked only against the tables in ``parents``.
 
-    The export is read once, and whole rows are shuffled to merge copies. The key checks read only
-    key columns, and list the offending values. Short lists, as is usual, are broadcast back to the
-    rows. Long ones are joined by shuffle, once, and the outcome is stored.
-    """
-    parents = parents or {}
-    rows = materialize(tally(raw.select(*spec.columns), spec), f"cleaned-{spec.name}")
-    cleaned, keys = rows.where(is_kept(spec)), rows.select(spec.key).distinct()
+def store_tally(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Read an export once, and keep its ``tally`` for all the checks and writes that follow."""
+    return materialize(tally(raw.select(*spec.columns), spec), f"cleaned-{spec.name}")
+
 
+def validate(
+    tallied: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]
+) -> CheckedExport:
+    """Check a stored tally's primary key, its values, and its foreign keys into ``parents``.
+
+    All rows that share a key are rejected, since nothing says which is right. The key checks read
+    only key columns, and list the offending values. Short lists, as is usual, are broadcast back to
+    the rows. Long ones are joined by shuffle, once, and the outcome is stored.
+    """
+    rows, cleaned = tallied, tallied.where(is_kept(spec))
     found = shared_keys(cleaned, spec.key).withColumn("column_name", F.lit(spec.key))
     if parents:
         found = found.unionByName(unknown_keys(cleaned, parents))
@@ -155,7 +163,7 @@ def check_export(
         **value_faults(spec),
         **{reason: F.isnotnull(reason) for reason in unknown},
     }
-    judged = with_reasons(rows, faults).drop(*key_checks)
+    labelled = with_reasons(rows, faults).drop(*key_checks)
     if not is_short:
-        judged = materialize(judged, f"judged-{spec.name}")
-    return CheckedExport(spec, judged, keys)
+        labelled = materialize(labelled, f"labelled-{spec.name}")
+    return CheckedExport(spec, tallied, labelled)

@@ -58,7 +58,7 @@ def snapshot_diff(stored: DataFrame, export: CheckedExport) -> DataFrame:
     """
     key, values = export.spec.key, export.spec.columns[1:]
     old = stored.select(key, F.struct(*stored.columns).alias("old"))
-    sent = export.cleaned.select(key, F.when(is_accepted(), F.struct(*values)).alias("new"))
+    sent = export.labelled.select(key, F.when(is_accepted(), F.struct(*values)).alias("new"))
     new = sent.where(F.isnotnull(key)).distinct().withColumn("listed", F.lit(True))
     change_type = (
         F.when(F.isnull("old"), "added")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.cleaning import parse
 from starmart.operators.frames import union_all
 from starmart.operators.star import calendar_of
-from starmart.operators.validation import CheckedExport, check_export
+from starmart.operators.validation import CheckedExport, check_export, store_tally, validate
 from starmart.plans.loading.layout import quarantine_of, write_table
 from starmart.schema import CALENDAR, DIMENSIONS, REQUESTS, TableSpec
 from starmart.session import run_together
@@ -70,9 +70,11 @@ def check_exports(
     cleaned row will do, so that a bad dimension row is not counted again for each of its requests.
     """
     jobs = [partial(check_export, exports[spec], spec) for spec in DIMENSIONS]
-    checked = dict(zip(DIMENSIONS, run_together(exports[REQUESTS].sparkSession, jobs)))
-    parents = {spec: rows.cleaned if strict else rows.accepted for spec, rows in checked.items()}
-    return {**checked, REQUESTS: check_export(exports[REQUESTS], REQUESTS, parents)}
+    jobs.append(partial(store_tally, exports[REQUESTS], REQUESTS))
+    *checked, requests = run_together(exports[REQUESTS].sparkSession, jobs)
+    parents = {table.spec: table.cleaned if strict else table.accepted for table in checked}
+    checked.append(validate(requests, REQUESTS, parents))
+    return {table.spec: table for table in checked}
 
 
 def row_accounting(checked: Iterable[CheckedExport]) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM ($judged_requests) WHERE reasons <> ''
+SELECT * FROM ($labelled_requests) WHERE reasons <> ''

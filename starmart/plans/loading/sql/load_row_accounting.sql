@@ -13,7 +13,7 @@ WITH exported(table_name, rows_read, invalid_status, empty_rows) AS (
   UNION ALL
   SELECT 'operators', count(*), count(*) FILTER (is_sound) FROM ($cleaned_operators)
   UNION ALL
-  SELECT 'requests', count(*), count(*) FILTER (reasons = '') FROM ($judged_requests)
+  SELECT 'requests', count(*), count(*) FILTER (reasons = '') FROM ($labelled_requests)
 )
 SELECT exported.*, rows_read - invalid_status - empty_rows - cleaned_rows AS duplicate_rows,
        cleaned_rows - loaded_rows AS rejected_rows, loaded_rows

@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (reasons), strftime(requested_at, '%Y%m%d')::INTEGER AS date_key
-FROM ($judged_requests)
+FROM ($labelled_requests)
 WHERE reasons = ''

@@ -30,9 +30,9 @@ def stage_delivery(warehouse: Warehouse, files: DataFrame) -> Release:
     records = standardize(delivered_records(files, REQUESTS, defaults=True), REQUESTS)
     # Filtering comes after storing, or it would be pushed back into the task that splits a file.
     kept = materialize(records, "delivered-records").where(is_kept(REQUESTS))
-    judged = with_reasons(kept, value_faults(REQUESTS))
+    labelled = with_reasons(kept, value_faults(REQUESTS))
     staged = (
-        judged.where(is_accepted())
+        labelled.where(is_accepted())
         .groupBy(*REQUESTS.columns)
         .agg(F.min("file_name").alias("first_file"))
     )
@@ -40,7 +40,7 @@ def stage_delivery(warehouse: Warehouse, files: DataFrame) -> Release:
     draft = warehouse.draft()
     writes = [
         partial(draft.replace, STAGED_FILES, staged),
-        partial(draft.replace, quarantine_of(STAGED_FILES), judged.where(~is_accepted())),
+        partial(draft.replace, quarantine_of(STAGED_FILES), labelled.where(~is_accepted())),
     ]
     log.info("Staged %d records and set %d aside", *run_together(warehouse.spark, writes))
     return draft.publish()

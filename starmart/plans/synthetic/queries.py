@@ -27,7 +27,7 @@ def generate_dataset(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
     data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "generated")
     write_dataset(spark, folder, data, _recipe_like(data, EXPORTED_TABLES, seed))
     return union_all(
-        checked.rows.agg(
+        checked.labelled.agg(
             F.lit(spec.name).alias("table_name"),
             zero_if_null(F.sum("copies")).alias("records"),
             F.count_distinct(spec.key).alias("distinct_ids"),

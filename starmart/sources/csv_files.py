@@ -23,6 +23,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    # Fail on a file whose header differs from the others, instead of shifting its columns.
+    "enforceSchema": False,
+    # With the default, the parser drops NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 _EDITION_PREFIX = "edition-"
 _COMPLETE_MARKER = "_COMPLETE"
 
@@ -44,17 +52,10 @@ def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None)
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as text.
 
-    A file whose header differs from the others fails the read instead of shifting columns. Large
-    files are split between tasks, unless a quoted line break makes that unsafe.
+    Large files are split between tasks, unless a quoted line break makes that unsafe.
     """
     splittable = _has_large_file(spark, path) and not _has_quoted_line_break(spark, path)
-    return spark.read.options(
-        multiLine=not splittable,
-        enforceSchema=False,
-        # With the default, the parser drops NUL characters from quoted fields.
-        charToEscapeQuoteEscaping='"',
-        **_DIALECT,
-    ).csv(path)
+    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=not splittable)
 
 
 def bind_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:

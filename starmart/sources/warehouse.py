@@ -32,6 +32,11 @@ class StoredTable:
     partition_by: str | None
     folders: list[str]
 
+    @property
+    def writes(self) -> int:
+        """How many releases have contributed folders."""
+        return len({folder.partition("/")[0] for folder in self.folders})
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -5,6 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.schema import TableSpec
+from starmart.sources.csv_files import READ_OPTIONS
 from starmart.sources.scratch import scratch_folder
 
 # A backlog is worked off in batches of at most this many files.
@@ -22,6 +24,14 @@ def watch(
     return reader.parquet(folder)
 
 
+def watch_csv(
+    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The records of the CSV files with a table's header that appear in ``folder``, as text."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
+    return reader.schema(spec.text_schema).csv(folder)
+
+
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """A stored table as a stream of that many batches or more, to backfill a streaming job.
 

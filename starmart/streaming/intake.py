@@ -26,10 +26,10 @@ def stage_requests(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     """
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        with cached(with_reasons(batch, value_faults(REQUESTS))) as judged:
-            good = judged.where(is_accepted()).select(*REQUESTS.columns)
+        with cached(with_reasons(batch, value_faults(REQUESTS))) as labelled:
+            good = labelled.where(is_accepted()).select(*REQUESTS.columns)
             draft.append(STAGED_REQUESTS, good.withColumn("date_key", date_key(request_day())))
-            draft.append(quarantine_of(STAGED_REQUESTS), judged.where(~is_accepted()))
+            draft.append(quarantine_of(STAGED_REQUESTS), labelled.where(~is_accepted()))
 
     return into_warehouse(cleaning.clean(raw, REQUESTS), warehouse, STAGED_REQUESTS, store)
 

@@ -15,6 +15,7 @@ from starmart.operators.star import star_join
 from starmart.plans.reporting import indicators
 from starmart.plans.reporting.suppliers import top_earners
 from starmart.schema import CANCELLED, LATE
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Release, Warehouse
 from starmart.streaming.sinks import KeyedTable, StreamJob, cached, into_warehouse
 
@@ -22,7 +23,7 @@ HOURLY_DEMAND = KeyedTable("hourly_demand", ("zone", "hour_start"))
 FIRST_REQUESTS = KeyedTable("first_requests", ("customer_id",))
 TOP_SUPPLIERS = "top_suppliers"
 MONTHLY_TOTALS = "monthly_totals"
-MONTHLY_VISITORS = KeyedTable("monthly_visitors", ("month", "zone", "customer_id"))
+MONTHLY_VISITORS = KeyedTable("monthly_visitors", ("month", "zone", "customer_id"), "month")
 
 _SLICE = ("month", "zone")
 
@@ -90,7 +91,7 @@ def returning_customers(release: Release) -> DataFrame:
 def _add_to_monthly_totals(draft: Draft, view: DataFrame) -> None:
     """Raise each customer's count in each slice, and add to the slices what that changes."""
     visitor, figures = list(MONTHLY_VISITORS.key), (*indicators.TOTALS, *indicators.CUSTOMER_COUNTS)
-    visits = view.groupBy(*visitor).agg(*indicators.request_totals())
+    visits = materialize(view.groupBy(*visitor).agg(*indicators.request_totals()), "visits")
     before = F.lit(0)
     if MONTHLY_VISITORS.name in draft:
         visits = visits.join(MONTHLY_VISITORS.read(draft, visits), visitor, "left")
@@ -114,12 +115,20 @@ def _update_first_requests(draft: Draft, batch: DataFrame) -> None:
     candidates = batch.withColumn("requests", F.lit(1).cast("bigint"))
     if FIRST_REQUESTS.name in draft:
         stored = FIRST_REQUESTS.read(draft, batch.select("customer_id").distinct())
-        first = F.struct("first_request_id", "first_at", "requests")
-        second = F.struct("second_request_id", "returned_at", F.lit(0))
-        shape = "struct<request_id: string, requested_at: timestamp_ntz, requests: bigint>"
-        both = F.inline(F.array(first.cast(shape), second.cast(shape)))
-        candidates = candidates.unionByName(stored.select("customer_id", both).dropna())
+        candidates = candidates.unionByName(_as_candidates(stored))
+    with cached(candidates):
+        FIRST_REQUESTS.update(draft, _first_two(candidates))
 
+
+def _as_candidates(stored: DataFrame) -> DataFrame:
+    """A customer's stored requests as rows again, the first with the count of all so far."""
+    shape = "struct<request_id: string, requested_at: timestamp_ntz, requests: bigint>"
+    first = F.struct("first_request_id", "first_at", "requests").cast(shape)
+    second = F.struct("second_request_id", "returned_at", F.lit(0)).cast(shape)
+    return stored.select("customer_id", F.inline(F.array(first, second))).dropna()
+
+
+def _first_two(candidates: DataFrame) -> DataFrame:
     def of_place(place: int, column: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(column)))
 
@@ -131,4 +140,4 @@ def _update_first_requests(draft: Draft, batch: DataFrame) -> None:
         of_place(2, "requested_at").alias("returned_at"),
     )
     counts = candidates.groupBy("customer_id").agg(F.sum("requests").alias("requests"))
-    FIRST_REQUESTS.update(draft, firsts.join(counts, "customer_id"))
+    return firsts.join(counts, "customer_id")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starmart.operators.frames import collect_lookup
 from starmart.operators.ordering import first_per_group
 from starmart.session import default_settings
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.warehouse import Draft, Release, Warehouse
 
 # No watermark bounds the jobs' state, so it is kept on disk and not on the executors' heaps.
@@ -64,7 +66,8 @@ def into_warehouse(
             # The batch must still run, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
         elif last == {"run": run, "batch": number - 1}:
-            store(draft, batch)
+            with scratch_scope():
+                store(draft, batch)
             draft.publish(**{note: {"run": run, "batch": number}})
         else:
             raise RuntimeError(f"Batch {number} of {name} does not follow the stored one, {last}")
@@ -76,7 +79,7 @@ def into_warehouse(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while they are written to several tables."""
+    """Keep a batch's rows while they are used several times."""
     try:
         yield rows.persist()
     finally:
@@ -93,18 +96,25 @@ class KeyedTable:
 
     name: str
     key: tuple[str, ...]
+    partition_by: str | None = None
     max_updates: int = 32
 
     def read(self, release: Release, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of ``keys``."""
+        """The current rows, or only those of ``keys``, for which other partitions are not read."""
         versions = release.table_with_origin(self.name)
         if keys is not None:
+            if self.partition_by:
+                wanted = collect_lookup(keys.select(self.partition_by).distinct())
+                versions = versions.where(F.col(self.partition_by).isin([row[0] for row in wanted]))
             versions = versions.join(keys, list(self.key), "left_semi")
         latest = first_per_group(versions, self.key, [F.desc("written_in")], 1)
         return latest.drop("written_in", "place")
 
     def update(self, draft: Draft, rows: DataFrame) -> None:
         """Let ``rows`` replace the stored rows with the same keys."""
+        if self.name not in draft:
+            draft.replace(self.name, rows, self.partition_by)
+            return
         draft.append(self.name, rows)
-        if len(draft.tables[self.name].folders) > self.max_updates:
-            draft.replace(self.name, self.read(draft))
+        if draft.tables[self.name].writes > self.max_updates:
+            draft.replace(self.name, self.read(draft), self.partition_by)

@@ -77,8 +77,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             ("Pest check", 30, 30, []),
         ],
         "name_words": [
-            ("Vivaio", "prefix", "Pots"),
-            ("Vivaio", "prefix", "Hand tools"),
+            ("Bottega", "prefix", "Pots"),
+            ("Bottega", "prefix", "Hand tools"),
             ('La "Vanga"', "prefix", "Hand tools"),
             ("Rossi", "surname", None),
             ("D'Amò", "surname", None),

@@ -9,6 +9,7 @@ import pytest
 
 from starmart.crosscheck import statement
 from starmart.operators import validation
+from starmart.operators.cleaning import has_valid_status
 from starmart.operators.star import with_date_columns
 from starmart.plans.loading.layout import create_star_schema
 from starmart.plans.loading.rebuild import (
@@ -139,9 +140,9 @@ def test_too_many_offenders_to_broadcast_give_the_same_verdicts(
 ):
     monkeypatch.setattr(validation, "MAX_BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    judged = check_exports(DataFolder(spark, folders["awkward"]).exports())[REQUESTS].cleaned
-    expected = run_in_duckdb(folders["awkward"], statement("judged_requests"))
-    assert bag(judged.select(*expected.column_names)) == bag(expected)
+    labelled = check_exports(DataFolder(spark, folders["awkward"]).exports())[REQUESTS].labelled
+    expected = run_in_duckdb(folders["awkward"], statement("labelled_requests"))
+    assert bag(labelled.where(has_valid_status()).select(*expected.column_names)) == bag(expected)
 
 
 def test_a_loaded_warehouse_breaks_no_constraint(sample_load):

@@ -29,7 +29,8 @@ def test_jobs_that_only_touch_do_not_overlap_and_nights_carry_over(spark):
 
 
 def test_one_long_job_meets_every_partner_across_chunks(spark, monkeypatch):
-    monkeypatch.setattr(intervals, "PARTNERS_PER_CHUNK", 7)
-    short = [request(n + 1, at=f"2025-05-06 10:{n:02d}", minutes=1) for n in range(50)]
+    monkeypatch.setattr(intervals, "PAGES_PER_CHUNK", 2)
+    times = [f"2025-05-06 {hour}:{minute:02d}" for hour in (10, 11, 12) for minute in range(50)]
+    short = [request(number, at=time, minutes=1) for number, time in enumerate(times, start=1)]
     requests = frame(spark, [request(0, minutes=2**31 - 1), *short], REQUESTS.schema)
     assert bag(double_bookings(requests)) == bag(("RQ0", row[0], "OP1", 1) for row in short)
