@@ -1,3 +1,3 @@
-"""A Spark data mart for on-demand service businesses: load, check, report and simulate."""
+"""A Spark data mart for on-demand service businesses: loading, checking and reporting."""
 
 __version__ = "0.1.0"

@@ -10,19 +10,18 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 
 
-def compare(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each of ``rows`` with the ``action`` that it means for the stored table.
+def changed_rows(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Those of ``rows`` that would change the stored table, with their ``action``.
 
-    ``stored`` holds the stored row's other values, or null for a new key. Nulls compare equal.
+    The column ``stored`` holds the values that a row replaces. Nulls compare equal.
     """
     values = F.struct(*spec.columns[1:])
     before = stored.select(spec.key, values.alias("stored"))
-    action = (
-        F.when(F.isnull("stored"), INSERTED)
-        .when(F.col("stored") == values, UNCHANGED)
-        .otherwise(UPDATED)
+    return (
+        rows.join(before, spec.key, "left")
+        .where(~values.eqNullSafe(F.col("stored")))
+        .withColumn("action", F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED))
     )
-    return rows.select(*spec.columns).join(before, spec.key, "left").withColumn("action", action)
 
 
 def upsert(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -3,6 +3,7 @@
 Predictions use only what is known when a request is made: its parties and its time.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -22,24 +23,22 @@ OUTLIER_SHARE = 0.002
 # The days since signup at which a customer passes into the next band of ``tenure``.
 TENURE_BANDS = (0, 30, 90, 365)
 
-# From the general to the particular, so that nobody is blamed for their service or their hours.
-STAGES = (
-    ("service_category", "hour", "weekday", "tenure", "is_local"),
-    ("operator_id",),
-    ("customer_id",),
-)
+# The factors, from the general to the particular, so that nobody is blamed for their service or
+# their hours. How a service goes depends on its operator, and whether it happens on the customer.
+SERVICE_STAGES = (("service_category", "hour", "weekday", "tenure", "is_local"), ("operator_id",))
+BOOKING_STAGES = (*SERVICE_STAGES, ("customer_id",))
 
 
 def cancellation_risk(tables: Tables, cutoff: date) -> DataFrame:
     """``p_cancelled`` for each request from ``cutoff`` on."""
-    predicted = _predict(tables, cutoff, (~is_served()).cast("int"), default=0.5)
+    predicted = _predict(tables, cutoff, (~is_served()).cast("int"), BOOKING_STAGES, default=0.5)
     return predicted.select("request_id", _probability().alias("p_cancelled"))
 
 
 def overrun_risk(tables: Tables, cutoff: date) -> DataFrame:
     """``p_late`` for each request from ``cutoff`` on: the chance that it overruns if served."""
     is_late = F.when(is_served(), F.col("status") == LATE).cast("int")
-    predicted = _predict(tables, cutoff, is_late, default=0.5)
+    predicted = _predict(tables, cutoff, is_late, SERVICE_STAGES, default=0.5)
     return predicted.select("request_id", _probability().alias("p_late"))
 
 
@@ -49,22 +48,27 @@ def expected_duration(tables: Tables, cutoff: date) -> DataFrame:
     minutes = served_duration()
     usual = F.percentile(minutes, [OUTLIER_SHARE, 1 - OUTLIER_SHARE])
     (limits,) = tables.table("requests").where(is_before(cutoff)).agg(usual).first()
-    predicted = _predict(tables, cutoff, clamp(minutes, *(limits or (0, 0))), default=0.0)
+    outcome = clamp(minutes, *limits) if limits else minutes
+    predicted = _predict(tables, cutoff, outcome, SERVICE_STAGES, default=0.0)
     expected = F.round(F.greatest("prediction", F.lit(0)), 2)
     return predicted.select("request_id", expected.alias("predicted_min"))
 
 
-def _predict(tables: Tables, cutoff: date, outcome: Column, default: float) -> DataFrame:
+def _predict(
+    tables: Tables, cutoff: date, outcome: Column, stages: Sequence[Sequence[str]], default: float
+) -> DataFrame:
     """Learn ``outcome`` where it is not null before the cut-off, and predict it after."""
-    rows, is_past = _with_factors(tables), is_before(cutoff)
-    factors = [factor for stage in STAGES for factor in stage]
-    known = rows.where(is_past & outcome.isNotNull()).select(*factors, outcome.alias("outcome"))
-    model = CredibilityModel.fit(materialize(known, "training"), "outcome", STAGES, default)
-    return model.predict(rows.where(~is_past).select("request_id", *factors))
+    factors, is_past = [factor for stage in stages for factor in stage], is_before(cutoff)
+    # A past request keeps only its outcome and a new one only its id, so no outcome can leak.
+    known = F.when(is_past, outcome).alias("outcome")
+    wanted = F.when(~is_past, F.col("request_id")).alias("request_id")
+    rows = materialize(_with_factors(tables).select(*factors, known, wanted), "factors")
+    model = CredibilityModel.fit(rows.where(F.isnotnull("outcome")), "outcome", stages, default)
+    return model.predict(rows.where(F.isnotnull("request_id")))
 
 
 def _with_factors(tables: Tables) -> DataFrame:
-    """The requests of listed operators with the columns in ``STAGES``."""
+    """The requests of listed operators with a column for each factor."""
     customers = tables.table("customers").withColumnRenamed("zone", "home_zone")
     days_signed_up = F.datediff(request_day(), "signup_date")
     return (

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
 from starmart.functions.measures import zero_if_null
-from starmart.operators.changes import INSERTED, UPDATED, compare, upsert
+from starmart.operators.changes import INSERTED, UPDATED, changed_rows, upsert
 from starmart.operators.validation import CheckedExport, is_accepted
-from starmart.plans.loading.layout import quarantine_of, write_table
+from starmart.plans.loading.layout import changes_of, quarantine_of, write_table
 from starmart.schema import TableSpec
 from starmart.session import run_together
 from starmart.sources.warehouse import Release, Warehouse
@@ -37,15 +37,15 @@ def merge_dimension(warehouse: Warehouse, export: CheckedExport) -> MergeReport:
     """Insert and overwrite the export's accepted rows. Ids that it no longer lists stay."""
     spec, draft = export.spec, warehouse.draft()
     stored = draft.table(spec.name)
-    actions = compare(export.accepted, stored, spec).agg(
-        *(F.count_if(F.col("action") == action) for action in (INSERTED, UPDATED))
-    )
+    actions = changed_rows(export.accepted, stored, spec).select(spec.key, "action")
     jobs = [
-        actions.first,
         partial(draft.replace, quarantine_of(spec.name), export.rejected),
+        partial(draft.replace, changes_of(spec.name), actions),
         partial(write_table, draft, spec, upsert(stored, export.accepted, spec)),
     ]
-    (inserted, updated), rejected, _ = run_together(warehouse.spark, jobs)
+    rejected, *_ = run_together(warehouse.spark, jobs)
+    counts = dict(draft.table(changes_of(spec.name)).groupBy("action").count().collect())
+    inserted, updated = counts.get(INSERTED, 0), counts.get(UPDATED, 0)
     log.info("%s: inserted %d, updated %d, rejected %d", spec.name, inserted, updated, rejected)
     return MergeReport(draft.publish(), inserted, updated, rejected)
 

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.changes import compare
+from starmart.operators.changes import UNCHANGED
 from starmart.operators.validation import CheckedExport, check_export
 from starmart.plans.incremental import dimensions, requests
-from starmart.plans.loading.layout import adopt
+from starmart.plans.loading.layout import adopt, changes_of
 from starmart.schema import CUSTOMERS, OPERATORS, REQUESTS, SUPPLIERS, TableSpec
 from starmart.session import run_together
 from starmart.sources.scratch import scratch_warehouse
@@ -33,13 +33,13 @@ def append_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the export is merged in, with the ``action`` that each row saw."""
     start, export = _prepare(spark, data_dir, REQUESTS)
-    return _actions(start, requests.merge_requests(start.warehouse, export), REQUESTS)
+    return _with_actions(requests.merge_requests(start.warehouse, export), REQUESTS)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers after the export is merged in, with the ``action`` that each row saw."""
     start, export = _prepare(spark, data_dir, CUSTOMERS)
-    return _actions(start, dimensions.merge_dimension(start.warehouse, export).release, CUSTOMERS)
+    return _with_actions(dimensions.merge_dimension(start.warehouse, export).release, CUSTOMERS)
 
 
 def supplier_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +87,7 @@ def _prepare(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Relea
     return start, export
 
 
-def _actions(before: Release, after: Release, spec: TableSpec) -> DataFrame:
-    return compare(after.table(spec.name), before.table(spec.name), spec).drop("stored")
+def _with_actions(release: Release, spec: TableSpec) -> DataFrame:
+    merged = release.table(spec.name).select(*spec.columns)
+    changes = release.table(changes_of(spec.name))
+    return merged.join(changes, spec.key, "left").fillna({"action": UNCHANGED})

@@ -1,8 +1,8 @@
 """Adding a new request export to the stored fact, and to its monthly summary.
 
-The *batch* is the export's accepted rows. Its ids are not checked against the dimensions, which
-may be loaded later. Each job publishes once and can be repeated without changing any row. Where
-the warehouse has a calendar or a summary, these follow the fact in the same release.
+The *batch* is the accepted rows of an export, which the caller may or may not have checked against
+the dimensions. Each job publishes once and can be repeated without changing any row. Where the
+warehouse has a calendar or a summary, these follow the fact in the same release.
 """
 
 import logging
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
 from starmart.functions.measures import request_count, revenue
-from starmart.operators.changes import UNCHANGED, compare, upsert
+from starmart.operators.changes import changed_rows, upsert
 from starmart.operators.star import calendar_of, with_date_columns
 from starmart.operators.validation import CheckedExport
-from starmart.plans.loading.layout import quarantine_of
+from starmart.plans.loading.layout import changes_of, quarantine_of
 from starmart.schema import CALENDAR, REQUESTS
 from starmart.session import run_together
 from starmart.sources.scratch import materialize, scratch_scope
@@ -44,27 +44,27 @@ class Revision:
     """What a batch changes in the fact.
 
     Attributes:
-        months: The months that its new and corrected requests enter or leave.
+        actions: The id and ``action`` of its new and corrected requests.
+        months: The months that these enter or leave.
         requests: All requests of these months afterwards.
     """
 
+    actions: DataFrame
     months: list[str]
     requests: DataFrame
 
 
 def revise(stored: DataFrame, export: CheckedExport) -> Revision:
     """Work out which months a batch touches, and what they hold once it is merged."""
-    compared = compare(export.accepted, export.counterparts(stored), REQUESTS)
-    differing = compared.where(F.col("action") != UNCHANGED)
-    changes = materialize(
-        differing.select(*REQUESTS.columns, F.col("stored.requested_at").alias("moved_from")),
-        "changed-requests",
-    )
+    differing = changed_rows(export.accepted, export.counterparts(stored), REQUESTS)
+    moved_from = F.col("stored.requested_at").alias("moved_from")
+    changes = materialize(differing.select(*REQUESTS.columns, "action", moved_from), "changes")
     days = F.explode(F.array("requested_at", "moved_from").cast("array<date>")).alias("day")
     months = _months(changes.select(days).withColumn("month", month_label(F.col("day"))))
 
     current = with_date_columns(stored).where(F.col("month").isin(months))
-    return Revision(months, with_date_columns(upsert(current, changes, REQUESTS)))
+    revised = with_date_columns(upsert(current, changes, REQUESTS))
+    return Revision(changes.select(REQUESTS.key, "action"), months, revised)
 
 
 def append_requests(warehouse: Warehouse, export: CheckedExport) -> AppendReport:
@@ -96,10 +96,11 @@ def merge_requests(warehouse: Warehouse, export: CheckedExport) -> Release:
     jobs = [
         partial(draft.replace_partitions, REQUESTS.name, revision.requests, revision.months),
         partial(draft.replace, quarantine_of(REQUESTS.name), export.rejected),
+        partial(draft.replace, changes_of(REQUESTS.name), revision.actions),
     ]
-    written, rejected = run_together(warehouse.spark, jobs)
+    _, rejected, changed = run_together(warehouse.spark, jobs)
     _update_derived_tables(draft, revision.months)
-    log.info("Rewrote %s with %d requests, rejected %d", revision.months, written, rejected)
+    log.info("Changed %d requests in %s, rejected %d", changed, revision.months, rejected)
     return draft.publish()
 
 
@@ -120,7 +121,8 @@ def build_summary(warehouse: Warehouse, requests: DataFrame) -> Release:
 def refresh_summary(warehouse: Warehouse, requests: DataFrame, export: CheckedExport) -> Release:
     """Bring the stored summary of ``requests`` up to date with a batch, for a fact kept elsewhere.
 
-    Touched months are computed afresh rather than adjusted, so nothing can be counted twice.
+    ``requests`` is that fact with all earlier batches, but before this one. Touched months are
+    computed afresh rather than adjusted, so nothing can be counted twice.
     """
     revision = revise(requests, export)
     draft = warehouse.draft()

@@ -21,6 +21,11 @@ def quarantine_of(table: str) -> str:
     return f"quarantine_{table}"
 
 
+def changes_of(table: str) -> str:
+    """The name of the table that lists the keys which the last merge inserted or updated."""
+    return f"changes_{table}"
+
+
 def write_table(draft: Draft, spec: TableSpec, rows: DataFrame) -> int:
     """Replace a table of the star schema by ``rows``, in its declared columns and types.
 

@@ -20,7 +20,6 @@ from tests.folders import write_made_up_folders
 from tests.sample_export import write_sample_export
 
 BACKGROUND_QUERIES = 2
-JVM_OPTIONS = ("-Xmx4g", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m")
 
 
 def pytest_collection_modifyitems(items):
@@ -29,10 +28,11 @@ def pytest_collection_modifyitems(items):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-    os.environ.setdefault("_JAVA_OPTIONS", " ".join(JVM_OPTIONS))
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -1,4 +1,7 @@
-"""Full loads: what they store, what they report, and what a refusal or a stop leaves behind."""
+"""Full loads: what they store, what they report, and what a refusal or a stop leaves behind.
+
+The faulty rows are made up for the tests.
+"""
 
 import re
 from dataclasses import astuple
