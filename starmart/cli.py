@@ -9,10 +9,7 @@ from pyspark.sql import SparkSession
 
 from starmart.catalog import QUERIES
 from starmart.operators.star import SLICE_COLUMNS, Selection
-from starmart.operators.validation import check_export
-from starmart.plans.incremental.dimensions import merge_dimension
-from starmart.plans.incremental.requests import merge_requests
-from starmart.plans.loading.layout import create_star_schema
+from starmart.plans.incremental.whole_export import merge_export
 from starmart.plans.loading.rebuild import LoadRefused, rebuild_from_csv
 from starmart.plans.reporting import precomputed
 from starmart.plans.reporting.adhoc import run_sql
@@ -20,7 +17,7 @@ from starmart.plans.reporting.dashboard import in_display_order, panels
 from starmart.plans.synthetic.dataset import Recipe, write_dataset
 from starmart.plans.synthetic.dimensions import Period
 from starmart.plans.synthetic.example_lookups import ExampleLookups
-from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS
+from starmart.schema import EXPORTED_TABLES
 from starmart.session import build_session
 from starmart.sources.csv_files import ExportFolder
 from starmart.sources.tables import DataFolder
@@ -43,14 +40,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a CSV export into a warehouse: first the dimensions, then the requests."""
-    warehouse = Warehouse(spark, options.warehouse)
-    exports = ExportFolder(spark, options.export).exports()
-    create_star_schema(warehouse)
-    for spec in DIMENSIONS:
-        merge_dimension(warehouse, check_export(exports[spec], spec))
-    parents = {spec: warehouse.current().table(spec.name) for spec in DIMENSIONS}
-    merge_requests(warehouse, check_export(exports[REQUESTS], REQUESTS, parents))
+    """Merge the new, late and corrected rows of a CSV export into a warehouse."""
+    merge_export(Warehouse(spark, options.warehouse), ExportFolder(spark, options.export).exports())
 
 
 def precompute(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1 +1,5 @@
-"""Incremental loads: bringing stored tables up to date from a new export."""
+"""Incremental loads: bringing stored tables up to date from a new export.
+
+The steps write into a draft, so that any number of them can be published together. A run that stops
+before it publishes has changed nothing.
+"""

@@ -18,7 +18,7 @@ from starmart.operators.validation import CheckedExport, is_accepted
 from starmart.plans.loading.layout import changes_of, quarantine_of, write_table
 from starmart.schema import TableSpec
 from starmart.session import run_together
-from starmart.sources.warehouse import Release, Warehouse
+from starmart.sources.warehouse import Draft
 
 log = logging.getLogger(__name__)
 
@@ -27,15 +27,14 @@ log = logging.getLogger(__name__)
 class MergeReport:
     """The outcome of merging an export into a dimension."""
 
-    release: Release
     inserted: int
     updated: int
     rejected: int
 
 
-def merge_dimension(warehouse: Warehouse, export: CheckedExport) -> MergeReport:
+def merge_dimension(draft: Draft, export: CheckedExport) -> MergeReport:
     """Insert and overwrite the export's accepted rows. Ids that it no longer lists stay."""
-    spec, draft = export.spec, warehouse.draft()
+    spec = export.spec
     stored = draft.table(spec.name)
     actions = changed_rows(export.accepted, stored, spec).select(spec.key, "action")
     jobs = [
@@ -43,11 +42,11 @@ def merge_dimension(warehouse: Warehouse, export: CheckedExport) -> MergeReport:
         partial(draft.replace, changes_of(spec.name), actions),
         partial(write_table, draft, spec, upsert(stored, export.accepted, spec)),
     ]
-    rejected, *_ = run_together(warehouse.spark, jobs)
+    rejected, *_ = run_together(draft.spark, jobs)
     counts = dict(draft.table(changes_of(spec.name)).groupBy("action").count().collect())
     inserted, updated = counts.get(INSERTED, 0), counts.get(UPDATED, 0)
     log.info("%s: inserted %d, updated %d, rejected %d", spec.name, inserted, updated, rejected)
-    return MergeReport(draft.publish(), inserted, updated, rejected)
+    return MergeReport(inserted, updated, rejected)
 
 
 def snapshot_diff(stored: DataFrame, export: CheckedExport) -> DataFrame:
@@ -99,15 +98,14 @@ def history_of(spec: TableSpec) -> str:
     return f"{spec.entity}_history"
 
 
-def start_history(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: date) -> Release:
+def start_history(draft: Draft, spec: TableSpec, rows: DataFrame, as_of: date) -> None:
     """Begin a dimension's history with one open version per row."""
     versions = rows.select(spec.key, _open_version(spec, F.struct("*"), as_of).alias("version"))
-    draft = warehouse.draft()
     draft.replace(history_of(spec), versions.select(spec.key, "version.*"))
-    return draft.publish(**{history_of(spec): as_of.isoformat()})
+    draft.notes[history_of(spec)] = as_of.isoformat()
 
 
-def extend_history(warehouse: Warehouse, export: CheckedExport, as_of: date) -> Release:
+def extend_history(draft: Draft, export: CheckedExport, as_of: date) -> None:
     """Apply a full export as of a day: close the versions that it ends and open those it begins.
 
     ``valid_to`` is exclusive, so a version that began on that same day is replaced, not closed.
@@ -115,7 +113,7 @@ def extend_history(warehouse: Warehouse, export: CheckedExport, as_of: date) ->
     Raises:
         ValueError: The history already holds a later export.
     """
-    spec, name, draft = export.spec, history_of(export.spec), warehouse.draft()
+    spec, name = export.spec, history_of(export.spec)
     history = draft.table(name)
     if as_of < date.fromisoformat(draft.notes[name]):
         raise ValueError(f"{name} is already as of {draft.notes[name]}, later than {as_of}")
@@ -135,8 +133,8 @@ def extend_history(warehouse: Warehouse, export: CheckedExport, as_of: date) ->
         partial(draft.replace, name, history.where("NOT is_current").unionByName(latest)),
         partial(draft.replace, quarantine_of(name), export.rejected),
     ]
-    log.info("%s: %d versions, %d rows rejected", name, *run_together(warehouse.spark, jobs))
-    return draft.publish(**{name: as_of.isoformat()})
+    log.info("%s: %d versions, %d rows rejected", name, *run_together(draft.spark, jobs))
+    draft.notes[name] = as_of.isoformat()
 
 
 def _open_version(spec: TableSpec, row: Column, as_of: date) -> Column:

@@ -14,7 +14,7 @@ from starmart.schema import CUSTOMERS, OPERATORS, REQUESTS, SUPPLIERS, TableSpec
 from starmart.session import run_together
 from starmart.sources.scratch import scratch_warehouse
 from starmart.sources.tables import DataFolder
-from starmart.sources.warehouse import Release
+from starmart.sources.warehouse import Draft, Release
 
 
 def append_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,24 +22,28 @@ def append_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``appended`` marks the rows that were not stored at the start.
     """
-    start, export = _prepare(spark, data_dir, REQUESTS)
-    requests.append_requests(start.warehouse, export)
-    end = requests.append_requests(start.warehouse, export).release
-    return end.table_with_origin(REQUESTS.name).select(
-        *REQUESTS.columns, (F.col("written_in") > start.number).alias("appended")
-    )
+    draft, export = _prepare(spark, data_dir, REQUESTS)
+    requests.append_requests(draft, export)
+    draft.publish()
+
+    retry = draft.warehouse.draft()
+    requests.append_requests(retry, export)
+    stored = retry.publish().table_with_origin(REQUESTS.name)
+    return stored.select(*REQUESTS.columns, (F.col("written_in") >= draft.number).alias("appended"))
 
 
 def upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the export is merged in, with the ``action`` that each row saw."""
-    start, export = _prepare(spark, data_dir, REQUESTS)
-    return _with_actions(requests.merge_requests(start.warehouse, export), REQUESTS)
+    draft, export = _prepare(spark, data_dir, REQUESTS)
+    requests.merge_requests(draft, export)
+    return _with_actions(draft.publish(), REQUESTS)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers after the export is merged in, with the ``action`` that each row saw."""
-    start, export = _prepare(spark, data_dir, CUSTOMERS)
-    return _with_actions(dimensions.merge_dimension(start.warehouse, export).release, CUSTOMERS)
+    draft, export = _prepare(spark, data_dir, CUSTOMERS)
+    dimensions.merge_dimension(draft, export)
+    return _with_actions(draft.publish(), CUSTOMERS)
 
 
 def supplier_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,33 +62,37 @@ def operator_history(
 ) -> DataFrame:
     """The dated versions of every operator's zone and service, across the table and the export."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    dimensions.start_history(warehouse, OPERATORS, data.table("operators"), stored_as_of)
-    export = check_export(data.export(OPERATORS), OPERATORS)
-    release = dimensions.extend_history(warehouse, export, export_as_of)
-    return release.table(dimensions.history_of(OPERATORS))
+    start = warehouse.draft()
+    dimensions.start_history(start, OPERATORS, data.table("operators"), stored_as_of)
+    start.publish()
+
+    draft = warehouse.draft()
+    dimensions.extend_history(draft, check_export(data.export(OPERATORS), OPERATORS), export_as_of)
+    return draft.publish().table(dimensions.history_of(OPERATORS))
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-by-supplier summary of the fact, after the export's requests are applied to it."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    fact = data.table("requests")
+    fact, start = data.table("requests"), warehouse.draft()
     jobs = [
+        partial(requests.build_summary, start, fact),
         partial(check_export, data.export(REQUESTS), REQUESTS),
-        partial(requests.build_summary, warehouse, fact),
     ]
-    export, _ = run_together(spark, jobs)
-    return requests.refresh_summary(warehouse, fact, export).table(requests.MONTHLY_SUMMARY)
+    _, export = run_together(spark, jobs)
+    start.publish()
 
+    draft = warehouse.draft()
+    requests.refresh_summary(draft, fact, export)
+    return draft.publish().table(requests.MONTHLY_SUMMARY)
 
-def _prepare(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Release, CheckedExport]:
-    """Store a typed table in a scratch warehouse while its export is being checked."""
-    data = DataFolder(spark, data_dir)
-    jobs = [
-        partial(adopt, scratch_warehouse(spark), data, [spec]),
-        partial(check_export, data.export(spec), spec),
-    ]
-    start, export = run_together(spark, jobs)
-    return start, export
+
+def _prepare(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[Draft, CheckedExport]:
+    """A draft on a scratch warehouse that holds the typed table, and that table's export."""
+    data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    jobs = [partial(adopt, warehouse, data, [spec]), partial(check_export, data.export(spec), spec)]
+    _, export = run_together(spark, jobs)
+    return warehouse.draft(), export
 
 
 def _with_actions(release: Release, spec: TableSpec) -> DataFrame:

@@ -1,8 +1,8 @@
 """Adding a new request export to the stored fact, and to its monthly summary.
 
 The *batch* is the accepted rows of an export, which the caller may or may not have checked against
-the dimensions. Each job publishes once and can be repeated without changing any row. Where the
-warehouse has a calendar or a summary, these follow the fact in the same release.
+the dimensions. Applying a batch again changes no row. Where the warehouse has a calendar or a
+summary, these follow the fact in the same draft.
 """
 
 import logging
@@ -22,7 +22,7 @@ from starmart.plans.loading.layout import changes_of, quarantine_of
 from starmart.schema import CALENDAR, REQUESTS
 from starmart.session import run_together
 from starmart.sources.scratch import materialize, scratch_scope
-from starmart.sources.warehouse import Draft, Release, Warehouse
+from starmart.sources.warehouse import Draft
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,6 @@ MONTHLY_SUMMARY = "monthly_summary"
 class AppendReport:
     """The outcome of an append. Skipped rows had an id that was already stored."""
 
-    release: Release
     appended: int
     skipped: int
     rejected: int
@@ -67,9 +66,8 @@ def revise(stored: DataFrame, export: CheckedExport) -> Revision:
     return Revision(changes.select(REQUESTS.key, "action"), months, revised)
 
 
-def append_requests(warehouse: Warehouse, export: CheckedExport) -> AppendReport:
+def append_requests(draft: Draft, export: CheckedExport) -> AppendReport:
     """Append the batch's requests whose id is not stored yet. No stored file is rewritten."""
-    draft = warehouse.draft()
     stored_ids = export.counterparts(draft.table(REQUESTS.name)).select(REQUESTS.key)
     new = export.accepted.join(stored_ids, REQUESTS.key, "left_anti")
     jobs = [
@@ -77,31 +75,29 @@ def append_requests(warehouse: Warehouse, export: CheckedExport) -> AppendReport
         partial(draft.replace, quarantine_of(REQUESTS.name), export.rejected),
         export.accepted.count,
     ]
-    appended, rejected, accepted = run_together(warehouse.spark, jobs)
+    appended, rejected, accepted = run_together(draft.spark, jobs)
     _update_derived_tables(draft)
 
-    report = AppendReport(draft.publish(), appended, accepted - appended, rejected)
+    report = AppendReport(appended, accepted - appended, rejected)
     log.info("Appended %d requests, skipped %d, rejected %d", appended, report.skipped, rejected)
     return report
 
 
 @scratch_scope()
-def merge_requests(warehouse: Warehouse, export: CheckedExport) -> Release:
+def merge_requests(draft: Draft, export: CheckedExport) -> None:
     """Insert the batch's new requests and overwrite the stored ones that it corrects.
 
     Only the months that change are rewritten.
     """
-    draft = warehouse.draft()
     revision = revise(draft.table(REQUESTS.name), export)
     jobs = [
         partial(draft.replace_partitions, REQUESTS.name, revision.requests, revision.months),
         partial(draft.replace, quarantine_of(REQUESTS.name), export.rejected),
         partial(draft.replace, changes_of(REQUESTS.name), revision.actions),
     ]
-    _, rejected, changed = run_together(warehouse.spark, jobs)
+    _, rejected, changed = run_together(draft.spark, jobs)
     _update_derived_tables(draft, revision.months)
     log.info("Changed %d requests in %s, rejected %d", changed, revision.months, rejected)
-    return draft.publish()
 
 
 def monthly_summary(requests: DataFrame) -> DataFrame:
@@ -110,25 +106,21 @@ def monthly_summary(requests: DataFrame) -> DataFrame:
     return dated.groupBy("month", "supplier_id").agg(request_count(), revenue())
 
 
-def build_summary(warehouse: Warehouse, requests: DataFrame) -> Release:
+def build_summary(draft: Draft, requests: DataFrame) -> None:
     """Store the monthly summary of ``requests``, partitioned by month."""
-    draft = warehouse.draft()
     draft.replace(MONTHLY_SUMMARY, monthly_summary(requests), partition_by="month")
-    return draft.publish()
 
 
 @scratch_scope()
-def refresh_summary(warehouse: Warehouse, requests: DataFrame, export: CheckedExport) -> Release:
+def refresh_summary(draft: Draft, requests: DataFrame, export: CheckedExport) -> None:
     """Bring the stored summary of ``requests`` up to date with a batch, for a fact kept elsewhere.
 
     ``requests`` is that fact with all earlier batches, but before this one. Touched months are
     computed afresh rather than adjusted, so nothing can be counted twice.
     """
     revision = revise(requests, export)
-    draft = warehouse.draft()
     draft.replace_partitions(MONTHLY_SUMMARY, monthly_summary(revision.requests), revision.months)
     log.info("Refreshed the summary of %s", revision.months)
-    return draft.publish()
 
 
 def _update_derived_tables(draft: Draft, replaced_months: Iterable[str] = ()) -> None:

@@ -40,13 +40,11 @@ def write_table(draft: Draft, spec: TableSpec, rows: DataFrame) -> int:
     return written
 
 
-def create_star_schema(warehouse: Warehouse) -> Release:
-    """Create, empty, those of the five tables that the warehouse lacks."""
-    draft = warehouse.draft()
+def create_star_schema(draft: Draft) -> None:
+    """Create, empty, those of the five tables that do not exist yet."""
     for spec in STAR_TABLES:
         if spec.name not in draft:
-            write_table(draft, spec, literal_rows(warehouse.spark, [], spec.schema))
-    return draft.publish()
+            write_table(draft, spec, literal_rows(draft.spark, [], spec.schema))
 
 
 def adopt(

@@ -154,7 +154,7 @@ def _store(draft: Draft, checked: CheckedExport) -> dict[str, int]:
         partial(write_table, draft, checked.spec, checked.accepted),
         partial(draft.replace, quarantine, checked.rejected),
     ]
-    return dict(zip((name, quarantine), run_together(draft.warehouse.spark, jobs)))
+    return dict(zip((name, quarantine), run_together(draft.spark, jobs)))
 
 
 def _store_calendar(draft: Draft, requests: DataFrame) -> dict[str, int]:

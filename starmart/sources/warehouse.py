@@ -96,6 +96,10 @@ class Release:
     tables: dict[str, StoredTable]
     notes: dict
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
@@ -109,7 +113,7 @@ class Release:
             raise KeyError(f"No table {name!r} in the warehouse at {self.warehouse.location}")
         stored, base = self.tables[name], f"{self.warehouse.location}/{name}"
         schema = StructType.fromJson(stored.schema).add("written_in", "long")
-        reader = self.warehouse.spark.read.schema(schema)
+        reader = self.spark.read.schema(schema)
         if stored.folders:
             reader = reader.option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in stored.folders))
@@ -174,7 +178,7 @@ class Draft(Release):
 
         added = [folder]
         if partition_by:
-            names = Location(self.warehouse.spark, path).names()
+            names = Location(self.spark, path).names()
             added = [f"{folder}/{part}" for part in names if part.startswith(f"{partition_by}=")]
         self.tables[name] = StoredTable(rows.schema.jsonValue(), partition_by, kept + added)
         return written.get["rows"]

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 from math import sqrt
@@ -18,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS
 from starmart.sources.tables import LOOKUP_SCHEMAS
-from starmart.sources.warehouse import Draft, Warehouse
 
 FILE_SCHEMAS = {
     **{f"raw_{spec.name}": spec.text_schema for spec in EXPORTED_TABLES},
@@ -37,24 +35,6 @@ def runs(*queries: Callable, on: Sequence[str] = ("medium", "awkward")) -> pytes
     return pytest.mark.parametrize(("query", "folder"), cases, indirect=["folder"])
 
 
-@dataclass(frozen=True)
-class CrashingWarehouse(Warehouse):
-    """A warehouse whose jobs are stopped just before or just after they publish."""
-
-    after_publishing: bool = False
-
-    def draft(self) -> Draft:
-        draft = super().draft()
-
-        def crash(**notes):
-            if self.after_publishing:
-                Draft.publish(draft, **notes)
-            raise InterruptedError
-
-        draft.publish = crash
-        return draft
-
-
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

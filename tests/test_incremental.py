@@ -7,10 +7,13 @@ import pytest
 
 from starmart.operators.validation import check_export
 from starmart.plans.incremental import dimensions, requests
+from starmart.plans.incremental.whole_export import merge_export
 from starmart.plans.loading.layout import adopt
-from starmart.schema import CALENDAR, CUSTOMERS, OPERATORS, REQUESTS
+from starmart.schema import CALENDAR, CUSTOMERS, OPERATORS, REQUESTS, STAR_TABLES
+from starmart.sources.csv_files import ExportFolder
 from starmart.sources.tables import DataFolder
-from tests.support import CrashingWarehouse, bag, exported, frame, request, write_folder
+from tests.sample_export import write_sample_export
+from tests.support import bag, exported, frame, request, write_folder
 
 STORED = [
     request(1, at="2025-01-10 10:00"),
@@ -33,6 +36,13 @@ def checked(spark, spec, rows):
     return check_export(frame(spark, map(exported, rows), spec.text_schema), spec)
 
 
+def publish(warehouse, step, *arguments):
+    """Run a step on a new draft and publish it. Returns the release and the step's report."""
+    draft = warehouse.draft()
+    report = step(draft, *arguments)
+    return draft.publish(), report
+
+
 def shared_months(before, after, table) -> list[str]:
     shared = set(before.tables[table].folders) & set(after.tables[table].folders)
     return sorted(folder.rpartition("=")[2] for folder in shared)
@@ -47,40 +57,40 @@ def export(spark):
 def start(spark, warehouse, tmp_path):
     data = DataFolder(spark, write_folder(tmp_path / "data", fact_requests=STORED))
     adopt(warehouse, data, [REQUESTS, CALENDAR])
-    return requests.build_summary(warehouse, data.table("requests"))
+    return publish(warehouse, requests.build_summary, data.table("requests"))[0]
 
 
 def test_appending_leaves_stored_files_and_can_be_repeated(warehouse, start, export):
-    first = requests.append_requests(warehouse, export)
-    again = requests.append_requests(warehouse, export)
+    _, first = publish(warehouse, requests.append_requests, export)
+    end, again = publish(warehouse, requests.append_requests, export)
     assert (first.appended, first.skipped, first.rejected) == (1, 3, 2)
     assert (again.appended, again.skipped, again.rejected) == (0, 4, 2)
 
-    end = again.release
     assert bag(end.table("requests").select(*REQUESTS.columns)) == bag([*STORED, NEW])
     assert shared_months(start, end, "requests") == ["2025-01", "2025-02", "2025-03"]
     assert bag(end.table("monthly_summary")) == bag(requests.monthly_summary(end.table("requests")))
     assert end.table("calendar").count() == 5
 
 
-def test_merging_survives_a_stop_and_rewrites_only_changed_months(spark, warehouse, start, export):
-    with pytest.raises(InterruptedError):
-        requests.merge_requests(CrashingWarehouse(spark, warehouse.location), export)
+def test_merging_survives_a_stop_and_rewrites_only_changed_months(warehouse, start, export):
+    requests.merge_requests(warehouse.draft(), export)
     assert warehouse.current() == start
 
-    end = requests.merge_requests(warehouse, export)
+    end, _ = publish(warehouse, requests.merge_requests, export)
     merged = [STORED[0], MOVED, BLANKED, STORED[3], NEW]
     assert bag(end.table("requests").select(*REQUESTS.columns)) == bag(merged)
     assert bag(end.table("monthly_summary")) == bag(MERGED_SUMMARY)
     assert end.table("requests").join(end.table("calendar"), "date_key").count() == len(merged)
     assert end.table("quarantine_requests").count() == 2
     assert shared_months(start, end, "requests") == ["2025-01"]
-    assert requests.merge_requests(warehouse, export).tables["requests"] == end.tables["requests"]
+
+    again, _ = publish(warehouse, requests.merge_requests, export)
+    assert again.tables["requests"] == end.tables["requests"]
 
 
 def test_refreshing_the_summary_twice_counts_nothing_twice(warehouse, start, export):
     for _ in range(2):
-        end = requests.refresh_summary(warehouse, start.table("requests"), export)
+        end, _ = publish(warehouse, requests.refresh_summary, start.table("requests"), export)
         assert bag(end.table("monthly_summary")) == bag(MERGED_SUMMARY)
         assert shared_months(start, end, "monthly_summary") == ["2025-01"]
 
@@ -93,19 +103,29 @@ def test_merging_a_dimension_reports_its_changes(spark, warehouse, tmp_path):
     export = checked(spark, CUSTOMERS, [stored[0], ("CL2", None, day), *changes])
 
     for expected in [(1, 1, 1), (0, 0, 1)]:
-        report = dimensions.merge_dimension(warehouse, export)
+        release, report = publish(warehouse, dimensions.merge_dimension, export)
         assert (report.inserted, report.updated, report.rejected) == expected
-        assert bag(report.release.table("customers")) == bag([stored[0], *stored[2:], *changes])
+        assert bag(release.table("customers")) == bag([stored[0], *stored[2:], *changes])
+
+
+def test_merging_an_export_into_nothing_equals_a_rebuild(spark, warehouse, tmp_path, sample_load):
+    exports = ExportFolder(spark, write_sample_export(tmp_path / "export")).exports()
+    release = merge_export(warehouse, exports)
+    assert release.number == 1
+    for spec in STAR_TABLES:
+        assert bag(release.table(spec.name)) == bag(sample_load.release.table(spec.name))
 
 
 def test_history_over_several_exports(spark, warehouse):
     january, february, march = (date(2026, month, 1) for month in (1, 2, 3))
     stored = [(name, "Lazio", "Care") for name in ("moves", "leaves", "garbled")]
-    dimensions.start_history(warehouse, OPERATORS, frame(spark, stored, OPERATORS.schema), january)
+    first = frame(spark, stored, OPERATORS.schema)
+    publish(warehouse, dimensions.start_history, OPERATORS, first, january)
 
     def apply(day, *rows):
         export = checked(spark, OPERATORS, [("garbled", None, "Care"), *rows])
-        history = dimensions.extend_history(warehouse, export, day).table("operator_history")
+        release, _ = publish(warehouse, dimensions.extend_history, export, day)
+        history = release.table("operator_history")
         return bag(history.select("operator_id", "zone", "valid_from", "valid_to"))
 
     move = ("moves", "Veneto", "Care")

@@ -153,15 +153,15 @@ def test_a_loaded_warehouse_breaks_no_constraint(sample_load):
 
 
 def test_the_audit_finds_each_kind_of_violation(spark, warehouse):
-    create_star_schema(warehouse)
     draft = warehouse.draft()
+    create_star_schema(draft)
     operators = [("OP1", "Lazio", "Care"), ("OP1", None, "Care")]
     draft.append("operators", frame(spark, operators, OPERATORS.schema))
     rows = [request(1, customer=None), request(2, customer=None), request(3)]
     draft.append("requests", with_date_columns(frame(spark, rows, REQUESTS.schema)))
-    draft.publish()
+    create_star_schema(draft)
 
-    audit = constraint_violations(create_star_schema(warehouse))
+    audit = constraint_violations(draft.publish())
     assert {row[:3]: row[3] for row in tuples(audit) if row[3]} == {
         ("operators", "primary_key", "operator_id"): 2,
         ("operators", "not_null", "zone"): 1,
