@@ -12,14 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import zero_if_null
+from starmart.functions.sizes import MAX_BROADCAST_BYTES, bytes_in_memory
 from starmart.operators.cleaning import is_kept, is_missing, tally, unreadable_text
 from starmart.operators.frames import stack, union_all
 from starmart.schema import TableSpec
 from starmart.sources.scratch import materialize, materialize_measured
 
-MAX_BROADCAST_BYTES = 64 * 1024**2
-
-_BYTES_PER_ROW = 48
 _UNREADABLE_REASONS = {
     "signup_date": "bad_date",
     "requested_at": "bad_time",
@@ -147,7 +145,7 @@ def validate(
     found = shared_keys(cleaned, spec.key).withColumn("column_name", F.lit(spec.key))
     if parents:
         found = found.unionByName(unknown_keys(cleaned, parents))
-    in_memory = F.sum(F.octet_length("key_value") + _BYTES_PER_ROW)
+    in_memory = bytes_in_memory("key_value")
     offenders, size = materialize_measured(found, f"offending-{spec.name}", in_memory)
     is_short = size <= MAX_BROADCAST_BYTES
 

@@ -1,0 +1,24 @@
+"""Joining a stream to a static dimension."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.draws import Dice
+from starmart.functions.sizes import MAX_BROADCAST_BYTES, bytes_in_memory
+from starmart.schema import REQUESTS
+
+SALTS = 16
+
+
+def join_dimension(requests: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """An inner join of streaming requests that withstands a hot key.
+
+    Spark does not split hot keys in a stream that has state. So the dimension is measured: a small
+    one is broadcast, and with a large one each key's requests are dealt out over several tasks.
+    """
+    (size,) = dimension.agg(bytes_in_memory(*dimension.columns)).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return requests.join(F.broadcast(dimension), key)
+    salted = requests.withColumn("salt", Dice(REQUESTS.key).below("salt", SALTS))
+    copies = dimension.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    return salted.join(copies, [key, "salt"]).drop("salt")

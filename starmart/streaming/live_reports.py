@@ -1,8 +1,7 @@
 """Reports kept current from a stream of typed requests and static dimensions.
 
 Sums and counts live in Spark's streaming state. Who has come back cannot be a streaming aggregate,
-so those jobs look each batch's customers up in what earlier batches have stored. The size of a
-batch bounds what a hot operator can bring to one task of a join.
+so those jobs look each batch's customers up in what earlier batches have stored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from starmart.plans.reporting.suppliers import top_earners
 from starmart.schema import CANCELLED, LATE
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Release, Warehouse
+from starmart.streaming.joins import join_dimension
 from starmart.streaming.sinks import KeyedTable, StreamJob, cached, into_warehouse
 
 HOURLY_DEMAND = KeyedTable("hourly_demand", ("zone", "hour_start"))
@@ -33,7 +33,7 @@ def track_hourly_demand(
 ) -> StreamJob:
     """Keep requests, cancellations and overruns per zone and clock hour in ``HOURLY_DEMAND``."""
     counts = (
-        requests.join(operators, "operator_id")
+        join_dimension(requests, operators, "operator_id")
         .groupBy("zone", hour_start(F.col("requested_at")).alias("hour_start"))
         .agg(
             request_count(),
@@ -58,7 +58,7 @@ def track_top_suppliers(
         by_name = named.groupBy("zone", "supplier_name").agg(*indicators.summed("revenue"))
         draft.replace(TOP_SUPPLIERS, top_earners(by_name, "zone"))
 
-    served = requests.where(is_served()).join(operators, "operator_id")
+    served = join_dimension(requests.where(is_served()), operators, "operator_id")
     earnings = served.groupBy("zone", "supplier_id").agg(revenue())
     return into_warehouse(earnings, warehouse, TOP_SUPPLIERS, store, "complete")
 
