@@ -1,20 +1,22 @@
 """Everything that the dashboard shows, as rows of ``panel``, ``label`` and ``value``."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import dates
-from starmart.functions.measures import request_count
 from starmart.operators.frames import literal_rows, union_all
 from starmart.operators.ordering import row_count, with_preceding
-from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection, by_every_slice, view_of
+from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection, view_of
 from starmart.plans.reporting.breakdowns import with_percentage
 from starmart.plans.reporting.indicators import as_metric_rows, fact_indicators, indicators
+from starmart.plans.reporting.panel_counts import counts_of
 from starmart.plans.reporting.suppliers import revenue_per_name, top_earners
 from starmart.schema import REVENUE, STATUSES
-from starmart.sources.scratch import materialize
+from starmart.session import run_together
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import Tables
 
 # The label of the choice that turns each filter off.
@@ -22,7 +24,10 @@ ALL_LABELS = {"zone": "Tutte", "month": "Tutti", "service_category": "Tutte"}
 
 
 class Dashboard:
-    """Serves any number of filter choices from one cached state of the warehouse.
+    """Serves any number of filter choices from one state of the warehouse.
+
+    The star join is done once, into a scratch table. Results read that table, so they last until
+    the next ``reload`` or ``close``.
 
     Args:
         open_tables: Opens the latest state, such as ``warehouse.current``. It is called at the
@@ -31,7 +36,8 @@ class Dashboard:
 
     def __init__(self, open_tables: Callable[[], Tables]):
         self._open_tables = open_tables
-        self._load()
+        self._scratch = ExitStack()
+        self.reload()
 
     def panels(self, selection: Selection = EVERYTHING) -> DataFrame:
         """All panels for one choice of the filters."""
@@ -43,18 +49,20 @@ class Dashboard:
 
     def reload(self) -> None:
         """Move on to the latest state of the warehouse."""
-        self.close()
-        self._load()
+        tables = self._open_tables()
+        requests = tables.table("requests")
+        jobs = [
+            partial(materialize, shown_view(tables), "view"),
+            partial(materialize, fact_indicators(requests), "fact-indicators"),
+        ]
+        with scratch_scope() as scratch:
+            self._view, self._overall = run_together(requests.sparkSession, jobs)
+            self.close()
+            self._scratch = scratch.pop_all()
 
     def close(self) -> None:
-        """Free the cache."""
-        self._view.unpersist()
-        self._overall.unpersist()
-
-    def _load(self) -> None:
-        tables = self._open_tables()
-        self._view = shown_view(tables).persist()
-        self._overall = fact_indicators(tables.table("requests")).persist()
+        """Remove the dashboard's scratch tables."""
+        self._scratch.close()
 
 
 def shown_view(tables: Tables) -> DataFrame:
@@ -64,7 +72,7 @@ def shown_view(tables: Tables) -> DataFrame:
 
 
 def panels(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
-    """All panels for a single choice of the filters, which reach the scans. Nothing is cached.
+    """All panels for a single choice of the filters, which reach the scans. Nothing is stored.
 
     ``global`` has the indicators of the whole fact and ignores the filters. ``kpi``,
     ``top_supplier``, ``zone``, ``category``, ``category_pct``, ``hour`` and ``status`` cover the
@@ -94,20 +102,6 @@ def filter_choices(view: DataFrame) -> DataFrame:
     return everything.union(offered)
 
 
-def counts_per_slice(view: DataFrame) -> DataFrame:
-    """The trend, hour and status panels of every selection; a null slice column means all."""
-    hours = _per_hour(view, dates.request_day())
-    labels = {"day": F.col("period").cast("string"), "month": F.col("month"), "hour": _hour_label()}
-    finest = _summed(hours.select(*SLICE_COLUMNS, _count_entries(labels)), *SLICE_COLUMNS)
-    counts = by_every_slice(finest, "panel", "label").agg(F.sum("requests").alias("requests"))
-
-    panel = F.col("panel")
-    unused_trend = F.when(F.isnull("month"), "day").otherwise("month")
-    return counts.where(panel != unused_trend).withColumn(
-        "panel", F.when(panel.isin("day", "month"), "trend").otherwise(panel)
-    )
-
-
 def assemble(
     overall: DataFrame, selected: DataFrame, top: DataFrame, counts: DataFrame
 ) -> DataFrame:
@@ -124,7 +118,8 @@ def assemble(
         [("status", status, 0) for status in STATUSES],
         "panel string, label string, requests bigint",
     )
-    counts = _summed(counts.unionByName(always_shown))
+    by_label = counts.unionByName(always_shown).groupBy("panel", "label")
+    counts = by_label.agg(F.sum("requests").alias("requests"))
     shares = with_percentage(counts.where(F.col("panel") == "category"))
     parts = [
         (as_metric_rows(overall), F.lit("global"), "metric", "value"),
@@ -141,44 +136,5 @@ def assemble(
 
 def _panels(overall: DataFrame, view: DataFrame, selection: Selection) -> DataFrame:
     rows = view.where(selection.matches())
-    counts = _count_panels(rows, by_day=selection.month is not None)
+    counts = counts_of(rows, by_day=selection.month is not None)
     return assemble(overall, indicators(rows), top_earners(revenue_per_name(rows)), counts)
-
-
-def _count_panels(rows: DataFrame, by_day: bool) -> DataFrame:
-    """The entries of the five panels that count requests, from one pass over the rows."""
-    hours = _per_hour(rows, dates.request_day() if by_day else F.col("month"))
-    labels = {
-        "trend": F.col("period").cast("string"),
-        "zone": F.col("zone"),
-        "category": F.col("service_category"),
-        "hour": _hour_label(),
-    }
-    return hours.select(_count_entries(labels))
-
-
-def _per_hour(rows: DataFrame, period: Column) -> DataFrame:
-    """Requests per finest slice, ``period`` and ``hour`` of the day, in all and by status."""
-    by_status = F.array(*(F.count_if(F.col("status") == status) for status in STATUSES))
-    keys = (*SLICE_COLUMNS, period.alias("period"), F.hour("requested_at").alias("hour"))
-    return rows.groupBy(*keys).agg(request_count(), by_status.alias("by_status"))
-
-
-def _count_entries(labels: dict[str, Column]) -> Column:
-    """Spread a row of ``_per_hour`` over the panels in ``labels`` and the status panel."""
-    entries = [(panel, label, F.col("requests")) for panel, label in labels.items()]
-    for index, status in enumerate(STATUSES):
-        entries.append(("status", F.lit(status), F.col("by_status")[index]))
-    structs = (
-        F.struct(F.lit(panel).alias("panel"), label.alias("label"), count.alias("requests"))
-        for panel, label, count in entries
-    )
-    return F.inline(F.array(*structs))
-
-
-def _summed(entries: DataFrame, *keys: str) -> DataFrame:
-    return entries.groupBy(*keys, "panel", "label").agg(F.sum("requests").alias("requests"))
-
-
-def _hour_label() -> Column:
-    return dates.hour_label(F.col("hour"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
 from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection
-from starmart.plans.reporting.dashboard import assemble, counts_per_slice, shown_view
+from starmart.plans.reporting.dashboard import assemble, shown_view
 from starmart.plans.reporting.indicators import INDICATORS, fact_indicators, indicator_cube
+from starmart.plans.reporting.panel_counts import counts_per_slice
 from starmart.plans.reporting.suppliers import top_earners_per_slice
 from starmart.session import run_together
 from starmart.sources.scratch import materialize, scratch_scope

@@ -1,7 +1,6 @@
 """The reports, run on the typed tables of a data folder."""
 
 from collections.abc import Sequence
-from contextlib import closing
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import request_day
 from starmart.operators.star import EVERYTHING, Selection, view_of
 from starmart.plans.reporting import adhoc, breakdowns, dashboard, indicators, suppliers
+from starmart.plans.reporting.panel_counts import counts_per_slice
 from starmart.plans.reporting.precomputed import (
     SLICE_COUNTS,
     SLICE_INDICATORS,
@@ -19,7 +19,7 @@ from starmart.plans.reporting.precomputed import (
     stored_panels,
 )
 from starmart.sources.csv_files import ExportFolder
-from starmart.sources.scratch import materialize, scratch_folder, scratch_warehouse
+from starmart.sources.scratch import scratch_folder, scratch_warehouse
 from starmart.sources.tables import DataFolder
 
 # The selections that the reports show unless the caller asks for others.
@@ -99,9 +99,8 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_overview(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Open a dashboard and keep the panels that it shows first."""
-    with closing(dashboard.Dashboard(lambda: DataFolder(spark, data_dir))) as opened:
-        return materialize(opened.panels(selection), "panels")
+    """The panels that a newly opened dashboard shows."""
+    return dashboard.Dashboard(lambda: DataFolder(spark, data_dir)).panels(selection)
 
 
 def dashboard_month_drilldown(
@@ -113,7 +112,7 @@ def dashboard_month_drilldown(
 
 def dashboard_counts_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute and store the trend, hour and status panels of every selection."""
-    counts = dashboard.counts_per_slice(analysis_view(spark, data_dir))
+    counts = counts_per_slice(analysis_view(spark, data_dir))
     return store_by_slice(scratch_warehouse(spark), SLICE_COUNTS, counts)
 
 

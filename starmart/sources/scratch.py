@@ -64,14 +64,18 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ExitStack]:
     """Remove, on leaving, the tables that were materialized inside.
 
-    For a job whose results are all stored elsewhere by then. It also works as a decorator.
+    For a job whose results are all stored elsewhere by then. It also works as a decorator. To keep
+    the tables for longer, take their removal over with ``pop_all`` on the yielded stack.
     """
     with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        outer = _cleanup.set(cleanup)
+        try:
+            yield cleanup
+        finally:
+            _cleanup.reset(outer)
 
 
 def _create_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:

@@ -4,6 +4,8 @@ from contextlib import closing
 from decimal import Decimal
 from functools import partial
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import ParseException
@@ -74,13 +76,15 @@ def test_a_dashboard_serves_one_state_until_it_is_reloaded(spark, sample_load, f
         assert overview["hour"] == {"02": 1, "08": 2, "09": 1, "17": 1, "21": 1}
 
         drilldown = dashboard.panels(Selection(month="2026-02"))
-        assert "InMemoryTableScan" in physical_plan(drilldown)
+        assert "Join" not in physical_plan(drilldown)
+        first_files = [Path(urlparse(file).path) for file in drilldown.inputFiles()]
         february = by_panel(drilldown)
         assert february["global"] == overview["global"]
         assert february["trend"] == {"2026-02-01": 1, "2026-02-03": 1}
         assert february["status"] == {"completata": 1, "annullata": 1, "in ritardo": 0}
 
         dashboard.reload()
+        assert first_files and not any(file.exists() for file in first_files)
         assert sorted(tuples(dashboard.filter_choices().select("choice"))) == [
             ("Tutte",),
             ("Tutte",),
