@@ -35,7 +35,7 @@ def shared_keys(rows: DataFrame, key: str) -> DataFrame:
 def unknown_keys(rows: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Foreign key violations: by ``column_name``, each ``key_value`` that its parent table lacks.
 
-    The rows of each value are counted before the lookup, so a hot value is looked up once.
+    Both sides are reduced to one row per value first, so a hot value does not reach the join.
     """
     keys = {spec.key: [F.col(spec.key).cast("string").alias("key_value")] for spec in parents}
     used = rows.select(stack("column_name", keys)).dropna()
@@ -44,7 +44,7 @@ def unknown_keys(rows: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> Dat
         for spec, parent in parents.items()
     )
     counts = used.groupBy(*used.columns).agg(F.count("*").alias("row_count"))
-    return counts.join(known, used.columns, "left_anti")
+    return counts.join(known.distinct(), used.columns, "left_anti")
 
 
 def value_faults(spec: TableSpec) -> dict[str, Column]:

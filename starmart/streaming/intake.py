@@ -31,7 +31,8 @@ def stage_requests(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
             draft.append(STAGED_REQUESTS, good.withColumn("date_key", date_key(request_day())))
             draft.append(quarantine_of(STAGED_REQUESTS), labelled.where(~is_accepted()))
 
-    return into_warehouse(cleaning.clean(raw, REQUESTS), warehouse, STAGED_REQUESTS, store)
+    records = _first_arrivals(cleaning.parse(raw, REQUESTS))
+    return into_warehouse(records, warehouse, STAGED_REQUESTS, store, "update")
 
 
 def monitor_quality(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -53,3 +54,19 @@ def monitor_quality(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
         *(F.count_if(is_valid & found).alias(name) for name, found in defects.items()),
     )
     return into_warehouse(counts, warehouse, DAILY_DEFECTS.name, DAILY_DEFECTS.update, "update")
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the batch in which it first arrives.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregation
+    combines them before the shuffle. The current time of a stream is that of its batch, also when
+    the batch is repeated, so a row is new as long as all of its copies have the same one.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
