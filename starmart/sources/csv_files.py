@@ -16,6 +16,8 @@ from starmart.sources.storage import Location
 log = logging.getLogger(__name__)
 
 LARGE_FILE_BYTES = 1024**3
+# A reader may be unable to split a file, so the written ones are kept to a task's size.
+RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -45,7 +47,7 @@ def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None)
     written = Observation()
     text = to_text(rows.select(*(columns or rows.columns)))
     counted = text.observe(written, F.count("*").alias("rows"))
-    counted.write.options(emptyValue="", **_DIALECT).csv(path)
+    counted.write.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT).csv(path)
     return written.get["rows"]
 
 
