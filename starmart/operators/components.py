@@ -1,11 +1,12 @@
 """Connected components: which ids are tied together by chains of links."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize, materialize_measured
+from starmart.sources.scratch import materialize, materialize_measured, scratch_scope, stores_result
 
 
 def link_sharers(holdings: DataFrame, node: str, shared: str) -> DataFrame:
@@ -23,26 +24,31 @@ def link_sharers(holdings: DataFrame, node: str, shared: str) -> DataFrame:
     return links.select(F.col(node).alias("source"), "target").where("source != target")
 
 
+@stores_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after an arbitrary one of its nodes.
 
-    In each pass a node merges into the neighbour with the smallest hash, which shrinks the graph by
-    a constant share (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    So the passes grow with the logarithm of a component's size, even for a long chain, and each is
-    smaller than the last. Every pass is stored, so a lost executor costs at most the running one.
+    The first pass merges each node into its smallest neighbour, which settles the stars that
+    ``link_sharers`` and the like produce. In each later pass a node merges into the neighbour with
+    the smallest hash, which shrinks the graph by a constant share (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). So the passes grow with the logarithm of a
+    component's size, even for a long chain, and each is smaller than the last. A pass's links are
+    stored until the next are, so a lost executor costs at most the running pass.
     """
     merges = []
-    links, remaining = _store_links(links)
+    links, remaining, stored = _store_links(links)
     while remaining:
-        merged = materialize(_best_neighbours(links, salt=len(merges)), "merges")
-        merges.append(merged)
-        links, remaining = _store_links(_rename(_rename(links, "source", merged), "target", merged))
+        with stored:
+            merged = materialize(_best_neighbours(links, salt=len(merges)), "merges")
+            merges.append(merged)
+            renamed = _rename(_rename(links, "source", merged), "target", merged)
+            links, remaining, stored = _store_links(renamed)
+    stored.close()
 
     if not merges:
-        return links.toDF("node", "component")
+        return links.limit(0).toDF("node", "component")
     # Going backwards, each join is only as large as its own pass.
-    components = reduce(lambda later, earlier: _rename(earlier, "component", later), merges[::-1])
-    return materialize(components, "components")
+    return reduce(lambda later, earlier: _rename(earlier, "component", later), merges[::-1])
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -50,16 +56,22 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return _rename(rows.withColumn("component", F.col(node)), "component", components)
 
 
-def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _store_links(links: DataFrame) -> tuple[DataFrame, int, ExitStack]:
+    """The distinct links, their number, and a stack that removes their table when it is closed."""
     ends = ("source", "target")
     ordered = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return materialize_measured(ordered.where("source != target").distinct(), "links", F.count("*"))
+    with scratch_scope() as scope:
+        distinct = ordered.where("source != target").distinct()
+        return *materialize_measured(distinct, "links", F.count("*")), scope.pop_all()
 
 
 def _best_neighbours(links: DataFrame, salt: int) -> DataFrame:
     """Each ``node`` with the ``component`` that it joins: itself or a neighbour."""
     source, target = (
-        F.struct(F.xxhash64(end, F.lit(salt)).alias("rank"), F.col(end).alias("node"))
+        F.struct(
+            (F.xxhash64(end, F.lit(salt)) if salt else F.lit(0)).alias("rank"),
+            F.col(end).alias("node"),
+        )
         for end in ("source", "target")
     )
     offers = links.select(

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +15,8 @@ from starmart.sources.warehouse import Warehouse
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -27,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    return f"file:{_single_machine_folder()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -78,6 +81,25 @@ def scratch_scope() -> Iterator[ExitStack]:
             _cleanup.reset(outer)
 
 
+def stores_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorator: materialize what ``job`` returns, then remove the tables that led up to it."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope() as scope:
+            result = job(*args, **kwargs)
+            intermediate = scope.pop_all()
+        with intermediate:
+            return materialize(result, job.__name__.strip("_"))
+
+    return run
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="starmart-")
+
+
 def _create_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     return folder, Location(spark, folder).create_temporary_folder()

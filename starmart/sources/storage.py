@@ -45,6 +45,11 @@ class Location:
         if self.exists() or not self._fs.rename(pending, self._path):
             raise FileExistsError(str(self._path))
 
+    def create_folder(self) -> str:
+        """Make this folder unless it is there, and return its path with scheme and authority."""
+        self._fs.mkdirs(self._path)
+        return self._fs.makeQualified(self._path).toString()
+
     def create_temporary_folder(self) -> Callable[[], None]:
         """Make a new folder that is removed when the application ends.
 
