@@ -3,9 +3,12 @@
 A text's features are hashed into one vector: which words it has, and how often each shape of word
 occurs (its case, length, closing mark, and whether it repeats the word before). Shapes tell prose
 from junk in any language, and words tell what a text is about. An ordinal regression turns them
-into an expected grade and the probability of reaching a given grade.
+into an expected grade and the probability of reaching a given grade. It is fitted to the shapes
+first, and then again with those words that explain what the shapes leave open.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +31,7 @@ def fit_quality_model(
     ratings: DataFrame,
     max_examples: int = 20_000,
     max_cells: int = 10_000_000,
-    penalty: float = 0.1,
+    penalty: float = 0.003,
 ) -> OrdinalModel:
     """Learn from the documents that ``ratings`` (``doc_id``, numeric ``grade``) covers.
 
@@ -65,7 +68,9 @@ def fit_quality_model(
 
     rows = SparseRows(list_values(examples["columns"])[0], *list_values(examples["values"]))
     grades = examples["grade"].to_numpy()
-    return fit_ordinal(rows, grades, _informative_columns(rows, grades), penalty)
+    is_shape = np.arange(DIMENSIONS) < SHAPE_DIMENSIONS
+    by_shapes = fit_ordinal(rows, grades, is_shape, penalty)
+    return fit_ordinal(rows, grades, is_shape | _telling_columns(rows, grades, by_shapes), penalty)
 
 
 def score_quality(
@@ -148,20 +153,20 @@ def _fetch(examples: DataFrame, max_cells: int) -> pa.Table:
     return examples.toArrow().sort_by("draw")
 
 
-def _informative_columns(rows: SparseRows, ratings: np.ndarray) -> np.ndarray:
-    """The shapes seen, and the words whose link to the grades is too strong to be chance.
+def _telling_columns(rows: SparseRows, ratings: np.ndarray, model: OrdinalModel) -> np.ndarray:
+    """The columns whose examples differ from what ``model`` expects by more than chance would.
 
-    Weights on all other words would only memorise the examples, and add up to noise in long texts.
+    Weights on other words would only memorise the examples, and add up to noise in long texts.
     """
-    having = np.bincount(rows.columns, minlength=DIMENSIONS)
+    scores = rows.times(model.weights)
+    tails = [*(model.tail_probability(scores, grade) for grade in model.grades), 0]
     log_likelihood_ratio = np.zeros(DIMENSIONS)
-    grades = np.unique(ratings)
-    for grade in grades:
-        is_rated = ratings == grade
-        seen = np.bincount(rows.columns[np.repeat(is_rated, rows.counts)], minlength=DIMENSIONS)
-        expected = np.maximum(having, 1) * is_rated.mean()
-        log_likelihood_ratio += seen * np.log(np.maximum(seen, 1) / expected)
-    # The largest ratio that chance gives among so many words.
-    by_chance = np.log(1 + np.count_nonzero(having)) + max(len(grades) - 3, 0)
-    is_shape = np.arange(DIMENSIONS) < SHAPE_DIMENSIONS
-    return (having > 0) & (is_shape | (log_likelihood_ratio > by_chance))
+    for grade, (at_least, above) in zip(model.grades, pairwise(tails)):
+        seen, expected = (
+            np.bincount(rows.columns, np.repeat(per_row, rows.counts), DIMENSIONS)
+            for per_row in (ratings == grade, at_least - above)
+        )
+        log_likelihood_ratio += seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 0.1))
+    # About the largest ratio that chance gives among so many words.
+    by_chance = np.log1p(np.count_nonzero(np.bincount(rows.columns))) + max(len(tails) - 4, 0)
+    return log_likelihood_ratio > by_chance
