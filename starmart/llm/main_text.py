@@ -36,6 +36,7 @@ HEADLINE_FACTOR = 3
 HEADED_ARTICLE_POINTS = 25
 SIBLING_MIN_POINTS = 10
 SIBLING_MIN_SHARE = 0.2
+PROSE_MIN_CHARS = 80
 PROSE_MAX_LINK_DENSITY = 0.25
 MENU_MIN_LINK_DENSITY = 2 / 3
 
@@ -77,12 +78,15 @@ class _ScoredPage:
         self._elements = page.elements
         self._chars = _totals(page, blocks, lambda block: len(block.text))
         self._link_chars = _totals(page, blocks, lambda block: block.link_chars)
+        self._paragraphs = _totals(
+            page, blocks, lambda block: len(block.text) - block.link_chars >= PROSE_MIN_CHARS
+        )
         self._headlines = [block.element for block in blocks if block.element.tag == "h1"]
         headed = {self._outermost_wrapper(headline).parent for headline in self._headlines}
 
         points = Counter()
         for block in blocks:
-            element, earned = block.element, _points(block.text)
+            element, earned = block.element, _points(block)
             container = (element.is_leaf and element.parent) or element
             for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
                 points[ancestor] += share * earned
@@ -116,6 +120,7 @@ class _ScoredPage:
         return (
             element.tag in _MENU_TAGS
             and element.parent in kept
+            and not self._paragraphs[element]
             and self._link_density(element) >= MENU_MIN_LINK_DENSITY
         )
 
@@ -143,9 +148,9 @@ class _ScoredPage:
         return self._link_chars[element] / max(self._chars[element], 1)
 
 
-def _points(text: str) -> float:
-    commas = sum(map(text.count, ",，、،"))
-    return min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
+def _points(block: Block) -> float:
+    length, commas = len(block.text), sum(map(block.text.count, ",，、،"))
+    return (min(length / 25, 1) + min(length / 100, 3) + commas) * (1 - block.link_chars / length)
 
 
 def _furniture(page: PageTree) -> Iterator[Element]:

@@ -176,9 +176,10 @@ def _further_seats(
         signatures = binary_values(tile["signature"])[0].view(np.uint16).reshape(-1, length)
         node, label, party = (tile[name].to_numpy() for name in ("node", "label", "party"))
         low, high = sides_of(tile)
+        is_open = (label[low, None] != label[high]) & (party[low, None] != party[high])
         others = signatures[high]
-        is_open = np.array([(others == own).sum(axis=1) >= enough for own in signatures[low]])
-        is_open &= (label[low, None] != label[high]) & (party[low, None] != party[high])
+        for row, own in zip(is_open, signatures[low]):
+            row &= (others == own).sum(axis=1) >= enough
 
         parties, numbers = np.unique(party, return_inverse=True)
         rows, partners = np.nonzero(as_graph(len(tile), low, high, is_open))
