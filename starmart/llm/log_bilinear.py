@@ -20,8 +20,8 @@ END = 0
 _LEARNING_RATE = 0.1
 _NOISE_SAMPLES = 16
 # A training step takes so many runs of consecutive symbols, from all over the batch.
-_RUNS_PER_STEP = 32
-_RUN_LENGTH = 64
+_RUNS_PER_STEP = 96
+_RUN_LENGTH = 24
 _ROWS_PER_PRODUCT = 256
 _ROWS_PER_PREDICTION = 32 * _ROWS_PER_PRODUCT
 # Keeps exponentials within single precision.
@@ -52,7 +52,8 @@ class LogBilinear:
 
         starts = random.permutation(np.arange(self.context, targets[-1] + 1, _RUN_LENGTH))
         steps = np.array_split(starts, -(-len(starts) // _RUNS_PER_STEP))
-        noises = random.choice(len(self.prior), (len(steps), _NOISE_SAMPLES), p=self.prior)
+        shape = (len(steps), _RUN_LENGTH, _NOISE_SAMPLES)
+        noises = random.choice(len(self.prior), shape, p=self.prior)
         parameters, squares = self.state
         for step, noise in zip(steps, noises):
             places = np.arange(-self.context, _RUN_LENGTH)[:, None] + step
@@ -79,26 +80,32 @@ class LogBilinear:
         return found
 
     def _gradient(self, runs: np.ndarray, is_target: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the contrastive loss; each column of ``runs`` starts with its context."""
+        """The gradient of the contrastive loss.
+
+        Each column of ``runs`` starts with its context. The symbols in a row share a row of noise.
+        """
         inputs, positions, outputs, biases = self._parts(self.state[0])
         gradient = np.zeros_like(self.state[0])
         by_input, by_position, by_output, by_bias = self._parts(gradient)
 
         symbols, true, weight = runs.ravel(), runs[self.context :].ravel(), is_target.ravel()
-        windows = [slice(n * runs.shape[1], n * runs.shape[1] + len(true)) for n in range(self.context)]
+        windows = [slice(n, n + len(true)) for n in runs.shape[1] * np.arange(self.context)]
         vectors, true_outputs = inputs.take(symbols, axis=0), outputs.take(true, axis=0)
         predicted = sum(vectors[window] @ matrix for window, matrix in zip(windows, positions))
 
         offsets = biases - log(len(noise))
         true_scores = np.einsum("ij,ij->i", predicted, true_outputs) + offsets[true]
         by_true = (sigmoid(true_scores) - 1) * weight
-        by_noise = sigmoid(outputs[noise] @ predicted.T + offsets[noise, None]) * weight
+        rows, noise_outputs = predicted.reshape(*is_target.shape, -1), outputs[noise]
+        noise_scores = noise_outputs @ rows.transpose(0, 2, 1) + offsets[noise, None]
+        by_noise = sigmoid(noise_scores) * is_target[:, None]
 
         _add_rows(by_output, true, by_true[:, None] * predicted)
-        _add_rows(by_output, noise, by_noise @ predicted)
+        _add_rows(by_output, noise.ravel(), by_noise @ rows)
         np.add.at(by_bias, true, by_true)
-        np.add.at(by_bias, noise, by_noise.sum(axis=1))
-        by_predicted = by_true[:, None] * true_outputs + by_noise.T @ outputs[noise]
+        np.add.at(by_bias, noise.ravel(), by_noise.sum(axis=2).ravel())
+        by_predicted = (by_noise.transpose(0, 2, 1) @ noise_outputs).reshape(predicted.shape)
+        by_predicted += by_true[:, None] * true_outputs
         by_vector = np.zeros_like(vectors)
         for position, window in enumerate(windows):
             by_position[position] = vectors[window].T @ by_predicted
