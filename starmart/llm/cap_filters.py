@@ -18,15 +18,15 @@ from starmart.llm.arrays import nth_hash, offsets_of, ranges, rows_of
 class CapFilters:
     """``codes`` independent codes, each of ``codewords ** blocks`` directions.
 
-    The caps are so narrow that a vector passes ``caps_per_code`` of a code's, on average. More codes
-    find more pairs; more blocks or codewords put fewer unrelated vectors into a cap.
+    The caps are so narrow that a vector passes ``caps_per_code`` of a code's, on average. More
+    codes find more pairs; more blocks or codewords put fewer unrelated vectors into a cap.
     """
 
-    codes: int = 12
+    codes: int = 16
     blocks: int = 3
     codewords: int = 512
     block_width: int = 24
-    caps_per_code: float = 6
+    caps_per_code: float = 3
     seed: int = 0
 
     def threshold(self) -> float:

@@ -1,6 +1,12 @@
-"""Near-duplicate embeddings: a join on spherical-cap filters, verified by the exact cosine."""
+"""Near-duplicate embeddings: a join on spherical-cap filters, verified by the exact cosine.
+
+Equal vectors become one *node*. Nodes within half the threshold's angle of one centre form a
+*ball*; by the triangle inequality they are all linked, so their links are counted without comparing
+them. All other pairs in a cap are compared in tiles.
+"""
 
 from collections.abc import Iterable, Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,7 @@ from starmart.llm.tiles import (
 from starmart.sources.scratch import materialize, stores_result
 
 _VECTORS_PER_BATCH = 512
+_ROUNDING = 1e-9
 
 
 @stores_result
@@ -44,10 +51,7 @@ def embedding_components(
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite part, links with
     nothing; nor do vectors of different lengths. A repeated row links with its repeats. A null id
-    names a component only if the component has no other.
-
-    Equal vectors are compared once. Distinct vectors in one cap all have to be compared, since
-    their links are counted, but that work is spread over tiles of ``block_rows`` by ``block_rows``.
+    names a component only if the component has no other. ``block_rows`` bounds a task's memory.
     """
     vector = F.col("embedding")
     if dict(embeddings.select(vector).dtypes)["embedding"] != "array<float>":
@@ -68,7 +72,11 @@ def embedding_components(
     )
     nodes = _with_filters(distinct, filters).withColumn("node", new_node())
     nodes = materialize(nodes, "vectors")
-    links = materialize(_links(nodes, threshold, block_rows), "links")
+    members = shared_buckets(nodes.select("node", F.explode("filters").alias("bucket")))
+    balls = materialize(_balls(members, nodes, threshold), "balls")
+    labelled = members.join(balls.select("node", "label"), "node")
+    across = _links_across_balls(deal_into_tiles(labelled, block_rows), nodes, threshold)
+    links = materialize(_links_within_balls(balls).unionByName(across), "links")
 
     neighbours = links.groupBy(F.col("source").alias("node")).agg(F.sum("found").alias("found"))
     outcomes = (
@@ -120,14 +128,45 @@ def _with_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     return vectors.mapInArrow(decode, schema)
 
 
-def _links(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Per tile, each linked ``source``, the vectors ``found`` for it, and a ``target`` it reaches."""
-    members = shared_buckets(nodes.select("node", F.explode("filters").alias("bucket")))
-    dealt = deal_into_tiles(members.withColumn("label", F.col("node")), block_rows)
+def _balls(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` that shares a cap, its ``copies``, and the centre of its ball as its ``label``.
+
+    The centre is the first node in any of its caps if that is close enough, and else itself.
+    """
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    lengths = F.sqrt(dot("vector", "vector") * dot("centre", "centre"))
+    half_angle_cosine = sqrt((1 + threshold) / 2) + _ROUNDING
+    is_close = F.try_divide(dot("vector", "centre"), lengths).between(half_angle_cosine, 2)
+    return (
+        members.groupBy("node")
+        .agg(F.min("first_node").alias("leader"))
+        .join(nodes, "node")
+        .join(nodes.select("node", "vector").toDF("leader", "centre"), "leader")
+        .withColumn("label", F.when(is_close, F.col("leader")).otherwise(F.col("node")))
+        .select("node", "copies", "label")
+    )
+
+
+def _links_within_balls(balls: DataFrame) -> DataFrame:
+    """Each ``source``, the other vectors ``found`` in its ball, and a ``target`` it reaches."""
+    sizes = materialize(balls.groupBy("label").agg(F.sum("copies").alias("vectors")), "ball-sizes")
+    return balls.join(sizes, "label").selectExpr(
+        "node AS source", "label AS target", "vectors - copies AS found"
+    )
+
+
+def _links_across_balls(dealt: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The same for the links that each tile adds."""
 
     def verify(tile: pa.Table) -> dict:
         vectors, (low, high) = _unit_vectors(tile["vector"]), sides_of(tile)
-        graph = as_graph(len(tile), low, high, vectors[low] @ vectors[high].T >= threshold)
+        label = tile["label"].to_numpy()
+        is_close = (vectors[low] @ vectors[high].T >= threshold) & (label[low, None] != label[high])
+        graph = as_graph(len(tile), low, high, is_close)
         if graph.any():
             graph &= ~_share_an_earlier_filter(tile)
         node, is_linked = tile["node"].to_numpy(), graph.any(axis=1)

@@ -46,10 +46,10 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     chain = [spread[:1]]
     for _ in range(8):
         chain.append(at_cosine(chain[-1], 0.965, rng))
-    crowd = at_cosine(np.repeat(spread[1:2], 60, axis=0), 0.999, rng)
+    crowds = [at_cosine(np.repeat(spread[1:2], 40, axis=0), c, rng) for c in (0.999, 0.985)]
     near, far = at_cosine(spread[2:30], 0.97, rng), at_cosine(spread[30:60], 0.949, rng)
     copies = np.repeat(spread[2:4], 5, axis=0)
-    vectors = rng.permutation(np.vstack([spread, *chain, crowd, 7 * near, far, copies]))
+    vectors = rng.permutation(np.vstack([spread, *chain, *crowds, 7 * near, far, copies]))
     vectors = vectors.astype(np.float32).astype(np.float64)
 
     is_linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
