@@ -143,8 +143,9 @@ def _plan_revisits(sources: DataFrame, min_bytes: int, priority: Column) -> Data
     )
     originals = (
         responses.groupBy("payload_digest")
-        .agg(F.max(F.struct("priority", "record")).record.alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(F.max(F.struct("priority", "record")).alias("best"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select("payload_digest", F.col("best.record").alias("original"))
     )
     revisits, size = materialize_measured(
         responses.join(materialize(originals, "originals"), "payload_digest")

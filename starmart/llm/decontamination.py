@@ -39,8 +39,8 @@ def benchmark_overlaps(
 
     The coverage is the part of the item's words that lies in ``tiles``: runs of ``min_match`` words
     or more, each with its ``item_start``, ``doc_start`` (words, from 0) and ``length``. Null and
-    empty texts, and any of fewer than ``min_match`` words, overlap with nothing. Every row of either
-    table is compared by itself, so null and repeated ids appear as they are.
+    empty texts, and any of fewer than ``min_match`` words, overlap with nothing. Every row of
+    either table is compared by itself, so null and repeated ids appear as they are.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
@@ -54,12 +54,11 @@ def benchmark_overlaps(
     excerpts = materialize(_excerpts(documents, seed_filter, min_match), "excerpts")
 
     # A shared seed covers at most ``min_match`` words of the item wherever it occurs there.
-    reach = item_seeds.groupBy("seed", "item", "size").agg((F.count("*") * min_match).alias("reach"))
     candidates = (
         excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(reach, "seed")
+        .join(item_seeds.groupBy("seed", "item", "size").count(), "seed")
         .groupBy("excerpt", "item", "size")
-        .agg(F.sum("reach").alias("reach"))
+        .agg((F.sum("count") * min_match).alias("reach"))
         .where(F.col("reach") / F.col("size") >= min_coverage)
     )
     tiled = _with_tiles(candidates.join(excerpts, "excerpt").join(items, "item"), min_match)
@@ -96,7 +95,7 @@ def flag_contaminated(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all of their columns."""
-    flagged, _ = join_side(overlaps.select(F.col("doc_id").alias("flagged_id")).distinct(), "flagged")
+    flagged, _ = join_side(overlaps.select("doc_id").distinct().toDF("flagged_id"), "flagged")
     rows = documents.select(F.struct("*").alias("row"), id_of("doc_id"))
     return rows.join(flagged, _is_flagged(), "left_anti").select("row.*")
 
@@ -135,7 +134,7 @@ def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
 
 
 def _excerpts(documents: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """For each document with ``seeds`` that pass the filter, their words and those words' places."""
+    """For each document with ``seeds`` that pass the filter, their words with their places."""
     shared = documents.sparkSession.sparkContext.broadcast(seed_filter)
 
     def excerpt(batch: pa.RecordBatch) -> dict:

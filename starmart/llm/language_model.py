@@ -75,7 +75,11 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, shortlist: int = 255, classes: int = 256, width: int = 16, context: int = 3
+    documents: DataFrame,
+    shortlist: int = 255,
+    classes: int = 256,
+    width: int = 16,
+    context: int = 3,
 ) -> LanguageModel:
     """Count all tokens of ``documents``, and learn from each of them once.
 
@@ -180,7 +184,7 @@ def _totals_by_symbol(vocabulary: DataFrame, symbols: Symbols) -> np.ndarray:
 
 
 def _learn(network: LogBilinear, symbols: Symbols, texts: DataFrame, seed: int) -> LogBilinear:
-    """The average of the networks that the tasks train from this one, by their numbers of tokens."""
+    """The average of the networks that the tasks train from this one, weighted by tokens."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tokens = deepcopy(network), 0

@@ -62,9 +62,8 @@ def scan_licences(
     scanned = id_and_text(documents).select(
         "doc_id", F.explode(F.array(_let(found, _without_overlaps))).alias("matches")
     )
-    governing = _governing(F.col("matches"))
-    return scanned.select(
-        "doc_id", *(governing[name].alias(name) for name in ("licence", "family", "dice")), "matches"
+    return scanned.withColumn("governing", _governing(F.col("matches"))).select(
+        "doc_id", "governing.licence", "governing.family", "governing.dice", "matches"
     )
 
 

@@ -137,7 +137,7 @@ def _buckets(settings: MinHashSettings) -> Column:
 
 
 def _first_seats(members: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each candidate ``node`` in its own ``party`` (``is_home``), and leaders in their followers'."""
+    """Each ``node`` in its own ``party`` (``is_home``), and leaders in their followers'."""
     followers = (
         members.groupBy("node")
         .agg(F.min("first_node").alias("leader"))

@@ -98,7 +98,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def _minimize(
     loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
-    """L-BFGS with backtracking on a convex, non-negative loss, until a step gains next to nothing."""
+    """L-BFGS with backtracking on a convex loss, until a step gains next to nothing."""
     loss, gradient = loss_and_gradient(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
     while True:

@@ -27,16 +27,16 @@ ID_TYPE = np.dtype("<u4")
 
 # The larger a batch, the more of its words are repeats that need no tokenizing.
 _TEXT_BYTES_PER_BATCH = 16 * 1024**2
-_PLACES_SCHEMA = (
-    "length long, first_rank long, end_rank long, per_sequence long, first_sequence long,"
-    " first_offset long"
+_PLACES_TYPE = (
+    "array<struct<length long, first_rank long, end_rank long, per_sequence long,"
+    " first_sequence long, first_offset long>>"
 )
 
 
 def cut_into_pieces(
     documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 2048
 ) -> DataFrame:
-    """Each document's ids, followed by ``end_id``, as pieces of ``capacity`` ids and a shorter rest.
+    """Each document's ids and then ``end_id``, as pieces of ``capacity`` ids and a shorter rest.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``,
     and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id
@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     counts = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    plan = literal(list(_places(plan_sequences(counts, capacity))), f"array<struct<{_PLACES_SCHEMA}>>")
+    plan = literal(list(_places(plan_sequences(counts, capacity))), _PLACES_TYPE)
     places = pieces.sparkSession.range(1, numPartitions=1).select(F.inline(plan))
 
     keyed = pieces.drop(*ADDED_COLUMNS).select(
@@ -105,7 +105,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, padded, and its pieces' ``doc_ids`` and ``lengths``.
+    """Each ``sequence_id`` with its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``.
 
     The lengths are what a trainer needs to keep attention within each document.
     """

@@ -13,7 +13,9 @@ BLOCK_TAGS = PARAGRAPH_TAGS | frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Controls and media, whose text is not read as part of the page.
-SILENT_TAGS = frozenset("audio button canvas datalist label object select svg template video".split())
+SILENT_TAGS = frozenset(
+    "audio button canvas datalist label object select svg template video".split()
+)
 
 # The open elements that a start tag ends, innermost first, after any open paragraph.
 _IMPLIED_ENDS = {

@@ -44,7 +44,7 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def deal_into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """For members (``bucket``, ``node``, ``label``): a row per ``TILE`` of each, with its ``block``.
+    """Each member (``bucket``, ``node``, ``label``) with its ``block``, once for each ``TILE``.
 
     Nodes with one label need no comparing with each other, so the blocks of a bucket's commonest
     label meet only the other blocks, and a bucket with a single label has no tiles. Of buckets with
@@ -90,7 +90,7 @@ def deal_into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Mapping], schema: str
 ) -> DataFrame:
-    """The columns of ``schema``, as ``compute`` gives them by name for each group of bounded size."""
+    """The columns of ``schema``, as ``compute`` gives them by name for each bounded group."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:

@@ -20,7 +20,8 @@ def made_up_text(rng: random.Random, words: int) -> str:
 
 
 def made_up_prose(rng: random.Random, sentences: int) -> str:
-    return " ".join(f"{made_up_text(rng, rng.randint(3, 12)).capitalize()}." for _ in range(sentences))
+    texts = (made_up_text(rng, rng.randint(3, 12)) for _ in range(sentences))
+    return " ".join(f"{text.capitalize()}." for text in texts)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

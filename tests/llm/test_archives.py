@@ -19,7 +19,7 @@ HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 DECOY = b"\r\n\r\nWARC/1.1\r\n\nhttp://decoy.example/ 0 19990101000000 text/html 0\n\n\xff\x00"
 
 
-def record(url: str, block: bytes, date: str = "19961104142103", between: str = "text/html") -> bytes:
+def record(url: str, block: bytes, date="19961104142103", between="text/html") -> bytes:
     return f"{url} 192.0.2.7 {date} {between} {len(block)}\n".encode() + block + b"\n"
 
 
@@ -55,8 +55,8 @@ def test_version_1_records_get_types_times_ids_and_digests():
 
 
 def test_version_2_lines_are_read_by_their_own_fields():
-    described = record("filedesc://t.arc", b"2 0 Test\nlegend\n", between="text/plain 200 - - 0 t.arc")
-    moved = record("http://a.example/", HTTP, between="text/html 301 f00d http://b.example/ 99 t.arc")
+    described = record("filedesc://t", b"2 0 Test\nlegend\n", between="text/plain 200 - - 0 t")
+    moved = record("http://a.example/", HTTP, between="text/html 301 f00d http://b.example/ 99 t")
     fields = converted(described + moved + arc(record("http://c.example/", HTTP)))[1].fields
     assert (fields["ARC-Result-Code"], fields["ARC-Location"]) == ("301", "http://b.example/")
     assert "ARC-Damage" in converted(described + record("http://c.example/", HTTP))[1].fields
@@ -81,7 +81,8 @@ def test_a_repeated_payload_is_stored_once_across_files(
     legacy, folder, large, small = tmp_path / "arc", str(tmp_path / "a b"), b"x" * 1000, b"y" * 999
     legacy.mkdir()
     for year in (1998, 1997, 1999):
-        captures = (record(f"http://{year}/", HTTP + p, f"{year}0101000000") for p in (large, small))
+        url, date = f"http://{year}/", f"{year}0101000000"
+        captures = (record(url, HTTP + payload, date) for payload in (large, small))
         (legacy / f"{year}.arc").write_bytes(arc(*captures))
 
     assert save_archives(convert_arc(load_archives(spark, str(legacy))), folder) == 3

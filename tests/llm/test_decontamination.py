@@ -89,9 +89,9 @@ def test_odd_rows_have_defined_results(spark):
     items = [(None, None), (1, ""), (2, "one two"), (9, leak), (8, leak), (8, leak)]
     benchmark = with_clashing_columns(frame(spark, items, ITEMS), "doc_id", "item")
     overlaps = benchmark_overlaps(corpus, benchmark)
-    assert bag(flag_contaminated(corpus, overlaps)) == bag(
-        [*((n, False, 0, None, None) for n in (1, 2, 3)), *((n, True, 2, 1.0, 8) for n in (None, 4, 4))]
-    )
+    clean = [(doc_id, False, 0, None, None) for doc_id in (1, 2, 3)]
+    leaking = [(doc_id, True, 2, 1.0, 8) for doc_id in (None, 4, 4)]
+    assert bag(flag_contaminated(corpus, overlaps)) == bag(clean + leaking)
     assert bag(drop_contaminated(corpus, overlaps)) == bag(corpus.where("doc_id < 4"))
     assert benchmark_overlaps(corpus, frame(spark, [], ITEMS)).count() == 0
     assert benchmark_overlaps(documents(spark, []), benchmark).count() == 0

@@ -10,7 +10,7 @@ FIRST = "The first paragraph runs on for a while, with a comma here, and another
 SECOND = "The second one, which is no shorter, says a little more about the same made-up thing."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n{FIRST}\n{SECOND}\nEnd."
-CHATTER = "Chatter, chatter, and more chatter, which goes on, and on, for longer than one would like."
+CHATTER = "Chatter, chatter, and more chatter, which goes on, and on, for longer than it should."
 MENU = "<ul>" + "<li><a href='/x'>A section of the site, with a long name</a></li>" * 9 + "</ul>"
 SCHEMA = "page_id long, url string, html string"
 

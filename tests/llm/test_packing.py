@@ -107,6 +107,7 @@ def test_odd_rows_have_defined_results(spark, vocabulary):
 
 
 def test_a_piece_that_fits_no_sequence_is_an_error(spark):
-    pieces = frame(spark, [(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, start long, length long")
+    rows = [(1, 0, 9), (2, 0, None), (3, 0, 8)]
+    pieces = frame(spark, rows, "doc_id long, start long, length long")
     with pytest.raises(ValueError, match="2 pieces"):
         pack(pieces, capacity=8)

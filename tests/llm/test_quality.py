@@ -38,7 +38,8 @@ def model(spark, corpus, grades):
 
 
 def test_the_fit_recovers_known_weights_and_thresholds():
-    rng, weights, thresholds = np.random.default_rng(0), np.array([2, -1, 0]), np.array([-1, 0.5, 2])
+    rng = np.random.default_rng(0)
+    weights, thresholds = np.array([2, -1, 0]), np.array([-1, 0.5, 2])
     features = rng.normal(size=(20_000, 3))
     ratings = thresholds.searchsorted(features @ weights + rng.logistic(size=len(features)))
     rows = SparseRows(np.tile(range(3), len(features)), features.ravel(), np.full(len(features), 3))
@@ -68,7 +69,7 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark, corpus, gr
 
 def test_odd_rows_have_defined_results(spark, model):
     rng = random.Random(2)
-    good, long = made_up_prose(rng, 8), made_up_prose(rng, 30_000).replace("blork", "")
+    good, long = made_up_prose(rng, 8), made_up_prose(rng, 30_000)
     rows = [(1, None), (2, ""), (3, " \n"), (None, good), (4, long), (5, good), (5, good)]
     table = with_clashing_columns(with_ids(spark, rows), "kept", "assessment", "tail_probability")
     scored = score_quality(table, model, min_grade=3)
@@ -81,4 +82,4 @@ def test_odd_rows_have_defined_results(spark, model):
 
 def test_without_ratings_nothing_is_rejected(spark, corpus):
     model = fit_quality_model(with_clashing_columns(corpus, "grade"), frame(spark, [], RATINGS))
-    assert bag(score_quality(corpus, model, 5).drop("doc_id").distinct()) == bag([(None, 1.0, True)])
+    assert set(bag(score_quality(corpus, model, 5).drop("doc_id"))) == {(None, 1.0, True)}

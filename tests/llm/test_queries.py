@@ -34,6 +34,10 @@ def leaking(corpus: str, texts: dict[int, str]) -> set[int]:
     return {n for n, text in texts.items() if any(map(plain_words(text).__contains__, items))}
 
 
+def labelled(corpus: str, **values: int) -> set[int]:
+    return {row["doc_id"] for row in stored(corpus, "labels") if values.items() <= row.items()}
+
+
 def test_licence_notices_are_found(spark, corpus, texts):
     found = queries.document_licences(spark, corpus).where("licence IS NOT NULL")
     notice = re.compile("(Licensed|licensed|Released) under|All rights reserved")
@@ -41,9 +45,9 @@ def test_licence_notices_are_found(spark, corpus, texts):
 
 
 def test_junk_goes_and_clean_documents_stay(spark, corpus):
-    scored, labels = by_id(queries.document_quality(spark, corpus)), stored(corpus, "labels")
-    junk = [scored[row["doc_id"]].kept for row in labels if row["quality"] == 0]
-    clean = [scored[row["doc_id"]].kept for row in labels if (row["quality"], row["toxic"]) == (1, 0)]
+    scored = by_id(queries.document_quality(spark, corpus))
+    junk = [scored[n].kept for n in labelled(corpus, quality=0)]
+    clean = [scored[n].kept for n in labelled(corpus, quality=1, toxic=0)]
     assert np.mean(junk) < 0.05 and np.mean(clean) > 0.97
 
 
@@ -73,7 +77,7 @@ def test_equal_texts_share_a_class(spark, corpus, texts):
 
 def test_pieces_have_the_checksums_of_their_ids(spark, corpus, texts, tokenizer):
     pieces, filled = queries.packed_sequences(spark, corpus).collect(), Counter()
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in texts.items()}
+    ids = {n: [*tokenizer.encode(texts[n], add_special_tokens=False).ids, 1] for n in texts}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         own = np.array(ids[piece.doc_id], "<u4")
         assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length].tobytes())
@@ -98,16 +102,15 @@ def test_shards_describe_their_texts(spark, corpus, texts):
 
 def test_the_pipeline_packs_no_junk_copy_or_leak(spark, corpus, texts):
     packed = {piece.doc_id for piece in corpus_pipeline.run(spark, corpus).collect()}
-    junk = {row["doc_id"] for row in stored(corpus, "labels") if row["quality"] == 0}
+    junk = labelled(corpus, quality=0)
     assert len({texts[n] for n in packed}) == len(packed) > 0.6 * len(texts)
     assert not packed & leaking(corpus, texts) and len(packed & junk) < 0.05 * len(junk)
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus, texts):
-    labels, leaks = stored(corpus, "labels"), leaking(corpus, texts)
-    clean = [r["doc_id"] for r in labels if (r["quality"], r["toxic"]) == (1, 0)]
-    first, second, third = sorted({texts[n] for n in clean if n not in leaks}, key=len)[100:250:50]
-    rows = [(1, None), (2, ""), (None, first), (3, second * 300), (4, third), (4, third), (5, third)]
+    clean = labelled(corpus, quality=1, toxic=0) - leaking(corpus, texts)
+    one, two, three = sorted({texts[n] for n in clean}, key=lambda t: (len(t), t))[100:250:50]
+    rows = [(1, None), (2, ""), (None, one), (3, two * 300), (4, three), (4, three), (5, three)]
     docs = with_clashing_columns(with_ids(spark, rows), "kept", "digest", "length", "coverage")
     *filters, (_, packing) = corpus_pipeline.STAGES
     for _, stage in filters:
