@@ -1,10 +1,11 @@
 """Small helpers for putting DataFrames together and taking bounded results out."""
 
 import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,6 +33,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     )
 
 
+def reporting(rows: DataFrame, report: Observation | None, **metrics: Column) -> DataFrame:
+    """Take aggregates of ``rows`` while they pass, for ``report`` or else Spark's listeners."""
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return rows.observe(report or f"{'-'.join(metrics)}-{uuid.uuid4().hex}", *named)
+
+
 def collect_lookup(rows: DataFrame, limit: int = 100_000) -> list[Row]:
     """Fetch a table that is meant to be small, and fail rather than fetch a large one."""
     fetched = rows.limit(limit + 1).collect()

@@ -50,15 +50,21 @@ def smallest(value: Column) -> Running:
 
 
 def with_preceding(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **running: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    known_rows: int | None = None,
+    **running: Running,
 ) -> DataFrame:
     """Add one column per keyword: its aggregate over the rows before this one in its group.
 
     ``group`` may be empty and holds no nulls. ``order`` is ascending and has no ties in a group.
     The rows are shuffled once, but a few of their columns are scanned beforehand to place the
-    blocks, so materialize an input that is costly to compute.
+    blocks, so materialize an input that is costly to compute. Passing their number, or a little
+    more, as ``known_rows`` saves one of these scans.
     """
-    is_split, block = _plan_blocks(rows, group, order)
+    count = rows.count() if known_rows is None else known_rows
+    is_split, block = _plan_blocks(rows, group, order, count)
     blocked = rows.withColumn("_block", F.when(is_split, block).otherwise(0))
 
     # Only a group that a cut falls into spans blocks. So what is carried, and broadcast, has at
@@ -110,14 +116,13 @@ def _earlier(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
 
 
 def _plan_blocks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> tuple[Column, Column]:
     """Whether a row's group is cut into blocks, and the row's block.
 
     The cuts are evenly spaced in a sample of bounded size. They only decide how the work is split:
     any cuts give the same result.
     """
-    count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = min(max(count // ROWS_PER_BLOCK, cores * BLOCKS_PER_CORE), MAX_BLOCKS)
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(count, 1))

@@ -5,10 +5,10 @@ A row that breaks a constraint is not dropped but labelled with all of its ``rea
 
 import operator
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import zero_if_null
@@ -67,23 +67,47 @@ def is_accepted() -> Column:
     return F.col("reasons") == ""
 
 
+@dataclass(frozen=True)
+class TableReport:
+    """What became of the rows of one export. The last five figures add up to the first."""
+
+    table_name: str
+    rows_read: int
+    invalid_status: int
+    empty_rows: int
+    duplicate_rows: int
+    rejected_rows: int
+    loaded_rows: int
+
+    @property
+    def cleaned_rows(self) -> int:
+        return self.rejected_rows + self.loaded_rows
+
+
+@dataclass(frozen=True)
+class StoredTally:
+    """An export's ``tally`` as a stored table, and its report as if no row were to be rejected."""
+
+    rows: DataFrame
+    report: TableReport
+
+
 @dataclass(frozen=True)
 class CheckedExport:
     """One export, cleaned and validated.
 
     Attributes:
-        tallied: Its ``tally``, as a stored table.
-        labelled: The same rows with their ``reasons``.
+        labelled: The rows of its tally with their ``reasons``.
     """
 
     spec: TableSpec
-    tallied: DataFrame
+    tally: StoredTally
     labelled: DataFrame
 
     @property
     def cleaned(self) -> DataFrame:
         """The distinct rows that cleaning keeps, valid or not."""
-        return self.tallied.where(is_kept(self.spec)).drop("copies")
+        return self.tally.rows.where(is_kept(self.spec)).drop("copies")
 
     @property
     def accepted(self) -> DataFrame:
@@ -102,22 +126,13 @@ class CheckedExport:
         which Spark does by broadcast when the export is small, little of it is left.
         """
         key = self.spec.key
-        return stored.join(self.tallied.select(key).distinct(), key, "left_semi")
-
-    def accounting(self) -> DataFrame:
-        """One row that splits the rows read into dropped, merged, rejected and loaded ones."""
-        kept, copies = is_kept(self.spec), F.col("copies")
-        # An all-null request has no valid status, so it is counted there and not as empty.
-        by_status = F.lit("status" in self.spec.types)
-        return self.labelled.agg(
-            F.lit(self.spec.name).alias("table_name"),
-            zero_if_null(F.sum(copies)).alias("rows_read"),
-            zero_if_null(F.sum(F.when(~kept & by_status, copies))).alias("invalid_status"),
-            zero_if_null(F.sum(F.when(~kept & ~by_status, copies))).alias("empty_rows"),
-            zero_if_null(F.sum(F.when(kept, copies - 1))).alias("duplicate_rows"),
-            F.count_if(kept & ~is_accepted()).alias("rejected_rows"),
-            F.count_if(kept & is_accepted()).alias("loaded_rows"),
-        )
+        return stored.join(self.tally.rows.select(key).distinct(), key, "left_semi")
+
+    def report(self, rejected_rows: int | None = None) -> TableReport:
+        """Account for every row. Unless a write has told ``rejected_rows``, they are counted."""
+        rejected = self.rejected.count() if rejected_rows is None else rejected_rows
+        report = self.tally.report
+        return replace(report, rejected_rows=rejected, loaded_rows=report.cleaned_rows - rejected)
 
 
 def check_export(
@@ -127,13 +142,27 @@ def check_export(
     return validate(store_tally(raw, spec), spec, parents or {})
 
 
-def store_tally(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def store_tally(raw: DataFrame, spec: TableSpec) -> StoredTally:
     """Read an export once, and keep its ``tally`` for all the checks and writes that follow."""
-    return materialize(tally(raw.select(*spec.columns), spec), f"cleaned-{spec.name}")
+    kept, copies = is_kept(spec), F.col("copies")
+    # An all-null request has no valid status, so it is counted there and not as empty.
+    by_status = F.lit("status" in spec.types)
+    counted = {
+        "rows_read": copies,
+        "invalid_status": F.when(~kept & by_status, copies),
+        "empty_rows": F.when(~kept & ~by_status, copies),
+        "duplicate_rows": F.when(kept, copies - 1),
+        "loaded_rows": F.when(kept, 1),
+    }
+    totals = (zero_if_null(F.sum(part)).alias(name) for name, part in counted.items())
+    figures = Observation()
+    rows = tally(raw.select(*spec.columns), spec).observe(figures, *totals)
+    stored = materialize(rows, f"cleaned-{spec.name}")
+    return StoredTally(stored, TableReport(spec.name, rejected_rows=0, **figures.get))
 
 
 def validate(
-    tallied: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]
+    stored: StoredTally, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]
 ) -> CheckedExport:
     """Check a stored tally's primary key, its values, and its foreign keys into ``parents``.
 
@@ -141,7 +170,7 @@ def validate(
     only key columns, and list the offending values. Short lists, as is usual, are broadcast back to
     the rows. Long ones are joined by shuffle, once, and the outcome is stored.
     """
-    rows, cleaned = tallied, tallied.where(is_kept(spec))
+    rows, cleaned = stored.rows, stored.rows.where(is_kept(spec))
     found = shared_keys(cleaned, spec.key).withColumn("column_name", F.lit(spec.key))
     if parents:
         found = found.unionByName(unknown_keys(cleaned, parents))
@@ -164,4 +193,4 @@ def validate(
     labelled = with_reasons(rows, faults).drop(*key_checks)
     if not is_short:
         labelled = materialize(labelled, f"labelled-{spec.name}")
-    return CheckedExport(spec, tallied, labelled)
+    return CheckedExport(spec, stored, labelled)

@@ -21,6 +21,11 @@ def quarantine_of(table: str) -> str:
     return f"quarantine_{table}"
 
 
+def malformed_of(table: str) -> str:
+    """The name of the table that holds the CSV records for ``table`` that could not be split."""
+    return f"malformed_{table}"
+
+
 def changes_of(table: str) -> str:
     """The name of the table that lists the keys which the last merge inserted or updated."""
     return f"changes_{table}"

@@ -2,14 +2,16 @@
 
 import logging
 from contextlib import suppress
+from dataclasses import astuple, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import money_total, zero_if_null
-from starmart.operators.cleaning import clean, has_valid_status, is_readable, normalize
-from starmart.operators.frames import union_all
+from starmart.operators.cleaning import has_valid_status, is_readable, tally
+from starmart.operators.frames import literal_rows, reporting, union_all
 from starmart.operators.star import view_of
+from starmart.operators.validation import TableReport
 from starmart.plans.loading import rebuild as jobs
 from starmart.plans.loading.layout import adopt, quarantine_of
 from starmart.plans.loading.staging import STAGED_FILES, stage_delivery
@@ -34,12 +36,17 @@ from starmart.sources.warehouse import Release, Warehouse
 log = logging.getLogger(__name__)
 
 
-def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported requests, cleaned and typed; ``readable`` is false where a value was not."""
-    raw = DataFolder(spark, data_dir).export(REQUESTS)
-    dropped = normalize(raw, REQUESTS).where(~has_valid_status()).count()
-    log.info("Dropped %d requests for their status", dropped)
-    return clean(raw, REQUESTS).select(*REQUESTS.columns, is_readable(REQUESTS).alias("readable"))
+def clean_requests(
+    spark: SparkSession, data_dir: str, *, report: Observation | None = None
+) -> DataFrame:
+    """The exported requests, cleaned and typed; ``readable`` is false where a value was not.
+
+    The same pass counts the rows dropped for their status, as ``report``'s ``invalid_status``.
+    """
+    tallied = tally(DataFolder(spark, data_dir).export(REQUESTS), REQUESTS)
+    dropped = zero_if_null(F.sum(F.when(~has_valid_status(), F.col("copies"))))
+    kept = reporting(tallied, report, invalid_status=dropped).where(has_valid_status())
+    return kept.select(*REQUESTS.columns, is_readable(REQUESTS).alias("readable"))
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,10 @@ def load_calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each export a load drops, merges, rejects and keeps."""
-    return jobs.row_accounting(jobs.check_exports(DataFolder(spark, data_dir).exports()).values())
+    checked = jobs.check_exports(DataFolder(spark, data_dir).exports()).values()
+    name, *counts = (field.name for field in fields(TableReport))
+    schema = ", ".join([f"{name} string", *(f"{count} bigint" for count in counts)])
+    return literal_rows(spark, map(astuple, jobs.row_accounting(spark, checked)), schema)
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

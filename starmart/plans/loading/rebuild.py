@@ -6,59 +6,58 @@ load leaves the warehouse as it was, and the remedy for a stop is to run the sam
 
 import logging
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.cleaning import parse
-from starmart.operators.frames import union_all
 from starmart.operators.star import calendar_of
-from starmart.operators.validation import CheckedExport, check_export, store_tally, validate
-from starmart.plans.loading.layout import quarantine_of, write_table
+from starmart.operators.validation import (
+    CheckedExport,
+    TableReport,
+    check_export,
+    store_tally,
+    validate,
+)
+from starmart.plans.loading.layout import malformed_of, quarantine_of, write_table
 from starmart.schema import CALENDAR, DIMENSIONS, REQUESTS, TableSpec
 from starmart.session import run_together
-from starmart.sources.csv_files import ExportFolder
+from starmart.sources.csv_files import CsvExport, ExportFolder
+from starmart.sources.csv_reader import CsvCounts
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TableReport:
-    """What became of the rows of one export. The last five figures add up to the first."""
-
-    table_name: str
-    rows_read: int
-    invalid_status: int
-    empty_rows: int
-    duplicate_rows: int
-    rejected_rows: int
-    loaded_rows: int
-
-    @property
-    def cleaned_rows(self) -> int:
-        return self.rejected_rows + self.loaded_rows
-
-
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of a published load, with the rows ``written`` per warehouse table."""
+    """The outcome of a published load.
+
+    Attributes:
+        written: The rows written per warehouse table.
+        files: What each table's CSV files held; ``tables`` accounts for the well-formed records.
+    """
 
     release: Release
     tables: list[TableReport]
     written: dict[str, int]
+    files: dict[str, CsvCounts]
 
 
 class LoadRefused(Exception):
-    """A strict load found constraint violations and changed nothing."""
+    """A strict load found constraint violations or malformed records, and changed nothing."""
 
-    def __init__(self, tables: list[TableReport]):
+    def __init__(self, tables: list[TableReport], files: dict[str, CsvCounts]):
         violations = {table.table_name: table.rejected_rows for table in tables}
-        super().__init__(f"Load refused; rows that violate a constraint: {violations}")
-        self.tables = tables
+        malformed = {name: counts.malformed for name, counts in files.items() if counts.malformed}
+        super().__init__(
+            f"Load refused; rows that violate a constraint: {violations};"
+            f" malformed records: {malformed or 'none'}"
+        )
+        self.tables, self.files = tables, files
 
 
 def check_exports(
@@ -69,24 +68,51 @@ def check_exports(
     A request needs a customer, supplier and operator that will be loaded. In a strict load any
     cleaned row will do, so that a bad dimension row is not counted again for each of its requests.
     """
-    jobs = [partial(check_export, exports[spec], spec) for spec in DIMENSIONS]
-    jobs.append(partial(store_tally, exports[REQUESTS], REQUESTS))
-    *checked, requests = run_together(exports[REQUESTS].sparkSession, jobs)
+
+    def check(spec: TableSpec) -> CheckedExport:
+        return check_export(exports[spec], spec)
+
+    jobs = [partial(check, spec) for spec in DIMENSIONS]
+    jobs.append(lambda: store_tally(exports[REQUESTS], REQUESTS))
+    spark = exports.spark if isinstance(exports, CsvExport) else exports[REQUESTS].sparkSession
+    *checked, requests = run_together(spark, jobs)
     parents = {table.spec: table.cleaned if strict else table.accepted for table in checked}
     checked.append(validate(requests, REQUESTS, parents))
     return {table.spec: table for table in checked}
 
 
-def row_accounting(checked: Iterable[CheckedExport]) -> DataFrame:
-    """One row per export, with the columns of ``TableReport``."""
-    return union_all(export.accounting() for export in checked)
+def row_accounting(spark: SparkSession, checked: Iterable[CheckedExport]) -> list[TableReport]:
+    """What a load would make of each export's rows, without writing any."""
+    return run_together(spark, [export.report for export in checked])
+
+
+def file_counts(exports: Mapping[TableSpec, DataFrame]) -> dict[str, CsvCounts]:
+    """What the CSV files of each table held; nothing for exports that come from elsewhere."""
+    specs = exports if isinstance(exports, CsvExport) else ()
+    return {spec.name: exports.scanned(spec).counts for spec in specs}
+
+
+def set_aside_malformed(draft: Draft, exports: Mapping[TableSpec, DataFrame]) -> None:
+    """Store the export's malformed records; ``malformed_<table>`` exists only if there are any."""
+    files = file_counts(exports)
+    for spec in exports:
+        draft.drop(malformed_of(spec.name))
+        if spec.name in files and files[spec.name].malformed:
+            count = draft.replace(malformed_of(spec.name), exports.scanned(spec).malformed)
+            log.warning("Set %d malformed records aside in %s", count, malformed_of(spec.name))
 
 
 def rebuild_from_csv(
-    spark: SparkSession, source: str, location: str, *, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    location: str,
+    *,
+    strict: bool = False,
+    null_tokens: Collection[str] = (),
 ) -> LoadReport:
     """Rebuild the warehouse at ``location`` from the four CSV exports in ``source``."""
-    return rebuild(Warehouse(spark, location), ExportFolder(spark, source).exports(), strict=strict)
+    exports = ExportFolder(spark, source, null_tokens).exports()
+    return rebuild(Warehouse(spark, location), exports, strict=strict)
 
 
 @scratch_scope()
@@ -99,30 +125,34 @@ def rebuild(
 ) -> LoadReport:
     """Replace all that the warehouse holds by the star schema of ``exports``.
 
-    Rows that break a constraint go to each table's quarantine, with their reasons.
+    Rows that break a constraint go to each table's quarantine, with their reasons, and malformed
+    CSV records to ``malformed_<table>``.
 
     Args:
-        strict: Refuse the whole load if any row breaks a constraint.
+        strict: Refuse the whole load if any row breaks a constraint or any record is malformed.
         on_progress: Called with ``"checked"``, ``"dimensions"`` and ``"fact"`` as these steps end.
 
     Raises:
         LoadRefused: A strict load met a violation.
     """
     checked = check_exports(exports, strict=strict)
-    tables = _reports(checked.values())
-    if strict and any(table.rejected_rows for table in tables):
-        raise LoadRefused(tables)
+    files = file_counts(exports)
+    if strict:
+        tables = row_accounting(warehouse.spark, checked.values())
+        if any(t.rejected_rows for t in tables) or any(f.malformed for f in files.values()):
+            raise LoadRefused(tables, files)
     on_progress("checked")
 
     draft = warehouse.draft()
     draft.drop_all()
+    set_aside_malformed(draft, exports)
     jobs = [partial(_store, draft, checked[spec]) for spec in DIMENSIONS]
     jobs.append(partial(_store_calendar, draft, checked[REQUESTS].cleaned))
     written = dict(ChainMap(*run_together(warehouse.spark, jobs)))
     on_progress("dimensions")
     written |= _store(draft, checked[REQUESTS])
     on_progress("fact")
-    return _publish(draft, tables, written)
+    return _publish(draft, checked.values(), written, files)
 
 
 @scratch_scope()
@@ -130,13 +160,13 @@ def load_dimension(warehouse: Warehouse, raw: DataFrame, spec: TableSpec) -> Loa
     """Replace one dimension and its quarantine from its export. Other tables stay."""
     checked = check_export(raw, spec)
     draft = warehouse.draft()
-    return _publish(draft, _reports([checked]), _store(draft, checked))
+    return _publish(draft, [checked], _store(draft, checked), {})
 
 
 def load_calendar(warehouse: Warehouse, raw_requests: DataFrame) -> LoadReport:
     """Replace the calendar by the days of the exported requests that cleaning keeps."""
     draft = warehouse.draft()
-    return _publish(draft, [], _store_calendar(draft, parse(raw_requests, REQUESTS)))
+    return _publish(draft, [], _store_calendar(draft, parse(raw_requests, REQUESTS)), {})
 
 
 @scratch_scope()
@@ -161,13 +191,18 @@ def _store_calendar(draft: Draft, requests: DataFrame) -> dict[str, int]:
     return {CALENDAR.name: write_table(draft, CALENDAR, calendar_of(requests))}
 
 
-def _reports(checked: Iterable[CheckedExport]) -> list[TableReport]:
-    tables = [TableReport(**row.asDict()) for row in row_accounting(checked).collect()]
+def _publish(
+    draft: Draft,
+    checked: Iterable[CheckedExport],
+    written: dict[str, int],
+    files: dict[str, CsvCounts],
+) -> LoadReport:
+    tables = [export.report(written[quarantine_of(export.spec.name)]) for export in checked]
     for table in tables:
-        log.info("Checked %s", table)
-    return tables
-
-
-def _publish(draft: Draft, tables: list[TableReport], written: dict[str, int]) -> LoadReport:
-    note = {"checked": [asdict(table) for table in tables], "written": written}
-    return LoadReport(draft.publish(last_load=note), tables, written)
+        log.info("Loaded %s", table)
+    note = {
+        "checked": [asdict(table) for table in tables],
+        "written": written,
+        "files": {name: asdict(counts) for name, counts in files.items()},
+    }
+    return LoadReport(draft.publish(last_load=note), tables, written, files)

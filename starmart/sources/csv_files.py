@@ -1,7 +1,7 @@
 """CSV exports: UTF-8, a header in every file, doubled quotes, and an empty field for null."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from starmart.functions.formats import as_text
 from starmart.schema import EXPORTED_TABLES, ITALIAN_NAMES, TableSpec
 from starmart.session import run_together
+from starmart.sources.csv_reader import CsvTable, read_csv, scan_csv
 from starmart.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
-LARGE_FILE_BYTES = 1024**3
-# A reader may be unable to split a file, so the written ones are kept to a task's size.
+# Another program may be unable to split a file, so the written ones are kept to a task's size.
 RECORDS_PER_FILE = 1_000_000
+# The file that tells other programs which subfolder holds the current export.
+POINTER_FILE = "_CURRENT"
 
 _DIALECT = {
     "header": True,
@@ -25,14 +27,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": True,
-    # Fail on a file whose header differs from the others, instead of shifting its columns.
-    "enforceSchema": False,
-    # With the default, the parser drops NUL characters from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
 _EDITION_PREFIX = "edition-"
 _COMPLETE_MARKER = "_COMPLETE"
 
@@ -51,15 +45,6 @@ def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None)
     return written.get["rows"]
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as text.
-
-    Large files are split between tasks, unless a quoted line break makes that unsafe.
-    """
-    splittable = _has_large_file(spark, path) and not _has_quoted_line_break(spark, path)
-    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=not splittable)
-
-
 def bind_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Pick a table's columns out of an export by their English or Italian names.
 
@@ -77,74 +62,112 @@ def bind_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*columns)
 
 
+class CsvExport(Mapping[TableSpec, DataFrame]):
+    """The well-formed rows of an export's four tables. Each is scanned when first asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str, null_tokens: Collection[str] = ()):
+        self.spark, self._folder, self._null_tokens = spark, folder, null_tokens
+        self._scanned: dict[TableSpec, CsvTable] = {}
+
+    def __getitem__(self, spec: TableSpec) -> DataFrame:
+        return bind_columns(self.scanned(spec).rows, spec)
+
+    def __iter__(self) -> Iterator[TableSpec]:
+        return iter(EXPORTED_TABLES)
+
+    def __len__(self) -> int:
+        return len(EXPORTED_TABLES)
+
+    def scanned(self, spec: TableSpec) -> CsvTable:
+        """All that a table's files hold, with their malformed records."""
+        if spec not in self._scanned:
+            path = _table_path(self.spark, self._folder, spec.name)
+            self._scanned[spec] = scan_csv(self.spark, path, self._null_tokens)
+        return self._scanned[spec]
+
+
+@dataclass(frozen=True)
+class Edition:
+    """The folder that holds exactly one export, and the ``records`` written there per table."""
+
+    path: str
+    records: dict[str, int]
+
+
 @dataclass(frozen=True)
 class ExportFolder:
     """A folder with one ``<table>.csv`` per table, each a file or a folder of part files.
 
-    Every ``write`` replaces the whole export by a new ``edition-<n>`` subfolder, which counts
-    once it is marked complete. So readers never get half an export or a mix of two, and no file
-    in the folder is deleted. A folder without editions, as other systems deliver it, is read as
-    it is.
+    Every ``write`` replaces the whole export by a new ``edition-<n>`` subfolder, which counts once
+    it is marked complete, and whose name then stands in ``POINTER_FILE``. So readers never get half
+    an export or a mix of two, and no export is deleted. A folder without editions, as other systems
+    deliver it, is read as it is. One with both is refused, since one would hide the other.
+
+    Attributes:
+        null_tokens: The field values, besides the empty one, that are read as null.
     """
 
     spark: SparkSession
     path: str
-
-    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace the export by ``tables``. Returns the records written per table."""
-        edition = self._edition_path(max(self._editions(), default=0) + 1)
-        jobs = [partial(write_csv, rows, f"{edition}/{name}.csv") for name, rows in tables.items()]
+    null_tokens: Collection[str] = ()
+
+    def write(self, tables: Mapping[str, DataFrame]) -> Edition:
+        """Replace the export by ``tables``.
+
+        Raises:
+            ValueError: The folder holds delivered files.
+        """
+        self._refuse_delivered_files()
+        name = _edition_name(max(self._editions(), default=0) + 1)
+        path = f"{self.path}/{name}"
+        jobs = [partial(write_csv, rows, f"{path}/{table}.csv") for table, rows in tables.items()]
         records = dict(zip(tables, run_together(self.spark, jobs)))
-        Location(self.spark, f"{edition}/{_COMPLETE_MARKER}").create_text("")
-        log.info("Exported %s records to %s", records, edition)
-        return records
+        Location(self.spark, f"{path}/{_COMPLETE_MARKER}").create_text("")
+        Location(self.spark, f"{self.path}/{POINTER_FILE}").write_text(name)
+        log.info("Exported %s records to %s", records, path)
+        return Edition(path, records)
 
     def current(self) -> str:
-        """The folder that holds the files of the current export."""
+        """The folder that holds the files of the current export.
+
+        Raises:
+            ValueError: Delivered files lie beside an edition.
+        """
         for number in sorted(self._editions(), reverse=True):
-            edition = self._edition_path(number)
+            edition = f"{self.path}/{_edition_name(number)}"
             if Location(self.spark, f"{edition}/{_COMPLETE_MARKER}").exists():
+                self._refuse_delivered_files()
                 return edition
         return self.path
 
     def read(self, name: str) -> DataFrame:
-        """One table of the current export, with the columns of its header."""
-        return self._read(self.current(), name)
+        """One table of the current export, by its header. A malformed record is an error."""
+        return read_csv(self.spark, _table_path(self.spark, self.current(), name), self.null_tokens)
 
     def export(self, spec: TableSpec) -> DataFrame:
-        """One table of the current export, with the columns of ``spec``."""
-        return self._export(self.current(), spec)
-
-    def exports(self) -> dict[TableSpec, DataFrame]:
-        """All four tables, from the same edition."""
-        edition = self.current()
-        jobs = [partial(self._export, edition, spec) for spec in EXPORTED_TABLES]
-        return dict(zip(EXPORTED_TABLES, run_together(self.spark, jobs)))
-
-    def _export(self, folder: str, spec: TableSpec) -> DataFrame:
-        return bind_columns(self._read(folder, spec.name), spec)
+        """The same, with the columns of ``spec``."""
+        return bind_columns(self.read(spec.name), spec)
 
-    def _read(self, folder: str, name: str) -> DataFrame:
-        for stem in (name, ITALIAN_NAMES.get(name, name)):
-            if Location(self.spark, f"{folder}/{stem}.csv").exists():
-                return read_csv(self.spark, f"{folder}/{stem}.csv")
-        raise FileNotFoundError(f"{folder}/{name}.csv")
+    def exports(self) -> CsvExport:
+        """All four tables, from the same edition, for a load that sets malformed records aside."""
+        return CsvExport(self.spark, self.current(), self.null_tokens)
 
     def _editions(self) -> list[int]:
         names = Location(self.spark, self.path).names()
         suffixes = [name.partition(_EDITION_PREFIX)[2] for name in names]
         return [int(suffix) for suffix in suffixes if suffix.isdecimal()]
 
-    def _edition_path(self, number: int) -> str:
-        return f"{self.path}/{_EDITION_PREFIX}{number:06d}"
+    def _refuse_delivered_files(self) -> None:
+        if delivered := Location(self.spark, self.path).matches("*.csv"):
+            raise ValueError(f"{self.path} cannot hold both editions and the files {delivered}")
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    return files.where(F.col("length") > LARGE_FILE_BYTES).count() > 0
+def _edition_name(number: int) -> str:
+    return f"{_EDITION_PREFIX}{number:06d}"
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. This scan itself splits freely."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(F.getbit(quotes, F.lit(0)) == 1).isEmpty()
+def _table_path(spark: SparkSession, folder: str, name: str) -> str:
+    for stem in (name, ITALIAN_NAMES.get(name, name)):
+        if Location(spark, f"{folder}/{stem}.csv").exists():
+            return f"{folder}/{stem}.csv"
+    raise FileNotFoundError(f"{folder}/{name}.csv")

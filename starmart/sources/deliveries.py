@@ -7,6 +7,7 @@ Spark's CSV source applies one header to all files. Here each file is a row of `
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.csv_text import unquote
 from starmart.functions.text import null_if_empty
 from starmart.schema import TableSpec
 
@@ -32,7 +33,7 @@ def delivered_records(files: DataFrame, spec: TableSpec, *, defaults: bool = Fal
     split = files.select(
         "file_name", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records")
     )
-    headed = split.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+    headed = split.withColumn("header", F.transform(_fields(F.get("records", 0)), unquote))
     places = {f"{name}_at": F.array_position("header", name).cast("int") for name in spec.columns}
     # A plain explode would make the optimizer split each file twice more, to skip empty ones.
     records = (
@@ -43,7 +44,7 @@ def delivered_records(files: DataFrame, spec: TableSpec, *, defaults: bool = Fal
 
     def cell(name: str) -> Column:
         place = F.col(f"{name}_at")
-        value = null_if_empty(_unquote(F.get("fields", place - 1)))
+        value = null_if_empty(unquote(F.get("fields", place - 1)))
         return F.when(place > 0, value).otherwise(spec.defaults.get(name) if defaults else None)
 
     # One file may hold much of a delivery, so its records are spread before any further work.
@@ -55,8 +56,3 @@ def _fields(record: Column) -> Column:
     """A record's fields, with their quotes still on."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -44,7 +44,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table, and return that table.
 
     This cuts the lineage. Later steps read only the columns that they need, and the optimizer
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder, remove = _create_folder(spark, label)
     if cleanup := _cleanup.get():
         cleanup.callback(remove)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import fnmatch
 import uuid
 from collections.abc import Callable
 
@@ -23,6 +24,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths in this folder that fit a glob such as ``*/a=*``, relative to it and sorted."""
+        first, _, rest = pattern.partition("/")
+        names = fnmatch.filter(self.names(), first)
+        if not rest:
+            return names
+        folders = {name: Location(self._spark, f"{self._path}/{name}") for name in names}
+        return [f"{name}/{path}" for name in names for path in folders[name].matches(rest)]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -36,14 +46,18 @@ class Location:
         Raises:
             FileExistsError: The file is there already. It is left as it is.
         """
-        pending = Location(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}")._path
-        stream = self._fs.create(pending, False)
+        pending = Location(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}")
+        pending.write_text(text)
+        if self.exists() or not self._fs.rename(pending._path, self._path):
+            raise FileExistsError(str(self._path))
+
+    def write_text(self, text: str) -> None:
+        """Make this file hold ``text``."""
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(pending, self._path):
-            raise FileExistsError(str(self._path))
 
     def create_folder(self) -> str:
         """Make this folder unless it is there, and return its path with scheme and authority."""

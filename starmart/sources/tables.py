@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS, TableSpec
+from starmart.sources.storage import Location
 
 LOOKUP_SCHEMAS = {
     "service_zones": "zone string",
@@ -60,5 +61,27 @@ class DataFolder:
         """All four text exports."""
         return {spec: self.export(spec) for spec in EXPORTED_TABLES}
 
+    def path_of(self, stem: str) -> str:
+        """Where the file or dataset of this name lies."""
+        return f"{self.path}/{stem}.parquet"
+
     def _read(self, stem: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{stem}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path_of(stem))
+
+
+@dataclass(frozen=True)
+class RestoredTables:
+    """The star schema after a restore: ``restored_<name>.parquet``, where a data folder has it."""
+
+    data: DataFolder
+
+    def __contains__(self, name: str) -> bool:
+        return self._is_restored(name) or name in self.data
+
+    def table(self, name: str) -> DataFrame:
+        if self._is_restored(name):
+            return self.data.spark.read.parquet(self.data.path_of(f"restored_{name}"))
+        return self.data.table(name)
+
+    def _is_restored(self, name: str) -> bool:
+        return Location(self.data.spark, self.data.path_of(f"restored_{name}")).exists()

@@ -13,8 +13,10 @@ One job at a time may write to a warehouse.
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, field
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,19 +25,26 @@ from pyspark.sql.types import StructType
 
 from starmart.sources.storage import Location
 
+# How many folders of one tier a partition may gather before they are merged into one of the next.
+FOLDERS_PER_TIER = 8
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in a release. The folders are relative to the table's own folder."""
+    """A table's entry in a release.
+
+    Attributes:
+        folders: Oldest first, and relative to the table's own folder.
+        tiers: For the folders that ``Draft.merge_appends`` made, how often their rows were merged.
+    """
 
     schema: dict
     partition_by: str | None
     folders: list[str]
+    tiers: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def writes(self) -> int:
-        """How many releases have contributed folders."""
-        return len({folder.partition("/")[0] for folder in self.folders})
+    def partition_of(self, folder: str) -> str:
+        return unquote(folder.rpartition("=")[2]) if self.partition_by else ""
 
 
 @dataclass(frozen=True)
@@ -72,16 +81,26 @@ class Warehouse:
         if keep < 1:
             raise ValueError("The current release must be kept")
         numbers = range(1, self.current().number + 1)
+        unused = self._folders_of(numbers[:-keep]) - self._folders_of(numbers[-keep:])
+        return sorted(f"{self.location}/{folder}" for folder in unused)
 
-        def folders(releases: range) -> set[str]:
-            return {
-                f"{self.location}/{name}/{folder}"
-                for release in map(self.release, releases)
-                for name, stored in release.tables.items()
-                for folder in stored.folders
-            }
+    def unpublished_folders(self) -> list[str]:
+        """The folders that no release has ever used, such as those of a job that was stopped.
 
-        return sorted(folders(numbers[:-keep]) - folders(numbers[-keep:]))
+        They include those of a job that is still running, so remove them only while none is.
+        """
+        published = self._folders_of(range(1, self.current().number + 1))
+        attempts = {"/".join(folder.split("/")[:3]) for folder in published}
+        stored = Location(self.spark, self.location).matches("*/written_in=*/attempt=*")
+        return [f"{self.location}/{folder}" for folder in stored if folder not in attempts]
+
+    def _folders_of(self, numbers: Iterable[int]) -> set[str]:
+        return {
+            f"{name}/{folder}"
+            for release in map(self.release, numbers)
+            for name, stored in release.tables.items()
+            for folder in stored.folders
+        }
 
     def _release_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.location}/_releases/{number:08d}.json")
@@ -111,13 +130,15 @@ class Release:
         """A table with ``written_in``, the release that wrote each row. That also prunes."""
         if name not in self.tables:
             raise KeyError(f"No table {name!r} in the warehouse at {self.warehouse.location}")
-        stored, base = self.tables[name], f"{self.warehouse.location}/{name}"
-        schema = StructType.fromJson(stored.schema).add("written_in", "long")
+        return self._read(name, self.tables[name].folders)
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        base = f"{self.warehouse.location}/{name}"
+        schema = StructType.fromJson(self.tables[name].schema).add("written_in", "long")
         reader = self.spark.read.schema(schema)
-        if stored.folders:
+        if folders:
             reader = reader.option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in stored.folders))
-        return rows.select(*schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
 
 class Draft(Release):
@@ -126,6 +147,10 @@ class Draft(Release):
     Each writing method returns the number of rows that it wrote.
     """
 
+    def drop(self, name: str) -> None:
+        """Leave out a table, if there is one of this name."""
+        self.tables.pop(name, None)
+
     def drop_all(self) -> None:
         """Leave out every table and note of the earlier release."""
         self.tables, self.notes = {}, {}
@@ -134,8 +159,10 @@ class Draft(Release):
         """Make ``rows`` the whole table, which need not exist yet."""
         return self._write(name, rows, partition_by, kept=[])
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows, matched to the table's columns by name. A missing table is created."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Add rows, matched to the columns by name. A missing table is created, so partitioned."""
+        if name not in self.tables:
+            return self.replace(name, rows, partition_by)
         return self.replace_partitions(name, rows, values=())
 
     def replace_partitions(self, name: str, rows: DataFrame, values: Collection[str]) -> int:
@@ -146,14 +173,37 @@ class Draft(Release):
         schema = StructType.fromJson(stored.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"Table {name!r} takes {schema.simpleString()}, not {rows.dtypes}")
-        replaced = {f"{stored.partition_by}={value}" for value in values}
-        kept = [path for path in stored.folders if unquote(path.split("/")[-1]) not in replaced]
+        kept = [path for path in stored.folders if stored.partition_of(path) not in values]
         return self._write(name, rows.select(*schema.names), stored.partition_by, kept)
 
     def compact(self, name: str) -> int:
         """Write a table out afresh, to merge the small files of many appends."""
         return self.replace(name, self.table(name), self.tables[name].partition_by)
 
+    def merge_appends(
+        self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Keep the folders of a table few, if this is called after every append to it.
+
+        A partition's newest folders are merged in tiers. So both its number of folders and the
+        number of times that a row is rewritten grow only with the logarithm of its appends.
+
+        Args:
+            combine: Reduces the rows being merged, which come with their ``written_in``.
+        """
+        for tier in count():
+            stored, partitions = self.tables[name], defaultdict(list)
+            for folder in stored.folders:
+                if stored.tiers.get(folder, 0) == tier:
+                    partitions[stored.partition_of(folder)].append(folder)
+            due = {f for each in partitions.values() if len(each) >= FOLDERS_PER_TIER for f in each}
+            if not due:
+                return
+            columns = StructType.fromJson(stored.schema).names
+            rows = combine(self._read(name, sorted(due))).select(*columns)
+            kept = [folder for folder in stored.folders if folder not in due]
+            self._write(name, rows, stored.partition_by, kept, tier + 1)
+
     def publish(self, **notes) -> Release:
         """Make all changes visible in one step.
 
@@ -166,7 +216,9 @@ class Draft(Release):
         self.warehouse._release_file(self.number).create_text(content)
         return Release(self.warehouse, self.number, dict(self.tables), notes)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> int:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str], tier: int = 0
+    ) -> int:
         folder = f"written_in={self.number}/attempt={uuid.uuid4()}"
         path = f"{self.warehouse.location}/{name}/{folder}"
         if partition_by:
@@ -180,5 +232,8 @@ class Draft(Release):
         if partition_by:
             names = Location(self.spark, path).names()
             added = [f"{folder}/{part}" for part in names if part.startswith(f"{partition_by}=")]
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), partition_by, kept + added)
+        earlier = self.tables[name].tiers if kept else {}
+        tiers = {path: earlier[path] for path in kept if path in earlier}
+        tiers |= dict.fromkeys(added if tier else (), tier)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), partition_by, kept + added, tiers)
         return written.get["rows"]

@@ -2,11 +2,13 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.csv_text import fault_of, fields_of, records_in, unquote
+from starmart.functions.text import null_if_empty
 from starmart.schema import TableSpec
-from starmart.sources.csv_files import READ_OPTIONS
 from starmart.sources.scratch import scratch_folder
 
 # A backlog is worked off in batches of at most this many files.
@@ -27,19 +29,45 @@ def watch(
 def watch_csv(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The records of the CSV files with a table's header that appear in ``folder``, as text."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
-    return reader.schema(spec.text_schema).csv(folder)
+    """The records of the CSV files with a table's header that appear in ``folder``, as text.
 
+    Another header, or a malformed record, stops the stream and names its file. A task reads a file
+    whole, which suits the small files of a live feed; give large ones to a load.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    numbered = F.posexplode_outer(records_in(F.col("value"))).alias("line", "record")
+    records = reader.text(folder, wholetext=True).select("_metadata.file_name", numbered)
+    record = F.col("record")
+    values = F.transform(fields_of(record), unquote)
+
+    def fail(problem: Column) -> Column:
+        return F.raise_error(F.format_string("%s in %s: %.200s", problem, "file_name", record))
+
+    fault = fault_of(record, len(spec.columns))
+    is_data = (
+        F.when(fault.isNotNull(), fail(fault))
+        .when((F.col("line") == 0) & (values != F.lit(spec.columns)), fail(F.lit("wrong_header")))
+        .otherwise(F.col("line") > 0)
+    )
+    cells = (null_if_empty(F.get("values", n)).alias(name) for n, name in enumerate(spec.columns))
+    return records.where(is_data).select(values.alias("values")).select(*cells)
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of that many batches or more, to backfill a streaming job.
 
-    A batch holds whole files, so the rows are first laid out in enough of them.
+def replay(rows: DataFrame, batches: int = 3, stored_in: str | None = None) -> DataFrame:
+    """A table as a stream of that many batches or more, to backfill a streaming job.
+
+    A batch holds whole files. If the rows are ``stored_in`` a folder of enough Parquet files, they
+    are streamed from there; otherwise they are first laid out in enough of them.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    per_file = ceil(rows.count() / batches)
-    rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return watch(spark, folder, rows.schema, min(max(len(files) // batches, 1), FILES_PER_BATCH))
+    spark, folder = rows.sparkSession, stored_in
+    files = _count_files(spark, folder) if folder else 0
+    if files < max(batches, 2):
+        folder = scratch_folder(spark, "replay")
+        per_file = ceil(rows.count() / batches)
+        rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
+        files = _count_files(spark, folder)
+    return watch(spark, folder, rows.schema, min(max(files // batches, 1), FILES_PER_BATCH))
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return spark.read.format("binaryFile").load(folder).count()

@@ -67,7 +67,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory) -> dict[str, str]:
-    """The paths of the data folders, by name."""
+    """The paths of the data folders, by name. Only the tests that use them need sample data."""
     samples = Path(os.environ["TEST_DATA_DIR"])
     given = {"small": str(samples / "sf0.001"), "medium": str(samples / "sf0.01")}
     return given | write_made_up_folders(tmp_path_factory.mktemp("folders"), given["small"])
@@ -79,13 +79,13 @@ def folder(request, folders) -> str:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def started_queries(request, spark, folders) -> Iterator[dict[tuple, Future]]:
-    session = spark.newSession()
-    wanted = dict.fromkeys(
-        (item.callspec.params["query"], folders[item.callspec.params["folder"]])
-        for item in request.session.items
-        if "result" in item.fixturenames
-    )
+def started_queries(request, spark) -> Iterator[dict[tuple, Future]]:
+    session, wanted = spark.newSession(), {}
+    items = request.session.items
+    cases = [item.callspec.params for item in items if "result" in item.fixturenames]
+    if cases and "TEST_DATA_DIR" in os.environ:
+        paths = request.getfixturevalue("folders")
+        wanted = dict.fromkeys((case["query"], paths[case["folder"]]) for case in cases)
 
     def run(query, folder):
         return query(session, folder).toArrow()

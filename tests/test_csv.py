@@ -8,14 +8,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.crosscheck import statement
 from starmart.plans.loading.queries import read_request_files, stage_files_with_defaults
 from starmart.plans.loading.staging import stage_delivery
 from starmart.schema import REQUESTS
-from starmart.sources import csv_files
-from starmart.sources.csv_files import ExportFolder, bind_columns, read_csv, write_csv
+from starmart.sources.csv_files import POINTER_FILE, ExportFolder, bind_columns, write_csv
+from starmart.sources.csv_reader import read_csv
 from starmart.sources.deliveries import read_delivery
 from tests.support import bag, frame, run_in_duckdb, runs, stored, write_folder
 
@@ -55,33 +54,12 @@ def test_any_text_survives_the_export(spark, tmp_path):
     assert bag(read_by_python) == bag(rows)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('say "a,b"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_between_tasks_if_that_is_safe(
-    spark, tmp_path, monkeypatch, configure, text, is_split
-):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    rows = [(str(number), text) for number in range(300)]
-    with open(tmp_path / "large.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("id", "text"), *rows])
-
-    read = read_csv(spark, str(tmp_path / "large.csv"))
-    assert bag(read) == bag(rows)
-    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-
-
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path)).collect()
-
-
 def test_a_new_export_replaces_the_old_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     export = ExportFolder(spark, str(tmp_path))
     export.write({"first": spark.range(3), "second": spark.range(1)})
-    assert export.write({"first": spark.range(7, 8)}) == {"first": 1}
+    edition = export.write({"first": spark.range(7, 8)})
+    assert edition.records == {"first": 1}
     with pytest.raises(Exception, match="stopped"):
         export.write({"first": spark.range(1).selectExpr("raise_error('stopped') AS id")})
 
@@ -90,6 +68,20 @@ def test_a_new_export_replaces_the_old_and_deletes_nothing(spark, tmp_path):
         export.read("second")
     assert (tmp_path / "notes.txt").exists()
 
+    current = tmp_path / (tmp_path / POINTER_FILE).read_text()
+    files = (path.read_text().splitlines() for path in current.glob("*.csv/*.csv"))
+    assert str(current) == edition.path
+    assert [row for lines in files for row in csv.DictReader(lines)] == [{"id": "7"}]
+
+
+def test_a_delivered_file_is_never_hidden_by_an_edition(spark, tmp_path):
+    export = ExportFolder(spark, str(tmp_path))
+    export.write({"customers": spark.range(3)})
+    (tmp_path / "customers.csv").write_text("id\n9\n")
+    for use in (export.exports, lambda: export.write({"customers": spark.range(1)})):
+        with pytest.raises(ValueError, match="both editions and the files"):
+            use()
+
 
 def test_defaults_fill_absent_columns_but_not_empty_cells(spark):
     names = [name for name in REQUESTS.columns if name != "amount"]

@@ -105,6 +105,26 @@ def test_a_strict_load_refuses_any_single_violation(spark, warehouse, old_releas
     assert warehouse.current() == old_release
 
 
+def test_malformed_records_are_set_aside_or_refuse_a_strict_load(
+    spark, warehouse, old_release, tmp_path, sample_load
+):
+    source = write_sample_export(
+        tmp_path / "export",
+        suppliers=FILES["suppliers"] + "FR0009,Rossi, Figli,Tools,Lazio\n",
+        requests=FILES["requests"].replace("RQ0002,", '"never closed\nRQ0002,'),
+    )
+    with pytest.raises(LoadRefused, match="malformed records: {'suppliers': 1, 'requests': 1}"):
+        rebuild_from_csv(spark, source, warehouse.location, strict=True)
+    assert warehouse.current() == old_release
+
+    report = rebuild_from_csv(spark, source, warehouse.location)
+    assert contents(report.release) == contents(sample_load.release)
+    assert astuple(report.files["requests"]) == (12, 1, 0, 0)
+    assert bag(report.release.table("malformed_suppliers")) == bag(
+        [("suppliers.csv", "surplus_fields", "FR0009,Rossi, Figli,Tools,Lazio")]
+    )
+
+
 def test_a_rebuild_can_stop_anywhere_and_be_run_again(
     spark, warehouse, old_release, tmp_path, sample_load
 ):

@@ -35,9 +35,12 @@ def test_changes_show_only_once_published_and_old_releases_stay(spark, warehouse
     assert bag(warehouse.release(1).table("t")) == bag([(1, "2026-01")])
 
 
-def test_an_abandoned_draft_leaves_no_rows(spark, warehouse):
+def test_an_abandoned_draft_leaves_no_rows_and_its_folders_are_listed(spark, warehouse):
     warehouse.draft().replace("t", frame(spark, [(9, "2026-01")], SCHEMA), "month")
+    (abandoned,) = warehouse.unpublished_folders()
     assert bag(publish(warehouse, [(1, "2026-01")]).table("t")) == bag([(1, "2026-01")])
+    assert warehouse.unpublished_folders() == [abandoned]
+    assert spark.read.parquet(abandoned).first().id == 9
 
 
 def test_the_slower_of_two_writers_is_refused(warehouse):
