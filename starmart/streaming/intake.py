@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, request_day
+from starmart.functions.dates import request_day
 from starmart.functions.text import trim_cell
 from starmart.operators import cleaning
+from starmart.operators.star import with_date_columns
 from starmart.operators.validation import is_accepted, value_faults, with_reasons
 from starmart.plans.loading.layout import quarantine_of
 from starmart.schema import REQUESTS
-from starmart.sources.warehouse import Draft, Warehouse
+from starmart.sources.warehouse import Draft, Release, Warehouse
 from starmart.streaming.sinks import KeyedTable, StreamJob, cached, into_warehouse
 
 STAGED_REQUESTS = "staged_requests"
@@ -23,18 +24,26 @@ def stage_requests(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Clean the records, and append each distinct one to the staging table or its quarantine.
 
     A copy is dropped however late it comes, so the stream's state holds every distinct record.
+    The staging table is partitioned by month, and its small appends are merged as they pile up.
     """
 
     def store(draft: Draft, batch: DataFrame) -> None:
         with cached(with_reasons(batch, value_faults(REQUESTS))) as labelled:
             good = labelled.where(is_accepted()).select(*REQUESTS.columns)
-            draft.append(STAGED_REQUESTS, good.withColumn("date_key", date_key(request_day())))
+            draft.append(STAGED_REQUESTS, with_date_columns(good), partition_by="month")
             draft.append(quarantine_of(STAGED_REQUESTS), labelled.where(~is_accepted()))
+        for name in (STAGED_REQUESTS, quarantine_of(STAGED_REQUESTS)):
+            draft.merge_appends(name)
 
     records = _first_arrivals(cleaning.parse(raw, REQUESTS))
     return into_warehouse(records, warehouse, STAGED_REQUESTS, store, "update")
 
 
+def staged_requests(release: Release) -> DataFrame:
+    """The typed records with their ``date_key``, as of a release of ``stage_requests``."""
+    return release.table(STAGED_REQUESTS).drop("month")
+
+
 def monitor_quality(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep counts of each kind of defect per request day; a null day holds the undated records."""
     as_sent = {"sent_status": trim_cell(F.col("status")), "sent_amount": F.col("amount")}

@@ -1,9 +1,12 @@
 """Reports kept current from a stream of typed requests and static dimensions.
 
-Sums and counts live in Spark's streaming state. Who has come back cannot be a streaming aggregate,
-so those jobs look each batch's customers up in what earlier batches have stored.
+Each job sums up a batch by itself and appends the outcome to a keyed table, so a batch costs what
+it holds and not what came before it. The streams have no state of their own, which lets adaptive
+execution split a hot key in their joins.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,32 +19,52 @@ from starmart.plans.reporting.suppliers import top_earners
 from starmart.schema import CANCELLED, LATE
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Release, Warehouse
-from starmart.streaming.joins import join_dimension
 from starmart.streaming.sinks import KeyedTable, StreamJob, cached, into_warehouse
 
-HOURLY_DEMAND = KeyedTable("hourly_demand", ("zone", "hour_start"))
-FIRST_REQUESTS = KeyedTable("first_requests", ("customer_id",))
-TOP_SUPPLIERS = "top_suppliers"
-MONTHLY_TOTALS = "monthly_totals"
-MONTHLY_VISITORS = KeyedTable("monthly_visitors", ("month", "zone", "customer_id"), "month")
+ZONE_BUCKETS = 64
 
 _SLICE = ("month", "zone")
 
 
+def _added_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*indicators.summed(*(n for n in rows.columns if n not in key)))
+
+
+def _first_two_of_all(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let the first two requests of each batch compete; the first carries its batch's count."""
+    shape = "struct<request_id: string, requested_at: timestamp_ntz, requests: bigint>"
+    first = F.struct("first_request_id", "first_at", "requests").cast(shape)
+    second = F.struct("second_request_id", "returned_at", F.lit(0)).cast(shape)
+    return _first_two(stored.select(*key, F.inline(F.array(first, second))).dropna())
+
+
+HOURLY_DEMAND = KeyedTable("hourly_demand", ("zone", "hour_start"), combine=_added_up)
+FIRST_REQUESTS = KeyedTable("first_requests", ("customer_id",), combine=_first_two_of_all)
+EARNINGS = KeyedTable("earnings", ("bucket", "zone", "supplier_name"), "bucket", _added_up)
+TOP_SUPPLIERS = "top_suppliers"
+MONTHLY_TOTALS = "monthly_totals"
+MONTHLY_VISITORS = KeyedTable("monthly_visitors", (*_SLICE, "customer_id"), "month")
+
+
 def track_hourly_demand(
     requests: DataFrame, operators: DataFrame, warehouse: Warehouse
 ) -> StreamJob:
     """Keep requests, cancellations and overruns per zone and clock hour in ``HOURLY_DEMAND``."""
-    counts = (
-        join_dimension(requests, operators, "operator_id")
-        .groupBy("zone", hour_start(F.col("requested_at")).alias("hour_start"))
-        .agg(
-            request_count(),
-            F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
-            F.count_if(F.col("status") == LATE).alias("late"),
+
+    def store(draft: Draft, batch: DataFrame) -> None:
+        counts = (
+            batch.join(operators, "operator_id")
+            .groupBy("zone", hour_start(F.col("requested_at")).alias("hour_start"))
+            .agg(
+                request_count(),
+                F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
+                F.count_if(F.col("status") == LATE).alias("late"),
+            )
         )
-    )
-    return into_warehouse(counts, warehouse, HOURLY_DEMAND.name, HOURLY_DEMAND.update, "update")
+        HOURLY_DEMAND.update(draft, counts)
+
+    needed = requests.select("operator_id", "requested_at", "status")
+    return into_warehouse(needed, warehouse, HOURLY_DEMAND.name, store)
 
 
 def track_top_suppliers(
@@ -49,18 +72,31 @@ def track_top_suppliers(
 ) -> StreamJob:
     """Keep each zone's five best-earning supplier names in ``TOP_SUPPLIERS``.
 
-    A refund can push a name out of the top, so the state holds every supplier's revenue. Names are
-    joined to these sums and not to the requests, which keeps a hot supplier out of the join.
+    A refund can push a name out of the top, so ``EARNINGS`` holds every name's revenue. It is
+    partitioned by a hash of the zone, and a batch reads and ranks only the zones that it touches.
     """
 
-    def store(draft: Draft, earnings: DataFrame) -> None:
-        named = earnings.join(suppliers.drop("zone"), "supplier_id")
-        by_name = named.groupBy("zone", "supplier_name").agg(*indicators.summed("revenue"))
-        draft.replace(TOP_SUPPLIERS, top_earners(by_name, "zone"))
+    def store(draft: Draft, batch: DataFrame) -> None:
+        gains = materialize(
+            batch.join(operators, "operator_id")
+            .groupBy("zone", "supplier_id")
+            .agg(revenue())
+            .join(suppliers.drop("zone"), "supplier_id")
+            .withColumn("bucket", F.pmod(F.xxhash64("zone"), F.lit(ZONE_BUCKETS)))
+            .groupBy(*EARNINGS.key)
+            .agg(*indicators.summed("revenue")),
+            "gains",
+        )
+        EARNINGS.update(draft, gains)
+        touched = gains.select("bucket", "zone").distinct()
+        ranking = top_earners(EARNINGS.read(draft, touched), "zone")
+        if TOP_SUPPLIERS in draft:
+            untouched = draft.table(TOP_SUPPLIERS).join(touched, "zone", "left_anti")
+            ranking = ranking.unionByName(untouched)
+        draft.replace(TOP_SUPPLIERS, ranking)
 
-    served = join_dimension(requests.where(is_served()), operators, "operator_id")
-    earnings = served.groupBy("zone", "supplier_id").agg(revenue())
-    return into_warehouse(earnings, warehouse, TOP_SUPPLIERS, store, "complete")
+    served = requests.where(is_served()).select("operator_id", "supplier_id", "amount", "status")
+    return into_warehouse(served, warehouse, TOP_SUPPLIERS, store)
 
 
 def track_monthly_indicators(
@@ -111,23 +147,10 @@ def _add_to_monthly_totals(draft: Draft, view: DataFrame) -> None:
 
 
 def _update_first_requests(draft: Draft, batch: DataFrame) -> None:
-    """Let the batch's requests compete with the two that are stored for their customers."""
-    candidates = batch.withColumn("requests", F.lit(1).cast("bigint"))
-    if FIRST_REQUESTS.name in draft:
-        stored = FIRST_REQUESTS.read(draft, batch.select("customer_id").distinct())
-        candidates = candidates.unionByName(_as_candidates(stored))
-    with cached(candidates):
+    with cached(batch.withColumn("requests", F.lit(1).cast("bigint"))) as candidates:
         FIRST_REQUESTS.update(draft, _first_two(candidates))
 
 
-def _as_candidates(stored: DataFrame) -> DataFrame:
-    """A customer's stored requests as rows again, the first with the count of all so far."""
-    shape = "struct<request_id: string, requested_at: timestamp_ntz, requests: bigint>"
-    first = F.struct("first_request_id", "first_at", "requests").cast(shape)
-    second = F.struct("second_request_id", "returned_at", F.lit(0)).cast(shape)
-    return stored.select("customer_id", F.inline(F.array(first, second))).dropna()
-
-
 def _first_two(candidates: DataFrame) -> DataFrame:
     def of_place(place: int, column: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(column)))

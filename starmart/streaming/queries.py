@@ -12,21 +12,21 @@ from starmart.streaming.feeds import replay
 def stream_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, well-formed records of the request export, staged as they arrive."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    intake.stage_requests(replay(data.export(REQUESTS)), warehouse).catch_up()
-    return warehouse.current().table(intake.STAGED_REQUESTS)
+    intake.stage_requests(_exported(data), warehouse).catch_up()
+    return intake.staged_requests(warehouse.current())
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of defects in the request export, per request day."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    intake.monitor_quality(replay(data.export(REQUESTS)), warehouse).catch_up()
+    intake.monitor_quality(_exported(data), warehouse).catch_up()
     return intake.DAILY_DEFECTS.read(warehouse.current())
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four indicators per month and zone, updated after every batch."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    sources = replay(data.table("requests")), data.table("suppliers"), data.table("operators")
+    sources = _stored(data), data.table("suppliers"), data.table("operators")
     live_reports.track_monthly_indicators(*sources, warehouse).catch_up()
     return live_reports.monthly_indicators(warehouse.current())
 
@@ -34,7 +34,7 @@ def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, cancellations and overruns per zone and clock hour, corrected for late rows."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    sources = replay(data.table("requests")), data.table("operators")
+    sources = _stored(data), data.table("operators")
     live_reports.track_hourly_demand(*sources, warehouse).catch_up()
     return live_reports.HOURLY_DEMAND.read(warehouse.current())
 
@@ -42,7 +42,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's five best-earning supplier names, ranked again after every batch."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    sources = replay(data.table("requests")), data.table("suppliers"), data.table("operators")
+    sources = _stored(data), data.table("suppliers"), data.table("operators")
     live_reports.track_top_suppliers(*sources, warehouse).catch_up()
     return warehouse.current().table(live_reports.TOP_SUPPLIERS)
 
@@ -50,5 +50,13 @@ def stream_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request with which each customer came back, by request time and not by arrival."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    live_reports.track_returning_customers(replay(data.table("requests")), warehouse).catch_up()
+    live_reports.track_returning_customers(_stored(data), warehouse).catch_up()
     return live_reports.returning_customers(warehouse.current())
+
+
+def _exported(data: DataFolder) -> DataFrame:
+    return replay(data.export(REQUESTS), stored_in=data.path_of("raw_requests"))
+
+
+def _stored(data: DataFolder) -> DataFrame:
+    return replay(data.table("requests"), stored_in=data.path_of("fact_requests"))

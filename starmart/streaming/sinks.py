@@ -1,7 +1,7 @@
 """Writing a stream into the warehouse exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -90,31 +90,38 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class KeyedTable:
     """A warehouse table whose rows are updated by key.
 
-    An update only appends the changed rows, so it costs no more than its batch; reading picks each
-    key's latest row. After ``max_updates`` of them the table is written out afresh.
+    An update only appends its rows, so it costs what its batch costs. A key's rows are combined
+    when they are read, and when the newest appends are merged.
+
+    Attributes:
+        combine: Reduces stored rows to one per key. By default a key's latest row wins.
     """
 
     name: str
     key: tuple[str, ...]
     partition_by: str | None = None
-    max_updates: int = 32
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
     def read(self, release: Release, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of ``keys``, for which other partitions are not read."""
+        """The current rows, or only those of ``keys``, for which other partitions are not read.
+
+        ``keys`` may leave out key columns other than the partition's.
+        """
         versions = release.table_with_origin(self.name)
         if keys is not None:
             if self.partition_by:
                 wanted = collect_lookup(keys.select(self.partition_by).distinct())
                 versions = versions.where(F.col(self.partition_by).isin([row[0] for row in wanted]))
-            versions = versions.join(keys, list(self.key), "left_semi")
-        latest = first_per_group(versions, self.key, [F.desc("written_in")], 1)
-        return latest.drop("written_in", "place")
+            versions = versions.join(keys, [n for n in self.key if n in keys.columns], "left_semi")
+        return self._combined(versions)
 
     def update(self, draft: Draft, rows: DataFrame) -> None:
-        """Let ``rows`` replace the stored rows with the same keys."""
-        if self.name not in draft:
-            draft.replace(self.name, rows, self.partition_by)
-            return
-        draft.append(self.name, rows)
-        if draft.tables[self.name].writes > self.max_updates:
-            draft.replace(self.name, self.read(draft), self.partition_by)
+        """Let ``rows``, at most one per key, be combined with the stored ones."""
+        draft.append(self.name, rows, self.partition_by)
+        draft.merge_appends(self.name, self._combined)
+
+    def _combined(self, versions: DataFrame) -> DataFrame:
+        if self.combine:
+            return self.combine(versions.drop("written_in"), self.key)
+        latest = first_per_group(versions, self.key, [F.desc("written_in")], 1)
+        return latest.drop("written_in", "place")
