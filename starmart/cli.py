@@ -13,7 +13,7 @@ from starmart.plans.incremental.whole_export import merge_export
 from starmart.plans.loading.rebuild import LoadRefused, rebuild_from_csv
 from starmart.plans.reporting import precomputed
 from starmart.plans.reporting.adhoc import run_sql
-from starmart.plans.reporting.dashboard import in_display_order, panels
+from starmart.plans.reporting.dashboard import ALL_LABELS, in_display_order, panels
 from starmart.plans.synthetic.dataset import Recipe, write_dataset
 from starmart.plans.synthetic.dimensions import Period
 from starmart.plans.synthetic.example_lookups import ExampleLookups
@@ -36,12 +36,14 @@ def generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild a warehouse from a CSV export."""
-    rebuild_from_csv(spark, options.export, options.warehouse, strict=options.strict)
+    settings = {"strict": options.strict, "null_tokens": options.null}
+    rebuild_from_csv(spark, options.export, options.warehouse, **settings)
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the new, late and corrected rows of a CSV export into a warehouse."""
-    merge_export(Warehouse(spark, options.warehouse), ExportFolder(spark, options.export).exports())
+    exports = ExportFolder(spark, options.export, options.null).exports()
+    merge_export(Warehouse(spark, options.warehouse), exports)
 
 
 def precompute(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -52,11 +54,16 @@ def precompute(spark: SparkSession, options: argparse.Namespace) -> None:
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the dashboard of a warehouse for one choice of the filters."""
     release = Warehouse(spark, options.warehouse).current()
-    selection = Selection(*(getattr(options, name) for name in SLICE_COLUMNS))
+    selection = Selection(*(filter_value(name, getattr(options, name)) for name in SLICE_COLUMNS))
     compute = precomputed.stored_panels if precomputed.is_up_to_date(release) else panels
     in_display_order(compute(release, selection)).show(options.rows, truncate=False)
 
 
+def filter_value(name: str, choice: str) -> str | None:
+    """What a choice selects: everything for the "all" label, unless ``=`` marks it as a value."""
+    return None if choice == ALL_LABELS[name] else choice.removeprefix("=")
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the answer to a SQL query over a warehouse."""
     answer = run_sql(Warehouse(spark, options.warehouse).current(), options.statement)
@@ -93,12 +100,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading = add_command(load, "export", "warehouse")
     loading.add_argument("--strict", action="store_true", help="refuse to load if any row is bad")
-    add_command(merge, "export", "warehouse")
+    for reading in (loading, add_command(merge, "export", "warehouse")):
+        reading.add_argument("--null", action="append", default=[], help="a value to read as null")
     add_command(precompute, "warehouse")
 
     showing = add_command(dashboard, "warehouse")
-    for name in SLICE_COLUMNS:
-        showing.add_argument(f"--{name.replace('_', '-')}")
+    for name, label in ALL_LABELS.items():
+        hint = f"{label} for all; write ={label} for a value of that name"
+        showing.add_argument(f"--{name.replace('_', '-')}", default=label, help=hint)
 
     add_command(sql, "warehouse", "statement")
 

@@ -1,5 +1,6 @@
 """Calendar attributes and arithmetic on wall-clock times."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,6 +26,15 @@ def is_before(day: date) -> Column:
     return F.col("requested_at") < day_literal(day).cast("timestamp_ntz")
 
 
+def is_in_month(month: str) -> Column:
+    """Whether a request is for the month ``yyyy-MM``, by two bounds that reach the scan."""
+    if not re.fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", month):
+        return F.lit(False)
+    first = F.lit(f"{month}-01").cast("date")
+    start, end = (day.cast("timestamp_ntz") for day in (first, F.add_months(first, 1)))
+    return (F.col("requested_at") >= start) & (F.col("requested_at") < end)
+
+
 def date_key(day: Column) -> Column:
     """The day as the number ``yyyyMMdd``."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

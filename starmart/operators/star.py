@@ -32,7 +32,15 @@ class Selection:
     service_category: str | None = None
 
     def matches(self) -> Column:
-        """Whether a row of the analysis view belongs to the selection."""
+        """Whether a row of the analysis view belongs to the selection.
+
+        A month prunes partitions where it is stored, and else the fact's row groups by their times.
+        """
+        in_month = F.lit(True) if self.month is None else dates.is_in_month(self.month)
+        return self.matches_slice() & in_month
+
+    def matches_slice(self) -> Column:
+        """The same for a row of totals, which has the slice columns but no time."""
         tests = (F.col(name) == value for name, value in asdict(self).items() if value is not None)
         return reduce(operator.and_, tests, F.lit(True))
 

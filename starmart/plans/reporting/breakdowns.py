@@ -12,8 +12,9 @@ from starmart.schema import CANCELLED, COMPLETED, LATE
 
 
 def requests_by(view: DataFrame, key: Column | str) -> DataFrame:
-    """The number of ``requests`` for each value of ``key``."""
-    return view.groupBy(key).agg(request_count())
+    """The number of ``requests`` for each value of ``key``, in the order of these values."""
+    counts = view.groupBy(key).agg(request_count())
+    return counts.orderBy(counts[0])
 
 
 def with_percentage(counts: DataFrame) -> DataFrame:

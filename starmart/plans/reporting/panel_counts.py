@@ -1,6 +1,6 @@
 """The dashboard panels that count requests, as ``requests`` by ``panel`` and ``label``.
 
-One aggregation by slice, period and hour is spread over all of the panels, so the requests are read
+One aggregation by slice, day and hour is spread over all of the panels, so the requests are read
 only once.
 """
 
@@ -13,19 +13,12 @@ from starmart.operators.star import SLICE_COLUMNS, by_every_slice
 from starmart.schema import STATUSES
 
 
-def counts_of(rows: DataFrame, *, by_day: bool) -> DataFrame:
-    """The trend, zone, category, hour and status panels of some rows, with labels repeated."""
-    labels = {"trend": "period", "zone": "zone", "category": "service_category", "hour": "hour"}
-    return _per_hour(rows, request_day() if by_day else F.col("month")).select(_entries(labels))
-
-
 def counts_per_slice(view: DataFrame) -> DataFrame:
     """The trend, hour and status panels of every selection; a null slice column means all."""
-    labels = {"day": "period", "month": "month", "hour": "hour"}
     requests = F.sum("requests").alias("requests")
     finest = (
-        _per_hour(view, request_day())
-        .select(*SLICE_COLUMNS, _entries(labels))
+        _per_hour(view)
+        .select(*SLICE_COLUMNS, _entries("day", "month", "hour"))
         .groupBy(*SLICE_COLUMNS, "panel", "label")
         .agg(requests)
     )
@@ -38,19 +31,20 @@ def counts_per_slice(view: DataFrame) -> DataFrame:
     )
 
 
-def _per_hour(rows: DataFrame, period: Column) -> DataFrame:
-    """Requests per finest slice, ``period`` and ``hour`` of the day, in all and by status."""
+def _per_hour(rows: DataFrame) -> DataFrame:
+    """Requests per finest slice, ``day`` and ``hour`` of the day, in all and by status."""
     by_status = F.array(*(F.count_if(F.col("status") == status) for status in STATUSES))
     return (
-        rows.groupBy(*SLICE_COLUMNS, period.alias("period"), F.hour("requested_at").alias("hour"))
+        rows.withColumns({"day": request_day(), "hour": F.hour("requested_at")})
+        .groupBy(*SLICE_COLUMNS, "day", "hour")
         .agg(request_count(), by_status.alias("by_status"))
-        .withColumns({"period": F.col("period").cast("string"), "hour": hour_label(F.col("hour"))})
+        .withColumns({"day": F.col("day").cast("string"), "hour": hour_label(F.col("hour"))})
     )
 
 
-def _entries(labels: dict[str, str]) -> Column:
-    """Spread a row of ``_per_hour`` over the statuses, and over each panel by its label column."""
-    entries = [(panel, F.col(column), F.col("requests")) for panel, column in labels.items()]
+def _entries(*panels: str) -> Column:
+    """Spread a row of ``_per_hour`` over the statuses, and over each panel named after a column."""
+    entries = [(panel, F.col(panel), F.col("requests")) for panel in panels]
     for index, status in enumerate(STATUSES):
         entries.append(("status", F.lit(status), F.col("by_status")[index]))
     structs = (

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection
-from starmart.plans.reporting.dashboard import assemble, shown_view
+from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection, view_of
+from starmart.plans.reporting.dashboard import assemble
 from starmart.plans.reporting.indicators import INDICATORS, fact_indicators, indicator_cube
 from starmart.plans.reporting.panel_counts import counts_per_slice
 from starmart.plans.reporting.suppliers import top_earners_per_slice
@@ -45,7 +45,8 @@ def publish_panels(warehouse: Warehouse, source: Tables | None = None) -> Releas
     """Store all that ``stored_panels`` needs, from ``source`` or else the warehouse itself."""
     draft = warehouse.draft()
     source = draft if source is None else source
-    view = materialize(shown_view(source), "view")
+    shown = ("customer_id", "supplier_name", "requested_at", "amount", "duration_min", "status")
+    view = materialize(view_of(source).select(*SLICE_COLUMNS, *shown), "view")
     tables = {
         FACT_INDICATORS: fact_indicators(source.table("requests")),
         SLICE_INDICATORS: _clustered(indicator_cube(view)),
@@ -82,7 +83,7 @@ def stored_panels(release: Release, selection: Selection = EVERYTHING) -> DataFr
 def _breakdown(cube: DataFrame, selection: Selection, column: str, panel: str) -> DataFrame:
     """A selection's requests by ``column``: the slices that narrow it to one value of that."""
     others = {name: value for name, value in asdict(selection).items() if name != column}
-    narrower = cube.where(_is_slice(others) & F.isnotnull(column) & selection.matches())
+    narrower = cube.where(_is_slice(others) & F.isnotnull(column) & selection.matches_slice())
     return narrower.select(F.lit(panel).alias("panel"), F.col(column).alias("label"), "requests")
 
 

@@ -2,7 +2,7 @@
 
 import re
 
-from starmart.cli import main
+from starmart.cli import filter_value, main
 from tests.sample_export import FILES, write_sample_export
 
 
@@ -12,7 +12,7 @@ def test_generate_load_merge_and_report(spark, tmp_path, capsys):
     assert main(["load", write_sample_export(tmp_path / "old"), warehouse, "--strict"]) == 0
 
     def requests_shown() -> str:
-        assert main(["dashboard", warehouse, "--month", "2026-01"]) == 0
+        assert main(["dashboard", warehouse, "--month", "2026-01", "--zone", "Tutte"]) == 0
         return re.search(r"\|kpi +\|requests +\|(\d+)", capsys.readouterr().out)[1]
 
     assert main(["precompute", warehouse]) == 0
@@ -29,6 +29,11 @@ def test_a_refused_load_fails_the_command(spark, tmp_path, caplog):
     assert "'operators': 1" in caplog.text
 
 
+def test_an_all_label_turns_its_filter_off_unless_it_is_marked_as_a_value():
+    choices = ("Tutte", "=Tutte", "Tutti", "==")
+    assert [filter_value("zone", choice) for choice in choices] == [None, "Tutte", "Tutti", "="]
+
+
 def test_a_query_can_be_saved(spark, folders, tmp_path):
     output = str(tmp_path / "top")
     assert main(["query", "top_suppliers", folders["small"], "--output", output]) == 0

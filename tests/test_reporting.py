@@ -11,14 +11,15 @@ import pytest
 from pyspark.errors import ParseException
 
 from starmart.operators.star import EVERYTHING, Selection, view_of
+from starmart.plans.reporting import dashboard as panel_jobs
 from starmart.plans.reporting import queries
 from starmart.plans.reporting.adhoc import run_sql, sql_value
-from starmart.plans.reporting.dashboard import Dashboard, panels
+from starmart.plans.reporting.dashboard import Dashboard, panels, selection_of
 from starmart.plans.reporting.indicators import indicators_for, reconcile
 from starmart.plans.reporting.precomputed import is_up_to_date, publish_panels, stored_panels
 from starmart.session import run_together
 from starmart.sources.tables import DataFolder
-from tests.support import bag, physical_plan, tuples
+from tests.support import bag, physical_plan, request, tuples, write_folder
 
 EXPECTED_INDICATORS = {
     EVERYTHING: (6, Decimal("320.25"), Decimal("101.67"), 50),
@@ -77,6 +78,8 @@ def test_a_dashboard_serves_one_state_until_it_is_reloaded(spark, sample_load, f
 
         drilldown = dashboard.panels(Selection(month="2026-02"))
         assert "Join" not in physical_plan(drilldown)
+        assert physical_plan(drilldown).count("PartitionFilters: []") == 1
+        assert "PartitionFilters: [isnotnull(month" in physical_plan(drilldown)
         first_files = [Path(urlparse(file).path) for file in drilldown.inputFiles()]
         february = by_panel(drilldown)
         assert february["global"] == overview["global"]
@@ -100,6 +103,45 @@ def test_filters_reach_the_scans(sample_load, configure):
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
+@pytest.mark.parametrize(
+    "query", [queries.slice_requests, queries.daily_drilldown, queries.dashboard_month_drilldown]
+)
+def test_a_month_bounds_the_scan_of_a_fact_without_partitions(
+    spark, tmp_path, configure, monkeypatch, query
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(panel_jobs, "materialize", lambda rows, label: rows)
+    plan = physical_plan(query(spark, write_folder(tmp_path)))
+    assert "GreaterThanOrEqual(requested_at,2025-05-01T00:00)" in plan
+    assert "LessThan(requested_at,2025-06-01T00:00)" in plan
+
+
+def test_a_month_has_exactly_its_own_minutes_and_a_malformed_one_has_none(spark, tmp_path):
+    times = ["2025-11-30 23:59", "2025-12-01 00:00", "2025-12-31 23:59", "2026-01-01 00:00"]
+    folder = write_folder(
+        tmp_path,
+        fact_requests=[request(number, at=time) for number, time in enumerate(times)],
+        dim_suppliers=[("FR1", "Alfa", "Tools", "Z")],
+        dim_operators=[("OP1", "Z", "Care")],
+    )
+    months = ("2025-12", "2025-13", "2025-1", "2025-12-01", "2025-12\n", "", "0000-01", "9999-12")
+    slices = (queries.slice_requests(spark, folder, selection=Selection(month=m)) for m in months)
+    assert [rows.count() for rows in slices] == [2, 0, 0, 0, 0, 0, 0, 0]
+
+
+def test_the_first_choice_turns_a_filter_off_even_beside_a_zone_of_its_name(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        fact_requests=[request(1), request(2, operator="OP2")],
+        dim_suppliers=[("FR1", "Alfa", "Tools", "Z")],
+        dim_operators=[("OP1", "Tutte", "Care"), ("OP2", "Umbria", "Care")],
+    )
+    offered = queries.filter_options(spark, folder).collect()
+    everything, narrow = (selection_of(row for row in offered if row.place == n) for n in (0, 1))
+    assert (everything, narrow) == (EVERYTHING, Selection("Tutte", "2025-05", "Care"))
+    assert queries.slice_requests(spark, folder, selection=narrow).count() == 1
+
+
 def test_reports_read_only_the_columns_they_need(spark, folders, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(queries.requests_by_zone(spark, folders["small"]))
