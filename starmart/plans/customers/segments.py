@@ -17,7 +17,7 @@ from starmart.sources.scratch import materialize
 Point = tuple[float, ...]
 
 SEGMENTS = 5
-MAX_STEPS = 100
+MAX_STEPS = 1_000
 # The search ends once a further step would move no more than this part of the customers.
 SETTLED_SHARE = 0.02
 
@@ -26,7 +26,11 @@ _AXES = tuple(f"{name}_score" for name in _FEATURES)
 
 
 def segment_customers(requests: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Per requesting customer: ``requests``, ``idle_days``, ``revenue`` and the ``segment``."""
+    """Per requesting customer: ``requests``, ``idle_days``, ``revenue`` and the ``segment``.
+
+    Raises:
+        RuntimeError: The search has not settled after ``MAX_STEPS``.
+    """
     customers, count = _scored_customers(requests)
     segment = _closest(_find_centres(customers, count, segments)).segment if count else F.lit(0)
     return customers.select("customer_id", *_FEATURES, segment.alias("segment"))
@@ -69,7 +73,7 @@ def _find_centres(customers: DataFrame, count: int, segments: int) -> list[Point
         restart = _farthest(customers, means) if len(means) < segments else []
         previous = centres if len(means) == len(centres) and not restart else None
         centres = means + restart
-    return centres
+    raise RuntimeError(f"The segments have not settled after {MAX_STEPS} steps")
 
 
 def _step(customers: DataFrame, segment: Column, moves: Column) -> tuple[list[Point], int]:

@@ -18,7 +18,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_returning_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's percentage of returning customers, from a panel of its customers."""
-    return summaries.returning_rate(view_of(DataFolder(spark, data_dir)))
+    return summaries.returning_rate(DataFolder(spark, data_dir))
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

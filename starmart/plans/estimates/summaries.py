@@ -7,9 +7,10 @@ from starmart.functions.draws import Dice
 from starmart.functions.measures import request_count, served_duration
 from starmart.functions.sketches import distinct_sketch
 from starmart.operators.frames import stack
-from starmart.operators.star import SLICE_COLUMNS, by_every_slice
+from starmart.operators.star import SLICE_COLUMNS, by_every_slice, view_of
 from starmart.schema import DIMENSIONS
 from starmart.sources.scratch import materialize
+from starmart.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -18,6 +19,8 @@ QUANTILE_ACCURACY = 2_000
 TRACKED_IDS = 10_000
 # A panel of this many customers gives a standard error of at most 0.32 percentage points.
 PANEL_SIZE = 25_000
+# The tasks' sketches are merged in this many groups before the groups are merged.
+SKETCH_GROUPS = 512
 
 
 def customer_sketches(view: DataFrame) -> DataFrame:
@@ -34,23 +37,31 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def returning_rate(view: DataFrame, panel_size: int = PANEL_SIZE) -> DataFrame:
+def returning_rate(tables: Tables, panel_size: int = PANEL_SIZE) -> DataFrame:
     """Per zone, and with a null zone overall: exact requests and the estimated ``returning_pct``.
 
     Each zone follows a panel of about ``panel_size`` customers, picked by a hash of their id, with
     all of their requests. Sampling requests instead would miss returns. A zone with fewer
-    customers follows them all, and its figure is exact.
+    customers follows them all, and its figure is exact. A first pass sizes the zones; the second
+    drops the other customers' requests as soon as their operator tells their zone.
     """
-    scope = F.explode(F.array("zone", F.lit(None))).alias("zone")
-    visits = view.select(scope, "customer_id")
-    customers = F.approx_count_distinct("customer_id").alias("customers")
-    zones = materialize(visits.groupBy("zone").agg(request_count(), customers), "zone-sizes")
-
-    lot = Dice("customer_id").below("panel", F.greatest("customers", F.lit(1)))
+    sketch = distinct_sketch(F.col("customer_id")).alias("sketch")
+    zones = materialize(view_of(tables).groupBy("zone").agg(request_count(), sketch), "zone-sizes")
+    sizes = zones.select("zone", "requests", F.hll_sketch_estimate("sketch").alias("customers"))
+    overall = zones.agg(F.sum("requests"), F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    all_requests, all_customers = overall.first()
+
+    # One draw serves all panels, so the overall panel lies within those of the zones.
+    draw = Dice("customer_id").below("panel", 2**53) / 2**53
+    in_zone = F.struct("zone", "requests")
+    in_all = F.struct(F.lit(None).alias("zone"), F.lit(all_requests).alias("requests"))
+    panels = F.when(draw * all_customers < panel_size, F.array(in_zone, in_all))
     return (
-        visits.withColumnRenamed("zone", "visited")
-        .join(zones, F.col("visited").eqNullSafe(F.col("zone")))
-        .where(lot < panel_size)
+        tables.table("requests")
+        .join(materialize(tables.table("operators").join(sizes, "zone"), "staff"), "operator_id")
+        .where(draw * F.least("customers", F.lit(all_customers)) < panel_size)
+        .join(tables.table("suppliers").select("supplier_id"), "supplier_id")
+        .select("customer_id", F.inline(panels.otherwise(F.array(in_zone))))
         .groupBy("zone", "requests", "customer_id")
         .count()
         .groupBy("zone", "requests")
@@ -74,21 +85,23 @@ def duration_percentiles(view: DataFrame) -> DataFrame:
 def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """The customers, suppliers and operators with at least ``share`` of all requests.
 
-    One pass fills a frequent-items sketch per entity. Ids are listed from three quarters of the
+    One pass fills a frequent-items sketch per entity and task. These are merged in two levels, so
+    the last task gets at most ``SKETCH_GROUPS`` of them. Ids are listed from three quarters of the
     share on, so that the sketch's error cannot hide one that reaches it.
     """
     threshold = 0.75 * share
     candidates = int(2 / threshold)
     tracked = max(TRACKED_IDS, 40 * candidates)
-    sketches = {
-        spec.entity: [
-            F.count("*").alias("all_requests"),
-            F.expr(f"approx_top_k({spec.key}, {candidates}, {tracked})").alias("leaders"),
-        ]
-        for spec in DIMENSIONS
-    }
+    fill, merge, leaders = [request_count()], [F.sum("requests").alias("all_requests")], {}
+    for spec in DIMENSIONS:
+        fill.append(F.expr(f"approx_top_k_accumulate({spec.key}, {tracked})").alias(spec.key))
+        merge.append(F.expr(f"approx_top_k_combine({spec.key}, {tracked})").alias(spec.key))
+        estimate = F.expr(f"approx_top_k_estimate({spec.key}, {candidates})")
+        leaders[spec.entity] = [estimate.alias("leaders")]
+    grouped = requests.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
+    merged = grouped.agg(*fill).agg(*merge)
     return (
-        requests.select(stack("entity", sketches))
+        merged.select("all_requests", stack("entity", leaders))
         .select("entity", "all_requests", F.inline("leaders").alias("entity_id", "requests"))
         .where(F.col("requests") >= threshold * F.col("all_requests"))
         .drop("all_requests")

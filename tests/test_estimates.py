@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starmart.crosscheck import statement
 from starmart.plans.estimates import queries, summaries
 from starmart.plans.quality.queries import profile_raw_columns
-from starmart.schema import DIMENSIONS, EXPORTED_TABLES
-from tests.support import bag, frame, run_in_duckdb, runs, stored, tuples
+from starmart.schema import DIMENSIONS, EXPORTED_TABLES, OPERATORS, REQUESTS, SUPPLIERS
+from tests.support import bag, frame, physical_plan, request, run_in_duckdb, runs, stored, tuples
 
 
 @pytest.fixture
@@ -44,12 +44,17 @@ def test_returning_rate_is_exact_in_small_zones(result, exact_slices):
     }
 
 
-def test_returning_rate_of_a_zone_larger_than_its_panel(spark):
-    customers = (F.col("id") % 200_000).cast("string").alias("customer_id")
-    view = spark.range(300_000).select(F.lit("Z").alias("zone"), customers)
-    estimates = tuples(summaries.returning_rate(view))
+def test_returning_rate_of_a_zone_larger_than_its_panel(spark, warehouse):
+    draft = warehouse.draft()
+    draft.replace("suppliers", frame(spark, [("FR1", "Alfa", "Tools", "Z")], SUPPLIERS.schema))
+    draft.replace("operators", frame(spark, [("OP1", "Z", "Care")], OPERATORS.schema))
+    copies = frame(spark, [request(1)], REQUESTS.schema).crossJoin(spark.range(300_000))
+    requests = copies.withColumn("customer_id", (F.col("id") % 200_000).cast("string"))
+    draft.replace("requests", requests)
+    estimates = tuples(summaries.returning_rate(draft))
     assert [row[1:] for row in estimates] == [(300_000, pytest.approx(50, abs=1.5))] * 2
-    assert bag(summaries.returning_rate(view.repartition(3))) == bag(estimates)
+    draft.replace("requests", requests.repartition(3))
+    assert bag(summaries.returning_rate(draft)) == bag(estimates)
 
 
 @runs(queries.approx_duration_percentiles)
@@ -86,6 +91,7 @@ def test_heavy_hitters_among_more_ids_than_counters(spark):
         "hot": pytest.approx(30_000, abs=40),
         "": pytest.approx(1_000, abs=40),
     }
+    assert "Exchange hashpartitioning(group" in physical_plan(found)
 
 
 @runs(profile_raw_columns)

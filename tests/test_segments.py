@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starmart.plans.customers import segments
 from starmart.plans.customers.queries import customer_segments
 from tests.support import request, runs, stored, write_folder
 
@@ -45,3 +46,10 @@ def test_few_distinct_customers_among_many_equal_ones(spark, tmp_path, others):
     rows = [request(n, customer=f"CL{n}", amount=amount) for n, amount in enumerate(amounts)]
     folder = write_folder(tmp_path, fact_requests=rows)
     check_segments(folder, customer_segments(spark, folder).toArrow())
+
+
+def test_a_search_that_has_not_settled_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_STEPS", 1)
+    rows = [request(n, customer=f"CL{n}", amount=str(3**n)) for n in range(12)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        customer_segments(spark, write_folder(tmp_path, fact_requests=rows))
