@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.changes import UNCHANGED
 from starmart.operators.validation import CheckedExport, check_export
 from starmart.plans.incremental import dimensions, requests
+from starmart.plans.incremental.whole_export import merge_export, merge_outcome
 from starmart.plans.loading.layout import adopt, changes_of
 from starmart.schema import CUSTOMERS, OPERATORS, REQUESTS, SUPPLIERS, TableSpec
 from starmart.session import run_together
@@ -17,6 +18,13 @@ from starmart.sources.tables import DataFolder
 from starmart.sources.warehouse import Draft, Release
 
 
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all four exports into the stored star schema at once, and count what changed."""
+    data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    before = adopt(warehouse, data)
+    return merge_outcome(before, merge_export(warehouse, data.exports()))
+
+
 def append_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the export is appended, and appended again as a retry would do.
 

@@ -6,7 +6,7 @@ summary, these follow the fact in the same draft.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -123,13 +123,14 @@ def refresh_summary(draft: Draft, requests: DataFrame, export: CheckedExport) ->
     log.info("Refreshed the summary of %s", revision.months)
 
 
-def _update_derived_tables(draft: Draft, replaced_months: Iterable[str] = ()) -> None:
+def _update_derived_tables(draft: Draft, replaced_months: Sequence[str] = ()) -> None:
     """Let the calendar and the summary follow what this draft did to the fact."""
     fact = draft.table_with_origin(REQUESTS.name)
     written = fact.where(F.col("written_in") == draft.number)
     if CALENDAR.name in draft:
-        days = draft.table(CALENDAR.name).unionByName(calendar_of(written)).distinct()
-        draft.replace(CALENDAR.name, days)
+        is_replaced = month_label(F.col("calendar_date")).isin(*replaced_months)
+        days = draft.table(CALENDAR.name).where(~is_replaced).unionByName(calendar_of(written))
+        draft.replace(CALENDAR.name, days.distinct())
     if MONTHLY_SUMMARY in draft:
         months = sorted({*replaced_months, *_months(written)})
         summary = monthly_summary(fact.where(F.col("month").isin(months)))

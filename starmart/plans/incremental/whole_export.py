@@ -4,12 +4,16 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starmart.functions.measures import money_total
+from starmart.operators.frames import union_all
 from starmart.operators.validation import check_export
 from starmart.plans.incremental.dimensions import merge_dimension
 from starmart.plans.incremental.requests import merge_requests
-from starmart.plans.loading.layout import create_star_schema
-from starmart.schema import DIMENSIONS, REQUESTS, TableSpec
+from starmart.plans.loading.layout import create_star_schema, quarantine_of
+from starmart.plans.loading.rebuild import set_aside_malformed
+from starmart.schema import DIMENSIONS, REQUESTS, REVENUE, STAR_TABLES, TableSpec
 from starmart.session import run_together
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.warehouse import Release, Warehouse
@@ -20,6 +24,7 @@ def merge_export(warehouse: Warehouse, exports: Mapping[TableSpec, DataFrame]) -
     """Merge the dimensions and then the requests, into a warehouse that may still be empty.
 
     A request may name any customer, supplier or operator that is stored or comes with the export.
+    Rejected rows and malformed CSV records are set aside as in a rebuild.
     """
     draft = warehouse.draft()
     create_star_schema(draft)
@@ -30,4 +35,31 @@ def merge_export(warehouse: Warehouse, exports: Mapping[TableSpec, DataFrame]) -
     run_together(warehouse.spark, [partial(merge, spec) for spec in DIMENSIONS])
     parents = {spec: draft.table(spec.name) for spec in DIMENSIONS}
     merge_requests(draft, check_export(exports[REQUESTS], REQUESTS, parents))
+    set_aside_malformed(draft, exports)
     return draft.publish()
+
+
+def merge_outcome(before: Release, after: Release) -> DataFrame:
+    """Per table: how its rows differ between two releases, and what the later one holds."""
+    return union_all(_compared(before, after, spec) for spec in STAR_TABLES)
+
+
+def _compared(before: Release, after: Release, spec: TableSpec) -> DataFrame:
+    old, new = (
+        release.table(spec.name).select(spec.key, F.struct(*spec.columns).alias(side))
+        for release, side in ((before, "old"), (after, "new"))
+    )
+    rejected = F.lit(0)
+    if quarantine_of(spec.name) in after:
+        rejected = after.table(quarantine_of(spec.name)).agg(F.count("*")).scalar()
+    amount = money_total("new.amount") if spec is REQUESTS else F.lit(None).cast(REVENUE)
+    counts = old.join(new, spec.key, "full").agg(
+        F.lit(spec.name).alias("table_name"),
+        F.count_if(F.isnull("old")).alias("inserted_rows"),
+        F.count_if(F.col("old") != F.col("new")).alias("updated_rows"),
+        F.count_if(F.isnull("new")).alias("removed_rows"),
+        F.count("new").alias("stored_rows"),
+        amount.alias("amount_total"),
+    )
+    *changes, stored, total = counts.columns
+    return counts.select(*changes, rejected.cast("bigint").alias("rejected_rows"), stored, total)

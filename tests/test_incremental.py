@@ -7,12 +7,12 @@ import pytest
 
 from starmart.operators.validation import check_export
 from starmart.plans.incremental import dimensions, requests
-from starmart.plans.incremental.whole_export import merge_export
+from starmart.plans.incremental.whole_export import merge_export, merge_outcome
 from starmart.plans.loading.layout import adopt
 from starmart.schema import CALENDAR, CUSTOMERS, OPERATORS, REQUESTS, STAR_TABLES
 from starmart.sources.csv_files import ExportFolder
 from starmart.sources.tables import DataFolder
-from tests.sample_export import write_sample_export
+from tests.sample_export import FILES, write_sample_export
 from tests.support import bag, exported, frame, request, write_folder
 
 STORED = [
@@ -116,6 +116,23 @@ def test_merging_an_export_into_nothing_equals_a_rebuild(spark, warehouse, tmp_p
         assert bag(release.table(spec.name)) == bag(sample_load.release.table(spec.name))
 
 
+def test_a_day_that_loses_its_last_request_leaves_the_calendar(warehouse, start, export):
+    release, _ = publish(warehouse, requests.merge_requests, export)
+    days = sorted(row.date_key for row in release.table("calendar").collect())
+    assert days == [20250110, 20250310, 20250311, 20250410]
+
+
+def test_a_merge_sets_malformed_records_aside_until_they_are_corrected(spark, warehouse, tmp_path):
+    faulty = write_sample_export(tmp_path / "faulty", operators=FILES["operators"] + "a,b,c,d\n")
+    first = merge_export(warehouse, ExportFolder(spark, faulty).exports())
+    assert first.table("malformed_operators").first().record == "a,b,c,d"
+
+    sound = write_sample_export(tmp_path / "sound")
+    second = merge_export(warehouse, ExportFolder(spark, sound).exports())
+    assert "malformed_operators" not in second
+    assert {row[1:5] for row in merge_outcome(first, second).collect()} == {(0, 0, 0, 0)}
+
+
 def test_history_over_several_exports(spark, warehouse):
     january, february, march = (date(2026, month, 1) for month in (1, 2, 3))
     stored = [(name, "Lazio", "Care") for name in ("moves", "leaves", "garbled")]
