@@ -8,36 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.draws import DEFAULT_SEED
 from starmart.plans.synthetic import dimensions
 from starmart.plans.synthetic.defects import Defects, spoil
-from starmart.plans.synthetic.dimensions import Period
+from starmart.plans.synthetic.dimensions import NumberedCustomers, Period
+from starmart.plans.synthetic.profile import Profile
 from starmart.plans.synthetic.requests import make_requests
 from starmart.plans.synthetic.vocabulary import Vocabulary
 from starmart.schema import EXPORTED_TABLES, REQUESTS
 from starmart.session import run_together
-from starmart.sources.csv_files import ExportFolder
+from starmart.sources.csv_files import Edition, ExportFolder
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Tables
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The sizes, period, defects and seed that fix a generated data set."""
+    """The sizes, period, patterns, defects and seed that fix a generated data set."""
 
     customers: int = 500
     suppliers: int = 350
     operators: int = 500
     requests: int = 600
     period: Period = Period()
+    profile: Profile = Profile()
     defects: Defects = Defects()
     seed: int = DEFAULT_SEED
 
 
-def make_dimensions(spark: SparkSession, lookups: Tables, recipe: Recipe) -> list[DataFrame]:
-    """The recipe's customers, suppliers and operators.
-
-    Args:
-        lookups: Has the tables ``service_zones``, ``service_types`` and ``name_words``.
-    """
-    words = Vocabulary.from_lookups(lookups)
+def make_dimensions(spark: SparkSession, words: Vocabulary, recipe: Recipe) -> list[DataFrame]:
+    """The recipe's customers, suppliers and operators."""
     seed = recipe.seed
     jobs = [
         partial(dimensions.make_customers, spark, recipe.customers, words, recipe.period, seed),
@@ -48,13 +45,26 @@ def make_dimensions(spark: SparkSession, lookups: Tables, recipe: Recipe) -> lis
 
 
 @scratch_scope()
-def write_dataset(
-    spark: SparkSession, folder: str, lookups: Tables, recipe: Recipe
-) -> dict[str, int]:
-    """Replace the export in ``folder`` by four generated CSV tables, and count their records."""
-    parties = make_dimensions(spark, lookups, recipe)
-    service_types = lookups.table("service_types")
-    requests = make_requests(recipe.requests, *parties, service_types, recipe.period, recipe.seed)
+def write_dataset(spark: SparkSession, folder: str, lookups: Tables, recipe: Recipe) -> Edition:
+    """Replace the export in ``folder`` by four generated CSV tables.
+
+    Args:
+        lookups: Has the tables ``service_zones``, ``service_types`` and ``name_words``.
+    """
+    words = Vocabulary.from_lookups(lookups)
+    customers, *providers = parties = make_dimensions(spark, words, recipe)
+    # With this many suppliers and operators, every zone has one of each.
+    if words.services and 0 < len(words.zones) <= min(recipe.suppliers, recipe.operators):
+        customers = NumberedCustomers(recipe.customers, words, recipe.seed)
+    requests = make_requests(
+        recipe.requests,
+        customers,
+        *providers,
+        lookups.table("service_types"),
+        recipe.period,
+        recipe.seed,
+        recipe.profile,
+    )
     # The ids alone decide which rows are hit, and they are known without making any request.
     ids = dimensions.sequence_ids(spark, REQUESTS, recipe.requests)
     tables = [*parties, spoil(requests, recipe.defects, recipe.seed, ids=ids)]

@@ -48,15 +48,28 @@ class Coverage:
     uncovered: list[str]
 
 
+@dataclass(frozen=True)
+class NumberedCustomers:
+    """The customers of ``make_customers``, whose id and zone follow from their number."""
+
+    size: int
+    words: Vocabulary
+    seed: int
+
+    def draw(self, rows: DataFrame, dice: Dice) -> DataFrame:
+        """Add a uniformly drawn ``customer_id`` and that customer's ``zone``."""
+        number = dice.between(CUSTOMERS.key, 1, max(self.size, 1))
+        zone = _pick(Dice(CUSTOMERS.key, self.seed), "zone", self.words.zones)
+        drawn = rows.withColumn(CUSTOMERS.key, _numbered_id(CUSTOMERS, number))
+        return drawn.withColumn("zone", zone)
+
+
 def sequence_ids(spark: SparkSession, spec: TableSpec, count: int) -> DataFrame:
     """The table's key for ``count`` rows: its prefix and 1 to ``count``, in four digits or more."""
-    digits = F.col("id").cast("string")
-    padded = F.when(F.col("id") < 1_000, F.lpad(digits, 4, "0")).otherwise(digits)
-    key = F.concat(F.lit(ID_PREFIXES[spec]), padded)
     cores = spark.sparkContext.defaultParallelism
     per_task = min(max(count / cores, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
     numbers = spark.range(1, count + 1, numPartitions=max(ceil(count / per_task), 1))
-    return numbers.select(key.alias(spec.key))
+    return numbers.select(_numbered_id(spec, F.col("id")).alias(spec.key))
 
 
 def make_customers(
@@ -116,6 +129,12 @@ def plan_coverage(rows: DataFrame, zones: Sequence[str], dice: Dice) -> Coverage
     return Coverage(F.coalesce(literal(moves, "map<string, string>")[key], zone), uncovered)
 
 
+def _numbered_id(spec: TableSpec, number: Column) -> Column:
+    digits = number.cast("string")
+    padded = F.when(number < 1_000, F.lpad(digits, 4, "0")).otherwise(digits)
+    return F.concat(F.lit(ID_PREFIXES[spec]), padded)
+
+
 def _in_every_zone(ids: DataFrame, zones: Sequence[str], dice: Dice) -> DataFrame:
     drawn = ids.withColumn("zone", _pick(dice, "zone", zones))
     return drawn.withColumn("zone", plan_coverage(drawn, zones, dice).zone)

@@ -1,6 +1,6 @@
 """The test data jobs, run on a data folder, whose tables supply the rows, sizes and word lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.draws import DEFAULT_SEED, Dice
@@ -14,7 +14,9 @@ from starmart.plans.loading.rebuild import check_exports
 from starmart.plans.synthetic.dataset import Recipe, make_dimensions, write_dataset
 from starmart.plans.synthetic.defects import Defects, spoil
 from starmart.plans.synthetic.dimensions import Period, plan_coverage
+from starmart.plans.synthetic.profile import Profile, measure_profile
 from starmart.plans.synthetic.requests import draw_time, make_requests, redraw_outcomes
+from starmart.plans.synthetic.vocabulary import Vocabulary
 from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS, TableSpec
 from starmart.session import run_together
 from starmart.sources.csv_files import ExportFolder
@@ -43,7 +45,8 @@ def generate_dimensions(
 ) -> DataFrame:
     """As many made-up customers, suppliers and operators as are stored, in one list."""
     data = DataFolder(spark, data_dir)
-    tables = make_dimensions(spark, data, _recipe_like(data, DIMENSIONS, seed))
+    recipe = _recipe_like(data, DIMENSIONS, seed)
+    tables = make_dimensions(spark, Vocabulary.from_lookups(data), recipe)
     categories = {"supply_category": "category", "service_category": "category"}
     listed = (
         rows.withColumnsRenamed({spec.key: "entity_id", **categories}).withColumn(
@@ -56,11 +59,21 @@ def generate_dimensions(
     )
 
 
-def generate_requests(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_requests(
+    spark: SparkSession, data_dir: str, *, profile: Profile = Profile(), seed: int = DEFAULT_SEED
+) -> DataFrame:
     """As many made-up requests as are stored, over the stored dimensions."""
     data = DataFolder(spark, data_dir)
     tables = map(data.table, ("customers", "suppliers", "operators", "service_types"))
-    return make_requests(data.table("requests").count(), *tables, Period(), seed)
+    return make_requests(data.table("requests").count(), *tables, Period(), seed, profile)
+
+
+def generate_lookalike_requests(
+    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The same, with the weekdays, hours, statuses and amounts measured in the stored requests."""
+    profile = measure_profile(DataFolder(spark, data_dir).table("requests"))
+    return generate_requests(spark, data_dir, profile=profile, seed=seed)
 
 
 def assign_random_customer(
@@ -103,11 +116,17 @@ def draw_request_times(
 
 
 def draw_request_outcomes(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    report: Observation | None = None,
 ) -> DataFrame:
     """The stored requests with a new status, and a duration and amount that fit their service."""
-    tables = map(DataFolder(spark, data_dir).table, ("requests", "operators", "service_types"))
-    drawn = redraw_outcomes(*tables, seed)
+    data = DataFolder(spark, data_dir)
+    requests = data.table("requests").select("request_id", "operator_id")
+    bounds = data.table("service_types").drop("preferred_supplies")
+    drawn = redraw_outcomes(requests, data.table("operators").drop("zone"), bounds, seed, report)
     return drawn.select("request_id", "service_category", "status", "duration_min", "amount")
 
 

@@ -1,40 +1,31 @@
 """Made-up requests with realistic times and outcomes."""
 
-import logging
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal, plus_minutes
 from starmart.functions.draws import Dice
 from starmart.operators.assignment import Pool, SupplierPool
-from starmart.plans.synthetic.dimensions import Period, sequence_ids
+from starmart.operators.frames import reporting
+from starmart.plans.synthetic.dimensions import NumberedCustomers, Period, sequence_ids
+from starmart.plans.synthetic.profile import Profile
 from starmart.schema import AMOUNT, CANCELLED, COMPLETED, LATE, REQUESTS
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# Relative demand by weekday, from Monday, and by hour of the day, from 07:00 to 21:00.
-WEEKDAY_WEIGHTS = dict(enumerate((3, 3, 3, 3, 3, 1, 0)))
-HOUR_WEIGHTS = dict(enumerate((4, 5, 4, 3, 3, 3, 3, 3, 4, 5, 5, 4, 3, 2, 2), start=7))
-# The percentage of requests with each status, and the range of a served request's amount.
-STATUS_WEIGHTS = {COMPLETED: 75, CANCELLED: 15, LATE: 10}
-MIN_EUROS, MAX_EUROS = 20, 500
 
-
-def draw_time(dice: Dice, period: Period) -> Column:
+def draw_time(dice: Dice, period: Period, profile: Profile = Profile()) -> Column:
     """A time that follows the weekday and hour weights.
 
     A uniform day moves forward to the drawn weekday, but not past the end of the period.
     """
     base = dice.day("day", period.start, period.end)
-    wait = F.pmod(dice.weighted("weekday", WEEKDAY_WEIGHTS) - F.weekday(base), 7)
+    wait = F.pmod(dice.weighted("weekday", profile.weekdays) - F.weekday(base), 7)
     day = F.least(F.date_add(base, wait), day_literal(period.end))
-    return plus_minutes(day, dice.weighted("hour", HOUR_WEIGHTS) * 60 + dice.below("minute", 60))
+    return plus_minutes(day, dice.weighted("hour", profile.hours) * 60 + dice.below("minute", 60))
 
 
-def draw_outcomes(rows: DataFrame, dice: Dice) -> DataFrame:
+def draw_outcomes(rows: DataFrame, dice: Dice, profile: Profile = Profile()) -> DataFrame:
     """Give rows with ``min_minutes`` and ``max_minutes`` a status, a duration and an amount.
 
     A completed service stays within the bounds, and a late one takes up to twice the upper bound.
@@ -44,46 +35,55 @@ def draw_outcomes(rows: DataFrame, dice: Dice) -> DataFrame:
     on_time = dice.between("duration", F.col("min_minutes"), longest)
     overrun = dice.between("duration", longest + 1, longest * 2)
     minutes = F.when(status == COMPLETED, on_time).when(status == LATE, overrun)
-    cents = dice.between("amount", MIN_EUROS * 100, MAX_EUROS * 100)
-    amount = F.when(status == CANCELLED, 0).otherwise(cents).cast("int") * F.expr("0.01BD")
-    return rows.withColumn("status", dice.weighted("status", STATUS_WEIGHTS)).withColumns(
+    cents = dice.between("amount", round(profile.min_amount * 100), round(profile.max_amount * 100))
+    amount = F.when(status == CANCELLED, 0).otherwise(cents).cast("bigint") * F.expr("0.01BD")
+    return rows.withColumn("status", dice.weighted("status", profile.statuses)).withColumns(
         {"duration_min": minutes.cast("int"), "amount": amount.cast(AMOUNT)}
     )
 
 
 def redraw_outcomes(
-    requests: DataFrame, operators: DataFrame, service_types: DataFrame, seed: int
+    requests: DataFrame,
+    operators: DataFrame,
+    service_types: DataFrame,
+    seed: int,
+    report: Observation | None = None,
 ) -> DataFrame:
-    """Draw new outcomes for existing requests. Those whose service has no bounds are left out."""
-    bounded = operators.join(service_types, "service_category", "left_semi")
-    unbounded = requests.groupBy("operator_id").count().join(bounded, "operator_id", "left_anti")
-    (left_out,) = unbounded.agg(F.sum("count")).first()
-    if left_out:
-        log.warning("Left out %d requests whose service has no duration bounds", left_out)
-    rows = requests.join(operators, "operator_id").join(service_types, "service_category")
-    return draw_outcomes(rows, Dice(REQUESTS.key, seed))
+    """Draw new outcomes for existing requests.
+
+    Those whose service has no bounds are left out. The same pass counts them, as the metric
+    ``left_out`` of ``report``.
+    """
+    rows = requests.join(operators.join(service_types, "service_category"), "operator_id", "left")
+    is_bounded = F.isnotnull("service_category")
+    counted = reporting(rows, report, left_out=F.count_if(~is_bounded))
+    return draw_outcomes(counted.where(is_bounded), Dice(REQUESTS.key, seed))
 
 
 def make_requests(
     count: int,
-    customers: DataFrame,
+    customers: DataFrame | NumberedCustomers,
     suppliers: DataFrame,
     operators: DataFrame,
     service_types: DataFrame,
     period: Period,
     seed: int,
+    profile: Profile = Profile(),
 ) -> DataFrame:
     """Requests whose three parties share a ``zone``, with the operator's ``service_category``.
 
     The customer is uniform among those who can be served, the operator is uniform in their zone,
     and the supplier is a local one, more often one that suits the service. Operators whose service
     has no duration bounds take no requests. If nobody can be served, there are no rows.
+    ``NumberedCustomers`` must all be in zones that can be served.
     """
-    spark, dice = customers.sparkSession, Dice(REQUESTS.key, seed)
+    spark, dice = suppliers.sparkSession, Dice(REQUESTS.key, seed)
     staff = operators.join(service_types.drop("preferred_supplies"), "service_category")
     stock = suppliers.select("supplier_id", "supply_category", "zone")
 
-    def reachable_customers() -> Pool:
+    def reachable_customers() -> Pool | NumberedCustomers:
+        if isinstance(customers, NumberedCustomers):
+            return customers
         zones = staff.select("zone").distinct().intersect(stock.select("zone").distinct())
         reachable = customers.join(materialize(zones, "served-zones"), "zone", "left_semi")
         return Pool(reachable.select("customer_id", "zone"), ["customer_id"])
@@ -99,5 +99,5 @@ def make_requests(
     rows = sequence_ids(spark, REQUESTS, count if pools[0].size else 0)
     for pool in pools:
         rows = pool.draw(rows, dice)
-    timed = rows.withColumn("requested_at", draw_time(dice, period))
-    return draw_outcomes(timed, dice).select(*REQUESTS.columns, "zone", "service_category")
+    timed = rows.withColumn("requested_at", draw_time(dice, period, profile))
+    return draw_outcomes(timed, dice, profile).select(*REQUESTS.columns, "zone", "service_category")

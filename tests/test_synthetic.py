@@ -2,9 +2,12 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import product
+from math import ceil
 
 import pytest
+from pyspark.sql import Observation
 
 from starmart.functions.draws import Dice
 from starmart.operators import sampling
@@ -17,6 +20,7 @@ from starmart.plans.synthetic import queries
 from starmart.plans.synthetic.dataset import Recipe, write_dataset
 from starmart.plans.synthetic.defects import Defects, spoil
 from starmart.plans.synthetic.dimensions import plan_coverage, sequence_ids
+from starmart.plans.synthetic.profile import Profile, measure_profile
 from starmart.schema import REQUESTS
 from starmart.sources.tables import DataFolder
 from tests.support import assert_plausible, bag, exported, frame, runs, stored, tuples
@@ -225,6 +229,54 @@ def test_coverage_with_too_few_rows_empties_no_zone(spark):
     assert bag(covered.withColumn("zone", plan_coverage(covered, zones, dice).zone)) == bag(covered)
 
 
+@runs(queries.generate_lookalike_requests)
+def test_lookalike_requests_follow_the_measured_profile(spark, folder, result):
+    real, made = stored(folder, "fact_requests"), result.to_pylist()
+    served = (row["amount"] for row in real if row["status"] != "annullata")
+    amounts = sorted(amount for amount in served if amount is not None)
+    low, high = (amounts[ceil(len(amounts) * parts / 20) - 1] for parts in (1, 19))
+    profile = Profile(
+        Counter(row["requested_at"].weekday() for row in real),
+        Counter(row["requested_at"].hour for row in real),
+        Counter(row["status"] for row in real if row["status"] in STATUS_SHARES),
+        low,
+        high,
+    )
+    assert measure_profile(DataFolder(spark, folder).table("requests")) == profile
+
+    def scaled(weights: Counter) -> dict:
+        return {value: len(real) * weight / weights.total() for value, weight in weights.items()}
+
+    days = Counter()
+    for base, (weekday, weight) in product(BASE_DAYS, profile.weekdays.items()):
+        days[min(base + timedelta((weekday - base.weekday()) % 7), date(2026, 9, 30))] += weight
+    assert_plausible((row["requested_at"].date() for row in made), scaled(days))
+    assert_plausible((row["requested_at"].hour for row in made), scaled(profile.hours))
+    assert_plausible((row["status"] for row in made), scaled(profile.statuses))
+    drawn = [row["amount"] for row in made if row["status"] != "annullata"]
+    assert low <= min(drawn) and max(drawn) <= high
+    tenths = (min(10 * (amount - low) // (high - low), 9) for amount in drawn)
+    assert_plausible(tenths, uniform(range(10), len(drawn)))
+
+
+def test_a_profile_can_be_set_by_hand(spark, folders):
+    amount = Decimal("-9999999999.99")
+    profile = Profile({2: 1}, {3: 1, 4: 0}, {"in ritardo": 1}, amount, amount)
+    made = queries.generate_requests(spark, folders["awkward"], profile=profile)
+    traits = made.selectExpr("weekday(requested_at)", "hour(requested_at)", "status", "amount")
+    assert set(tuples(traits)) == {(2, 3, "in ritardo", amount)}
+    for wrong in ({"hours": {24: 1}}, {"weekdays": {0: 0}}, {"min_amount": Decimal(501)}):
+        with pytest.raises(ValueError):
+            Profile(**wrong)
+
+
+def test_requests_without_duration_bounds_are_counted_on_the_way(spark, folders):
+    report = Observation()
+    drawn = queries.draw_request_outcomes(spark, folders["awkward"], report=report).collect()
+    requests = stored(folders["awkward"], "fact_requests")
+    assert report.get["left_out"] == len(requests) - len(drawn) > 0
+
+
 @runs(queries.sample_requests_exact, on=["medium"])
 def test_the_sample_is_a_uniform_tenth(folder, result):
     rows = [tuple(row.values()) for row in stored(folder, "fact_requests")]
@@ -266,7 +318,7 @@ def test_cleaning_undoes_defects_in_every_row(spark, folders):
 
 def test_a_generated_export_loads_strictly_and_passes_every_check(spark, folders, tmp_path):
     lookups, export = DataFolder(spark, folders["small"]), str(tmp_path / "export")
-    records = write_dataset(spark, export, lookups, Recipe(suppliers=20, operators=21))
+    records = write_dataset(spark, export, lookups, Recipe(suppliers=20, operators=21)).records
     assert records == {"customers": 500, "suppliers": 20, "operators": 21, "requests": 604}
 
     release = rebuild_from_csv(spark, export, str(tmp_path / "warehouse"), strict=True).release
@@ -293,6 +345,7 @@ def test_a_generated_export_matches_the_stored_sizes(result):
 @runs(
     queries.generate_dimensions,
     queries.generate_requests,
+    queries.generate_lookalike_requests,
     queries.assign_random_customer,
     queries.assign_operator_in_zone,
     queries.assign_supplier_weighted,
