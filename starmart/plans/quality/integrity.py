@@ -6,6 +6,7 @@ A full load guarantees them, but incremental loads and tables written by other t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import date_key, request_day
 from starmart.operators.frames import literal_rows, stack, union_all
 from starmart.operators.star import star_table
 from starmart.operators.validation import shared_keys, unknown_keys
@@ -30,6 +31,13 @@ def constraint_violations(tables: Tables) -> DataFrame:
     return union_all(findings)
 
 
+def misdated_requests(tables: Tables) -> DataFrame:
+    """A row like those above, for the rule that a stored ``date_key`` is its request's day."""
+    wrong = F.count_if(F.col("date_key") != date_key(request_day())).alias("row_count")
+    found = star_table(tables, REQUESTS).agg(F.lit("date_key").alias("column_name"), wrong)
+    return _totals(REQUESTS, "derived", ["date_key"], found)
+
+
 def _totals(spec: TableSpec, rule: str, columns: list[str], found: DataFrame) -> DataFrame:
     """Add up ``row_count`` by ``column_name``, with 0 for the columns that have no finding."""
     zeros = [(name, 0) for name in columns]

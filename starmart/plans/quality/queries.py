@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import union_all
 from starmart.plans.quality import exports, plausibility
 from starmart.plans.quality.duplicates import duplicate_groups
-from starmart.plans.quality.integrity import constraint_violations
+from starmart.plans.quality.integrity import constraint_violations, misdated_requests
 from starmart.schema import DIMENSIONS, EXPORTED_TABLES, REQUESTS, TableSpec
-from starmart.sources.tables import DataFolder
+from starmart.sources.tables import DataFolder, RestoredTables
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,12 @@ def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_violations(DataFolder(spark, data_dir))
 
 
+def check_restored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same audit of the tables restored from a backup, and of their stored date keys."""
+    restored = RestoredTables(DataFolder(spark, data_dir))
+    return constraint_violations(restored).unionByName(misdated_requests(restored))
+
+
 def check_zone_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and between which zones, a request's three parties are not local to each other."""
     return plausibility.zone_coherence(DataFolder(spark, data_dir))

@@ -1,8 +1,11 @@
 """Every query against the SQL statement of its result, on ordinary, awkward and empty tables."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 from starmart.catalog import QUERIES
 from starmart.crosscheck import STATEMENT_FILES, statement
-from tests.support import bag, run_in_duckdb, runs
+from tests.support import arrow_table, bag, run_in_duckdb, runs
 
 WITH_SQL = [query for name, query in QUERIES.items() if name in STATEMENT_FILES]
 WITHOUT_SQL = [query for name, query in QUERIES.items() if name not in STATEMENT_FILES]
@@ -10,7 +13,16 @@ ALWAYS_PRESENT_ROWS = {
     "profile_raw_columns": 18,
     "generate_dataset": 4,
     "check_warehouse_integrity": 32,
+    "check_restored_warehouse": 33,
 }
+PROMISED = ConfigParser()
+PROMISED.read(Path(__file__).with_name("result_columns.ini"))
+
+
+@runs(*QUERIES.values(), on=["empty"])
+def test_query_has_its_promised_columns_and_types(query, result):
+    expected = arrow_table([], PROMISED["columns"][query.__name__]).schema
+    assert (result.schema.names, result.schema.types) == (expected.names, expected.types)
 
 
 @runs(*WITH_SQL, on=["small", "awkward", "empty"])
