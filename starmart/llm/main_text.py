@@ -8,6 +8,7 @@ best container is the article, together with those of its siblings that continue
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ CONTENT_WORDS = frozenset("article content entry hentry main post story".split()
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_FACTOR = 2
-HEADLINE_FACTOR = 3
+OPENING_FACTOR = 3
 HEADED_ARTICLE_POINTS = 25
 SIBLING_MIN_POINTS = 10
 SIBLING_MIN_SHARE = 0.2
@@ -41,6 +42,7 @@ PROSE_MAX_LINK_DENSITY = 0.25
 MENU_MIN_LINK_DENSITY = 2 / 3
 
 _MENU_TAGS = frozenset("div dl ol section table ul".split())
+_COMMENTS_TITLE = re.compile(r"(\d+ |readers?'? )?comments[\W\d]*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Parts of generated class names, such as x7ad3, in which letters spell words by chance.
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+\d++[^\W_]++")
@@ -65,7 +67,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = PageTree(html)
-    furniture = _descendants(page, _furniture(page))
+    furniture = _descendants(page, [*_furniture(page), *_titled_as_comments(page)])
     blocks = [block for block in page.blocks if block.element not in furniture]
     scored = _ScoredPage(page, blocks)
     kept = _descendants(page, scored.article())
@@ -78,25 +80,23 @@ class _ScoredPage:
         self._elements = page.elements
         self._chars = _totals(page, blocks, lambda block: len(block.text))
         self._link_chars = _totals(page, blocks, lambda block: block.link_chars)
-        self._paragraphs = _totals(
-            page, blocks, lambda block: len(block.text) - block.link_chars >= PROSE_MIN_CHARS
-        )
-        self._headlines = [block.element for block in blocks if block.element.tag == "h1"]
-        headed = {self._outermost_wrapper(headline).parent for headline in self._headlines}
+        self._paragraphs = _totals(page, blocks, _is_prose)
+        self._headlines = _totals(page, blocks, _is_headline)
+        headed = {self._outermost_wrapper(b.element).parent for b in filter(_is_headline, blocks)}
+        openings = set(_openings(blocks, _descendants(page, headed - {None}))) or headed
 
-        points = Counter()
+        self._points = Counter()
         for block in blocks:
-            element, earned = block.element, _points(block)
-            container = (element.is_leaf and element.parent) or element
-            for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
-                points[ancestor] += share * earned
+            earned = _points(block)
+            for share, ancestor in zip(ANCESTOR_SHARES, _lineage(_container_of(block))):
+                self._points[ancestor] += share * earned
 
         self._scores = Counter()
-        for element, score in points.items():
+        for element, score in self._points.items():
             score *= CONTENT_FACTOR if _is_marked_as_content(element) else 1
-            if element in headed:
-                score *= HEADLINE_FACTOR
-                score += HEADED_ARTICLE_POINTS if element.tag in CONTENT_TAGS else 0
+            score *= OPENING_FACTOR if element in openings else 1
+            if element in headed and element.tag in CONTENT_TAGS:
+                score += HEADED_ARTICLE_POINTS
             self._scores[element] = score * (1 - self._link_density(element))
 
     def article(self) -> list[Element]:
@@ -108,12 +108,9 @@ class _ScoredPage:
         top = self._outermost_wrapper(declared or best)
         if top.parent is None:
             return [top]
-        chosen = [top, *self._headline_before(top)]
-        if not declared and best.tag not in CONTENT_TAGS:
-            enough = max(SIBLING_MIN_POINTS, SIBLING_MIN_SHARE * self._scores[best])
-            siblings = (element for element in self._elements if element.parent is top.parent)
-            chosen += (s for s in siblings if self._scores[s] >= enough or self._continues(s, top))
-        return chosen
+        if declared or best.tag in CONTENT_TAGS:
+            return [top, *self._headline_before(top)]
+        return [top, *self._headline_before(top), *self._continuing_siblings(top, best)]
 
     def is_menu(self, element: Element, kept: set[Element]) -> bool:
         """Whether a container inside the article is a list of links."""
@@ -124,16 +121,22 @@ class _ScoredPage:
             and self._link_density(element) >= MENU_MIN_LINK_DENSITY
         )
 
-    def _continues(self, sibling: Element, top: Element) -> bool:
-        """Whether a sibling is a loose paragraph, or a further container of the same kind."""
-        has_kind = top.names or top.tag == "section"
-        is_alike = has_kind and (sibling.tag, sibling.names) == (top.tag, top.names)
-        is_prose = self._link_density(sibling) <= PROSE_MAX_LINK_DENSITY
-        return is_prose and (bool(is_alike) or sibling.tag == "p")
+    def _continuing_siblings(self, top: Element, best: Element) -> Iterator[Element]:
+        """Loose paragraphs and containers of the same kind or a fair score, after a headline."""
+        enough = max(SIBLING_MIN_POINTS, SIBLING_MIN_SHARE * self._scores[best])
+        if not self._paragraphs[best]:
+            enough = min(enough, self._points[best])
+        kind = (top.tag, top.names) if top.names or top.tag == "section" else None
+        start = self._elements.index(top) if self._headlines[top] else 0
+        for other in self._elements[start:]:
+            if other.parent is top.parent and self._link_density(other) <= PROSE_MAX_LINK_DENSITY:
+                is_alike = other.tag == "p" or (other.tag, other.names) == kind
+                if is_alike or self._points[other] >= enough:
+                    yield other
 
     def _headline_before(self, top: Element) -> list[Element]:
         """For a container without a headline, the last one before it under the same parent."""
-        if any(top in _lineage(headline) for headline in self._headlines):
+        if self._headlines[top]:
             return []
         before = self._elements[self._elements.index(top.parent) : self._elements.index(top)]
         return [e for e in before if e.tag == "h1" and not self._link_chars[e]][-1:]
@@ -148,6 +151,30 @@ class _ScoredPage:
         return self._link_chars[element] / max(self._chars[element], 1)
 
 
+def _openings(blocks: list[Block], under_headline: set[Element]) -> Iterator[Element]:
+    """Where the first prose under each headline lies, and so most likely its article."""
+    is_awaited = False
+    for block in blocks:
+        if _is_headline(block):
+            is_awaited = True
+        elif is_awaited and _is_prose(block) and block.element in under_headline:
+            is_awaited = False
+            yield _container_of(block)
+
+
+def _container_of(block: Block) -> Element:
+    """The element that a block is a paragraph of."""
+    return (block.element.is_leaf and block.element.parent) or block.element
+
+
+def _is_headline(block: Block) -> bool:
+    return block.element.tag == "h1"
+
+
+def _is_prose(block: Block) -> bool:
+    return len(block.text) - block.link_chars >= PROSE_MIN_CHARS
+
+
 def _points(block: Block) -> float:
     length, commas = len(block.text), sum(map(block.text.count, ",，、،"))
     return (min(length / 25, 1) + min(length / 100, 3) + commas) * (1 - block.link_chars / length)
@@ -160,7 +187,7 @@ def _furniture(page: PageTree) -> Iterator[Element]:
     """
     prose = _totals(page, page.blocks, lambda block: len(block.text) - block.link_chars)
     content = _descendants(page, filter(_is_marked_as_content, page.elements))
-    headlines = _totals(page, page.blocks, lambda block: block.element.tag == "h1")
+    headlines = _totals(page, page.blocks, _is_headline)
     in_content = _totals(page, page.blocks, lambda block: block.element in content)
 
     for element in page.elements:
@@ -177,6 +204,16 @@ def _furniture(page: PageTree) -> Iterator[Element]:
             yield element
 
 
+def _titled_as_comments(page: PageTree) -> Iterator[Element]:
+    """The containers that open with a title such as "3 comments", after some other text."""
+    seen = set()
+    for number, block in enumerate(page.blocks):
+        is_title = number and not _is_headline(block) and _COMMENTS_TITLE.fullmatch(block.text)
+        if is_title and _container_of(block) not in seen:
+            yield _container_of(block)
+        seen.update(list(takewhile(lambda element: element not in seen, _lineage(block.element))))
+
+
 def _is_marked_as_content(element: Element) -> bool:
     named = (_words(name) for name in element.names if element.tag != "body")
     return element.tag in CONTENT_TAGS or any(

@@ -37,6 +37,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Decimal references of many digits, which ``unescape`` refuses; eight are already out of range.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -89,7 +91,7 @@ class PageTree:
 
     def _add_text(self, text: str) -> None:
         if text and not self._silenced_by:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := _decode(text))
             if self._link_within:
                 self._link_chars += len(" ".join(text.split()))
 
@@ -145,6 +147,10 @@ class PageTree:
         return closed
 
 
+def _decode(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes

@@ -23,6 +23,12 @@ LAYOUTS = {
         <div class="sidebar-content">{f"<p>{CHATTER}</p>" * 9}</div>""",
     "no hints": f"""<div>{MENU}</div><div>{CHATTER}</div><div><h1>Title</h1>{BODY}{MENU}</div>
         <div><div><p>{CHATTER}</p></div><div><p>{CHATTER}</p></div></div>""",
+    "comments beside the body": f"""<div><h1>Title</h1><div>{BODY}</div>
+        <div>{f"<div><p>{CHATTER}</p></div>" * 2}</div></div>""",
+    "comments under a title": f"""<article><h1>Title</h1>{BODY}<div><h3>9 comments</h3>
+        {f"<p>{CHATTER}</p>" * 9}</div></article>""",
+    "two headlines": f"""<body><div><h1>Site</h1></div><div><p>{CHATTER}</p></div>
+        <div><h1>Title</h1>{BODY}</div><div>{CHATTER}</div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>Small print</table>",
     "sections": f"""<article><h1>Title</h1><section><p>{FIRST}</p><p>{SECOND}</p></section>
         <ul><li>End.</ul></article><div>{CHATTER}</div>""",
@@ -57,6 +63,7 @@ def test_a_short_article_beats_long_furniture():
         ("<p title='1 > 0'>a <span hidden>b</span><button>c</button>d</p>", "a d"),
         ("<p>a<svg/>b</p><div style='display: none'><p>c</p></div>", "ab"),
         ("<p>Read <a href=x>all of this</a>.</p>", "Read all of this."),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
         ("plain text", "plain text"),
         (f"<nav>{MENU}</nav><div class='ad'>{CHATTER}</div><footer>{CHATTER}</footer>", ""),
         ("<p>cut short <a href='", "cut short"),
