@@ -24,15 +24,22 @@ class Pool:
         members: The table. A draw adds all of its columns to the rows.
         order: The columns that fix the numbering. The last is the table's key.
         group: The columns that a row and its member must share.
+        known_rows: At least the number of members, where that is known without counting them.
 
     Attributes:
         size: The number of members in all groups.
     """
 
-    def __init__(self, members: DataFrame, order: Sequence[str], group: Sequence[str] = ()):
+    def __init__(
+        self,
+        members: DataFrame,
+        order: Sequence[str],
+        group: Sequence[str] = (),
+        known_rows: int | None = None,
+    ):
         self._key = order[-1]
         self._group = list(group)
-        numbered = with_preceding(members, group, order, slot=row_count())
+        numbered = with_preceding(members, group, order, known_rows, slot=row_count())
         self._members, self.size = materialize_measured(numbered, "pool", F.count("*"))
         if group:
             sizes = self._members.groupBy(*group).agg(F.count("*").alias("pool_size"))
@@ -65,11 +72,15 @@ class SupplierPool(Pool):
     """
 
     def __init__(
-        self, suppliers: DataFrame, service_types: DataFrame, weight: int = PREFERRED_WEIGHT
+        self,
+        suppliers: DataFrame,
+        service_types: DataFrame,
+        weight: int = PREFERRED_WEIGHT,
+        known_rows: int | None = None,
     ):
         if weight < 1:
             raise ValueError("The weight of a suitable supplier must be at least 1")
-        super().__init__(suppliers, ["supply_category", "supplier_id"], ["zone"])
+        super().__init__(suppliers, ["supply_category", "supplier_id"], ["zone"], known_rows)
         self._bonuses = materialize(self._bonus_tickets(service_types, weight - 1), "bonuses")
 
     def draw(self, rows: DataFrame, dice: Dice) -> DataFrame:

@@ -58,7 +58,7 @@ def _scored_customers(requests: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _find_centres(customers: DataFrame, count: int, segments: int) -> list[Point]:
-    ranked = with_preceding(customers, [], ["idle_days", "customer_id"], rank=row_count())
+    ranked = with_preceding(customers, [], ["idle_days", "customer_id"], count, rank=row_count())
     centres, _ = _step(ranked, F.floor(F.col("rank") * segments / count), F.lit(True))
 
     # The centres of whose segments ``centres`` are the means, unless one was lost or added.

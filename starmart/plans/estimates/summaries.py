@@ -99,7 +99,8 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
         estimate = F.expr(f"approx_top_k_estimate({spec.key}, {candidates})")
         leaders[spec.entity] = [estimate.alias("leaders")]
     grouped = requests.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
-    merged = grouped.agg(*fill).agg(*merge)
+    # Spark fails to combine no sketches at all; with a grouping key, it is never asked to.
+    merged = grouped.agg(*fill).groupBy(F.col("group") >= 0).agg(*merge)
     return (
         merged.select("all_requests", stack("entity", leaders))
         .select("entity", "all_requests", F.inline("leaders").alias("entity_id", "requests"))

@@ -64,6 +64,8 @@ def write_dataset(spark: SparkSession, folder: str, lookups: Tables, recipe: Rec
         recipe.period,
         recipe.seed,
         recipe.profile,
+        recipe.suppliers,
+        recipe.operators,
     )
     # The ids alone decide which rows are hit, and they are known without making any request.
     ids = dimensions.sequence_ids(spark, REQUESTS, recipe.requests)

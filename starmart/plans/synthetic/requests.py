@@ -69,13 +69,15 @@ def make_requests(
     period: Period,
     seed: int,
     profile: Profile = Profile(),
+    known_suppliers: int | None = None,
+    known_operators: int | None = None,
 ) -> DataFrame:
     """Requests whose three parties share a ``zone``, with the operator's ``service_category``.
 
     The customer is uniform among those who can be served, the operator is uniform in their zone,
     and the supplier is a local one, more often one that suits the service. Operators whose service
     has no duration bounds take no requests. If nobody can be served, there are no rows.
-    ``NumberedCustomers`` must all be in zones that can be served.
+    ``NumberedCustomers`` must all be in zones that can be served. Known table sizes save a scan.
     """
     spark, dice = suppliers.sparkSession, Dice(REQUESTS.key, seed)
     staff = operators.join(service_types.drop("preferred_supplies"), "service_category")
@@ -92,8 +94,8 @@ def make_requests(
         spark,
         [
             reachable_customers,
-            lambda: Pool(staff, ["operator_id"], ["zone"]),
-            lambda: SupplierPool(stock, service_types),
+            lambda: Pool(staff, ["operator_id"], ["zone"], known_operators),
+            lambda: SupplierPool(stock, service_types, known_rows=known_suppliers),
         ],
     )
     rows = sequence_ids(spark, REQUESTS, count if pools[0].size else 0)

@@ -91,8 +91,15 @@ class Warehouse:
         """
         published = self._folders_of(range(1, self.current().number + 1))
         attempts = {"/".join(folder.split("/")[:3]) for folder in published}
-        stored = Location(self.spark, self.location).matches("*/written_in=*/attempt=*")
-        return [f"{self.location}/{folder}" for folder in stored if folder not in attempts]
+        unused = []
+        for attempt in Location(self.spark, self.location).matches("*/written_in=*/attempt=*"):
+            path = f"{self.location}/{attempt}"
+            if attempt in attempts:
+                parts = Location(self.spark, path).matches("*=*")
+                unused += [f"{path}/{p}" for p in parts if f"{attempt}/{p}" not in published]
+            else:
+                unused.append(path)
+        return unused
 
     def _folders_of(self, numbers: Iterable[int]) -> set[str]:
         return {

@@ -158,9 +158,10 @@ def test_outcomes_fit_the_service(folder, result):
     check_outcomes(folder, result.to_pylist())
 
 
-def test_requests_without_duration_bounds_are_reported(spark, folders, caplog):
-    drawn = queries.draw_request_outcomes(spark, folders["awkward"]).count()
-    assert f"Left out {600 - drawn} requests" in caplog.text
+def test_requests_without_duration_bounds_are_reported(spark, folders):
+    report = Observation()
+    drawn = queries.draw_request_outcomes(spark, folders["awkward"], report=report).count()
+    assert report.get == {"left_out": 600 - drawn} and drawn < 600
 
 
 @runs(queries.generate_requests)
@@ -270,13 +271,6 @@ def test_a_profile_can_be_set_by_hand(spark, folders):
             Profile(**wrong)
 
 
-def test_requests_without_duration_bounds_are_counted_on_the_way(spark, folders):
-    report = Observation()
-    drawn = queries.draw_request_outcomes(spark, folders["awkward"], report=report).collect()
-    requests = stored(folders["awkward"], "fact_requests")
-    assert report.get["left_out"] == len(requests) - len(drawn) > 0
-
-
 @runs(queries.sample_requests_exact, on=["medium"])
 def test_the_sample_is_a_uniform_tenth(folder, result):
     rows = [tuple(row.values()) for row in stored(folder, "fact_requests")]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.session import run_together
+from starmart.sources import warehouse as storage
 from starmart.sources.scratch import materialize, scratch_scope, shared_folder
 from starmart.sources.warehouse import Warehouse
 from tests.support import bag, frame, physical_plan
@@ -67,6 +68,20 @@ def test_append_binds_by_name_and_checks_types(spark, warehouse):
     assert draft.compact("t") == 2 and len(draft.table("t").inputFiles()) == 1
 
 
+def test_only_crowded_partitions_are_merged_and_no_folder_goes_unlisted(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(storage, "FOLDERS_PER_TIER", 2)
+    publish(warehouse, [(1, "a"), (2, "b")])
+    draft = warehouse.draft()
+    draft.append("t", frame(spark, [(3, "b"), (4, "c")], SCHEMA))
+    draft.merge_appends("t")
+    merged = draft.publish().table_with_origin("t")
+    assert bag(merged) == bag([(1, "a", 1), (2, "b", 2), (3, "b", 2), (4, "c", 2)])
+    unused = [*warehouse.superseded_folders(), *warehouse.unpublished_folders()]
+    assert bag(spark.read.parquet(*unused).select("id")) == bag([(2,), (3,)])
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     before = publish(warehouse, [(1, "2026-01"), (2, "2026-02"), (3, "odd/value: 100%")])
     draft = warehouse.draft()
