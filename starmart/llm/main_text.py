@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import id_of, map_texts, text_of
-from starmart.llm.page_tree import PARAGRAPH_TAGS, Block, Element, PageTree
+from starmart.llm.page_tree import Block, Element, PageTree
 
 # Tags, and words in class names, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -117,7 +117,7 @@ class _ScoredPage:
         return (
             element.tag in _MENU_TAGS
             and element.parent in kept
-            and not self._paragraphs[element]
+            and not (self._paragraphs[element] or self._headlines[element])
             and self._link_density(element) >= MENU_MIN_LINK_DENSITY
         )
 
@@ -190,17 +190,21 @@ def _furniture(page: PageTree) -> Iterator[Element]:
     headlines = _totals(page, page.blocks, _is_headline)
     in_content = _totals(page, page.blocks, lambda block: block.element in content)
 
+    def wraps_article(element: Element) -> bool:
+        is_around_content = in_content[element] > 0 and element not in content
+        signs = (
+            headlines[element] > 0,
+            is_around_content or _is_marked_as_content(element),
+            element.tag in ("div", "form") and 2 * prose[element] > prose[page.elements[0]],
+        )
+        return element.tag == "body" or sum(signs) >= 2
+
     for element in page.elements:
         marks = {word for name in element.names for word in _words(name)} & FURNITURE_WORDS
-        if _is_marked_as_content(element) and not marks & COMMENT_WORDS and headlines[element]:
-            continue
         marks |= {element.tag} & FURNITURE_TAGS
-        if not marks or element.tag == "body":
-            continue
         is_own_header = marks == {"header"} and element.parent in content
-        holds_most = 2 * prose[element] > prose[page.elements[0]] and not marks & COMMENT_WORDS
-        signs = bool(headlines[element]) + bool(in_content[element] and element not in content)
-        if not is_own_header and signs + (holds_most and element.tag in ("div", "form")) < 2:
+        is_thread = marks & COMMENT_WORDS and element.tag != "body" and not headlines[element]
+        if is_thread or (marks and not is_own_header and not wraps_article(element)):
             yield element
 
 

@@ -93,7 +93,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         length.alias("length"),
         F.xxhash64("doc_id", "start").alias("draw"),
     )
-    ranked = with_preceding(keyed, ["length"], ["draw"], rank=row_count())
+    ranked = with_preceding(keyed, ["length"], ["draw"], sum(counts.values()), rank=row_count())
     placed = ranked.join(F.broadcast(places), "length").where(
         "rank >= first_rank AND rank < end_rank"
     )

@@ -73,8 +73,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
     keyed = content.select(
         "row", content.row[key].alias("key"), F.xxhash64(F.to_json("row")).alias("tiebreak")
     )
-    numbered = with_preceding(keyed, [], ["key", "tiebreak"], row_number=row_count())
-    permutation = Permutation(rows.count(), seed)
+    count = rows.count()
+    numbered = with_preceding(keyed, [], ["key", "tiebreak"], count, row_number=row_count())
+    permutation = Permutation(count, seed)
 
     @F.arrow_udf("long")
     def position_of(numbers: pa.Array) -> pa.Array:
