@@ -12,7 +12,6 @@ vocabulary is unlimited: it is a Spark table, of which only the commonest words
 """
 
 from collections.abc import Iterable, Iterator
-from copy import deepcopy
 from dataclasses import dataclass
 from itertools import pairwise
 from math import log, log10
@@ -187,7 +186,7 @@ def _learn(network: LogBilinear, symbols: Symbols, texts: DataFrame, seed: int)
     """The average of the networks that the tasks train from this one, weighted by tokens."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, tokens = deepcopy(network), 0
+        own, tokens = network.fork(), 0
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in in_small_batches(batches, size=_TEXT_BYTES_PER_BATCH):
             distinct, indices, counts = _tokenize(batch["text"])
@@ -203,7 +202,7 @@ def _learn(network: LogBilinear, symbols: Symbols, texts: DataFrame, seed: int)
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     trained = texts.mapInArrow(train, "place long, value float, tokens long")
     means = trained.groupBy("place").agg(mean.alias("value")).toArrow()
-    averaged = deepcopy(network)
+    averaged = network.fork()
     np.put(averaged.state, means["place"].to_numpy(), means["value"].to_numpy())
     return averaged
 

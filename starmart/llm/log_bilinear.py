@@ -7,6 +7,7 @@ few that are drawn from the prior, so it needs no sum over all symbols (noise-co
 estimation; Mnih and Teh, 2012). Scoring does take that sum, and so gives true probabilities.
 """
 
+from copy import copy
 from math import log, prod
 
 import numpy as np
@@ -43,6 +44,13 @@ class LogBilinear:
         inputs[:] = np.random.default_rng(seed).normal(scale=0.3, size=inputs.shape)
         positions[:] = np.eye(width) / context
 
+    def fork(self) -> "LogBilinear":
+        """A copy that can be trained by itself."""
+        forked = copy(self)
+        # An unpickled array has a type object of its own, which makes ``np.add.at`` far slower.
+        forked.state = self.state.astype(np.float32)
+        return forked
+
     def train(self, symbols: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> None:
         """Learn once from every symbol and every end of texts that have ``counts`` symbols."""
         stream, targets = self._stream(symbols, counts)
