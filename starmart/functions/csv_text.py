@@ -28,7 +28,7 @@ def leaves_quote_open(line: Column) -> Column:
 
 def keeps_quote_open(line: Column) -> Column:
     """Whether a line that starts inside a quoted field also ends inside one."""
-    return line.rlike(rf'\A{_INSIDE}(?:\z|",{_LAST_FIELD_OPEN})')
+    return ~line.contains('"') | line.rlike(rf'\A{_INSIDE}(?:\z|",{_LAST_FIELD_OPEN})')
 
 
 def closes_quote(line: Column) -> Column:

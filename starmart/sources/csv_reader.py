@@ -9,14 +9,14 @@ is never closed spoils its own line and no other. No result depends on where a f
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions import csv_text
 from starmart.functions.csv_text import BROKEN_QUOTING, SURPLUS_FIELDS, fault_of, fields_of, unquote
 from starmart.functions.measures import zero_if_null
-from starmart.operators.ordering import largest, with_preceding
-from starmart.sources.scratch import materialize, materialize_measured
+from starmart.session import run_together
+from starmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -151,12 +151,15 @@ def _survey(
 def _stitched_records(lines: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
     """Each ``file`` and ``record`` after the headers, and the names in these."""
     # Storing fixes the lines' places, which another scan might split and number differently.
-    stored = materialize(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
-    numbered = _numbered(stored)
+    placed = _classified(lines).withColumn("id", F.monotonically_increasing_id())
+    numbered = _numbered(materialize(placed, "lines"))
     tied = _spans(numbered).select(
         "file", F.explode(F.sequence("start", "end")).alias("number"), "start"
     )
-    marked = numbered.join(materialize(tied, "tied-lines"), ["file", "number"], "left")
+    jobs = [lambda: materialize(tied, "tied-lines"), lambda: _header_names(numbered, path)]
+    tied_lines, names = run_together(lines.sparkSession, jobs)
+
+    marked = numbered.join(tied_lines, ["file", "number"], "left")
     in_order = F.sort_array(F.collect_list(F.struct("number", "line")))
     stitched = (
         marked.where(F.isnotnull("start"))
@@ -165,65 +168,77 @@ def _stitched_records(lines: DataFrame, path: str) -> tuple[DataFrame, list[str]
     )
     alone = marked.where(F.isnull("start") & ~F.col("is_header"))
     records = alone.select("file", "line").union(stitched.select("file", "line"))
+    return records.select("file", _record().alias("record")).where("record != ''"), names
+
 
-    headers = numbered.where("is_header").select(_record().alias("record"))
+def _header_names(lines: DataFrame, path: str) -> list[str]:
+    headers = lines.where("is_header").select(_record().alias("record"))
     is_sound = fault_of(F.col("record"), F.size(_values())).isNull()
     found = headers.select(F.when(is_sound, _values())).distinct().take(2)
     if len(found) != 1 or found[0][0] is None:
         raise ValueError(f"The files in {path} need one and the same well-formed header")
-    return records.select("file", _record().alias("record")).where("record != ''"), found[0][0]
+    return found[0][0]
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    """Tell whether a line ``opens`` a quote, and whether it ``keeps`` or ``closes`` an open one.
+
+    After an *anchor* it is plain whether a quote is open, whatever came before. Nearly every line
+    with quotes is one; a lone quote is not, since it may open a field or close one.
+    """
+    line, opens, keeps, closes = map(F.col, ("line", "opens", "keeps", "closes"))
+    tests = {
+        "opens": csv_text.leaves_quote_open(line),
+        "keeps": csv_text.keeps_quote_open(line),
+        "closes": csv_text.closes_quote(line),
+    }
+    return lines.withColumns(tests).withColumn("is_anchor", ~keeps & ~(opens & closes))
+
+
+def _anchor(number: str) -> Column:
+    """For an anchor, twice its number, plus 1 if it opens a quote."""
+    return F.when(F.col("is_anchor"), 2 * F.col(number) + F.col("opens").cast("int"))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Give each line its ``number`` in its file, and mark the one that ``is_header``."""
+    """Add a line's ``number`` in its file, ``is_header``, and the anchor its block inherits."""
     blocks = lines.groupBy("file", "block").agg(
         F.count("*").alias("lines"),
         F.min("id").alias("first_id"),
         F.min(F.when(_record() != "", F.col("id"))).alias("first_filled"),
+        F.max(_anchor("id")).alias("last_anchor"),
     )
-    file = Window.partitionBy("file")
-    earlier_lines = F.sum("lines").over(file.orderBy("block")) - F.col("lines")
-    shifts = blocks.withColumn("shift", earlier_lines - F.col("first_id")).withColumn(
-        "header_number", F.min(F.col("first_filled") + F.col("shift")).over(file)
+    file, shift = Window.partitionBy("file"), F.col("shift")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocks.withColumn("shift", zero_if_null(F.sum("lines").over(earlier)) - F.col("first_id"))
+        .withColumn("header_number", F.min(F.col("first_filled") + shift).over(file))
+        .withColumn("inherited_anchor", F.max(F.col("last_anchor") + 2 * shift).over(earlier))
     )
-    number = F.col("id") + F.col("shift")
-    placed = lines.join(materialize(shifts, "blocks"), ["file", "block"])
-    is_header = number == F.col("header_number")
-    return placed.select("file", "line", number.alias("number"), is_header.alias("is_header"))
-
-
-def _spans(lines: DataFrame) -> DataFrame:
-    """The ``file``, ``start`` and ``end`` line of every record that has several lines.
-
-    Only *edges* matter: lines that can open, close or rule out such a record. Nearly all are
-    *anchors*, after which it is plain whether a quote is open. The others, such as a lone quote,
-    depend on what came before, and are settled by counting from the last anchor.
-    """
-    line, number, opens, closes = map(F.col, ("line", "number", "opens", "closes"))
-    keeps = csv_text.keeps_quote_open(line)
-    edges = (
-        lines.where(line.contains('"'))
-        .withColumn("opens", csv_text.leaves_quote_open(line))
-        .withColumn("closes", csv_text.closes_quote(line))
-        .where(opens | ~keeps)
-        .withColumn("continues", closes | keeps)
+    return (
+        lines.join(materialize(carried, "blocks"), ["file", "block"])
+        .withColumn("number", F.col("id") + shift)
+        .withColumn("is_header", F.col("number") == F.col("header_number"))
     )
-    edges, count = materialize_measured(edges.drop("line"), "edges", F.count("*"))
 
-    anchor = F.when(~opens | ~F.col("continues"), F.struct(number, opens))
-    anchored = with_preceding(edges, ["file"], ["number"], count, anchor=largest(anchor))
-    run = Window.partitionBy("file", "anchor").orderBy("number")
-    before = run.rowsBetween(Window.unboundedPreceding, -1)
 
-    # Within a run, an edge either leaves a quote open for certain or flips the state.
-    step = F.col("step")
-    last_open = F.coalesce(
-        F.max(F.when(~closes, step)).over(before), F.when(F.col("anchor.opens"), 0), F.lit(-1)
-    )
-    was_open, starts = F.col("was_open"), opens & ~(F.col("was_open") & F.col("continues"))
-    start = F.coalesce(F.max(F.when(starts, number)).over(before), F.col("anchor.number"))
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``file``, ``start`` and ``end`` line of every record that has several lines."""
+    number, opens, keeps, closes = map(F.col, ("number", "opens", "keeps", "closes"))
+    anchor, step, was_open = map(F.col, ("anchor", "step", "was_open"))
+    block, run = (Window.partitionBy("file", key).orderBy(number) for key in ("block", "anchor"))
+
+    def latest(value: Column, within: WindowSpec) -> Column:
+        return F.max(value).over(within.rowsBetween(Window.unboundedPreceding, -1))
+
+    # From one anchor to the next, a line either leaves a quote open for certain or flips the state.
+    last_open = F.coalesce(latest(F.when(~closes, step), run), zero_if_null(anchor) % 2 - 1)
+    starts = opens & ~(was_open & (keeps | closes))
+    start = F.coalesce(latest(F.when(starts, number), run), F.shiftright(anchor, 1))
     return (
-        anchored.withColumn("step", F.row_number().over(run))
+        lines.where(opens | ~keeps)
+        .withColumn("anchor", F.coalesce(latest(_anchor("number"), block), "inherited_anchor"))
+        .withColumn("step", F.row_number().over(run))
         .withColumn("was_open", (step - last_open) % 2 == 1)
         .withColumn("start", start)
         .where(was_open & closes)
