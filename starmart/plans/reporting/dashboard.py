@@ -7,18 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import hour_label, request_day
-from starmart.operators.frames import literal_rows, stack, union_all
+from starmart.operators.frames import literal_rows, union_all
 from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection, view_of
 from starmart.plans.reporting.breakdowns import with_percentage
-from starmart.plans.reporting.indicators import (
-    as_metric_rows,
-    fact_indicators,
-    indicators_from_totals,
-    request_totals,
-    summed,
-)
-from starmart.plans.reporting.suppliers import top_earners
+from starmart.plans.reporting.indicators import as_metric_rows, fact_indicators, indicators
+from starmart.plans.reporting.panel_counts import counts_of
+from starmart.plans.reporting.suppliers import revenue_per_name, top_earners
 from starmart.schema import REVENUE, STATUSES
 from starmart.session import run_together
 from starmart.sources.scratch import materialize, scratch_scope
@@ -31,8 +25,9 @@ ALL_LABELS = {"zone": "Tutte", "month": "Tutti", "service_category": "Tutte"}
 class Dashboard:
     """Serves any number of filter choices from one state of the warehouse.
 
-    The star join is done once, and its ``slice_totals`` are kept in a scratch table that is
-    partitioned by month. Results read that table, so they last until ``reload`` or ``close``.
+    The star join is done once, into a scratch table that is partitioned by month and sorted by zone
+    and service, so a choice reads little more than its own rows. Results read that table, and last
+    until the next ``reload`` or ``close``.
 
     Args:
         open_tables: Opens the latest state, such as ``warehouse.current``. It is called at the
@@ -46,24 +41,24 @@ class Dashboard:
 
     def panels(self, selection: Selection = EVERYTHING) -> DataFrame:
         """All panels for one choice of the filters."""
-        return _panels(self._overall, self._totals, selection)
+        return _panels(self._overall, self._view, selection)
 
     def filter_choices(self) -> DataFrame:
         """What each filter offers."""
-        return filter_choices(self._totals)
+        return filter_choices(self._view)
 
     def reload(self) -> None:
         """Move on to the latest state of the warehouse."""
         tables = self._open_tables()
         requests = tables.table("requests")
-        totals = slice_totals(view_of(tables)).hint("rebalance", "month")
-        clustered = totals.sortWithinPartitions("month", "grain", "zone")
+        view = shown_view(tables).hint("rebalance", "month")
+        clustered = view.sortWithinPartitions("month", "zone", "service_category")
         jobs = [
-            partial(materialize, clustered, "slice-totals", partition_by="month"),
+            partial(materialize, clustered, "view", partition_by="month"),
             partial(materialize, fact_indicators(requests), "fact-indicators"),
         ]
         with scratch_scope() as scratch:
-            self._totals, self._overall = run_together(requests.sparkSession, jobs)
+            self._view, self._overall = run_together(requests.sparkSession, jobs)
             self.close()
             self._scratch = scratch.pop_all()
 
@@ -72,23 +67,10 @@ class Dashboard:
         self._scratch.close()
 
 
-def slice_totals(view: DataFrame) -> DataFrame:
-    """The totals of each zone, month and service at three grains, from one pass over the view.
-
-    The ``grain`` is ``customer``, ``supplier`` (by name) or ``time`` (by day, hour and status).
-    """
-    grains = {
-        "customer": ["customer_id"],
-        "supplier": ["supplier_name"],
-        "time": ["day", "hour", "outcome"],
-    }
-    timed = view.withColumns(
-        {"day": request_day(), "hour": F.hour("requested_at"), "outcome": F.col("status")}
-    )
-    sets = [[*SLICE_COLUMNS, *columns] for columns in grains.values()]
-    grain = F.coalesce(*(F.when(F.grouping(by[0]) == 0, name) for name, by in grains.items()))
-    grouped = timed.groupingSets(sets, *dict.fromkeys(name for each in sets for name in each))
-    return grouped.agg(grain.alias("grain"), *request_totals())
+def shown_view(tables: Tables) -> DataFrame:
+    """The columns of the analysis view that the panels need."""
+    shown = ("customer_id", "supplier_name", "requested_at", "amount", "duration_min", "status")
+    return view_of(tables).select(*SLICE_COLUMNS, *shown)
 
 
 def panels(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
@@ -98,8 +80,8 @@ def panels(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     ``top_supplier``, ``zone``, ``category``, ``category_pct``, ``hour`` and ``status`` cover the
     selection. So does ``trend``, by day if a month is selected and otherwise by month.
     """
-    totals = materialize(slice_totals(view_of(tables).where(selection.matches())), "slice-totals")
-    return _panels(fact_indicators(tables.table("requests")), totals, selection)
+    rows = materialize(shown_view(tables).where(selection.matches()), "slice")
+    return _panels(fact_indicators(tables.table("requests")), rows, selection)
 
 
 def in_display_order(shown: DataFrame) -> DataFrame:
@@ -159,21 +141,7 @@ def assemble(
     )
 
 
-def _panels(overall: DataFrame, totals: DataFrame, selection: Selection) -> DataFrame:
-    by_customer, by_supplier, by_time = (
-        totals.where(selection.matches_slice() & (F.col("grain") == grain))
-        for grain in ("customer", "supplier", "time")
-    )
-    labels = {
-        "trend": F.col("month") if selection.month is None else F.col("day").cast("string"),
-        "zone": F.col("zone"),
-        "category": F.col("service_category"),
-        "hour": hour_label(F.col("hour")),
-        "status": F.col("outcome"),
-    }
-    entries = stack("panel", {panel: [label.alias("label")] for panel, label in labels.items()})
-    counts = by_time.select(entries, "requests").where(
-        (F.col("panel") != "status") | F.col("label").isin(*STATUSES)
-    )
-    earnings = by_supplier.where("served > 0").groupBy("supplier_name").agg(*summed("revenue"))
-    return assemble(overall, indicators_from_totals(by_customer), top_earners(earnings), counts)
+def _panels(overall: DataFrame, view: DataFrame, selection: Selection) -> DataFrame:
+    rows = view.where(selection.matches())
+    counts = counts_of(rows, by_day=selection.month is not None)
+    return assemble(overall, indicators(rows), top_earners(revenue_per_name(rows)), counts)

@@ -87,11 +87,6 @@ def indicators(view: DataFrame, *keys: str) -> DataFrame:
     return finish(_over_customers(per_customer, *keys), *keys)
 
 
-def indicators_from_totals(totals: DataFrame) -> DataFrame:
-    """One row of indicators from ``TOTALS`` by ``customer_id``, in any number of rows each."""
-    return finish(_over_customers(totals.groupBy("customer_id").agg(*summed(*TOTALS))))
-
-
 def indicators_for(view: DataFrame, selections: Sequence[Selection]) -> DataFrame:
     """The indicators of each selection, empty ones included, from one pass over the view."""
     tests = [selection.matches() for selection in selections]
