@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import list_array, list_values, rows_of
+from starmart.llm.arrays import list_array, list_values
 from starmart.llm.cap_filters import CapFilters, Decoder
 from starmart.llm.frames import id_of
 from starmart.llm.tiles import (
@@ -22,9 +22,9 @@ from starmart.llm.tiles import (
     deal_into_tiles,
     digest_of,
     map_groups,
+    met_earlier,
     new_node,
     shared_buckets,
-    shared_weights,
     sides_of,
     smallest_ids,
     smallest_reachable,
@@ -168,7 +168,7 @@ def _links_across_balls(dealt: DataFrame, nodes: DataFrame, threshold: float) ->
         is_close = (vectors[low] @ vectors[high].T >= threshold) & (label[low, None] != label[high])
         graph = as_graph(len(tile), low, high, is_close)
         if graph.any():
-            graph &= ~_share_an_earlier_filter(tile)
+            graph &= ~met_earlier(tile, "filters")
         node, is_linked = tile["node"].to_numpy(), graph.any(axis=1)
         return {
             "source": node[is_linked],
@@ -178,11 +178,3 @@ def _links_across_balls(dealt: DataFrame, nodes: DataFrame, threshold: float) ->
 
     loaded = dealt.join(nodes.select("node", "copies", "vector", "filters"), "node")
     return map_groups(loaded, TILE, verify, "source long, target long, found long")
-
-
-def _share_an_earlier_filter(tile: pa.Table) -> np.ndarray:
-    """A pair counts in the smallest filter that both pass, and so exactly once."""
-    passed, counts = list_values(tile["filters"])
-    is_earlier = passed < tile["bucket"][0].as_py()
-    counts = np.bincount(rows_of(counts)[is_earlier], minlength=len(tile))
-    return shared_weights(passed[is_earlier], np.ones(counts.sum()), counts) > 0

@@ -7,7 +7,8 @@ and are settled in two steps that never list the pairs of a bucket:
    compared exactly, in parties of bounded size that all include it. This links a group of near
    copies, however large, for one shuffle of its texts.
 2. In buckets whose members are still not all linked, signatures are compared in tiles. Nodes that
-   may have a partner in another party are compared exactly with that party's.
+   may have a partner in another party are compared exactly with that party's. Where a common
+   passage crowds a bucket, those with too much text of their own to match any are left out first.
 """
 
 from dataclasses import dataclass
@@ -18,28 +19,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import binary_array, binary_values
+from starmart.llm.arrays import binary_array, binary_values, list_array
 from starmart.llm.darts import ShingleSets
-from starmart.llm.frames import id_and_text, id_of, in_small_batches, join_side, text_of
+from starmart.llm.frames import id_and_text, id_of, in_small_batches, join_side, map_texts, text_of
 from starmart.llm.tiles import (
     TILE,
     as_graph,
     deal_into_tiles,
     digest_of,
     map_groups,
+    met_earlier,
     new_node,
     shared_buckets,
     sides_of,
     smallest_ids,
     smallest_reachable,
 )
-from starmart.sources.scratch import materialize, stores_result
+from starmart.sources.scratch import materialize, materialize_measured, stores_result
 
 _BYTES_PER_VALUE = 2
 # What a text costs a party besides its own bytes, which bounds the number of texts there.
 _BYTES_PER_TEXT = 4096
 # Signatures must agree to within so many standard errors of the threshold.
 _STANDARD_ERRORS = 4.5
+_ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -77,11 +80,14 @@ def near_duplicate_classes(
         .withColumn("node", new_node()),
         "nodes",
     )
-    members = shared_buckets(nodes.select("node", _buckets(settings).alias("bucket")))
+    members = shared_buckets(nodes.select("node", F.explode(_buckets(settings)).alias("bucket")))
 
     seats = materialize(_first_seats(members, nodes, settings), "seats")
-    links = _exact_links(seats, nodes, texts, settings)
-    further_seats = _further_seats(members, nodes, seats.where("is_home"), links, settings)
+    links = _exact_links(seats.drop("is_home"), nodes, texts, settings)
+    labels = links.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("label"))
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    contenders = _without_loners(labelled, nodes, texts, settings)
+    further_seats = _further_seats(contenders, nodes, seats.where("is_home"), settings)
     links = links.union(_exact_links(further_seats, nodes, texts, settings))
 
     classes = nodes.join(smallest_ids(nodes, links), "node", "left").select(
@@ -133,7 +139,7 @@ def _sign(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _buckets(settings: MinHashSettings) -> Column:
     size = settings.values_per_band * _BYTES_PER_VALUE
     bands = (F.substring("signature", 1 + band * size, size) for band in range(settings.bands))
-    return F.explode(F.array(*(F.xxhash64(F.lit(n), band) for n, band in enumerate(bands))))
+    return F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
 
 
 def _first_seats(members: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -156,18 +162,53 @@ def _first_seats(members: DataFrame, nodes: DataFrame, settings: MinHashSettings
     return seats.groupBy("party", "node").agg(F.max("is_home").alias("is_home"))
 
 
+def _without_loners(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """Drop from crowded buckets the nodes that provably match none with another ``label``.
+
+    A similarity cannot exceed the part of a node's weight that lies in shingles of such others.
+    """
+    sizes = members.groupBy("bucket").agg(F.count_distinct("label").alias("labels"))
+    crowded = sizes.where(F.col("labels") > settings.block_rows)
+    crowded, count = materialize_measured(crowded, "crowded", F.count("*"))
+    if not count:
+        return members
+
+    def split(batch: pa.RecordBatch) -> dict:
+        sets = ShingleSets.of(batch["text"], settings.shingle_words)
+        weights, counts = sets.weights(), np.bincount(sets.rows)
+        return {
+            "node": batch["node"],
+            "label": batch["label"],
+            "shingle": list_array(sets.shingles.view(np.int64), counts),
+            "part": list_array(weights / np.bincount(sets.rows, weights)[sets.rows], counts),
+        }
+
+    in_crowds = members.join(crowded, "bucket", "left_semi")
+    suspects = _with_texts(in_crowds.select("node", "label").distinct(), nodes, texts)
+    schema = "node long, label long, shingle array<long>, part array<double>"
+    shingles = materialize(map_texts(suspects, split, schema), "shingles").select(
+        "node", "label", F.inline(F.arrays_zip("shingle", "part"))
+    )
+    shared = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_shared"))
+    viable = (
+        shingles.join(materialize(shared.where("is_shared"), "shared-shingles"), "shingle")
+        .groupBy("node")
+        .agg(F.sum("part").alias("part"))
+        .where(F.col("part") >= settings.threshold - _ROUNDING)
+    )
+    remaining = in_crowds.join(materialize(viable, "viable"), "node", "left_semi")
+    return members.join(crowded, "bucket", "left_anti").unionByName(remaining)
+
+
 def _further_seats(
-    members: DataFrame,
-    nodes: DataFrame,
-    homes: DataFrame,
-    links: DataFrame,
-    settings: MinHashSettings,
+    members: DataFrame, nodes: DataFrame, homes: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
     """Seats (``party``, ``node``) that bring together all candidate pairs that are still open."""
-    labels = links.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("label"))
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     details = homes.select("node", "party").join(nodes.select("node", "signature"), "node")
-    dealt = deal_into_tiles(labelled, settings.block_rows).join(details, "node")
+    dealt = deal_into_tiles(members, settings.block_rows).join(details, "node")
+    dealt = dealt.withColumn("buckets", _buckets(settings))
 
     length, threshold = settings.bands * settings.values_per_band, settings.threshold
     enough = length * threshold - _STANDARD_ERRORS * sqrt(length * threshold * (1 - threshold))
@@ -180,9 +221,12 @@ def _further_seats(
         others = signatures[high]
         for row, own in zip(is_open, signatures[low]):
             row &= (others == own).sum(axis=1) >= enough
+        graph = as_graph(len(tile), low, high, is_open)
+        if graph.any():
+            graph &= ~met_earlier(tile, "buckets")
 
         parties, numbers = np.unique(party, return_inverse=True)
-        rows, partners = np.nonzero(as_graph(len(tile), low, high, is_open))
+        rows, partners = np.nonzero(graph)
         visits = np.zeros((len(tile), len(parties)), bool)
         visits[rows, numbers[partners]] = True
         rows, visited = np.nonzero(visits)
@@ -199,18 +243,20 @@ def _exact_links(
     def compare(party: pa.Table) -> dict:
         node = party["node"].to_numpy()
         similarities = ShingleSets.of(party["text"], settings.shingle_words).similarities()
-        target = smallest_reachable(similarities >= settings.threshold - 1e-12, node)
+        target = smallest_reachable(similarities >= settings.threshold - _ROUNDING, node)
         return {"source": node[target != node], "target": target[target != node]}
 
-    wanted = seats.join(nodes, "node").select(
-        "party", "node", "digest", F.col("first_id").alias("doc_id")
-    )
-    wanted, count = join_side(wanted, "wanted")
-    seated = _same_document(texts if count else texts.limit(0), wanted, "inner")
-    # Repeats of a row are combined before they reach their party.
-    seated = seated.select("party", "node", "text").dropDuplicates(["party", "node"])
-    links = map_groups(seated, ["party"], compare, "source long, target long")
-    return materialize(links, "links")
+    seated = _with_texts(seats, nodes, texts)
+    return materialize(map_groups(seated, ["party"], compare, "source long, target long"), "links")
+
+
+def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` of its ``node`` to each of some distinct rows of numbers."""
+    sources = nodes.select("node", "digest", F.col("first_id").alias("doc_id"))
+    wanted, count = join_side(rows.join(sources, "node"), "wanted")
+    found = _same_document(texts if count else texts.limit(0), wanted, "inner")
+    # Repeats of a document's row are combined before the shuffle.
+    return found.select(*rows.columns, "text").dropDuplicates(rows.columns)
 
 
 def _same_document(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:

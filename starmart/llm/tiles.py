@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.llm.arrays import offsets_of, rows_of, runs_in
+from starmart.llm.arrays import list_values, offsets_of, rows_of, runs_in
 from starmart.operators.components import connected_components
 from starmart.sources.scratch import materialize
 
@@ -120,6 +120,17 @@ def as_graph(size: int, low: np.ndarray, high: np.ndarray, is_linked: np.ndarray
     return graph | graph.T
 
 
+def met_earlier(tile: pa.Table, all_buckets: str) -> np.ndarray:
+    """Which rows share a smaller bucket than the tile's, by the column that lists all of theirs.
+
+    Leaving these pairs to that bucket makes every pair count exactly once.
+    """
+    buckets, counts = list_values(tile[all_buckets])
+    is_earlier = buckets < tile["bucket"][0].as_py()
+    counts = np.bincount(rows_of(counts)[is_earlier], minlength=len(tile))
+    return shared_weights(buckets[is_earlier], np.ones(counts.sum()), counts) > 0
+
+
 def smallest_reachable(graph: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the smallest of ``nodes`` that it can reach."""
     smallest, is_open = nodes.copy(), graph.any(axis=1)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import near_duplicates
 from starmart.llm.darts import ShingleSets
 from starmart.llm.near_duplicates import (
     MinHashSettings,
@@ -83,6 +84,22 @@ def test_a_hot_bucket_is_cut_into_small_tiles_that_skip_settled_pairs(spark):
     assert max(sizes) == 105 and sum(sizes) < 3_200
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    largest_buckets = []
+
+    def deal_and_measure(members, block_rows):
+        largest_buckets.append(max(bag(members.select("bucket")).values()))
+        return deal_into_tiles(members, block_rows)
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", deal_and_measure)
+    rng = random.Random(3)
+    passage = made_up_text(rng, 100)
+    texts = [f"{passage} {made_up_text(rng, words)}" for words in [30] * 600 + [5] * 3]
+    classes = near_duplicate_classes(documents(spark, texts), MinHashSettings(block_rows=20))
+    assert bag(classes.where("NOT kept").select("doc_id")) == bag([(601,), (602,)])
+    assert max(largest_buckets) <= 23
+
+
 def test_odd_rows_have_defined_results(spark):
     long = made_up_text(random.Random(2), 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (None, "two  WORDS"), (5, "two")]
