@@ -65,6 +65,7 @@ def fit_ordinal(
     weights = np.zeros(len(is_used))
     if len(grades) < 2:
         return OrdinalModel(weights, grades, np.zeros(0))
+    is_used = is_used & (np.bincount(rows.columns, minlength=len(is_used)) > 0)
     rows, width = rows.only(is_used), int(is_used.sum())
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:

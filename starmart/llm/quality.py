@@ -8,6 +8,7 @@ first, and then again with those words that explain what the shapes leave open.
 """
 
 from itertools import pairwise
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from starmart.llm.arrays import list_array, list_values, rows_of, runs_in, scram
 from starmart.llm.frames import id_and_text, id_of, in_small_batches, map_texts, text_of
 from starmart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from starmart.llm.words import Words, split_at_punctuation, split_at_spaces
-from starmart.sources.scratch import materialize, scratch_scope
+from starmart.operators.frames import literal
+from starmart.sources.scratch import materialize_measured, scratch_scope
 
 DIMENSIONS = 2**20
 SHAPE_DIMENSIONS = 2**14
@@ -26,6 +28,7 @@ SHAPE_DIMENSIONS = 2**14
 _LONG_WORD_BYTES = 12
 
 
+@scratch_scope()
 def fit_quality_model(
     documents: DataFrame,
     ratings: DataFrame,
@@ -36,41 +39,21 @@ def fit_quality_model(
     """Learn from the documents that ``ratings`` (``doc_id``, numeric ``grade``) covers.
 
     The fit runs on a uniform, reproducible sample of whole documents: at most ``max_examples``,
-    with at most ``max_cells`` non-zero features (of 8 bytes each) in all. Ratings with a null id or
+    with at most ``max_cells`` features in use (of 8 bytes each) in all. Ratings with a null id or
     grade are ignored, a repeated rating counts once, and differing ratings of a document all count.
     Without any rating, the model accepts every text.
     """
-    texts = id_and_text(documents)
-    drawn = (
-        ratings.select(id_of("doc_id"), F.col("grade").cast("double"))
-        .dropna()
-        .distinct()
-        .join(texts, "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id", "grade"))
-        .orderBy("draw")
-        .limit(max_examples)
+    examples, cells = materialize_measured(
+        _examples(documents, ratings, max_examples), "examples", F.sum(F.size("columns"))
     )
+    is_used = np.arange(DIMENSIONS) < SHAPE_DIMENSIONS
+    rated, rows = _fetch(examples, [], max_cells)
+    by_shapes = fit_ordinal(rows, rated["grade"].to_numpy(), is_used, penalty)
 
-    def describe(batch: pa.RecordBatch) -> dict:
-        rows = text_features(batch["text"])
-        return {
-            "draw": batch["draw"],
-            "grade": batch["grade"],
-            "cells": rows.counts,
-            "columns": list_array(rows.columns, rows.counts),
-            "values": list_array(rows.values, rows.counts),
-        }
-
-    schema = "draw long, grade double, cells long, columns array<int>, values array<float>"
-    with scratch_scope():
-        described = map_texts(texts.join(F.broadcast(drawn), "doc_id"), describe, schema)
-        examples = _fetch(materialize(described.dropDuplicates(["draw"]), "examples"), max_cells)
-
-    rows = SparseRows(list_values(examples["columns"])[0], *list_values(examples["values"]))
-    grades = examples["grade"].to_numpy()
-    is_shape = np.arange(DIMENSIONS) < SHAPE_DIMENSIONS
-    by_shapes = fit_ordinal(rows, grades, is_shape, penalty)
-    return fit_ordinal(rows, grades, is_shape | _telling_columns(rows, grades, by_shapes), penalty)
+    words = _telling_words(examples, cells, _chances(rated, rows, by_shapes), by_shapes.grades)
+    is_used[words] = True
+    rated, rows = _fetch(examples, words, max_cells)
+    return fit_ordinal(rows, rated["grade"].to_numpy(), is_used, penalty)
 
 
 def score_quality(
@@ -144,29 +127,79 @@ def _assessment(model: OrdinalModel, min_grade: float) -> Column:
     return assess(text_of("text"))
 
 
-def _fetch(examples: DataFrame, max_cells: int) -> pa.Table:
-    """The examples in the order of their draws, as far as they fit into ``max_cells``."""
-    sizes = examples.select("draw", "cells").toArrow().sort_by("draw")
+def _examples(documents: DataFrame, ratings: DataFrame, max_examples: int) -> DataFrame:
+    """The sample: each rating's random ``draw``, its ``grade``, and its document's features."""
+    texts = id_and_text(documents)
+    drawn = (
+        ratings.select(id_of("doc_id"), F.col("grade").cast("double"))
+        .dropna()
+        .distinct()
+        .join(texts, "doc_id", "left_semi")
+        .withColumn("draw", F.xxhash64("doc_id", "grade"))
+        .orderBy("draw")
+        .limit(max_examples)
+    )
+
+    def describe(batch: pa.RecordBatch) -> dict:
+        rows = text_features(batch["text"])
+        return {
+            "draw": batch["draw"],
+            "grade": batch["grade"],
+            "columns": list_array(rows.columns, rows.counts),
+            "values": list_array(rows.values, rows.counts),
+        }
+
+    schema = "draw long, grade double, columns array<int>, values array<float>"
+    described = map_texts(texts.join(F.broadcast(drawn), "doc_id"), describe, schema)
+    return described.dropDuplicates(["draw"])
+
+
+def _fetch(examples: DataFrame, words: list[int], max_cells: int) -> tuple[pa.Table, SparseRows]:
+    """The ratings, with their shapes and ``words``, by their draws and up to ``max_cells``."""
+    shapes = F.filter("columns", lambda column: column < SHAPE_DIMENSIONS)
+    present = F.array_intersect(literal(words, "array<int>"), "columns")
+    used = examples.withColumns({"shapes": shapes, "words": present}).selectExpr(
+        "draw",
+        "grade",
+        "concat(shapes, words) AS columns",
+        "concat(slice(`values`, 1, size(shapes)), array_repeat(1F, size(words))) AS `values`",
+    )
+    sizes = used.select("draw", F.size("columns").alias("cells")).toArrow().sort_by("draw")
     fitting = np.cumsum(sizes["cells"].to_numpy()).searchsorted(max_cells, side="right")
     if fitting < len(sizes):
-        examples = examples.where(F.col("draw") < sizes["draw"][fitting].as_py())
-    return examples.toArrow().sort_by("draw")
+        used = used.where(F.col("draw") < sizes["draw"][fitting].as_py())
+    fetched = used.toArrow().sort_by("draw")
+    rows = SparseRows(list_values(fetched["columns"])[0], *list_values(fetched["values"]))
+    return fetched.select(["draw", "grade"]), rows
+
+
+def _chances(rated: pa.Table, rows: SparseRows, model: OrdinalModel) -> pa.Table:
+    """Each example's ``draw``, and then the chance that ``model`` gives each of its grades."""
+    scores = rows.times(model.weights)
+    tails = [*(model.tail_probability(scores, grade) for grade in model.grades), 0]
+    chances = {f"chance_{n}": tail - above for n, (tail, above) in enumerate(pairwise(tails))}
+    return pa.table({"draw": rated["draw"], **chances})
 
 
-def _telling_columns(rows: SparseRows, ratings: np.ndarray, model: OrdinalModel) -> np.ndarray:
-    """The columns whose examples differ from what ``model`` expects by more than chance would.
+def _telling_words(
+    examples: DataFrame, cells: int, chances: pa.Table, grades: np.ndarray
+) -> list[int]:
+    """The words whose examples' grades differ from their ``chances`` by more than luck would.
 
     Weights on other words would only memorise the examples, and add up to noise in long texts.
     """
-    scores = rows.times(model.weights)
-    tails = [*(model.tail_probability(scores, grade) for grade in model.grades), 0]
-    log_likelihood_ratio = np.zeros(DIMENSIONS)
-    for grade, (at_least, above) in zip(model.grades, pairwise(tails)):
-        seen, expected = (
-            np.bincount(rows.columns, np.repeat(per_row, rows.counts), DIMENSIONS)
-            for per_row in (ratings == grade, at_least - above)
-        )
-        log_likelihood_ratio += seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 0.1))
-    # About the largest ratio that chance gives among so many words.
-    by_chance = np.log1p(np.count_nonzero(np.bincount(rows.columns))) + max(len(tails) - 4, 0)
-    return log_likelihood_ratio > by_chance
+    log_likelihood_ratio = F.sum(F.lit(0.0))
+    for grade, chance in zip(grades.tolist(), chances.column_names[1:]):
+        seen, expected = F.count_if(F.col("grade") == grade), F.greatest(F.sum(chance), F.lit(0.1))
+        log_likelihood_ratio += seen * F.log(F.greatest(seen, F.lit(1)) / expected)
+    # About the largest ratio that luck gives among so many words.
+    by_luck = log1p(min(cells, DIMENSIONS)) + max(len(grades) - 3, 0)
+    telling = (
+        examples.join(F.broadcast(examples.sparkSession.createDataFrame(chances)), "draw")
+        .withColumn("word", F.explode("columns"))
+        .where(F.col("word") >= SHAPE_DIMENSIONS)
+        .groupBy("word")
+        .agg(log_likelihood_ratio.alias("ratio"))
+        .where(F.col("ratio") > by_luck)
+    )
+    return sorted(telling.toArrow()["word"].to_pylist())
