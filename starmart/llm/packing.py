@@ -26,7 +26,7 @@ ADDED_COLUMNS = ("sequence_id", "offset")
 ID_TYPE = np.dtype("<u4")
 
 # The larger a batch, the more of its words are repeats that need no tokenizing.
-_TEXT_BYTES_PER_BATCH = 16 * 1024**2
+_TEXT_BYTES_PER_BATCH = 6 * 1024**2
 _PLACES_TYPE = (
     "array<struct<length long, first_rank long, end_rank long, per_sequence long,"
     " first_sequence long, first_offset long>>"
