@@ -81,7 +81,7 @@ def scan_csv(spark: SparkSession, path: str, null_tokens: Collection[str] = ())
     header, names = single.select("record", _values()).first() or ("", [])
 
     records = single.where(F.col("record") != header)
-    is_line_by_line, counts = _survey(lines, header, len(names), null_tokens)
+    is_line_by_line, counts = _inspect(lines, header, len(names), null_tokens)
     if not is_line_by_line:
         records, names = _stitched_records(lines, path)
         counts = CsvCounts(*records.agg(*_counts(F.lit(True), len(names), null_tokens)).first())
@@ -125,7 +125,7 @@ def _counts(is_record: Column, width: int, null_tokens: Collection[str]) -> list
     ]
 
 
-def _survey(
+def _inspect(
     lines: DataFrame, header: str, width: int, null_tokens: Collection[str]
 ) -> tuple[bool, CsvCounts]:
     """Whether every line can be read without knowing its place, and the counts if it can.
