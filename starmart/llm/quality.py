@@ -1,10 +1,11 @@
 """A quality classifier that learns from graded ratings, and the selection that it makes.
 
-A text's features are hashed into one vector: which words it has, and how often each shape of word
-occurs (its case, length, closing mark, and whether it repeats the word before). Shapes tell prose
-from junk in any language, and words tell what a text is about. An ordinal regression turns them
-into an expected grade and the probability of reaching a given grade. It is fitted to the shapes
-first, and then again with those words that explain what the shapes leave open.
+A text's features are hashed into one vector: how often each *term* occurs (a word or a stem), and
+each shape of word (its case, length, closing mark, and whether it repeats the word before). Shapes
+tell prose from junk in any language. Terms tell what a text is about, and stems do so also for
+inflected forms that no rated text has. An ordinal regression turns them into an expected grade and
+the probability of reaching a given grade. It is fitted to the shapes first, and then again with
+those terms that explain what the shapes leave open.
 """
 
 from itertools import pairwise
@@ -19,12 +20,17 @@ from starmart.llm.arrays import list_array, list_values, rows_of, runs_in, scram
 from starmart.llm.frames import id_and_text, id_of, in_small_batches, map_texts, text_of
 from starmart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from starmart.llm.words import Words, split_at_punctuation, split_at_spaces
-from starmart.operators.frames import literal
 from starmart.sources.scratch import materialize_measured, scratch_scope
 
 DIMENSIONS = 2**20
 SHAPE_DIMENSIONS = 2**14
 
+STEM_BYTES = (4, 5, 6, 7)
+# A term counts in full from this share of a text's words on, so a stray one in a long text is weak.
+FULL_TERM_SHARE = 0.02
+
+# Added to every text's length for that share, since a few words say little about it.
+_SMOOTHING_WORDS = 100
 _LONG_WORD_BYTES = 12
 
 
@@ -50,9 +56,9 @@ def fit_quality_model(
     rated, rows = _fetch(examples, [], max_cells)
     by_shapes = fit_ordinal(rows, rated["grade"].to_numpy(), is_used, penalty)
 
-    words = _telling_words(examples, cells, _chances(rated, rows, by_shapes), by_shapes.grades)
-    is_used[words] = True
-    rated, rows = _fetch(examples, words, max_cells)
+    terms = _telling_terms(examples, cells, _chances(rated, rows, by_shapes), by_shapes.grades)
+    is_used[terms] = True
+    rated, rows = _fetch(examples, terms, max_cells)
     return fit_ordinal(rows, rated["grade"].to_numpy(), is_used, penalty)
 
 
@@ -79,19 +85,28 @@ def select_by_quality(
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """1 for each word that a text has, and the root of the share of each word shape."""
-    words, tokens = split_at_punctuation(texts), split_at_spaces(texts)
-    word_columns = SHAPE_DIMENSIONS + words.hashes() % (DIMENSIONS - SHAPE_DIMENSIONS)
+    """How far each term of a text counts, up to 1, and the root of the share of each word shape."""
+    (term_rows, terms), tokens = _terms(split_at_punctuation(texts)), split_at_spaces(texts)
+    term_columns = SHAPE_DIMENSIONS + terms % (DIMENSIONS - SHAPE_DIMENSIONS)
     shape_columns = scramble(_shapes(tokens)) % SHAPE_DIMENSIONS
-    columns = np.concatenate([word_columns, shape_columns]).view(np.int64)
-    rows = np.concatenate([rows_of(words.counts), rows_of(tokens.counts)])
+    columns = np.concatenate([term_columns, shape_columns]).view(np.int64)
+    rows = np.concatenate([term_rows, rows_of(tokens.counts)])
 
     cells, times = runs_in(np.sort(rows * DIMENSIONS + columns))
     rows, columns = cells // DIMENSIONS, (cells & (DIMENSIONS - 1)).astype(np.int32)
-    values = np.where(columns < SHAPE_DIMENSIONS, np.sqrt(times / tokens.counts[rows]), 1)
+    lengths = tokens.counts[rows]
+    strengths = np.minimum(times / (lengths + _SMOOTHING_WORDS) / FULL_TERM_SHARE, 1)
+    values = np.where(columns < SHAPE_DIMENSIONS, np.sqrt(times / lengths), strengths)
     return SparseRows(columns, values.astype(np.float32), np.bincount(rows, minlength=len(texts)))
 
 
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word and of each of its stems."""
+    rows = rows_of(words.counts)
+    stems = ((rows[stemmed], hashes) for stemmed, hashes in words.stems(STEM_BYTES))
+    return tuple(map(np.concatenate, zip((rows, words.hashes()), *stems)))
+
+
 def _shapes(tokens: Words) -> np.ndarray:
     """A number for each word's kinds of first and last byte, rough length, and being a repeat."""
     kinds = np.arange(256, dtype=np.uint64)
@@ -154,15 +169,14 @@ def _examples(documents: DataFrame, ratings: DataFrame, max_examples: int) -> Da
     return described.dropDuplicates(["draw"])
 
 
-def _fetch(examples: DataFrame, words: list[int], max_cells: int) -> tuple[pa.Table, SparseRows]:
-    """The ratings, with their shapes and ``words``, by their draws and up to ``max_cells``."""
-    shapes = F.filter("columns", lambda column: column < SHAPE_DIMENSIONS)
-    present = F.array_intersect(literal(words, "array<int>"), "columns")
-    used = examples.withColumns({"shapes": shapes, "words": present}).selectExpr(
-        "draw",
-        "grade",
-        "concat(shapes, words) AS columns",
-        "concat(slice(`values`, 1, size(shapes)), array_repeat(1F, size(words))) AS `values`",
+def _fetch(examples: DataFrame, terms: list[int], max_cells: int) -> tuple[pa.Table, SparseRows]:
+    """The ratings, with their shapes and ``terms``, by their draws and up to ``max_cells``."""
+    is_used = f"cell.columns < {SHAPE_DIMENSIONS}"
+    if terms:
+        is_used += f" OR cell.columns IN ({', '.join(map(str, terms))})"
+    cells = F.expr(f"filter(arrays_zip(columns, `values`), cell -> {is_used})")
+    used = examples.withColumn("cells", cells).select(
+        "draw", "grade", "cells.columns", "cells.values"
     )
     sizes = used.select("draw", F.size("columns").alias("cells")).toArrow().sort_by("draw")
     fitting = np.cumsum(sizes["cells"].to_numpy()).searchsorted(max_cells, side="right")
@@ -181,25 +195,25 @@ def _chances(rated: pa.Table, rows: SparseRows, model: OrdinalModel) -> pa.Table
     return pa.table({"draw": rated["draw"], **chances})
 
 
-def _telling_words(
+def _telling_terms(
     examples: DataFrame, cells: int, chances: pa.Table, grades: np.ndarray
 ) -> list[int]:
-    """The words whose examples' grades differ from their ``chances`` by more than luck would.
+    """The terms whose examples' grades differ from their ``chances`` by more than luck would.
 
-    Weights on other words would only memorise the examples, and add up to noise in long texts.
+    Weights on other terms would only memorise the examples, and add up to noise in long texts.
     """
     log_likelihood_ratio = F.sum(F.lit(0.0))
     for grade, chance in zip(grades.tolist(), chances.column_names[1:]):
         seen, expected = F.count_if(F.col("grade") == grade), F.greatest(F.sum(chance), F.lit(0.1))
         log_likelihood_ratio += seen * F.log(F.greatest(seen, F.lit(1)) / expected)
-    # About the largest ratio that luck gives among so many words.
+    # About the largest ratio that luck gives among so many terms.
     by_luck = log1p(min(cells, DIMENSIONS)) + max(len(grades) - 3, 0)
     telling = (
         examples.join(F.broadcast(examples.sparkSession.createDataFrame(chances)), "draw")
-        .withColumn("word", F.explode("columns"))
-        .where(F.col("word") >= SHAPE_DIMENSIONS)
-        .groupBy("word")
+        .withColumn("term", F.explode("columns"))
+        .where(F.col("term") >= SHAPE_DIMENSIONS)
+        .groupBy("term")
         .agg(log_likelihood_ratio.alias("ratio"))
         .where(F.col("ratio") > by_luck)
     )
-    return sorted(telling.toArrow()["word"].to_pylist())
+    return sorted(telling.toArrow()["term"].to_pylist())

@@ -1,6 +1,7 @@
 """Finding and hashing the words of a whole batch of texts at once."""
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,8 +43,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        eight_bytes_at = _eight_bytes_at(self.data)
 
         def block(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             return eight_bytes_at[starts] & _FIRST_BYTES_MASK[np.minimum(lengths, 8)]
@@ -56,6 +56,13 @@ class Words:
         hashes[long] += np.add.reduceat(nth_hash(rest, -skipped), offsets_of(blocks)[:-1])
         return hashes
 
+    def stems(self, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to 8, the words that have so many bytes, and a hash of these bytes."""
+        openings = _eight_bytes_at(self.data)[self.starts]
+        for size in sizes:
+            words = np.flatnonzero(self.lengths >= size)
+            yield words, nth_hash(openings[words] & _FIRST_BYTES_MASK[size], -size)
+
 
 def split_at_spaces(texts: Texts) -> Words:
     """The words between ASCII white space."""
@@ -102,6 +109,11 @@ def _with_closing_spaces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return binary_values(pc.binary_join_element_wise(texts, nothing, space))
 
 
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
 def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 

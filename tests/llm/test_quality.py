@@ -7,7 +7,14 @@ import pytest
 
 from starmart.llm.ordinal import SparseRows, fit_ordinal
 from starmart.llm.quality import fit_quality_model, score_quality, select_by_quality
-from tests.llm.support import by_id, documents, made_up_prose, with_clashing_columns, with_ids
+from tests.llm.support import (
+    by_id,
+    documents,
+    made_up_prose,
+    made_up_words,
+    with_clashing_columns,
+    with_ids,
+)
 from tests.support import bag, frame
 
 RATINGS = "doc_id long, grade double"
@@ -59,6 +66,24 @@ def test_held_out_documents_get_their_grades(corpus, model, grades):
     assert lenient == {n for n, grade in enumerate(grades) if grade > 1}
 
 
+def test_unseen_forms_of_a_stem_count_but_not_a_stray_one_in_a_long_text(spark):
+    rng = random.Random(3)
+
+    def text(sentences: int, insults: int) -> str:
+        # A made-up stem that stands in for an insult, with endings that hardly ever repeat.
+        words = made_up_prose(rng, sentences).split()
+        for ending in made_up_words(rng, insults):
+            words.insert(rng.randrange(len(words)), f"blork{ending}")
+        return " ".join(words)
+
+    insults = rng.choices([0, 0, 3], k=400)
+    rated = documents(spark, [text(rng.randint(3, 12), count) for count in insults])
+    model = fit_quality_model(rated, frame(spark, enumerate(5 - n for n in insults), RATINGS))
+    unseen = documents(spark, [*(text(8, 3 * (n % 2)) for n in range(100)), text(500, 1)])
+    scored = by_id(score_quality(unseen, model, min_grade=5))
+    assert [scored[n].kept for n in range(101)] == [n % 2 == 0 for n in range(101)]
+
+
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark, corpus, grades):
     ratings = frame(spark, enumerate(grades), RATINGS)
     first, second = (fit_quality_model(corpus.repartition(n), ratings, 90) for n in (1, 5))
