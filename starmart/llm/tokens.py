@@ -1,7 +1,10 @@
 """Token ids for a batch of texts, from the ``tokenizer.json`` of a byte-level BPE."""
 
 import json
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # The bytes that a byte-level vocabulary writes as their own Latin-1 character.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The piece that the split pattern makes of a long run of white space. Unlike Python, that pattern
+# does not take U+001C to U+001F for white space.
+_LONG_BLANK = re.compile(r"((?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{1000,}(?![\S\x1c-\x1f]))")
 
 
 @dataclass(frozen=True)
@@ -52,10 +58,8 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        ids = vocabulary.ids
-        self._bpe = tiktoken.Encoding(
-            "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={}
-        )
+        self._ids = ids = vocabulary.ids
+        self._bpe = self._merger(SPLIT_PATTERN)
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
         self._token_bytes[list(ids.values())] = list(map(len, ids))
 
@@ -82,9 +86,7 @@ class Encoder:
         chains = (data[offsets[:-1]] == ord(" ")) & _ends_visible_character(data)[offsets[1:] - 1]
         sizes = np.diff(offsets)
         texts = [data[np.repeat(chains, sizes)].tobytes(), *words.filter(~chains).to_pylist()]
-        ids = np.concatenate(
-            [self._bpe.encode_to_numpy(text.decode(), disallowed_special=()) for text in texts]
-        )
+        ids = np.concatenate([part for text in texts for part in self._encode(text.decode())])
 
         order = np.argsort(~chains, kind="stable")
         bounds = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of(sizes[order]))
@@ -92,6 +94,21 @@ class Encoder:
         starts[order], counts[order] = bounds[:-1], np.diff(bounds)
         return ids, starts, counts
 
+    def _encode(self, text: str) -> Iterator[np.ndarray]:
+        """A text's ids in parts. Long blanks skip the split pattern, whose stack they overflow."""
+        for place, part in enumerate(_LONG_BLANK.split(text)):
+            bpe = self._unsplit_bpe if place % 2 else self._bpe
+            yield bpe.encode_to_numpy(part, disallowed_special=())
+
+    @cached_property
+    def _unsplit_bpe(self) -> tiktoken.Encoding:
+        return self._merger("(?s).+")
+
+    def _merger(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte_level", pat_str=pattern, mergeable_ranks=self._ids, special_tokens={}
+        )
+
 
 def _ends_visible_character(data: np.ndarray) -> np.ndarray:
     """Which bytes surely end a character that is not white space: ASCII, or U+00C0 to U+07FF."""

@@ -48,6 +48,15 @@ def test_ids_are_those_of_the_tokenizers_library(tokenizer, encoder, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_very_long_blanks_and_words_get_the_same_ids(tokenizer, encoder):
+    texts = [f"a{' ' * 1_200_000}b", "\n" * 1_200_000, "a" * 300_000]
+    texts += [f"{edge}{run * 1001}{edge}" for edge, run in product(FRAGMENTS, repeat=2)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, counts = encoder.encode(pa.array(texts))
+    assert counts.tolist() == list(map(len, expected))
+    assert np.array_equal(ids, np.concatenate(expected))
+
+
 def test_another_kind_of_tokenizer_is_refused(tokenizer):
     lower_casing = json.loads(tokenizer.to_str()) | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
