@@ -6,7 +6,7 @@ best container is the article, together with those of its siblings that continue
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import takewhile
 
@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import id_of, map_texts, text_of
-from starmart.llm.page_tree import Block, Element, PageTree
+from starmart.llm.page_tree import HEADING_TAGS, Block, Element, PageTree
 
 # Tags, and words in class names, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
+COMMENT_WORDS = frozenset(
+    "comentario comentarios comment commentaire commentaires commenti commentlist comments"
+    " discussion disqus kommentar kommentare replies reply respond responses".split()
+)
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb"
     " breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot"
@@ -35,6 +38,9 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_FACTOR = 2
 OPENING_FACTOR = 3
 HEADED_ARTICLE_POINTS = 25
+THREAD_FACTOR = 0.05
+THREAD_MIN_POSTS = 3
+BYLINE_MAX_CHARS = 50
 SIBLING_MIN_POINTS = 10
 SIBLING_MIN_SHARE = 0.2
 PROSE_MIN_CHARS = 80
@@ -42,7 +48,14 @@ PROSE_MAX_LINK_DENSITY = 0.25
 MENU_MIN_LINK_DENSITY = 2 / 3
 
 _MENU_TAGS = frozenset("div dl ol section table ul".split())
-_COMMENTS_TITLE = re.compile(r"(\d+ |readers?'? )?comments[\W\d]*", re.IGNORECASE)
+_TEXT_TAGS = HEADING_TAGS | frozenset("blockquote dl figure ol pre table ul".split())
+_COMMENTS_TITLE = re.compile(
+    r"((\d+ |readers?'? )?(comments|comentarios|commentaires|commenti|kommentare)"
+    r"|\d+ (comment|replies|responses)|leave a (comment|reply))[\W\d]*",
+    re.IGNORECASE,
+)
+# Class names that give an element's topic or state, such as tag-social, and not its part.
+_MODIFIER_NAME = re.compile("(category|has|no|tag|with)[-_].*|.*[-_](closed|enabled|open)")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Parts of generated class names, such as x7ad3, in which letters spell words by chance.
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+\d++[^\W_]++")
@@ -67,7 +80,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = PageTree(html)
-    furniture = _descendants(page, [*_furniture(page), *_titled_as_comments(page)])
+    comments = [*_titled_as_comments(page), *_nested_articles(page)]
+    furniture = _descendants(page, [*_furniture(page), *comments])
     blocks = [block for block in page.blocks if block.element not in furniture]
     scored = _ScoredPage(page, blocks)
     kept = _descendants(page, scored.article())
@@ -84,10 +98,11 @@ class _ScoredPage:
         self._headlines = _totals(page, blocks, _is_headline)
         headed = {self._outermost_wrapper(b.element).parent for b in filter(_is_headline, blocks)}
         openings = set(_openings(blocks, _descendants(page, headed - {None}))) or headed
+        in_threads = _descendants(page, _posts(blocks, self._headlines))
 
         self._points = Counter()
         for block in blocks:
-            earned = _points(block)
+            earned = _points(block) * (THREAD_FACTOR if block.element in in_threads else 1)
             for share, ancestor in zip(ANCESTOR_SHARES, _lineage(_container_of(block))):
                 self._points[ancestor] += share * earned
 
@@ -110,7 +125,8 @@ class _ScoredPage:
             return [top]
         if declared or best.tag in CONTENT_TAGS:
             return [top, *self._headline_before(top)]
-        return [top, *self._headline_before(top), *self._continuing_siblings(top, best)]
+        parts = [top, *self._headline_before(top), *self._continuing_siblings(top, best)]
+        return [*parts, *self._text_among(set(parts), top.parent)]
 
     def is_menu(self, element: Element, kept: set[Element]) -> bool:
         """Whether a container inside the article is a list of links."""
@@ -134,6 +150,20 @@ class _ScoredPage:
                 if is_alike or self._points[other] >= enough:
                     yield other
 
+    def _text_among(self, parts: set[Element], parent: Element) -> list[Element]:
+        """Headings, lists and quotes between the article's parts, and a heading that opens them."""
+        siblings = [e for e in self._elements if e.parent is parent and self._chars[e]]
+        places = [place for place, sibling in enumerate(siblings) if sibling in parts]
+        first, last = places[0], places[-1]
+        is_headed = any(self._headlines[part] for part in parts)
+        if first and not is_headed and siblings[first - 1].tag in HEADING_TAGS:
+            first -= 1
+        return [
+            sibling
+            for sibling in siblings[first:last]
+            if sibling.tag in _TEXT_TAGS and self._link_density(sibling) < MENU_MIN_LINK_DENSITY
+        ]
+
     def _headline_before(self, top: Element) -> list[Element]:
         """For a container without a headline, the last one before it under the same parent."""
         if self._headlines[top]:
@@ -162,6 +192,20 @@ def _openings(blocks: list[Block], under_headline: set[Element]) -> Iterator[Ele
             yield _container_of(block)
 
 
+def _posts(blocks: list[Block], headlines: dict[Element, int]) -> Iterator[Element]:
+    """The entries of threads: several alike containers in one parent that open with a byline."""
+    seen, alike = set(), defaultdict(dict)
+    for block in blocks:
+        is_byline = len(block.text) <= BYLINE_MAX_CHARS and block.element.tag not in HEADING_TAGS
+        for opened in _open(block, seen):
+            if not opened.is_leaf:
+                kind = (opened.parent, opened.tag, opened.names[:1])
+                alike[kind][opened] = is_byline and not headlines[opened]
+    for is_post in alike.values():
+        if len(is_post) >= THREAD_MIN_POSTS and all(is_post.values()):
+            yield from is_post
+
+
 def _container_of(block: Block) -> Element:
     """The element that a block is a paragraph of."""
     return (block.element.is_leaf and block.element.parent) or block.element
@@ -200,22 +244,55 @@ def _furniture(page: PageTree) -> Iterator[Element]:
         return element.tag == "body" or sum(signs) >= 2
 
     for element in page.elements:
-        marks = {word for name in element.names for word in _words(name)} & FURNITURE_WORDS
-        marks |= {element.tag} & FURNITURE_TAGS
-        is_own_header = marks == {"header"} and element.parent in content
+        words = {word for name in element.names for word in _words(name)}
+        marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
+        is_own_header = marks == {"header"} and (element.parent in content or words & CONTENT_WORDS)
         is_thread = marks & COMMENT_WORDS and element.tag != "body" and not headlines[element]
         if is_thread or (marks and not is_own_header and not wraps_article(element)):
             yield element
 
 
 def _titled_as_comments(page: PageTree) -> Iterator[Element]:
-    """The containers that open with a title such as "3 comments", after some other text."""
-    seen = set()
+    """What a title such as "3 comments" introduces after some other text.
+
+    That is the container that it opens, or else, for a heading, all up to the next of its rank.
+    """
+    seen, titles = set(), set()
     for number, block in enumerate(page.blocks):
         is_title = number and not _is_headline(block) and _COMMENTS_TITLE.fullmatch(block.text)
         if is_title and _container_of(block) not in seen:
             yield _container_of(block)
-        seen.update(list(takewhile(lambda element: element not in seen, _lineage(block.element))))
+        elif is_title:
+            titles.add(block.element)
+        _open(block, seen)
+
+    ranks = {}
+    for element in page.elements:
+        if element.tag in HEADING_TAGS and element.tag <= (ranks.get(element.parent) or "h6"):
+            ranks[element.parent] = element.tag if element in titles else None
+        if ranks.get(element.parent):
+            yield element
+
+
+def _nested_articles(page: PageTree) -> Iterator[Element]:
+    """Articles that follow prose inside another, which is how HTML marks comments on it."""
+    within = {None: None}
+    for element in page.elements:
+        within[element] = element if element.tag == "article" else within[element.parent]
+    with_prose = set()
+    for block in page.blocks:
+        if article := within[block.element]:
+            if within[article.parent] in with_prose:
+                yield article
+            elif _is_prose(block):
+                with_prose.add(article)
+
+
+def _open(block: Block, seen: set[Element]) -> list[Element]:
+    """The elements that start with ``block``; they are added to those ``seen`` before it."""
+    opened = list(takewhile(lambda element: element not in seen, _lineage(block.element)))
+    seen.update(opened)
+    return opened
 
 
 def _is_marked_as_content(element: Element) -> bool:
@@ -226,6 +303,8 @@ def _is_marked_as_content(element: Element) -> bool:
 
 
 def _words(name: str) -> set[str]:
+    if _MODIFIER_NAME.fullmatch(name):
+        return set()
     return {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", name))}
 
 

@@ -5,7 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS | {"p"}
 BLOCK_TAGS = PARAGRAPH_TAGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form header hgroup li main menu nav ol pre section summary table td"
@@ -16,6 +17,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 SILENT_TAGS = frozenset(
     "audio button canvas datalist label object select svg template video".split()
 )
+# Classes and ids that mark an advert on any element, also one inside a line of text.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement sponsored".split())
 
 # The open elements that a start tag ends, innermost first, after any open paragraph.
 _IMPLIED_ENDS = {
@@ -44,7 +47,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block element. Its ``names`` are its classes, id and role."""
+    """A block element. Its ``names`` are its classes, id, role and item properties."""
 
     tag: str
     parent: "Element | None" = None
@@ -64,8 +67,8 @@ class Block:
 class PageTree:
     """The ``elements`` and ``blocks`` of a page in page order; the first element is the root.
 
-    Scripts, styles, comments and hidden elements are left out. Missing and stray end tags are
-    tolerated, and nothing recurses, so any depth of nesting is fine.
+    Scripts, styles, comments, inline adverts and hidden elements are left out. Missing and stray
+    end tags are tolerated, and nothing recurses, so any depth of nesting is fine.
     """
 
     def __init__(self, html: str):
@@ -108,6 +111,7 @@ class PageTree:
             return
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         is_silent = tag in SILENT_TAGS or (tag not in ("html", "body") and _is_hidden(attributes))
+        names = _names(attributes)
         if tag in BLOCK_TAGS:
             self._end_block()
             if self._current.tag in PARAGRAPH_TAGS:
@@ -115,13 +119,14 @@ class PageTree:
             for ended in _IMPLIED_ENDS.get(tag, ()):
                 if self._current.tag == ended:
                     self._close_current()
-        elif not is_silent:
+        elif tag != "html" and ADVERT_NAMES.intersection(names):
+            is_silent = True
+        elif not is_silent and not self._open_tags[tag]:
             if tag == "a" and "href" in attributes:
                 self._link_within = self._current
             return
 
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-        self._current = Element(tag, self._current, tuple(names))
+        self._current = Element(tag, self._current, names)
         self._open_tags[tag] += 1
         if is_silent:
             self._silenced_by = self._silenced_by or self._current
@@ -151,6 +156,13 @@ def _decode(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
+def _names(attributes: dict[str, str]) -> tuple[str, ...]:
+    if not attributes:
+        return ()
+    values = (attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    return tuple(" ".join(values).split())
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes

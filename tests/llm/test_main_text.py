@@ -35,6 +35,21 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{FIRST}<br><br>{SECOND}<br/>End.</div>",
     "misnamed wrappers": f"""<body class="nav-open"><form><div class="has-sidebar">{MENU}
         <div id="story"><h1>Title</h1>{BODY}</div></div></form>""",
+    "comments after a heading": f"""<div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>
+        <h2>Comments</h2><h3>Ann</h3><p>{CHATTER}</p><h3>Bo</h3><p>{CHATTER}</p></div>""",
+    "comments in German": f"<div><h1>Title</h1>{BODY}<div><h3>3 Kommentare</h3><p>{CHATTER}",
+    "comments as nested articles": f"""<article><h1>Title</h1>{BODY}
+        <section>{f"<article><p>{CHATTER}</p></article>" * 9}</section></article>""",
+    "comments as item properties": f"<div><h1>Title</h1>{BODY}<div itemprop=comment>{CHATTER}",
+    "a long unmarked thread": f"""<div><div><h1>Title</h1>{BODY}</div>
+        <div>{f"<div><b>Ann</b><p>{CHATTER * 3}</p></div>" * 12}</div></div>""",
+    "inline adverts": f"""<article><h1>Title</h1><ins class=adsbygoogle>{CHATTER}</ins>
+        <span class=advert><span>Buy</span> now</span>{BODY}</article>""",
+    "a named header": f"""<div><div class=entry-header><h1>Title</h1></div>
+        <div class=entry-content>{BODY}</div></div>""",
+    "a lesser heading": f"<div><h2>Title</h2><div>{BODY}</div>{MENU}</div>",
+    "topic and state classes": f"""<div class="post category-social tag-search comments-open">
+        <h2>Title</h2>{BODY}</div>""",
     "unclosed tags": f"<ARTICLE><h1>Title<p><b>{FIRST}<br><p>{SECOND}</i></div><p>End.",
 }
 
@@ -50,6 +65,18 @@ def test_siblings_that_continue_the_best_container_are_kept():
     assert main_text(page).split("\n") == ["Title", *[FIRST] * 6, SECOND, "End."]
 
 
+def test_headings_and_lists_between_the_parts_of_an_article_are_kept():
+    page = f"""<div><h1>Title</h1><div>{f"<p>{FIRST}</p>" * 6}</div><h2>More</h2>{MENU}
+        <ul><li>One<li>Two</ul><blockquote>Said</blockquote><div>{f"<p>{SECOND}</p>" * 3}</div>"""
+    between = ["More", "One", "Two", "Said"]
+    assert main_text(page).split("\n") == ["Title", *[FIRST] * 6, *between, *[SECOND] * 3]
+
+
+def test_a_page_of_nothing_but_a_thread_keeps_it():
+    page = f"<div>{f'<div><b>Ann</b><p>{FIRST}</p></div>' * 3}</div>"
+    assert main_text(page).split("\n") == ["Ann", FIRST] * 3
+
+
 def test_a_short_article_beats_long_furniture():
     page = f"<div>{CHATTER * 2}</div><article><h1>Hi</h1><p>Yes.</p></article><div>{CHATTER}</div>"
     assert main_text(page) == "Hi\nYes."
