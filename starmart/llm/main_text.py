@@ -138,17 +138,26 @@ class _ScoredPage:
         )
 
     def _continuing_siblings(self, top: Element, best: Element) -> Iterator[Element]:
-        """Loose paragraphs and containers of the same kind or a fair score, after a headline."""
+        """Loose paragraphs and containers of the same kind or a fair score, after a headline.
+
+        Under a loose subheading, a container need not make up for the bonuses of the best one.
+        """
         enough = max(SIBLING_MIN_POINTS, SIBLING_MIN_SHARE * self._scores[best])
         if not self._paragraphs[best]:
             enough = min(enough, self._points[best])
         kind = (top.tag, top.names) if top.names or top.tag == "section" else None
         start = self._elements.index(top) if self._headlines[top] else 0
+        under_subheading = max(SIBLING_MIN_POINTS, SIBLING_MIN_SHARE * self._points[best])
+        needed = enough
         for other in self._elements[start:]:
             if other.parent is top.parent and self._link_density(other) <= PROSE_MAX_LINK_DENSITY:
                 is_alike = other.tag == "p" or (other.tag, other.names) == kind
-                if is_alike or self._points[other] >= enough:
+                if is_alike or self._points[other] >= needed:
                     yield other
+                if other.tag in HEADING_TAGS and not self._headlines[other]:
+                    needed = min(enough, under_subheading)
+                elif other.tag not in _TEXT_TAGS:
+                    needed = enough
 
     def _text_among(self, parts: set[Element], parent: Element) -> list[Element]:
         """Headings, lists and quotes between the article's parts, and a heading that opens them."""
