@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import Dice
 from starmart.functions.measures import request_count, served_duration
 from starmart.functions.sketches import distinct_sketch
-from starmart.operators.frames import stack
-from starmart.operators.star import SLICE_COLUMNS, by_every_slice, view_of
+from starmart.operators.frames import stack, union_all
+from starmart.operators.star import SLICE_COLUMNS, by_every_slice
 from starmart.schema import DIMENSIONS
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_measured
 from starmart.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 2_000
 TRACKED_IDS = 10_000
 # A panel of this many customers gives a standard error of at most 0.32 percentage points.
 PANEL_SIZE = 25_000
+# Only a first guess at the size of a zone: if it is too low, the estimate takes another pass.
+USUAL_REQUESTS_PER_CUSTOMER = 10
 # The tasks' sketches are merged in this many groups before the groups are merged.
 SKETCH_GROUPS = 512
 
@@ -40,32 +42,57 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def returning_rate(tables: Tables, panel_size: int = PANEL_SIZE) -> DataFrame:
     """Per zone, and with a null zone overall: exact requests and the estimated ``returning_pct``.
 
-    Each zone follows a panel of about ``panel_size`` customers, picked by a hash of their id, with
-    all of their requests. Sampling requests instead would miss returns. A zone with fewer
-    customers follows them all, and its figure is exact. A first pass sizes the zones; the second
-    drops the other customers' requests as soon as their operator tells their zone.
+    Each zone follows a panel of at least ``panel_size`` customers, picked by a hash of their id,
+    with all of their requests. Sampling requests instead would miss returns. A zone with fewer
+    customers follows them all, and its figure is exact.
+
+    The share of a zone's customers to follow is guessed from its staff, so that one pass over the
+    requests usually does. A panel that turns out too small is widened in a further pass.
     """
-    sketch = distinct_sketch(F.col("customer_id")).alias("sketch")
-    zones = materialize(view_of(tables).groupBy("zone").agg(request_count(), sketch), "zone-sizes")
-    sizes = zones.select("zone", "requests", F.hll_sketch_estimate("sketch").alias("customers"))
-    overall = zones.agg(F.sum("requests"), F.hll_sketch_estimate(F.hll_union_agg("sketch")))
-    all_requests, all_customers = overall.first()
+    operators = tables.table("operators")
+    workload = max(tables.table("requests").count(), 1) / max(operators.count(), 1)
+    expected_customers = F.count("*") * workload / USUAL_REQUESTS_PER_CUSTOMER
+    shares = operators.rollup("zone").agg((panel_size / expected_customers).alias("share"))
+
+    is_settled = (F.col("share") >= 1) | (F.col("customers") >= panel_size)
+    widened = F.col("share") * 2 * panel_size / F.greatest("customers", F.lit(1))
+    settled, too_small = [], True
+    while too_small:
+        panels, too_small = materialize_measured(
+            _follow_panels(tables, materialize(shares, "shares")), "panels", F.count_if(~is_settled)
+        )
+        settled.append(panels.where(is_settled))
+        shares = panels.where(~is_settled).select("zone", widened.alias("share"))
+    returning_pct = 100 * F.col("returning") / F.col("customers")
+    return union_all(settled).select("zone", "requests", returning_pct.alias("returning_pct"))
+
 
-    # One draw serves all panels, so the overall panel lies within those of the zones.
+def _follow_panels(tables: Tables, shares: DataFrame) -> DataFrame:
+    """Each zone's ``requests``, and the ``customers`` and ``returning`` ones in its ``share``."""
+    (overall,) = shares.where("zone IS NULL").select("share").first() or (0.0,)
+    staff = tables.table("operators").join(shares, "zone", "left" if overall else "inner")
     draw = Dice("customer_id").below("panel", 2**53) / 2**53
-    in_zone = F.struct("zone", "requests")
-    in_all = F.struct(F.lit(None).alias("zone"), F.lit(all_requests).alias("requests"))
-    panels = F.when(draw * all_customers < panel_size, F.array(in_zone, in_all))
+    # Requests outside all panels are only counted: they become one row per zone before the shuffle.
+    member = F.when(draw < F.greatest("share", F.lit(overall)), F.col("customer_id"))
+    in_zone = F.struct("zone", "share")
+    in_all = F.struct(F.lit(None).alias("zone"), F.lit(overall).alias("share"))
+    is_followed = F.col("customer_id").isNotNull() & (draw < F.col("share"))
     return (
         tables.table("requests")
-        .join(materialize(tables.table("operators").join(sizes, "zone"), "staff"), "operator_id")
-        .where(draw * F.least("customers", F.lit(all_customers)) < panel_size)
+        .join(materialize(staff.select("operator_id", "zone", "share"), "staff"), "operator_id")
         .join(tables.table("suppliers").select("supplier_id"), "supplier_id")
-        .select("customer_id", F.inline(panels.otherwise(F.array(in_zone))))
-        .groupBy("zone", "requests", "customer_id")
+        .groupBy("zone", "share", member.alias("customer_id"))
         .count()
-        .groupBy("zone", "requests")
-        .agg((100 * F.count_if(F.col("count") > 1) / F.count("*")).alias("returning_pct"))
+        .select("customer_id", "count", F.inline(F.array(in_zone, in_all)))
+        .where("share > 0")
+        .groupBy("zone", "share", F.when(is_followed, F.col("customer_id")).alias("member"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("zone", "share")
+        .agg(
+            F.sum("count").alias("requests"),
+            F.count("member").alias("customers"),
+            F.count_if(F.col("member").isNotNull() & (F.col("count") > 1)).alias("returning"),
+        )
     )
 
 

@@ -57,6 +57,23 @@ def test_returning_rate_of_a_zone_larger_than_its_panel(spark, warehouse):
     assert bag(summaries.returning_rate(draft)) == bag(estimates)
 
 
+def test_panels_that_were_guessed_too_small_are_widened(spark, warehouse):
+    draft = warehouse.draft()
+    draft.replace("suppliers", frame(spark, [("FR1", "Alfa", "Tools", "Z")], SUPPLIERS.schema))
+    staff = [("OP1", "Z", "Care"), ("OP2", "Y", "Care"), ("OP3", "Idle", "Care")]
+    draft.replace("operators", frame(spark, staff, OPERATORS.schema))
+    # In Z, one customer has all but 99 requests. In Y, no customer returns.
+    columns = {
+        "operator_id": F.expr("if(id < 50000, 'OP1', 'OP2')"),
+        "customer_id": F.expr("string(if(id < 50000, least(id, 99), id))"),
+    }
+    copies = frame(spark, [request(1)], REQUESTS.schema).crossJoin(spark.range(60_000))
+    draft.replace("requests", copies.withColumns(columns))
+    found = {row[0]: row[1:] for row in tuples(summaries.returning_rate(draft, panel_size=200))}
+    overall = (60_000, pytest.approx(0, abs=0.5))
+    assert found == {"Z": (50_000, 1.0), "Y": (10_000, 0.0), None: overall}
+
+
 @runs(queries.approx_duration_percentiles)
 def test_duration_percentiles(folder, result):
     durations = defaultdict(list)
