@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
+from starmart.operators.partitions import partitions_for
 from starmart.schema import CALENDAR, REQUESTS, TableSpec
 from starmart.sources.tables import Tables
 
@@ -22,6 +23,9 @@ VIEW_COLUMNS = (
     "month",
 )
 
+# Spread over all slices, a request takes about a hundred times its stored size in memory.
+SLICED_BYTES_PER_TASK = 2 * 1024**2
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -105,13 +109,16 @@ def by_every_slice(finest: DataFrame, *keys: str) -> GroupedData:
 
     ``finest`` has one row per ``keys``, zone, month and service, and each counts in eight slices.
     The rows of a key are brought together before they are multiplied, so the grouping needs no
-    shuffle of its own. Grouping sets would shuffle the eightfold rows.
+    shuffle of its own. Grouping sets would shuffle the eightfold rows. The number of tasks follows
+    the input, since adaptive execution would size them for the rows before they are multiplied.
     """
     filters_on = F.explode(F.lit(list(range(2 ** len(SLICE_COLUMNS)))))
     widened = {
         name: F.when(F.getbit("filters_on", F.lit(bit)) == 1, F.col(name))
         for bit, name in enumerate(SLICE_COLUMNS)
     }
-    together = finest.repartition(*keys) if keys else finest
-    sliced = together.withColumn("filters_on", filters_on).withColumns(widened)
+    if keys:
+        tasks = partitions_for(finest, bytes_per_task=SLICED_BYTES_PER_TASK)
+        finest = finest.repartition(tasks, *keys)
+    sliced = finest.withColumn("filters_on", filters_on).withColumns(widened)
     return sliced.groupBy(*SLICE_COLUMNS, *keys)

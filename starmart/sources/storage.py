@@ -2,11 +2,19 @@
 
 import fnmatch
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
 
+def total_size(spark: SparkSession, urls: Iterable[str]) -> int:
+    """The bytes in the files that ``DataFrame.inputFiles`` names."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    paths = (as_path(as_uri(url)) for url in urls)
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+
+
 class Location:
     """A path on HDFS, an object store or the local disk."""
 
