@@ -21,6 +21,7 @@ def data_dir(tmp_path) -> str:
     "name",
     [
         "top_suppliers_per_slice",
+        "kpi_cube",
     ],
 )
 def test_slices_are_summed_in_as_many_tasks_as_the_input_needs(
