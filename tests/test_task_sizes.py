@@ -22,6 +22,7 @@ def data_dir(tmp_path) -> str:
     [
         "top_suppliers_per_slice",
         "kpi_cube",
+        "dashboard_from_stored_panels",
     ],
 )
 def test_slices_are_summed_in_as_many_tasks_as_the_input_needs(
