@@ -24,7 +24,12 @@ def changed_rows(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFra
     )
 
 
+def kept_rows(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows whose key ``rows`` lack."""
+    return stored.join(rows.select(spec.key), spec.key, "left_anti")
+
+
 def upsert(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
     """All of ``rows``, and the stored rows whose key they lack."""
-    kept = stored.join(rows.select(spec.key), spec.key, "left_anti")
+    kept = kept_rows(stored, rows, spec)
     return kept.select(*spec.columns).unionByName(rows.select(*spec.columns))

@@ -43,8 +43,9 @@ def append_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the export is merged in, with the ``action`` that each row saw."""
     draft, export = _prepare(spark, data_dir, REQUESTS)
-    requests.merge_requests(draft, export)
-    return _with_actions(draft.publish(), REQUESTS)
+    merged = requests.merge_requests(draft, export)
+    draft.publish()
+    return merged.select(*REQUESTS.columns, "action")
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:

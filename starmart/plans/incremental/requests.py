@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
 from starmart.functions.measures import request_count, revenue
-from starmart.operators.changes import changed_rows, upsert
+from starmart.operators.changes import INSERTED, UNCHANGED, UPDATED, changed_rows, kept_rows
+from starmart.operators.frames import union_all
+from starmart.operators.sieve import Sieve
 from starmart.operators.star import calendar_of, with_date_columns
 from starmart.operators.validation import CheckedExport
 from starmart.plans.loading.layout import changes_of, quarantine_of
@@ -43,27 +45,47 @@ class Revision:
     """What a batch changes in the fact.
 
     Attributes:
-        actions: The id and ``action`` of its new and corrected requests.
+        changes: Its new and corrected requests, with their ``action``.
         months: The months that these enter or leave.
-        requests: All requests of these months afterwards.
+        kept: The stored requests of these months that stay as they are.
     """
 
-    actions: DataFrame
+    changes: DataFrame
     months: list[str]
-    requests: DataFrame
+    kept: DataFrame
+
+    @property
+    def actions(self) -> DataFrame:
+        """The id and ``action`` of the new and corrected requests."""
+        return self.changes.select(REQUESTS.key, "action")
+
+    @property
+    def requests(self) -> DataFrame:
+        """All requests of the touched months afterwards."""
+        return self.kept.unionByName(self.changes.drop("action"))
 
 
 def revise(stored: DataFrame, export: CheckedExport) -> Revision:
-    """Work out which months a batch touches, and what they hold once it is merged."""
-    differing = changed_rows(export.accepted, export.counterparts(stored), REQUESTS)
+    """Work out which months a batch touches, and what they hold once it is merged.
+
+    The ids are matched first. Only rows whose id may be on both sides are then shuffled whole.
+    """
+    stored, batch = with_date_columns(stored), export.accepted
+    shared = Sieve.of(export.counterparts(stored), REQUESTS.key)
+    jobs = [partial(shared.candidates, rows) for rows in (batch, stored)]
+    resent, earlier = run_together(stored.sparkSession, jobs)
+
+    differing = changed_rows(resent, earlier, REQUESTS)
     moved_from = F.col("stored.requested_at").alias("moved_from")
-    changes = materialize(differing.select(*REQUESTS.columns, "action", moved_from), "changes")
+    compared = materialize(differing.select(*REQUESTS.columns, "action", moved_from), "changes")
+    new = shared.others(batch).withColumn("action", F.lit(INSERTED))
+    changes = union_all([compared, new], fill_missing=True)
     days = F.explode(F.array("requested_at", "moved_from").cast("array<date>")).alias("day")
     months = _months(changes.select(days).withColumn("month", month_label(F.col("day"))))
 
-    current = with_date_columns(stored).where(F.col("month").isin(months))
-    revised = with_date_columns(upsert(current, changes, REQUESTS))
-    return Revision(changes.select(REQUESTS.key, "action"), months, revised)
+    kept = kept_rows(earlier, compared, REQUESTS).unionByName(shared.others(stored))
+    kept = kept.where(F.col("month").isin(months)).select(*REQUESTS.columns)
+    return Revision(with_date_columns(changes.drop("moved_from")), months, with_date_columns(kept))
 
 
 def append_requests(draft: Draft, export: CheckedExport) -> AppendReport:
@@ -84,20 +106,22 @@ def append_requests(draft: Draft, export: CheckedExport) -> AppendReport:
 
 
 @scratch_scope()
-def merge_requests(draft: Draft, export: CheckedExport) -> None:
+def merge_requests(draft: Draft, export: CheckedExport) -> DataFrame:
     """Insert the batch's new requests and overwrite the stored ones that it corrects.
 
-    Only the months that change are rewritten.
+    Only the months that change are rewritten. Returns the whole fact as it is then stored, with the
+    ``action`` that each row saw.
     """
     revision = revise(draft.table(REQUESTS.name), export)
     jobs = [
-        partial(draft.replace_partitions, REQUESTS.name, revision.requests, revision.months),
+        partial(_store_revision, draft, revision),
         partial(draft.replace, quarantine_of(REQUESTS.name), export.rejected),
         partial(draft.replace, changes_of(REQUESTS.name), revision.actions),
     ]
-    _, rejected, changed = run_together(draft.spark, jobs)
+    merged, rejected, changed = run_together(draft.spark, jobs)
     _update_derived_tables(draft, revision.months)
     log.info("Changed %d requests in %s, rejected %d", changed, revision.months, rejected)
+    return merged
 
 
 def monthly_summary(requests: DataFrame) -> DataFrame:
@@ -123,6 +147,19 @@ def refresh_summary(draft: Draft, requests: DataFrame, export: CheckedExport) ->
     log.info("Refreshed the summary of %s", revision.months)
 
 
+def _store_revision(draft: Draft, revision: Revision) -> DataFrame:
+    """Write each action's rows to folders of their own, which tell them apart without a join."""
+    name = REQUESTS.name
+    draft.replace_partitions(name, revision.kept, revision.months, gather=False)
+    parts = {UNCHANGED: draft.table(name)}
+    for action in (UPDATED, INSERTED):
+        earlier = draft.tables[name]
+        rows = revision.changes.where(F.col("action") == action).drop("action")
+        draft.append(name, rows, gather=False)
+        parts[action] = draft.added_since(name, earlier)
+    return union_all(rows.withColumn("action", F.lit(action)) for action, rows in parts.items())
+
+
 def _update_derived_tables(draft: Draft, replaced_months: Sequence[str] = ()) -> None:
     """Let the calendar and the summary follow what this draft did to the fact."""
     fact = draft.table_with_origin(REQUESTS.name)

@@ -1,5 +1,6 @@
 """Starting a Spark session that suits the jobs, and running independent jobs side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _changing_settings = Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -40,16 +42,26 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment those of ``settings`` on which the session has made no choice."""
-    with _changing_settings:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    """Apply for a while those of ``settings`` on which the session has made no choice.
+
+    Jobs that run side by side share a setting, and the last to finish takes it back.
+    """
+    held = []
+    try:
+        with _changing_settings:
+            for name, value in settings.items():
+                if _setting_users[spark, name] or spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                    _setting_users[spark, name] += 1
+                    held.append(name)
+        yield
+    finally:
+        with _changing_settings:
+            for name in held:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

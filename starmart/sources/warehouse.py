@@ -23,11 +23,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.session import default_settings
 from starmart.sources.storage import Location
 
 # How many folders of one tier a partition may gather before they are merged into one of the next.
 FOLDERS_PER_TIER = 8
 
+# A task writes to this many partitions side by side before it resorts to sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -139,6 +143,11 @@ class Release:
             raise KeyError(f"No table {name!r} in the warehouse at {self.warehouse.location}")
         return self._read(name, self.tables[name].folders)
 
+    def added_since(self, name: str, earlier: StoredTable) -> DataFrame:
+        """The rows in those folders of a table that its ``earlier`` entry did not list."""
+        added = set(self.tables[name].folders) - set(earlier.folders)
+        return self._read(name, sorted(added)).drop("written_in")
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         base = f"{self.warehouse.location}/{name}"
         schema = StructType.fromJson(self.tables[name].schema).add("written_in", "long")
@@ -151,7 +160,9 @@ class Release:
 class Draft(Release):
     """A release in the making. Only its own job sees the changes until ``publish``.
 
-    Each writing method returns the number of rows that it wrote.
+    Each writing method returns the number of rows that it wrote. The rows of a partition are first
+    gathered by a shuffle, which keeps files few. ``gather=False`` spares that shuffle, and suits
+    rows that come straight from a scan, whose tasks are few and large already.
     """
 
     def drop(self, name: str) -> None:
@@ -162,17 +173,23 @@ class Draft(Release):
         """Leave out every table and note of the earlier release."""
         self.tables, self.notes = {}, {}
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True
+    ) -> int:
         """Make ``rows`` the whole table, which need not exist yet."""
-        return self._write(name, rows, partition_by, kept=[])
+        return self._write(name, rows, partition_by, kept=[], gather=gather)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True
+    ) -> int:
         """Add rows, matched to the columns by name. A missing table is created, so partitioned."""
         if name not in self.tables:
-            return self.replace(name, rows, partition_by)
-        return self.replace_partitions(name, rows, values=())
+            return self.replace(name, rows, partition_by, gather=gather)
+        return self.replace_partitions(name, rows, values=(), gather=gather)
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Collection[str]) -> int:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, values: Collection[str], *, gather: bool = True
+    ) -> int:
         """Put ``rows`` in place of the partitions in ``values``; those without rows disappear."""
         stored = self.tables.get(name)
         if stored is None:
@@ -181,7 +198,8 @@ class Draft(Release):
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"Table {name!r} takes {schema.simpleString()}, not {rows.dtypes}")
         kept = [path for path in stored.folders if stored.partition_of(path) not in values]
-        return self._write(name, rows.select(*schema.names), stored.partition_by, kept)
+        ordered = rows.select(*schema.names)
+        return self._write(name, ordered, stored.partition_by, kept, gather=gather)
 
     def compact(self, name: str) -> int:
         """Write a table out afresh, to merge the small files of many appends."""
@@ -224,16 +242,23 @@ class Draft(Release):
         return Release(self.warehouse, self.number, dict(self.tables), notes)
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str], tier: int = 0
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        kept: list[str],
+        tier: int = 0,
+        gather: bool = True,
     ) -> int:
         folder = f"written_in={self.number}/attempt={uuid.uuid4()}"
         path = f"{self.warehouse.location}/{name}/{folder}"
-        if partition_by:
+        if partition_by and gather:
             # Rebalancing gives few, large files and spreads a hot partition over many tasks.
             rows = rows.hint("rebalance", partition_by)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(path, partitionBy=partition_by)
+        with default_settings(rows.sparkSession, {} if gather else UNSORTED_WRITES):
+            counted.write.parquet(path, partitionBy=partition_by)
 
         added = [folder]
         if partition_by:
