@@ -45,21 +45,35 @@ def merge_outcome(before: Release, after: Release) -> DataFrame:
 
 
 def _compared(before: Release, after: Release, spec: TableSpec) -> DataFrame:
-    old, new = (
-        release.table(spec.name).select(spec.key, F.struct(*spec.columns).alias(side))
-        for release, side in ((before, "old"), (after, "new"))
-    )
+    old = _comparable(before, after, spec).toDF(spec.key, "old", "is_old")
+    new = _comparable(after, before, spec).toDF(spec.key, "new", "is_new")
+    differs = F.coalesce(F.col("old") != F.col("new"), F.lit(True))
     rejected = F.lit(0)
     if quarantine_of(spec.name) in after:
         rejected = after.table(quarantine_of(spec.name)).agg(F.count("*")).scalar()
-    amount = money_total("new.amount") if spec is REQUESTS else F.lit(None).cast(REVENUE)
+    amount = F.lit(None).cast(REVENUE)
+    if spec is REQUESTS:
+        amount = after.table(spec.name).agg(money_total("amount")).scalar()
     counts = old.join(new, spec.key, "full").agg(
         F.lit(spec.name).alias("table_name"),
-        F.count_if(F.isnull("old")).alias("inserted_rows"),
-        F.count_if(F.col("old") != F.col("new")).alias("updated_rows"),
-        F.count_if(F.isnull("new")).alias("removed_rows"),
-        F.count("new").alias("stored_rows"),
-        amount.alias("amount_total"),
+        F.count_if(F.isnull("is_old")).alias("inserted_rows"),
+        F.count_if(F.col("is_old") & F.col("is_new") & differs).alias("updated_rows"),
+        F.count_if(F.isnull("is_new")).alias("removed_rows"),
+        F.count("is_new").alias("stored_rows"),
     )
-    *changes, stored, total = counts.columns
-    return counts.select(*changes, rejected.cast("bigint").alias("rejected_rows"), stored, total)
+    *changes, stored = counts.columns
+    rejected = rejected.cast("bigint").alias("rejected_rows")
+    return counts.select(*changes, rejected, stored, amount.alias("amount_total"))
+
+
+def _comparable(release: Release, other: Release, spec: TableSpec) -> DataFrame:
+    """Each row's key, its values, and true as a mark that survives an outer join.
+
+    A request of a month that ``other`` lacks can equal no row there, so it goes without its values.
+    """
+    values = F.struct(*spec.columns[1:])
+    ours, theirs = release.tables[spec.name], other.tables[spec.name]
+    if ours.partition_by == theirs.partition_by == "month":
+        months = sorted(set(map(theirs.partition_of, theirs.folders)))
+        values = F.when(F.isnull("month") | F.col("month").isin(months), values)
+    return release.table(spec.name).select(spec.key, values, F.lit(True))

@@ -63,3 +63,17 @@ def test_a_merge_shuffles_only_the_requests_on_both_sides(spark, warehouse, tmp_
     expected = ((f"RQ{number}", action) for number, action in enumerate(actions))
     assert bag(merged.select("request_id", "action")) == bag(expected)
     assert bag(merged.drop("action")) == bag(draft.publish().table("requests"))
+
+
+def test_requests_of_a_month_on_one_side_are_compared_by_id(spark, warehouse, tmp_path):
+    draft = warehouse.draft()
+    layout.create_star_schema(draft)
+    draft.publish()
+    lasting = fact(spark, -10, 0, "2024-12-10")
+    blanked = lasting.withColumn("amount", F.when(F.col("request_id") != "RQ-1", F.col("amount")))
+    before = store(warehouse, fact(spark, 0, COUNT).union(lasting))
+    after = store(warehouse, fact(spark, 7, COUNT + 3, "2025-02-10").union(blanked))
+    with measured(spark, tmp_path) as costs:
+        outcome = {row[0]: row[1:] for row in merge_outcome(before, after).collect()}
+    assert costs.shuffled < weight(COUNT) / 2
+    assert outcome["requests"] == (3, COUNT - 6, 7, 0, COUNT + 6, 10 * (COUNT + 5))
