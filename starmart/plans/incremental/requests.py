@@ -23,7 +23,7 @@ from starmart.operators.validation import CheckedExport
 from starmart.plans.loading.layout import changes_of, quarantine_of
 from starmart.schema import CALENDAR, REQUESTS
 from starmart.session import run_together
-from starmart.sources.scratch import materialize, scratch_scope
+from starmart.sources.scratch import materialize, materialize_measured, scratch_scope
 from starmart.sources.warehouse import Draft
 
 log = logging.getLogger(__name__)
@@ -88,12 +88,12 @@ def revise(stored: DataFrame, export: CheckedExport) -> Revision:
     return Revision(with_date_columns(changes.drop("moved_from")), months, with_date_columns(kept))
 
 
+@scratch_scope()
 def append_requests(draft: Draft, export: CheckedExport) -> AppendReport:
     """Append the batch's requests whose id is not stored yet. No stored file is rewritten."""
-    stored_ids = export.counterparts(draft.table(REQUESTS.name)).select(REQUESTS.key)
-    new = export.accepted.join(stored_ids, REQUESTS.key, "left_anti")
+    new = _new_requests(draft.table(REQUESTS.name), export)
     jobs = [
-        partial(draft.append, REQUESTS.name, with_date_columns(new)),
+        partial(draft.append, REQUESTS.name, with_date_columns(new), gather=False),
         partial(draft.replace, quarantine_of(REQUESTS.name), export.rejected),
         export.accepted.count,
     ]
@@ -147,6 +147,22 @@ def refresh_summary(draft: Draft, requests: DataFrame, export: CheckedExport) ->
     log.info("Refreshed the summary of %s", revision.months)
 
 
+def _new_requests(stored: DataFrame, export: CheckedExport) -> DataFrame:
+    """The batch's requests whose id is not stored.
+
+    The ids are matched first. Whole rows are then shuffled only for the known ids or for the new
+    ones, whichever are fewer: the known in a fresh export, the new in one that is sent again.
+    """
+    key, batch = REQUESTS.key, export.accepted
+    shared = export.counterparts(stored).select(key)
+    known, count = materialize_measured(shared, "known-ids", F.count("*"))
+    if 2 * count <= export.tally.report.cleaned_rows:
+        sieve = Sieve.of(known, key)
+        return sieve.candidates(batch).join(known, key, "anti").unionByName(sieve.others(batch))
+    new = materialize(batch.select(key).join(known, key, "anti"), "new-ids")
+    return Sieve.of(new, key).candidates(batch).join(new, key, "semi")
+
+
 def _store_revision(draft: Draft, revision: Revision) -> DataFrame:
     """Write each action's rows to folders of their own, which tell them apart without a join."""
     name = REQUESTS.name

@@ -77,3 +77,16 @@ def test_requests_of_a_month_on_one_side_are_compared_by_id(spark, warehouse, tm
         outcome = {row[0]: row[1:] for row in merge_outcome(before, after).collect()}
     assert costs.shuffled < weight(COUNT) / 2
     assert outcome["requests"] == (3, COUNT - 6, 7, 0, COUNT + 6, 10 * (COUNT + 5))
+
+
+@pytest.mark.parametrize("known", [20, COUNT - 20])
+def test_an_append_shuffles_few_requests(spark, warehouse, tmp_path, monkeypatch, known):
+    monkeypatch.setattr(sieve, "WORDS", 4)
+    store(warehouse, fact(spark, 0, known))
+    export, draft = check_export(fact(spark, 0, COUNT), REQUESTS), warehouse.draft()
+    with measured(spark, tmp_path) as costs:
+        report = requests.append_requests(draft, export)
+    assert costs.shuffled < weight(COUNT) / 2
+    assert (report.appended, report.skipped) == (COUNT - known, known)
+    ids = draft.table("requests").select("request_id")
+    assert bag(ids) == bag((f"RQ{number}",) for number in range(COUNT))
