@@ -1,7 +1,7 @@
 """Jobs on the stream of raw request records."""
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import request_day
 from starmart.functions.text import trim_cell
 from starmart.operators import cleaning
+from starmart.operators.sieve import Sieve
 from starmart.operators.star import with_date_columns
 from starmart.operators.validation import is_accepted, value_faults, with_reasons
 from starmart.plans.loading.layout import quarantine_of
 from starmart.schema import REQUESTS
+from starmart.session import run_together
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Release, Warehouse
-from starmart.streaming.sinks import KeyedTable, StreamJob, cached, into_warehouse
+from starmart.streaming.sinks import KeyedTable, StreamJob, into_warehouse
 
 STAGED_REQUESTS = "staged_requests"
 DAILY_DEFECTS = KeyedTable("daily_defects", ("calendar_date",))
@@ -23,20 +26,23 @@ DAILY_DEFECTS = KeyedTable("daily_defects", ("calendar_date",))
 def stage_requests(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Clean the records, and append each distinct one to the staging table or its quarantine.
 
-    A copy is dropped however late it comes, so the stream's state holds every distinct record.
-    The staging table is partitioned by month, and its small appends are merged as they pile up.
+    A copy is dropped however late it comes: each batch is compared with what the two tables hold,
+    so the stream needs no state. The staging table is partitioned by month, of which a batch reads
+    only its own, and its small appends are merged as they pile up.
     """
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        with cached(with_reasons(batch, value_faults(REQUESTS))) as labelled:
-            good = labelled.where(is_accepted()).select(*REQUESTS.columns)
-            draft.append(STAGED_REQUESTS, with_date_columns(good), partition_by="month")
-            draft.append(quarantine_of(STAGED_REQUESTS), labelled.where(~is_accepted()))
-        for name in (STAGED_REQUESTS, quarantine_of(STAGED_REQUESTS)):
-            draft.merge_appends(name)
+        records = materialize(batch.dropDuplicates(), "batch")
+        labelled = with_reasons(records, value_faults(REQUESTS))
+        good = with_date_columns(labelled.where(is_accepted()).select(*REQUESTS.columns))
+        bad = labelled.where(~is_accepted())
+        jobs = [
+            partial(_append_unseen, draft, STAGED_REQUESTS, good, "month"),
+            partial(_append_unseen, draft, quarantine_of(STAGED_REQUESTS), bad),
+        ]
+        run_together(draft.spark, jobs)
 
-    records = _first_arrivals(cleaning.parse(raw, REQUESTS))
-    return into_warehouse(records, warehouse, STAGED_REQUESTS, store, "update")
+    return into_warehouse(cleaning.parse(raw, REQUESTS), warehouse, STAGED_REQUESTS, store)
 
 
 def staged_requests(release: Release) -> DataFrame:
@@ -65,17 +71,28 @@ def monitor_quality(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     return into_warehouse(counts, warehouse, DAILY_DEFECTS.name, DAILY_DEFECTS.update, "update")
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode: each distinct row once, in the batch in which it first arrives.
+def _append_unseen(
+    draft: Draft, name: str, rows: DataFrame, partition_by: str | None = None
+) -> None:
+    if name in draft:
+        stored = draft.table(name)
+        if partition_by:
+            wanted = [row[0] for row in rows.select(partition_by).distinct().collect()]
+            stored = stored.where(F.col(partition_by).isin(wanted))
+        rows = _first_arrivals(rows, stored)
+    draft.append(name, rows, partition_by, gather=False)
+    draft.merge_appends(name)
 
-    A stream's ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregation
-    combines them before the shuffle. The current time of a stream is that of its batch, also when
-    the batch is repeated, so a row is new as long as all of its copies have the same one.
+
+def _first_arrivals(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that equal no stored one, nulls being equal.
+
+    Digests are matched first. Only rows whose digest may be on both sides are compared in full.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    digest = F.xxhash64(*rows.columns).alias("digest")
+    sent, seen = (side.select(*rows.columns, digest) for side in (rows, stored))
+    # A semi join would be moved in front of the digest, and shuffle the stored rows whole.
+    shared = Sieve.of(seen.select("digest").join(sent.select("digest"), "digest"), "digest")
+    suspects, earlier = shared.candidates(sent), shared.candidates(seen)
+    is_copy = [suspects[name].eqNullSafe(earlier[name]) for name in rows.columns]
+    return suspects.join(earlier, is_copy, "anti").unionByName(shared.others(sent)).drop("digest")

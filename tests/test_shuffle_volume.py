@@ -90,3 +90,17 @@ def test_an_append_shuffles_few_requests(spark, warehouse, tmp_path, monkeypatch
     assert (report.appended, report.skipped) == (COUNT - known, known)
     ids = draft.table("requests").select("request_id")
     assert bag(ids) == bag((f"RQ{number}",) for number in range(COUNT))
+
+
+def test_staging_drops_late_copies_without_any_state(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    sound = fact(spark, 0, 60).withColumn("amount", F.lit(None).cast("string"))
+    faulty = fact(spark, 60, 70, day="soon")
+    sent = sound.limit(30).union(faulty).union(sound).union(faulty).coalesce(1)
+    running = intake.stage_requests(feeds.replay(sent, 2), warehouse).start(availableNow=True)
+    running.awaitTermination()
+    release = warehouse.current()
+    assert release.number == 2 and not running.lastProgress.stateOperators
+    ids = intake.staged_requests(release).select("request_id")
+    assert bag(ids) == bag(sound.select("request_id"))
+    assert release.table("quarantine_staged_requests").count() == 10
