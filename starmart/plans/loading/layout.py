@@ -38,7 +38,7 @@ def write_table(draft: Draft, spec: TableSpec, rows: DataFrame) -> int:
     """
     typed = rows.select(*(rows[name].cast(kind) for name, kind in spec.types.items()))
     if spec is REQUESTS:
-        written = draft.replace(spec.name, with_date_columns(typed), partition_by="month")
+        written = draft.replace(spec.name, with_date_columns(typed), "month", gather=False)
     else:
         written = draft.replace(spec.name, typed)
     log.info("Wrote %d rows to %s", written, spec.name)

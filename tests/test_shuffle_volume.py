@@ -104,3 +104,14 @@ def test_staging_drops_late_copies_without_any_state(spark, warehouse, monkeypat
     ids = intake.staged_requests(release).select("request_id")
     assert bag(ids) == bag(sound.select("request_id"))
     assert release.table("quarantine_staged_requests").count() == 10
+
+
+def test_the_fact_is_written_by_month_without_a_shuffle_or_a_sort(spark, warehouse, tmp_path):
+    rows = fact(spark, 0, COUNT).union(fact(spark, COUNT, 2 * COUNT, "2025-02-10"))
+    rows, settings = materialize(rows.coalesce(1), "fact"), spark.conf.getAll
+    with measured(spark, tmp_path) as costs:
+        release = store(warehouse, rows)
+    assert (costs.shuffled, costs.task_memory) == (0, 0)
+    months = release.table("requests").groupBy("month").count()
+    assert bag(months) == bag([("2025-01", COUNT), ("2025-02", COUNT)])
+    assert spark.conf.getAll == settings
