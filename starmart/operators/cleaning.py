@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.formats import READERS
 from starmart.functions.text import lower_case, trim_cell
+from starmart.operators.partitions import partitions_for
 from starmart.schema import STATUSES, TableSpec
 
+# About half a million requests, as Parquet.
+TALLIED_BYTES_PER_TASK = 8 * 1024**2
+# The part of a large export that is searched for rows with very many copies.
+SAMPLED_SHARE = 0.001
+
 
 def unreadable_text(column: str) -> str:
     """The name of the column that keeps the text of ``column`` where it could not be read."""
@@ -90,6 +96,22 @@ def clean(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def tally(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every distinct typed row, dropped or not, with its number of ``copies`` in the export."""
+    """Every distinct typed row, dropped or not, with its number of ``copies`` in the export.
+
+    To merge copies before the shuffle, a task must hold every distinct row of its split. A large
+    export is therefore shuffled first, into parts of a fixed size, unless the copies of one row
+    would crowd a part.
+    """
     typed = standardize(raw, spec)
+    tasks = partitions_for(raw, bytes_per_task=TALLIED_BYTES_PER_TASK)
+    is_large = tasks > raw.sparkSession.sparkContext.defaultParallelism
+    if is_large and _commonest_share(raw, spec) * tasks <= 1:
+        typed = typed.repartition(tasks, *typed.columns)
     return typed.groupBy(*typed.columns).agg(F.count("*").alias("copies"))
+
+
+def _commonest_share(raw: DataFrame, spec: TableSpec) -> float:
+    """About what part of an export only repeats its commonest row."""
+    sample = standardize(raw.sample(SAMPLED_SHARE, seed=0), spec)
+    counts = sample.groupBy(*sample.columns).count()
+    return counts.agg((F.max("count") - 1) / F.sum("count")).first()[0] or 0.0

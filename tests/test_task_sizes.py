@@ -33,3 +33,21 @@ def test_slices_are_summed_in_as_many_tasks_as_the_input_needs(
         rows = QUERIES[name](spark, data_dir)
     assert costs.widest_stage > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert bag(rows) == bag(run_in_duckdb(data_dir, statement(name)))
+
+
+@pytest.mark.parametrize(("copies", "is_shuffled_first"), [(2, True), (2000, False)])
+def test_a_large_export_is_shuffled_first_unless_one_row_crowds_it(
+    spark, tmp_path, monkeypatch, copies, is_shuffled_first
+):
+    sent = [exported(request(n)) for n in [*range(1, 2001), *[0] * copies]]
+    raw = DataFolder(spark, write_folder(tmp_path, raw_requests=sent)).export(REQUESTS)
+    size = (tmp_path / "raw_requests.parquet").stat().st_size
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(cleaning, "TALLIED_BYTES_PER_TASK", size // tasks)
+    monkeypatch.setattr(cleaning, "SAMPLED_SHARE", 0.5)
+
+    tallied = cleaning.tally(raw, REQUESTS)
+    plan = physical_plan(tallied)
+    assert (plan.rindex("Exchange") > plan.rindex("Aggregate")) == is_shuffled_first
+    expected = [("RQ0", copies), *((f"RQ{n}", 1) for n in range(1, 2001))]
+    assert bag(tallied.select("request_id", "copies")) == bag(expected)
