@@ -9,17 +9,26 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label, month_number, month_start, request_day
 from starmart.functions.measures import percentage, request_count, zero_if_null
+from starmart.operators.partitions import partitions_for
 from starmart.sources.scratch import materialize
 
+JOINED_BYTES_PER_TASK = 16 * 1024**2
+
 
 def cohort_retention(customers: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per signup month and ``months_since`` it: the part of the cohort that asked for a service."""
+    """Per signup month and ``months_since`` it: the part of the cohort that asked for a service.
+
+    The customers are never broadcast. Their files are so compact that Spark would take millions of
+    them for a small table, and every task would hold them all.
+    """
     members = customers.select("customer_id", month_start(F.col("signup_date")).alias("joined"))
     sizes = members.groupBy("joined").agg(F.count("*").alias("cohort_size"))
     activity = requests.groupBy("customer_id", month_number(request_day()).alias("month")).count()
     months_since = (F.col("month") - month_number(F.col("joined"))).alias("months_since")
+    tasks = partitions_for(customers, requests, bytes_per_task=JOINED_BYTES_PER_TASK)
     return (
-        activity.join(members, "customer_id")
+        activity.repartition(tasks, "customer_id")
+        .join(members.repartition(tasks, "customer_id").hint("merge"), "customer_id")
         .groupBy("joined", months_since)
         .agg(F.count("*").alias("active_customers"), F.sum("count").alias("requests"))
         .join(sizes, "joined")

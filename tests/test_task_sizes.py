@@ -51,3 +51,11 @@ def test_a_large_export_is_shuffled_first_unless_one_row_crowds_it(
     assert (plan.rindex("Exchange") > plan.rindex("Aggregate")) == is_shuffled_first
     expected = [("RQ0", copies), *((f"RQ{n}", 1) for n in range(1, 2001))]
     assert bag(tallied.select("request_id", "copies")) == bag(expected)
+
+
+def test_cohorts_do_not_give_every_task_all_customers(spark, data_dir):
+    rows = QUERIES["signup_cohort_retention"](spark, data_dir)
+    expected = run_in_duckdb(data_dir, statement("signup_cohort_retention"))
+    assert bag(rows.collect()) == bag(expected)
+    assert "SortMergeJoin [customer_id" in physical_plan(rows)
+    assert "BroadcastHashJoin [customer_id" not in physical_plan(rows)
