@@ -5,15 +5,42 @@ but the last return those rows that they keep, with their columns as they were;
 they call say what becomes of nulls, repeats and ties. No documents give no sequences.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.decontamination import benchmark_overlaps, drop_contaminated
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.quality import fit_quality_model, select_by_quality
 from starmart.llm.queries import CLEAN, corpus_table, graded_ratings, packing_plan
+from starmart.session import default_settings
 from starmart.sources.scratch import stores_result
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# A batch is held outside the heap by the JVM and again by the Python worker, whose arrays are many
+# times as large. Both outlive the stage, and are slow to give back what they once needed.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
+
+def _with_small_batches(stage: Stage) -> Stage:
+    """Decorator: the jobs that ``stage`` runs hand their texts to Python a little at a time.
+
+    That does not reach work which is left to the caller, so a stage that ends in Python stores its
+    result.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with default_settings(spark, SMALL_BATCHES):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@_with_small_batches
+@stores_result
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop blank texts, and what a classifier of the corpus's labels takes for junk or toxic."""
     ratings = graded_ratings(corpus_table(spark, sf_dir, "labels"))
@@ -21,17 +48,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return select_by_quality(docs, model, min_grade=CLEAN)
 
 
+@_with_small_batches
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of exact and near copies, keep the document with the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@_with_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of a benchmark item."""
     overlaps = benchmark_overlaps(docs, corpus_table(spark, sf_dir, "benchmark"))
     return drop_contaminated(docs, overlaps)
 
 
+@_with_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token of every document its place in a sequence of 2,048."""
     return packing_plan(docs)

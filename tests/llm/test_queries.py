@@ -12,7 +12,7 @@ import pytest
 import corpus_pipeline
 from starmart.llm import queries
 from tests.llm.support import by_id, with_clashing_columns, with_ids
-from tests.support import bag, stored
+from tests.support import bag, physical_plan, stored
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +121,28 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus, texts
     assert bag(starts) == bag([(None,), (3,), (4,)])
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_hands_python_its_texts_in_small_batches(spark, corpus, name):
+    session = spark.newSession()
+    large_batches = session.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            large_batches.add(int(batch.nbytes > 1.5 * 1024**2))
+            yield batch
+
+    # Three million bytes of text that is made up for the test.
+    docs = session.range(300, numPartitions=1).selectExpr(
+        "id AS doc_id", "repeat(concat('word ', 1000 + id, ' '), 1000) AS text"
+    )
+    before = session.conf.getAll
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(session, docs.mapInArrow(watch, docs.schema), corpus)
+    assert large_batches.value == 0
+    assert "EvalPython" not in physical_plan(result)
+    assert session.conf.getAll == before
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = pq.read_table(f"{corpus}/{name}.parquet")
