@@ -15,6 +15,7 @@ from starmart.functions.measures import zero_if_null
 from starmart.functions.sizes import MAX_BROADCAST_BYTES, bytes_in_memory
 from starmart.operators.cleaning import is_kept, is_missing, tally, unreadable_text
 from starmart.operators.frames import stack, union_all
+from starmart.operators.partitions import bounded_tasks
 from starmart.schema import TableSpec
 from starmart.sources.scratch import materialize, materialize_measured
 
@@ -157,7 +158,8 @@ def store_tally(raw: DataFrame, spec: TableSpec) -> StoredTally:
     totals = (zero_if_null(F.sum(part)).alias(name) for name, part in counted.items())
     figures = Observation()
     rows = tally(raw.select(*spec.columns), spec).observe(figures, *totals)
-    stored = materialize(rows, f"cleaned-{spec.name}")
+    with bounded_tasks(raw):
+        stored = materialize(rows, f"cleaned-{spec.name}")
     return StoredTally(stored, TableReport(spec.name, rejected_rows=0, **figures.get))
 
 
@@ -175,7 +177,8 @@ def validate(
     if parents:
         found = found.unionByName(unknown_keys(cleaned, parents))
     in_memory = bytes_in_memory("key_value")
-    offenders, size = materialize_measured(found, f"offending-{spec.name}", in_memory)
+    with bounded_tasks(found):
+        offenders, size = materialize_measured(found, f"offending-{spec.name}", in_memory)
     is_short = size <= MAX_BROADCAST_BYTES
 
     unknown = {f"unknown_{parent.entity}": parent.key for parent in parents}
@@ -192,5 +195,6 @@ def validate(
     }
     labelled = with_reasons(rows, faults).drop(*key_checks)
     if not is_short:
-        labelled = materialize(labelled, f"labelled-{spec.name}")
+        with bounded_tasks(labelled):
+            labelled = materialize(labelled, f"labelled-{spec.name}")
     return CheckedExport(spec, stored, labelled)

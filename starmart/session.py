@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
 
 _changing_settings = Lock()
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_own_choices: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def build_session(
@@ -58,10 +59,31 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         with _changing_settings:
             for name in held:
-                _setting_users[spark, name] -= 1
-                if not _setting_users[spark, name]:
-                    del _setting_users[spark, name]
-                    spark.conf.unset(name)
+                _release_setting(spark, name)
+
+
+@contextmanager
+def adjusted_settings(
+    spark: SparkSession, adjust: Callable[[], Mapping[str, int | str]]
+) -> Iterator[None]:
+    """Apply for a while the settings that ``adjust`` derives from those now in force.
+
+    Jobs that run side by side build on each other's values, and the last to finish restores the
+    session's own.
+    """
+    held = []
+    try:
+        with _changing_settings:
+            for name, value in adjust().items():
+                _own_choices.setdefault((spark, name), spark.conf.get(name, None))
+                _setting_users[spark, name] += 1
+                held.append(name)
+                spark.conf.set(name, value)
+        yield
+    finally:
+        with _changing_settings:
+            for name in held:
+                _release_setting(spark, name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -74,3 +96,13 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
         return [job.result() for job in running]
+
+
+def _release_setting(spark: SparkSession, name: str) -> None:
+    _setting_users[spark, name] -= 1
+    if not _setting_users[spark, name]:
+        del _setting_users[spark, name]
+        if (choice := _own_choices.pop((spark, name), None)) is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, choice)

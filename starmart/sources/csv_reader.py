@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions import csv_text
 from starmart.functions.csv_text import BROKEN_QUOTING, SURPLUS_FIELDS, fault_of, fields_of, unquote
 from starmart.functions.measures import zero_if_null
+from starmart.operators.partitions import bounded_tasks
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
@@ -83,8 +84,10 @@ def scan_csv(spark: SparkSession, path: str, null_tokens: Collection[str] = ())
     records = single.where(F.col("record") != header)
     is_line_by_line, counts = _inspect(lines, header, len(names), null_tokens)
     if not is_line_by_line:
-        records, names = _stitched_records(lines, path)
-        counts = CsvCounts(*records.agg(*_counts(F.lit(True), len(names), null_tokens)).first())
+        # A split becomes a block, which later tasks read, join and sort in one piece.
+        with bounded_tasks(lines):
+            records, names = _stitched_records(lines, path)
+            counts = CsvCounts(*records.agg(*_counts(F.lit(True), len(names), null_tokens)).first())
 
     reason = fault_of(F.col("record"), len(names)) if counts.malformed else F.lit(None)
     rows = _columns(records.where(reason.isNull()), names, null_tokens)

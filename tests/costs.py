@@ -14,11 +14,16 @@ _LABEL = "tests.measured"
 
 @dataclass
 class Costs:
-    """The bytes shuffled in all, the most bytes that one task held, and a stage's most tasks."""
+    """The bytes shuffled in all, the most bytes that one task held, and a stage's most tasks.
+
+    Attributes:
+        task_rows: The most rows read by a task that sorts, aggregates or joins.
+    """
 
     shuffled: int = 0
     task_memory: int = 0
     widest_stage: int = 0
+    task_rows: int = 0
 
 
 @contextmanager
@@ -53,4 +58,8 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Costs]:
             if task := event.get("Task Metrics"):
                 costs.shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 costs.task_memory = max(costs.task_memory, task["Peak Execution Memory"])
+                if task["Peak Execution Memory"]:
+                    scanned = task["Input Metrics"]["Records Read"]
+                    fetched = task["Shuffle Read Metrics"]["Total Records Read"]
+                    costs.task_rows = max(costs.task_rows, scanned + fetched)
     assert stages, "No job ran"

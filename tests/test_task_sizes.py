@@ -4,8 +4,10 @@ import pytest
 
 from starmart.catalog import QUERIES
 from starmart.crosscheck import statement
-from starmart.operators import cleaning, star
+from starmart.operators import cleaning, partitions, star
+from starmart.operators.validation import check_export
 from starmart.schema import REQUESTS
+from starmart.sources.csv_reader import scan_csv
 from starmart.sources.tables import DataFolder
 from tests.awkward import awkward_tables
 from tests.costs import measured
@@ -17,6 +19,19 @@ def data_dir(tmp_path) -> str:
     return write_folder(tmp_path / "data", **awkward_tables())
 
 
+@pytest.fixture
+def narrow_session(spark, monkeypatch):
+    """A session that would give one task a whole table, and limits to suit a few thousand rows."""
+    for name in partitions.TASK_BYTE_LIMITS:
+        monkeypatch.setitem(partitions.TASK_BYTE_LIMITS, name, 32 * 1024)
+    monkeypatch.setattr(partitions, "INPUT_BYTES_PER_PARTITION", 16 * 1024)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -59,3 +74,29 @@ def test_cohorts_do_not_give_every_task_all_customers(spark, data_dir):
     assert bag(rows.collect()) == bag(expected)
     assert "SortMergeJoin [customer_id" in physical_plan(rows)
     assert "BroadcastHashJoin [customer_id" not in physical_plan(rows)
+
+
+def test_no_task_holds_much_of_a_csv_file_with_an_open_quote(narrow_session, tmp_path):
+    count = 8000
+    records = (",".join(exported(request(n))) for n in range(count))
+    # The last record is made up for the test, and cut off on purpose.
+    (tmp_path / "sent.csv").write_text("\n".join([",".join(REQUESTS.columns), *records, '"cut']))
+    table = scan_csv(narrow_session, str(tmp_path / "sent.csv"))
+    with measured(narrow_session, tmp_path) as costs:
+        checked = check_export(table.rows, REQUESTS)
+    assert costs.task_rows < 0.6 * count
+    assert (table.counts.broken_quoting, checked.report().loaded_rows) == (1, count)
+
+
+def test_overlapping_bounds_keep_smaller_choices_and_restore_the_session(spark):
+    session = spark.newSession()
+    split, shuffled, _ = partitions.TASK_BYTE_LIMITS
+    session.conf.set(split, "1g")
+    session.conf.set(shuffled, "1k")
+    before = session.conf.getAll
+    with pytest.raises(ZeroDivisionError), partitions.bounded_tasks(session.range(1)):
+        with partitions.bounded_tasks(session.range(1)):
+            assert session.conf.get(shuffled) == "1024"
+        assert int(session.conf.get(split)) == partitions.TASK_BYTE_LIMITS[split]
+        raise ZeroDivisionError
+    assert session.conf.getAll == before
