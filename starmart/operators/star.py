@@ -104,6 +104,18 @@ def view_of(tables: Tables) -> DataFrame:
     return star_join(tables.table("requests"), tables.table("suppliers"), tables.table("operators"))
 
 
+def by_finest_slice(view: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` within each zone, month and service, in tasks of a fixed size.
+
+    With a key such as the customer, the groups are nearly as many as the requests. Combining them
+    before the shuffle would save little, and make a task hold its whole split, which cannot be
+    shorter than a row group. A hot key is spread over its slices.
+    """
+    group = (*SLICE_COLUMNS, *keys)
+    tasks = partitions_for(view, bytes_per_task=SLICED_BYTES_PER_TASK)
+    return view.repartition(tasks, *group).groupBy(*group)
+
+
 def by_every_slice(finest: DataFrame, *keys: str) -> GroupedData:
     """Group by ``keys`` within every possible selection; a null slice column means all.
 

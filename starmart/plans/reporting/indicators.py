@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions import measures
 from starmart.functions.measures import zero_if_null
 from starmart.operators.frames import literal_rows
-from starmart.operators.star import SLICE_COLUMNS, Selection, by_every_slice
+from starmart.operators.star import SLICE_COLUMNS, Selection, by_every_slice, by_finest_slice
 from starmart.schema import CANCELLED, REVENUE
 
 INDICATORS = ("requests", "revenue", "avg_duration", "returning_pct")
@@ -109,7 +109,7 @@ def indicators_for(view: DataFrame, selections: Sequence[Selection]) -> DataFram
 
 def indicator_cube(view: DataFrame) -> DataFrame:
     """The indicators of every selection that has a request; a null slice column means all."""
-    finest = view.groupBy(*SLICE_COLUMNS, "customer_id").agg(*request_totals())
+    finest = by_finest_slice(view, "customer_id").agg(*request_totals())
     per_customer = by_every_slice(finest, "customer_id").agg(*summed(*TOTALS))
     return finish(_over_customers(per_customer, *SLICE_COLUMNS), *SLICE_COLUMNS)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
+from starmart.operators.partitions import bounded_tasks
 from starmart.operators.star import EVERYTHING, SLICE_COLUMNS, Selection
 from starmart.plans.reporting.dashboard import assemble, shown_view
 from starmart.plans.reporting.indicators import INDICATORS, fact_indicators, indicator_cube
@@ -31,7 +32,8 @@ SLICE_TOP_SUPPLIERS = "slice_top_suppliers"
 def store_by_slice(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Publish ``rows``, which have the slice columns, as the table ``name``, and return it."""
     draft = warehouse.draft()
-    draft.replace(name, _clustered(rows))
+    with bounded_tasks(rows):
+        draft.replace(name, _clustered(rows))
     return draft.publish().table(name)
 
 

@@ -1,11 +1,13 @@
 """More input makes more tasks and not larger ones, with the same results."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.catalog import QUERIES
 from starmart.crosscheck import statement
 from starmart.operators import cleaning, partitions, star
 from starmart.operators.validation import check_export
+from starmart.plans.reporting.indicators import indicator_cube
 from starmart.schema import REQUESTS
 from starmart.sources.csv_reader import scan_csv
 from starmart.sources.tables import DataFolder
@@ -100,3 +102,35 @@ def test_overlapping_bounds_keep_smaller_choices_and_restore_the_session(spark):
         assert int(session.conf.get(split)) == partitions.TASK_BYTE_LIMITS[split]
         raise ZeroDivisionError
     assert session.conf.getAll == before
+
+
+def write_requests(path, count: int, row_group: int) -> str:
+    """A data folder in which every request has a customer of its own."""
+    folder = write_folder(
+        path,
+        fact_requests=[request(n, customer=f"CL{n}") for n in range(count)],
+        dim_suppliers=[("FR1", "Zolla", "Seeds", "Valdorsia")],
+        dim_operators=[("OP1", "Valdorsia", "Hedge care")],
+    )
+    fact = path / "fact_requests.parquet"
+    pq.write_table(pq.read_table(fact), fact, row_group_size=row_group)
+    return folder
+
+
+def test_no_task_of_the_cube_holds_a_whole_row_group(spark, tmp_path):
+    folder = write_requests(tmp_path / "data", 100, row_group=100)
+    cube = indicator_cube(star.view_of(DataFolder(spark, folder)))
+    above_joins = physical_plan(cube).partition("Join")[0]
+    assert above_joins.rindex("Exchange") > above_joins.rindex("Aggregate")
+    assert bag(cube) == bag(run_in_duckdb(folder, statement("kpi_cube")))
+
+
+@pytest.mark.parametrize("name", ["kpi_cube"])
+def test_no_task_holds_much_of_the_requests(narrow_session, tmp_path, monkeypatch, name):
+    count = 20_000
+    folder = write_requests(tmp_path / "data", count, row_group=1000)
+    monkeypatch.setattr(star, "SLICED_BYTES_PER_TASK", 32 * 1024)
+    with measured(narrow_session, tmp_path) as costs:
+        rows = QUERIES[name](narrow_session, folder)
+    assert costs.task_rows < count / 2
+    assert bag(rows) == bag(run_in_duckdb(folder, statement(name)))
