@@ -47,14 +47,17 @@ def publish_panels(warehouse: Warehouse, source: Tables | None = None) -> Releas
     """Store all that ``stored_panels`` needs, from ``source`` or else the warehouse itself."""
     draft = warehouse.draft()
     source = draft if source is None else source
-    view = materialize(shown_view(source), "view")
+    requests, joined = source.table("requests"), shown_view(source)
+    with bounded_tasks(joined):
+        view = materialize(joined, "view")
     tables = {
-        FACT_INDICATORS: fact_indicators(source.table("requests")),
+        FACT_INDICATORS: fact_indicators(requests),
         SLICE_INDICATORS: _clustered(indicator_cube(view)),
         SLICE_COUNTS: _clustered(counts_per_slice(view)),
         SLICE_TOP_SUPPLIERS: _clustered(top_earners_per_slice(view)),
     }
-    run_together(warehouse.spark, [partial(draft.replace, *table) for table in tables.items()])
+    with bounded_tasks(requests, view):
+        run_together(warehouse.spark, [partial(draft.replace, *table) for table in tables.items()])
     return draft.publish(panels_as_of=draft.number)
 
 

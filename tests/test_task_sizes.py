@@ -125,7 +125,7 @@ def test_no_task_of_the_cube_holds_a_whole_row_group(spark, tmp_path):
     assert bag(cube) == bag(run_in_duckdb(folder, statement("kpi_cube")))
 
 
-@pytest.mark.parametrize("name", ["kpi_cube"])
+@pytest.mark.parametrize("name", ["kpi_cube", "dashboard_from_stored_panels"])
 def test_no_task_holds_much_of_the_requests(narrow_session, tmp_path, monkeypatch, name):
     count = 20_000
     folder = write_requests(tmp_path / "data", count, row_group=1000)
