append_new_requests: stop scanning the batch again for each step

Symptom: An append scanned its cleaned batch five times, and matched the ids of a batch that was sent again in two shuffles.
Evidence: At ten times sf0.1 the query read 53.2 million rows for 2.9 million exported and 2.6 million stored requests. Counting the accepted rows, finding the rejected ones and listing the new ids each took a full pass.
Fix: Tell known ids from new ones in one job, pick the rejected rows in the pass that picks the candidates, and take the accepted count from the figures at hand. Merges share the id list, which no longer needs an aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2384 -> 1922 s, shuffle 3.42 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 6.51 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 9991 -> 9280 s, shuffle 22.53 -> 20.62 GB, spill 0.00 -> 0.00 GB, read 69.06 -> 41.21 GB, longest task 52 -> 43 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 2272 -> 2008 s, shuffle 3.42 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 6.46 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -27,22 +27,24 @@ class Sieve:
         words = rows.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits"))
         return cls(key, materialize(words, "sieve"))
 
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """The rows that may have one of the keys.
+    def candidates(self, rows: DataFrame, also: Column | bool = False) -> DataFrame:
+        """The rows that may have one of the keys, and any for which ``also`` holds.
 
         They are stored, or the optimizer would move a semi or anti join in front of the sieve.
         """
-        return materialize(self._sifted(rows, passing=True), "candidates")
+        return materialize(self._sifted(rows, self._passes() | also), "candidates")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        """All rows but the ``candidates``. None has one of the keys."""
-        return self._sifted(rows, passing=False)
+        """The rows that the sieve rules out. None has one of the keys."""
+        return self._sifted(rows, ~self._passes())
 
-    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+    def _passes(self) -> Column:
         bits = _bits(self.key)
-        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+    def _sifted(self, rows: DataFrame, wanted: Column) -> DataFrame:
         looked_up = rows.join(F.broadcast(self.words), _word(self.key) == F.col("_word"), "left")
-        return looked_up.where(passes if passing else ~passes).select(*rows.columns)
+        return looked_up.where(wanted).select(*rows.columns)
 
 
 def _word(key: str) -> Column:

@@ -99,11 +99,13 @@ class CheckedExport:
 
     Attributes:
         labelled: The rows of its tally with their ``reasons``.
+        unique_keys: The keys that exactly one cleaned row has. Every accepted row has one of them.
     """
 
     spec: TableSpec
     tally: StoredTally
     labelled: DataFrame
+    unique_keys: DataFrame
 
     @property
     def cleaned(self) -> DataFrame:
@@ -121,13 +123,12 @@ class CheckedExport:
         return self.labelled.where(is_kept(self.spec) & ~is_accepted()).drop("copies")
 
     def counterparts(self, stored: DataFrame) -> DataFrame:
-        """The stored rows whose key is in the export.
+        """The stored rows that have one of the export's ``unique_keys``.
 
         An outer or anti join from the export would shuffle all of ``stored``. After this filter,
         which Spark does by broadcast when the export is small, little of it is left.
         """
-        key = self.spec.key
-        return stored.join(self.tally.rows.select(key).distinct(), key, "left_semi")
+        return stored.join(self.unique_keys, self.spec.key, "left_semi")
 
     def report(self, rejected_rows: int | None = None) -> TableReport:
         """Account for every row. Unless a write has told ``rejected_rows``, they are counted."""
@@ -181,12 +182,14 @@ def validate(
         offenders, size = materialize_measured(found, f"offending-{spec.name}", in_memory)
     is_short = size <= MAX_BROADCAST_BYTES
 
+    def offending(key: str, name: str) -> DataFrame:
+        listed = offenders.where(F.col("column_name") == key).select("key_value").toDF(name)
+        return F.broadcast(listed) if is_short else listed
+
     unknown = {f"unknown_{parent.entity}": parent.key for parent in parents}
     key_checks = {"duplicate_key": spec.key, **unknown}
     for reason, key in key_checks.items():
-        listed = offenders.where(F.col("column_name") == key).select("key_value").toDF(reason)
-        listed = F.broadcast(listed) if is_short else listed
-        rows = rows.join(listed, F.col(key) == F.col(reason), "left")
+        rows = rows.join(offending(key, reason), F.col(key) == F.col(reason), "left")
 
     faults = {
         "duplicate_key": F.isnotnull("duplicate_key"),
@@ -194,7 +197,11 @@ def validate(
         **{reason: F.isnotnull(reason) for reason in unknown},
     }
     labelled = with_reasons(rows, faults).drop(*key_checks)
-    if not is_short:
+    if is_short:
+        unique = cleaned.join(offending(spec.key, spec.key), spec.key, "left_anti")
+    else:
         with bounded_tasks(labelled):
             labelled = materialize(labelled, f"labelled-{spec.name}")
-    return CheckedExport(spec, stored, labelled)
+        unique = labelled.where(is_kept(spec) & ~F.col("reasons").contains("duplicate_key"))
+    unique_keys = unique.select(spec.key).where(F.isnotnull(spec.key))
+    return CheckedExport(spec, stored, labelled, unique_keys)

@@ -7,24 +7,26 @@ summary, these follow the fact in the same draft.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
 from starmart.functions.measures import request_count, revenue
 from starmart.operators.changes import INSERTED, UNCHANGED, UPDATED, changed_rows, kept_rows
-from starmart.operators.frames import union_all
+from starmart.operators.cleaning import is_kept
+from starmart.operators.frames import reporting, union_all
+from starmart.operators.partitions import bounded_tasks
 from starmart.operators.sieve import Sieve
 from starmart.operators.star import calendar_of, with_date_columns
-from starmart.operators.validation import CheckedExport
+from starmart.operators.validation import CheckedExport, is_accepted
 from starmart.plans.loading.layout import changes_of, quarantine_of
 from starmart.schema import CALENDAR, REQUESTS
-from starmart.session import run_together
-from starmart.sources.scratch import materialize, materialize_measured, scratch_scope
-from starmart.sources.warehouse import Draft
+from starmart.session import default_settings, run_together
+from starmart.sources.scratch import materialize, scratch_scope
+from starmart.sources.warehouse import UNSORTED_WRITES, Draft
 
 log = logging.getLogger(__name__)
 
@@ -91,16 +93,15 @@ def revise(stored: DataFrame, export: CheckedExport) -> Revision:
 @scratch_scope()
 def append_requests(draft: Draft, export: CheckedExport) -> AppendReport:
     """Append the batch's requests whose id is not stored yet. No stored file is rewritten."""
-    new = _new_requests(draft.table(REQUESTS.name), export)
+    new, faulty = _new_requests(draft.table(REQUESTS.name), export)
     jobs = [
         partial(draft.append, REQUESTS.name, with_date_columns(new), gather=False),
-        partial(draft.replace, quarantine_of(REQUESTS.name), export.rejected),
-        export.accepted.count,
+        partial(draft.replace, quarantine_of(REQUESTS.name), faulty),
     ]
-    appended, rejected, accepted = run_together(draft.spark, jobs)
+    appended, rejected = run_together(draft.spark, jobs)
     _update_derived_tables(draft)
 
-    report = AppendReport(appended, accepted - appended, rejected)
+    report = AppendReport(appended, export.report(rejected).loaded_rows - appended, rejected)
     log.info("Appended %d requests, skipped %d, rejected %d", appended, report.skipped, rejected)
     return report
 
@@ -147,20 +148,34 @@ def refresh_summary(draft: Draft, requests: DataFrame, export: CheckedExport) ->
     log.info("Refreshed the summary of %s", revision.months)
 
 
-def _new_requests(stored: DataFrame, export: CheckedExport) -> DataFrame:
-    """The batch's requests whose id is not stored.
+def _new_requests(stored: DataFrame, export: CheckedExport) -> tuple[DataFrame, DataFrame]:
+    """The batch's requests whose id is not stored, and the rejected rows that are met on the way.
 
     The ids are matched first. Whole rows are then shuffled only for the known ids or for the new
     ones, whichever are fewer: the known in a fresh export, the new in one that is sent again.
     """
-    key, batch = REQUESTS.key, export.accepted
-    shared = export.counterparts(stored).select(key)
-    known, count = materialize_measured(shared, "known-ids", F.count("*"))
-    if 2 * count <= export.tally.report.cleaned_rows:
-        sieve = Sieve.of(known, key)
-        return sieve.candidates(batch).join(known, key, "anti").unionByName(sieve.others(batch))
-    new = materialize(batch.select(key).join(known, key, "anti"), "new-ids")
-    return Sieve.of(new, key).candidates(batch).join(new, key, "semi")
+    key = REQUESTS.key
+    matched, known = _matched_ids(stored, export)
+    is_fresh = 2 * known <= export.tally.report.cleaned_rows
+    fewer = matched.where(F.col("is_known") == is_fresh).select(key)
+
+    sieve, cleaned = Sieve.of(fewer, key), export.labelled.where(is_kept(REQUESTS))
+    picked = replace(export, labelled=sieve.candidates(cleaned, also=~is_accepted()))
+    if is_fresh:
+        new = picked.accepted.join(fewer, key, "anti").unionByName(sieve.others(export.accepted))
+    else:
+        new = picked.accepted.join(fewer, key, "semi")
+    return new, picked.rejected
+
+
+def _matched_ids(stored: DataFrame, export: CheckedExport) -> tuple[DataFrame, int]:
+    """The export's ids, partitioned by whether each ``is_known``, and the number that are."""
+    key, counts = REQUESTS.key, Observation()
+    known = export.counterparts(stored).select(key, F.lit(True).alias("is_known"))
+    matched = export.unique_keys.join(known, key, "left").fillna({"is_known": False})
+    counted = reporting(matched, counts, known=F.count_if("is_known"))
+    with bounded_tasks(matched), default_settings(stored.sparkSession, UNSORTED_WRITES):
+        return materialize(counted, "matched-ids", "is_known"), counts.get["known"]
 
 
 def _store_revision(draft: Draft, revision: Revision) -> DataFrame:

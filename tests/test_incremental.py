@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.operators import validation
 from starmart.operators.validation import check_export
 from starmart.plans.incremental import dimensions, requests
 from starmart.plans.incremental.whole_export import merge_export, merge_outcome
@@ -72,6 +73,35 @@ def test_appending_leaves_stored_files_and_can_be_repeated(warehouse, start, exp
     assert end.table("calendar").count() == 5
 
 
+@pytest.mark.parametrize("broadcast_limit", [validation.MAX_BROADCAST_BYTES, 0])
+def test_appending_with_null_and_repeated_ids(
+    spark, warehouse, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(validation, "MAX_BROADCAST_BYTES", broadcast_limit)
+    # The faulty rows are made up for the test.
+    nameless, incomplete = (None, *NEW[1:]), request(2, customer=None)
+    stored = [*STORED, STORED[0], STORED[0], nameless]
+    adopt(warehouse, DataFolder(spark, write_folder(tmp_path, fact_requests=stored)), [REQUESTS])
+    dropped = [request(5, status="lost"), (None,) * len(NEW)]
+    faulty = [nameless, incomplete, *CONFLICTING]
+    export = checked(spark, REQUESTS, [STORED[0], NEW, NEW, *dropped, *faulty])
+
+    for expected in [(1, 1, 4), (0, 2, 4)]:
+        end, report = publish(warehouse, requests.append_requests, export)
+        assert report == requests.AppendReport(*expected)
+        assert bag(end.table("requests").select(*REQUESTS.columns)) == bag([*stored, NEW])
+        assert bag(end.table("quarantine_requests").select(*REQUESTS.columns)) == bag(faulty)
+    assert bag(end.table("quarantine_requests")) == bag(export.rejected)
+
+
+@pytest.mark.parametrize(("stored", "sent"), [([], []), ([], [NEW]), (STORED, [])])
+def test_appending_with_an_empty_side(spark, warehouse, tmp_path, stored, sent):
+    adopt(warehouse, DataFolder(spark, write_folder(tmp_path, fact_requests=stored)), [REQUESTS])
+    end, report = publish(warehouse, requests.append_requests, checked(spark, REQUESTS, sent))
+    assert report == requests.AppendReport(len(sent), 0, 0)
+    assert bag(end.table("requests").select(*REQUESTS.columns)) == bag([*stored, *sent])
+
+
 def test_merging_survives_a_stop_and_rewrites_only_changed_months(warehouse, start, export):
     requests.merge_requests(warehouse.draft(), export)
     assert warehouse.current() == start

@@ -92,6 +92,26 @@ def test_an_append_shuffles_few_requests(spark, warehouse, tmp_path, monkeypatch
     assert bag(ids) == bag((f"RQ{number}",) for number in range(COUNT))
 
 
+@pytest.mark.parametrize(("known", "passes"), [(20, 3), (COUNT - 20, 2), (COUNT, 2)])
+def test_an_append_reads_its_batch_in_few_passes(spark, warehouse, tmp_path, known, passes):
+    store(warehouse, fact(spark, 0, known))
+    export, draft = check_export(fact(spark, 0, COUNT), REQUESTS), warehouse.draft()
+    with measured(spark, tmp_path) as costs:
+        report = requests.append_requests(draft, export)
+    assert costs.rows_read < known + (passes + 0.5) * COUNT
+    assert report == requests.AppendReport(COUNT - known, known, 0)
+
+
+def test_a_small_append_does_not_shuffle_the_stored_ids(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    store(warehouse, fact(spark, 0, COUNT))
+    export, draft = check_export(fact(spark, COUNT - 5, COUNT + 5), REQUESTS), warehouse.draft()
+    with measured(spark, tmp_path) as costs:
+        report = requests.append_requests(draft, export)
+    assert costs.shuffled < COUNT
+    assert report == requests.AppendReport(5, 5, 0)
+
+
 def test_staging_drops_late_copies_without_any_state(spark, warehouse, monkeypatch):
     monkeypatch.setattr(sieve, "WORDS", 1)
     sound = fact(spark, 0, 60).withColumn("amount", F.lit(None).cast("string"))
