@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import zero_if_null
 from starmart.functions.sizes import MAX_BROADCAST_BYTES, bytes_in_memory
 from starmart.operators.cleaning import is_kept, is_missing, tally, unreadable_text
-from starmart.operators.frames import stack, union_all
+from starmart.operators.frames import reporting, stack, union_all
 from starmart.operators.partitions import bounded_tasks
 from starmart.schema import TableSpec
 from starmart.sources.scratch import materialize, materialize_measured
@@ -87,10 +87,15 @@ class TableReport:
 
 @dataclass(frozen=True)
 class StoredTally:
-    """An export's ``tally`` as a stored table, and its report as if no row were to be rejected."""
+    """An export's ``tally`` as a stored table, and its report as if no row were to be rejected.
+
+    Attributes:
+        measured: The values of the further aggregates that were taken while it was stored.
+    """
 
     rows: DataFrame
     report: TableReport
+    measured: dict
 
 
 @dataclass(frozen=True)
@@ -144,8 +149,12 @@ def check_export(
     return validate(store_tally(raw, spec), spec, parents or {})
 
 
-def store_tally(raw: DataFrame, spec: TableSpec) -> StoredTally:
-    """Read an export once, and keep its ``tally`` for all the checks and writes that follow."""
+def store_tally(raw: DataFrame, spec: TableSpec, **measures: Column) -> StoredTally:
+    """Read an export once, and keep its ``tally`` for all the checks and writes that follow.
+
+    Args:
+        measures: Aggregates of the tally to take on the way, by name.
+    """
     kept, copies = is_kept(spec), F.col("copies")
     # An all-null request has no valid status, so it is counted there and not as empty.
     by_status = F.lit("status" in spec.types)
@@ -156,12 +165,14 @@ def store_tally(raw: DataFrame, spec: TableSpec) -> StoredTally:
         "duplicate_rows": F.when(kept, copies - 1),
         "loaded_rows": F.when(kept, 1),
     }
-    totals = (zero_if_null(F.sum(part)).alias(name) for name, part in counted.items())
-    figures = Observation()
-    rows = tally(raw.select(*spec.columns), spec).observe(figures, *totals)
+    totals = {name: zero_if_null(F.sum(part)) for name, part in counted.items()}
+    observed = Observation()
+    rows = reporting(tally(raw.select(*spec.columns), spec), observed, **totals, **measures)
     with bounded_tasks(raw):
         stored = materialize(rows, f"cleaned-{spec.name}")
-    return StoredTally(stored, TableReport(spec.name, rejected_rows=0, **figures.get))
+    figures = observed.get
+    report = TableReport(spec.name, rejected_rows=0, **{name: figures[name] for name in totals})
+    return StoredTally(stored, report, {name: figures[name] for name in measures})
 
 
 def validate(

@@ -8,14 +8,19 @@ import logging
 from collections import ChainMap
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import parse
+from starmart.functions.dates import is_before, request_day
+from starmart.operators.cleaning import is_kept, parse
+from starmart.operators.frames import literal
 from starmart.operators.star import calendar_of
 from starmart.operators.validation import (
     CheckedExport,
+    StoredTally,
     TableReport,
     check_export,
     store_tally,
@@ -31,6 +36,9 @@ from starmart.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The days that are noted while requests are tallied. The span keeps that list small for any export.
+NOTED_SPAN = (date(1900, 1, 1), date(2100, 1, 1))
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -73,7 +81,7 @@ def check_exports(
         return check_export(exports[spec], spec)
 
     jobs = [partial(check, spec) for spec in DIMENSIONS]
-    jobs.append(lambda: store_tally(exports[REQUESTS], REQUESTS))
+    jobs.append(lambda: _tally_requests(exports[REQUESTS]))
     spark = exports.spark if isinstance(exports, CsvExport) else exports[REQUESTS].sparkSession
     *checked, requests = run_together(spark, jobs)
     parents = {table.spec: table.cleaned if strict else table.accepted for table in checked}
@@ -147,7 +155,7 @@ def rebuild(
     draft.drop_all()
     set_aside_malformed(draft, exports)
     jobs = [partial(_store, draft, checked[spec]) for spec in DIMENSIONS]
-    jobs.append(partial(_store_calendar, draft, checked[REQUESTS].cleaned))
+    jobs.append(partial(_store_calendar, draft, _request_days(checked[REQUESTS])))
     written = dict(ChainMap(*run_together(warehouse.spark, jobs)))
     on_progress("dimensions")
     written |= _store(draft, checked[REQUESTS])
@@ -178,6 +186,25 @@ def refresh_quarantine(warehouse: Warehouse, exports: Mapping[TableSpec, DataFra
     return draft.publish()
 
 
+def _tally_requests(raw: DataFrame) -> StoredTally:
+    """Store the requests' tally, and note on the way which days the calendar needs."""
+    start, end = NOTED_SPAN
+    kept, is_noted = is_kept(REQUESTS), ~is_before(start) & is_before(end)
+    days = F.collect_set(F.when(kept & is_noted, F.unix_date(request_day())))
+    return store_tally(raw, REQUESTS, days=days, outside_span=F.count_if(kept & ~is_noted))
+
+
+def _request_days(requests: CheckedExport) -> DataFrame:
+    """A ``requested_at`` on every day of the cleaned requests, which are read only if need be."""
+    measured, spark = requests.tally.measured, requests.tally.rows.sparkSession
+    if measured["outside_span"]:
+        return requests.cleaned
+    days = spark.range(1, numPartitions=1).select(
+        F.explode(literal(measured["days"], "array<int>")).alias("day")
+    )
+    return days.select(F.date_from_unix_date("day").alias("requested_at"))
+
+
 def _store(draft: Draft, checked: CheckedExport) -> dict[str, int]:
     name, quarantine = checked.spec.name, quarantine_of(checked.spec.name)
     jobs = [

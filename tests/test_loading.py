@@ -29,8 +29,9 @@ from starmart.schema import CUSTOMERS, ITALIAN_NAMES, OPERATORS, REQUESTS, STAR_
 from starmart.session import run_together
 from starmart.sources.csv_files import ExportFolder
 from starmart.sources.tables import DataFolder
+from tests.costs import measured
 from tests.sample_export import FILES, write_sample_export
-from tests.support import bag, frame, request, run_in_duckdb, tuples
+from tests.support import bag, exported, frame, request, run_in_duckdb, tuples, write_folder
 
 SOUND_REQUEST = "RQ0006,CL0004,FR0004,OP0001,2026-03-29 02:30,20.25"
 
@@ -76,6 +77,33 @@ def test_the_calendar_has_only_the_days_with_requests(sample_load):
     )
 
 
+def test_a_rebuild_does_not_read_the_requests_again_for_the_calendar(spark, warehouse, tmp_path):
+    count = 2000
+    sent = [exported(request(n, at=f"2025-05-{n % 20 + 10} 10:00")) for n in range(count)]
+    data = DataFolder(spark, write_folder(tmp_path / "data", raw_requests=sent))
+    with measured(spark, tmp_path) as costs:
+        report = rebuild(warehouse, data.exports())
+    assert report.written["calendar"] == 20
+    # One pass each for the tally, the two key checks, the fact and the quarantine.
+    assert costs.rows_read < 5.5 * count
+
+
+@pytest.mark.parametrize(
+    "times",
+    [
+        [],
+        ["1900-01-01 00:00", "1969-12-31 23:59", "2026-03-29 02:30", "2099-12-31 23:59"],
+        ["0001-01-01 00:00", "1899-12-31 23:59", "2026-03-29 02:30", "2100-01-01 00:00"],
+    ],
+)
+def test_the_calendar_has_the_days_of_odd_requests_too(spark, warehouse, tmp_path, times):
+    nameless = [(*[None] * 4, time, None, None, "completata") for time in [*times, None, "soon"]]
+    sent = [*nameless, *nameless, exported(request(1, status="lost")), (None,) * 8]
+    data = DataFolder(spark, write_folder(tmp_path / "data", raw_requests=sent))
+    calendar = rebuild(warehouse, data.exports()).release.table("calendar")
+    assert bag(calendar.select("date_key")) == bag((int(t[:10].replace("-", "")),) for t in times)
+
+
 def test_italian_file_and_column_names_load_alike(spark, warehouse, tmp_path, sample_load):
     for name, content in FILES.items():
         header, body = content.split("\n", 1)
